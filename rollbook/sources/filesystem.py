@@ -1,0 +1,107 @@
+"""Small file operations through Hadoop's file system, so that a path means the same here as to Spark."""
+
+import hashlib
+import json
+import logging
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+log = logging.getLogger(__name__)
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to this folder has finished."""
+    return any_match(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def _statuses(spark: SparkSession, pattern: str) -> Any:
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    return len(_statuses(spark, pattern)) > 0
+
+
+def is_output_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder that is empty or was written by Spark, completely or in part."""
+    system, location = _locate(spark, path)
+    if not system.getFileStatus(location).isDirectory():
+        return False
+    return any_match(spark, f"{path}/{{{SUCCESS_MARKER},_temporary,part-*}}") or not any_match(spark, f"{path}/*")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files at a path or directly below it."""
+    files = [
+        (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in [*_statuses(spark, path), *_statuses(spark, f"{path}/*")]
+        if status.isFile()
+    ]
+    return hashlib.sha256(json.dumps(sorted(files)).encode()).hexdigest()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_figures(spark: SparkSession, path: str, **figures: float | None) -> None:
+    """Log a job's closing figures and keep them in a JSON file."""
+    log.info("%s: %s", path, figures)
+    write_text(spark, path, json.dumps(figures))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+class NewFolder:
+    """A folder that this process has just made. It is the only kind of path that the library deletes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

@@ -1,0 +1,55 @@
+"""Working space in the shared folder named by `spark.checkpoint.dir`, where it outlives any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.sources.filesystem import NewFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that every executor can reach. It lasts until its `scratch_scope` or the application ends."""
+    folder = NewFolder(spark, f"{_shared_root(spark)}/rollbook-{purpose}-{uuid.uuid4().hex}")
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block on leaving it. DataFrames that read them must not outlive it."""
+    made: list[NewFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch and read them back: lineage is cut, and every later reader sees the same rows."""
+    spark = rows.sparkSession
+    path = f"{scratch_dir(spark, 'pinned')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return f"file:{tempfile.gettempdir()}"
