@@ -1,0 +1,189 @@
+"""Run the student-record jobs from the command line."""
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook import schemas
+from rollbook.plans import csv_intake, json_intake, loading
+from rollbook.plans.edits import apply_changes
+from rollbook.plans.full_run import STAGES, FullRun
+from rollbook.plans.stores import RelationalStore
+from rollbook.queries import documents, edits, extracts, intake, integration, models, quality, reports, summaries
+from rollbook.queries import loading as loading_queries
+from rollbook.rules import STANDARD_EDITS, Rules
+from rollbook.session import start_session
+from rollbook.sources.csv_files import read_lines
+from rollbook.sources.outputs import write_parquet
+from rollbook.streaming import runner
+from rollbook.streaming.changes import StudentChanges
+from rollbook.streaming.extracts import GradeFeed, SortedSnapshot, TopPerformers
+from rollbook.streaming.intake import CsvIntake
+from rollbook.streaming.reports import CohortLists, DailyStressReport, StressChart, StudentSummary
+
+Options = argparse.Namespace
+
+_QUERY_MODULES = (documents, edits, extracts, intake, integration, loading_queries, models, quality, reports, summaries)
+QUERIES = {
+    name: function
+    for module in _QUERY_MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and name[0] != "_" and "data_dir" in function.__annotations__
+}
+
+# Per stream: the schema of its arriving files (None for raw text), and how to make its job.
+STREAMS = {
+    "top-performers": (schemas.STUDENT_RECORDS, lambda spark, given: TopPerformers(spark, given.out, _rules(given))),
+    "grade-feed": (schemas.DOC_FEED, lambda spark, given: GradeFeed(spark, given.out)),
+    "sorted-snapshot": (schemas.STUDENT_RECORDS, lambda spark, given: SortedSnapshot(spark, given.out)),
+    "csv-intake": (None, lambda spark, given: CsvIntake(spark, given.out)),
+    "cohorts": (schemas.STUDENT_DOCS, lambda spark, given: CohortLists(spark, given.out, _rules(given))),
+    "stress-chart": (schemas.STUDENT_RECORDS, lambda spark, given: StressChart(spark, given.out)),
+    "daily-stress": (schemas.DOC_FEED, lambda spark, given: DailyStressReport(spark, given.out, _rules(given))),
+    "changes": (
+        schemas.STUDENT_CHANGES,
+        lambda spark, given: StudentChanges(_store(spark, given).students.read(), given.out),
+    ),
+    "summary": (schemas.DAILY_ACTIVITIES, lambda spark, given: StudentSummary(_store(spark, given).read(), given.out)),
+}
+
+
+def run(spark: SparkSession, given: Options) -> None:
+    """Run all stages from a student CSV to the dashboard datasets."""
+    job = FullRun(spark, given.input, given.out, _rules(given), given.edits, given.multiline)
+    print("stages run:", ", ".join(job.run(resume=given.resume, stop_after=given.stop_after)) or "none")
+
+
+def check_csv(spark: SparkSession, given: Options) -> None:
+    """Load delivered CSV files line by line, quarantining the lines that cannot be loaded."""
+    loaded, rejected = csv_intake.load_lines(read_lines(spark, given.input), given.out)
+    print(f"lines loaded: {loaded.count()}, rejected: {rejected.count()}")
+
+
+def import_store(spark: SparkSession, given: Options) -> None:
+    """Import document-store files as JSON Lines, quarantining the files that cannot be read."""
+    loaded, rejected = json_intake.import_store_files(json_intake.read_store_files(spark, given.input), given.out)
+    print(f"documents imported: {loaded.count()}, files rejected: {rejected.count()}")
+
+
+def load_batch(spark: SparkSession, given: Options) -> None:
+    """Merge a further student CSV into a relational store. The same batch is never loaded twice."""
+    store, records = _store(spark, given), loading.read_records(spark, given.input, multiline=given.multiline)
+    loading.load_batch(records, store, given.store, given.batch).groupBy("outcome").count().show()
+
+
+def edit(spark: SparkSession, given: Options) -> None:
+    """Apply a JSON Lines log of inserts, updates, replacements and deletes to the students of a relational store."""
+    changes = spark.read.json(given.input, schemas.STUDENT_CHANGES, mode="FAILFAST")
+    print("students stored:", apply_changes(_store(spark, given).students, changes, given.out).count())
+
+
+def sql(spark: SparkSession, given: Options) -> None:
+    """Run a SQL query over the four tables of a relational store."""
+    _deliver(_store(spark, given).read().sql(given.statement), given)
+
+
+def query(spark: SparkSession, given: Options) -> None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    _deliver(QUERIES[given.name](spark, given.data), given)
+
+
+def stream(spark: SparkSession, given: Options) -> None:
+    """Follow the files that arrive in a folder, resuming from the checkpoint in the output folder."""
+    schema, make_job = STREAMS[given.job]
+    if schema is None:
+        arriving = runner.arriving_text(spark, given.inbox)
+    else:
+        arriving = runner.arriving_rows(spark, given.inbox, schema, given.format)
+    make_job(spark, given).start(arriving, given.every).awaitTermination()
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
+    try:
+        given.action(start_session(dict(given.conf)), given)
+    except (OSError, ValueError) as error:
+        print(f"rollbook: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _rules(given: Options) -> Rules:
+    return Rules(**{field.name: getattr(given, field.name) for field in fields(Rules)})
+
+
+def _store(spark: SparkSession, given: Options) -> RelationalStore:
+    if given.store is None:
+        raise ValueError("this job needs --store")
+    store = RelationalStore(spark, given.store)
+    if not store.students.exists():
+        raise FileNotFoundError(f"no relational store at {given.store}")
+    return store
+
+
+def _deliver(rows: DataFrame, given: Options) -> None:
+    if given.out:
+        write_parquet(rows, given.out)
+    else:
+        rows.show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(action: Callable[[SparkSession, Options], None], *positionals: str) -> argparse.ArgumentParser:
+        purpose = action.__doc__
+        options = commands.add_parser(action.__name__.replace("_", "-"), help=purpose, description=purpose)
+        options.set_defaults(action=action)
+        for name in positionals:
+            options.add_argument(name)
+        return options
+
+    running = command(run, "input", "out")
+    running.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
+    running.add_argument("--stop-after", choices=STAGES)
+    running.add_argument(
+        "--no-edits",
+        dest="edits",
+        action="store_const",
+        const=None,
+        default=STANDARD_EDITS,
+        help="leave out the standard edits, which relabel student 1 and delete student 2001",
+    )
+    command(check_csv, "input", "out")
+    command(import_store, "input", "out")
+    command(edit, "input", "store", "out")
+    merging = command(load_batch, "input", "store")
+    merging.add_argument("--batch", help="name of the batch; by default a digest of its rows")
+
+    asking, querying = command(sql, "store", "statement"), command(query)
+    querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    querying.add_argument("data")
+
+    following = command(stream)
+    following.add_argument("job", choices=STREAMS)
+    following.add_argument("inbox")
+    following.add_argument("out")
+    following.add_argument("--format", choices=("json", "csv", "parquet"), default="json")
+    following.add_argument("--every", help='interval such as "1 minute"; without it, take what has arrived and stop')
+    following.add_argument("--store", help="the relational store that the changes and summary jobs start from")
+
+    for options in (running, merging):
+        options.add_argument("--multiline", action="store_true", help="quoted fields may hold line ends")
+    for options in (asking, querying):
+        options.add_argument("--out", help="write the whole result to this folder as Parquet; otherwise show its head")
+    for options in (running, following):
+        for field in fields(Rules):
+            parse = float if field.type is float else lambda text: tuple(text.split(","))
+            flag = f"--{field.name.replace('_', '-')}"
+            options.add_argument(flag, type=parse, default=field.default, help="default: %(default)s")
+    return parser

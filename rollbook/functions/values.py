@@ -15,10 +15,6 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def empty_to_null(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
 def at_least(value: Column, threshold: float) -> Column:
     """`value >= threshold`, false for NaN, in a form that is still pushed down to the scan."""
     return (value >= threshold) & ~F.isnan(value)

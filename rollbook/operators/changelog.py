@@ -125,7 +125,9 @@ class ChangeLog:
             }
         )
         applied, row = F.col("_applied"), F.struct(*values)
-        carried = judged.withColumns({"_created": latest(applied & sets_presence, row), "_edited": latest(applied, row)})
+        carried = judged.withColumns(
+            {"_created": latest(applied & sets_presence, row), "_edited": latest(applied, row)}
+        )
         stored = {name: F.col("_edited" if name in self.updatable else "_created")[name] for name in values}
         shown = {name: F.when(F.col("is_present"), value) for name, value in stored.items()}
         return carried.withColumns(shown).drop("_created", "_edited")
@@ -140,7 +142,7 @@ class ChangeLog:
         if not hot:
             return events.withColumn(SLICE, F.lit(0))
         is_hot = skew.slice_count(self.key, hot) > 1
-        sliced = sorted_slices(events.where(is_hot), [self.key, *self.order])
+        sliced = sorted_slices(events.where(is_hot), [self.key, *self.order], count=sum(hot.values()))
 
         next_slice = F.lead(SLICE).over(Window.partitionBy(self.key).orderBy(*self.order))
         outline = self._replay(self._deciding_changes(sliced), [self.key], values).withColumn("_next", next_slice)

@@ -1,24 +1,28 @@
 """Bringing the columns of different sources into line: names, types, missing values and stacking."""
 
+import json
+import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from rollbook.functions.values import empty_to_null, nan_to_null
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType) -> DataFrame:
+    """A caller's few rows, as tuples or as dicts whose absent keys are null.
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return single_row(spark, dict.fromkeys(schema.names), schema).limit(0)
+    Unlike `createDataFrame` on a list, this starts no Python worker and tells the optimizer that the table is small.
+    """
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    parsed = F.from_json(F.lit(json.dumps(records)), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
-def single_row(spark: SparkSession, record: Mapping[str, object], schema: StructType) -> DataFrame:
-    """A caller's record as a one-row table of literals, whose size the optimizer knows."""
-    values = [F.lit(value).alias(name) for name, value in record.items()]
-    return conform(spark.range(0, 1, 1, 1).select(*values), schema)
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    return literal_rows(spark, [], schema).limit(0)
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
@@ -42,13 +46,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
-    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
+    return _to_null(rows, math.nan, "double")
 
 
 def without_blanks(rows: DataFrame) -> DataFrame:
     """Turn NaN and empty text into null, leaving one way to say that a value is missing."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return without_nan(rows).withColumns({name: empty_to_null(F.col(name)) for name in texts})
+    return _to_null(without_nan(rows), "", "string")
+
+
+def _to_null(rows: DataFrame, value: float | str, column_type: str) -> DataFrame:
+    return rows.replace(value, None, [name for name, kind in rows.dtypes if kind == column_type])
 
 
 def suffix_collisions(rows: DataFrame, taken: Iterable[str], key: str, suffix: str) -> DataFrame:

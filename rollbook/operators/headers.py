@@ -28,7 +28,7 @@ def bind_by_header(lines: DataFrame, names: Sequence[str], required: Sequence[st
     The fault is bad_header unless the header has each required name exactly once, else bad_shape for broken quoting
     or a field count unlike the header's, else null. A name that the header lacks gives nulls.
     """
-    headers = _headers(lines).select("file_id", F.array_size("_names").alias("_width"), *(_matches(name) for name in names))
+    headers = _headers(lines).select("file_id", F.array_size("_names").alias("_width"), *map(_matches, names))
     once = [F.size(F.array_remove(name, False)) == 1 for name in required]
     layouts = headers.select(
         "file_id",

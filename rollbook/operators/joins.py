@@ -10,6 +10,8 @@ from rollbook.functions.values import holds
 from rollbook.operators import skew
 from rollbook.operators.columns import suffix_collisions
 
+SALT = "_salt"
+
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -20,6 +22,23 @@ class Child(NamedTuple):
     row_id: Sequence[str]
 
 
+def balance(facts: DataFrame, dimension: DataFrame, key: str, row_id: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Prepare facts, whose keys may be hot, and a dimension with one row per key for a join on the key and `SALT`.
+
+    The dimension is broadcast only if it is within Spark's broadcast threshold, by Spark's estimate or else as
+    measured. Beyond that, the facts of each hot key are spread over salts by a hash of `row_id`, which a retried task
+    repeats exactly, and the key's one dimension row is copied to every salt. A constant salt is optimized away.
+    """
+    own_salt = every_salt = F.lit(0)
+    limit = skew.broadcast_limit(facts.sparkSession)
+    if skew.estimated_bytes(dimension) > limit:
+        if limit > 0 and skew.measured_bytes(dimension) <= limit:
+            dimension = F.broadcast(dimension)
+        elif hot := skew.hot_keys(facts, key):
+            own_salt, every_salt = _own_slice(key, hot, row_id), _every_slice(key, hot)
+    return facts.withColumn(SALT, own_salt), dimension.withColumn(SALT, every_salt)
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -29,26 +48,14 @@ def lookup_join(
     row_id: Sequence[str],
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join facts, whose keys may be hot, to a dimension with one row per key.
-
-    The dimension is broadcast only if it is within Spark's broadcast threshold, by Spark's estimate or else as
-    measured. Beyond that, the facts of each hot key are spread over slices by a hash of `row_id`, which a retried
-    task repeats exactly, and the key's one dimension row is copied to every slice.
-    """
+    """Join facts to a dimension with one row per key, in the way that `balance` finds safe."""
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup is one of {_LOOKUP_KINDS}, not {how!r}")
-    dimension = dimension.withColumnRenamed(key, "_key")
-    matches = F.col(key).eqNullSafe(F.col("_key")) if match_nulls else F.col(key) == F.col("_key")
-
-    limit = skew.broadcast_limit(facts.sparkSession)
-    if skew.estimated_bytes(dimension) > limit:
-        if limit > 0 and skew.measured_bytes(dimension) <= limit:
-            dimension = F.broadcast(dimension)
-        elif hot := skew.hot_keys(facts, key):
-            facts = facts.withColumn("_own_slice", _own_slice(key, hot, row_id))
-            dimension = dimension.withColumn("_every_slice", _every_slice("_key", hot))
-            matches &= F.col("_own_slice") == F.col("_every_slice")
-    return facts.join(dimension, matches, how).drop("_key", "_own_slice", "_every_slice")
+    facts, dimension = balance(facts, dimension, key, row_id)
+    dimension = dimension.withColumnsRenamed({key: "_its_key", SALT: "_its_salt"})
+    same_key = F.equal_null(key, "_its_key") if match_nulls else F.col(key) == F.col("_its_key")
+    joined = facts.join(dimension, same_key & (F.col(SALT) == F.col("_its_salt")), how)
+    return joined.drop(SALT, "_its_key", "_its_salt")
 
 
 def join_children(parents: DataFrame, children: Sequence[Child], key: str) -> DataFrame:

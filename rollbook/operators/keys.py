@@ -50,9 +50,7 @@ def require_no_violations(report: DataFrame) -> None:
 
 
 def require_keys(keys: Mapping[str, DataFrame]) -> None:
-    """Check in one Spark action that each named one-column frame holds neither null nor any value twice."""
-    reports = {
-        name: duplicate_keys(column.toDF("value"), "value").select(F.col("value").cast("string"), "row_count")
-        for name, column in keys.items()
-    }
-    require_no_violations(stack_labeled(reports, "key"))
+    """Check with one shuffle that each named one-column frame holds neither null nor any value twice."""
+    texts = {name: column.select(column[0].cast("string").alias("value")) for name, column in keys.items()}
+    counted = stack_labeled(texts, "key").groupBy("key", "value").count()
+    require_no_violations(counted.where((F.col("count") > 1) | F.col("value").isNull()))

@@ -5,7 +5,6 @@ run. Only one count per partition or file block is collected. Pinning comes firs
 and could differ between the counting pass and a later one.
 """
 
-import json
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -13,7 +12,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rollbook.operators.columns import literal_rows
 from rollbook.sources.scratch import pin
 
 SLICE, PLACE = "_slice", "_place"
@@ -21,14 +22,18 @@ SLICE, PLACE = "_slice", "_place"
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+_SHIFTS = StructType().add("_file", "string").add("_block", "long").add("_shift", "long")
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut rows into task-sized slices of the sort order, adding `SLICE` and the row's `PLACE` in it, both from 0.
 
-    `order` must end in a unique column, or equal rows could not be spread over several slices.
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
+    """Cut rows into slices of the sort order, adding `SLICE` and the row's `PLACE` in it, both from 0.
+
+    There are `count` slices, or as many as Spark sees fit. `order` must end in a unique column, or equal rows could
+    not be spread over several slices.
     """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return pin(rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
+    in_order = rows.repartitionByRange(count, *order).sortWithinPartitions(*order) if count else rows.orderBy(*order)
+    return pin(in_order.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], start: int = 1) -> DataFrame:
@@ -72,17 +77,15 @@ def _number_blocks(rows: DataFrame, name: str, per_file: bool) -> DataFrame:
     pinned = pin(rows.withColumn(PLACE, F.monotonically_increasing_id()))
     blocks = pinned.groupBy("_file", "_block").agg(F.min(PLACE), F.count("*")).collect()
 
-    numbered, shifts = Counter(), {}
+    numbered, shifts = Counter(), []
     for file, block, first_place, size in sorted(blocks, key=lambda row: (_name_order(row[0]), row[0], row[1])):
         sequence = file if per_file else None
-        shifts[f"{file}@{block}"] = numbered[sequence] + 1 - first_place
+        shifts.append((file, block, numbered[sequence] + 1 - first_place))
         numbered[sequence] += size
 
-    entries = F.explode(F.from_json(F.lit(json.dumps(shifts)), "map<string, bigint>")).alias("_run", "_shift")
     # One row per file block: no larger than the list of splits that Spark made to plan the scan.
-    shift_table = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(entries))
-    shifted = pinned.withColumn("_run", F.concat_ws("@", "_file", "_block")).join(shift_table, "_run")
-    return shifted.withColumn(name, F.col(PLACE) + F.col("_shift")).drop("_run", "_block", "_shift", PLACE)
+    shifted = pinned.join(F.broadcast(literal_rows(rows.sparkSession, shifts, _SHIFTS)), ["_file", "_block"])
+    return shifted.withColumn(name, F.col(PLACE) + F.col("_shift")).drop("_block", "_shift", PLACE)
 
 
 def _name_order(path: str) -> list[str | int]:

@@ -104,8 +104,8 @@ def _limits(spark: SparkSession) -> tuple[int, int]:
 
 
 def _slices(rows: float, slice_rows: float) -> int:
-    """Slices are hashed to partitions and may meet there, so each gets a quarter of a partition at most.
+    """Slices are hashed to partitions and may meet there, so each gets an eighth of a partition at most.
 
     Powers of two keep the expression built by `slice_count` short.
     """
-    return 2 ** math.ceil(math.log2(4 * rows / slice_rows))
+    return 2 ** math.ceil(math.log2(8 * rows / slice_rows))

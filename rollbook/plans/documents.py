@@ -1,9 +1,11 @@
 """Keeping the document collection: reloading, appending, pruning and merging in messages."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.aggregates import RowCounter, row_counts
+from rollbook.operators.aggregates import RowCounter
 from rollbook.operators.columns import stack_labeled, without_nan
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keys import last_per_key
@@ -36,12 +38,20 @@ def without_low_grades(documents: DataFrame, rules: Rules = STANDARD_RULES) -> D
     return without_nan(delete_where(documents, rules.is_low_grade()))
 
 
-def prune(collection: StoredTable, out_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Store and return the collection without its low grades. `counts.json` gets its size before and after."""
+class Pruned(NamedTuple):
+    """The documents that a pruning left, and the size of the collection before and after."""
+
+    documents: DataFrame
+    before: int
+    remaining: int
+
+
+def prune(collection: StoredTable, out_dir: str, rules: Rules = STANDARD_RULES) -> Pruned:
+    """Store the collection without its low grades, and report both sizes in `counts.json`."""
     before, after = RowCounter(), RowCounter()
-    remaining = collection.replace(after.watch(without_low_grades(before.watch(collection.read()), rules)))
+    documents = collection.replace(after.watch(without_low_grades(before.watch(collection.read()), rules)))
     write_figures(collection.spark, f"{out_dir}/counts.json", before=before.count, remaining=after.count)
-    return remaining
+    return Pruned(documents, before.count, after.count)
 
 
 def reload_collection(
@@ -60,22 +70,22 @@ def reload_collection(
         lambda: write_parquet(records.where(~has_id), f"{out_dir}/quarantine"),
     )
     cohorts = write_cohorts(collection.read(), f"{out_dir}/cohorts", rules)
-    remaining = stack_labeled({"remaining": prune(collection, out_dir, rules)}, "result_set")
+    remaining = stack_labeled({"remaining": prune(collection, out_dir, rules).documents}, "result_set")
     return cohorts.withColumnRenamed("cohort", "result_set").unionByName(remaining)
 
 
 def append_and_prune(
     records: DataFrame, collection: StoredTable, out_dir: str, rules: Rules = STANDARD_RULES
-) -> DataFrame:
+) -> dict[str, int]:
     """Append records with no key check, write `cohorts`, and prune. Returns the stored count at every stage."""
-    stages = {"before": collection.read()}
-    stages["appended"] = collection.append(to_documents(records))
-    stages["after_append"] = grown = collection.read()
-    cohorts = write_cohorts(grown, f"{out_dir}/cohorts", rules)
-    stages |= {name: cohorts.where(F.col("cohort") == name) for name in rules.cohorts()}
-    stages["removed"] = grown.where(rules.is_low_grade())
-    stages["remaining"] = prune(collection, out_dir, rules)
-    return row_counts(stages, "measure", "doc_count")
+    before = collection.count()
+    collection.append(to_documents(records))
+    members = write_cohorts(collection.read(), f"{out_dir}/cohorts", rules)
+    cohort_sizes = dict(members.groupBy("cohort").count().collect())
+    _, grown, remaining = prune(collection, out_dir, rules)
+    counts = {"before": before, "appended": grown - before, "after_append": grown}
+    counts |= {name: cohort_sizes.get(name, 0) for name in rules.cohorts()}
+    return counts | {"removed": grown - remaining, "remaining": remaining}
 
 
 def upsert_messages(collection: StoredTable, messages: DataFrame, out_dir: str) -> DataFrame:

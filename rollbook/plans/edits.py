@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.changelog import DELETE, INSERT, REPLACE, UPDATE, ChangeLog
-from rollbook.operators.columns import single_row, stack_labeled
+from rollbook.operators.columns import literal_rows, stack_labeled
 from rollbook.operators.keys import first_per_key, last_per_key, require_keys
 from rollbook.operators.mutations import delete_keys, delete_where, update_from, update_where, upsert
 from rollbook.rules import STANDARD_EDITS, Edits, Student
@@ -30,12 +30,12 @@ def set_stress_level(students: KeyedTable, student_id: int, level: str | None) -
 
 def put_student(students: KeyedTable, student: Student) -> None:
     """Store one student, in place of any with the same id."""
-    students.merge(single_row(students.spark, student._asdict(), STUDENTS))
+    students.merge(literal_rows(students.spark, [student], STUDENTS))
 
 
 def remove_student(students: KeyedTable, student_id: int) -> None:
     """Delete one student. An absent id changes nothing."""
-    students.merge(single_row(students.spark, Student(student_id, None, None)._asdict(), STUDENTS), deleted=F.lit(True))
+    students.merge(literal_rows(students.spark, [{"student_id": student_id}], STUDENTS), deleted=F.lit(True))
 
 
 def crud_sequence(students: KeyedTable, edits: Edits = STANDARD_EDITS) -> DataFrame:

@@ -44,19 +44,15 @@ def distinct_students(activities: DataFrame) -> DataFrame:
 def heavy_students(activities: DataFrame, share: float = 0.01) -> DataFrame:
     """All student ids that hold at least `share` of the rows, and none that holds less than half of that.
 
-    A frequent-items sketch is sized so that its counts are off by less than a tenth of `share`, and ids are reported
-    from three quarters of it. `total_rows` is exact.
+    Each group of input tasks fills a frequent-items sketch and passes on its top ids. The sizes are chosen so that the
+    sketch and the cut each lose less than a tenth of `share`; ids are reported from three quarters of it.
+    `total_rows` is exact.
     """
-    tracked, most_reported = math.ceil(40 / share), math.ceil(2 / share)
-    ids = activities.select("student_id").dropna()
-    groups = ids.groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS)).agg(
-        F.call_function("approx_top_k_accumulate", F.col("student_id"), F.lit(tracked)).alias("_sketch"),
-        F.count("*").alias("total_rows"),
-    )
-    merged = groups.agg(
-        F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(tracked)).alias("_sketch"),
-        F.sum("total_rows").alias("total_rows"),
-    )
-    frequent = F.inline(F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(most_reported)))
-    estimates = merged.select(frequent.alias("student_id", "row_estimate"), "total_rows")
+    tracked, passed_on = math.ceil(40 / share), math.ceil(10 / share)
+    top_ids = F.call_function("approx_top_k", F.col("student_id"), F.lit(passed_on), F.lit(tracked))
+    groups = activities.dropna(subset=["student_id"]).groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+    per_group = groups.agg(top_ids.alias("_top"), F.count("*").alias("_rows"))
+    gathered = per_group.agg(F.flatten(F.collect_list("_top")).alias("_top"), F.sum("_rows").alias("total_rows"))
+    counts = gathered.select(F.inline("_top").alias("student_id", "_rows"), "total_rows").groupBy("student_id")
+    estimates = counts.agg(F.sum("_rows").alias("row_estimate"), F.max("total_rows").alias("total_rows"))
     return estimates.where(F.col("row_estimate") >= 0.75 * share * F.col("total_rows"))

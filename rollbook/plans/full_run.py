@@ -3,6 +3,8 @@
 import json
 import logging
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +12,20 @@ from rollbook.plans import cohorts, dashboard, documents, extracts, integration,
 from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
 from rollbook.schemas import CLEANED, COMBINED, NUMBER, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
-from rollbook.session import run_together
+from rollbook.session import cached, run_together
 from rollbook.sources import filesystem
 from rollbook.sources.csv_files import read_export
 from rollbook.sources.outputs import write_parquet
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-# The stages in order. Each writes below a folder of its own name; a `*` stands for the versions of a stored table.
+# The stages in order. Those of one wave need only earlier waves, so they run side by side.
+WAVES = (("intake",), ("relational", "documents", "extracts"), ("integration",), ("dashboard",))
+STAGES = tuple(stage for wave in WAVES for stage in wave)
+
+# Each stage writes below a folder of its own name. A `*` stands for the versions of a stored table.
 STAGE_OUTPUTS = {
     "intake": ("accepted", "quarantine"),
     "relational": (*(f"{name}/*" for name in Tables._fields), "orphans", "study_stress", "summary"),
@@ -31,6 +38,33 @@ STAGE_OUTPUTS = {
 _ACCEPTED = struct(record_no=WHOLE, load_no=WHOLE, **types_of(CLEANED))
 
 
+class _Progress:
+    """The file that lists the finished stages of one run, which `identity` tells from runs on other input."""
+
+    def __init__(self, spark: SparkSession, path: str, identity: str):
+        self._spark, self._path, self._identity = spark, path, identity
+        self._finished: list[str] = []
+        self._lock = Lock()
+
+    def read(self) -> list[str]:
+        """The stages on record. A file that is absent, cut off or from another run lists none."""
+        if not filesystem.exists(self._spark, self._path):
+            return []
+        try:
+            record = json.loads(filesystem.read_text(self._spark, self._path))
+        except json.JSONDecodeError:
+            return []
+        return record["finished"] if record["run"] == self._identity else []
+
+    def reset(self, finished: list[str]) -> None:
+        self._finished = finished
+        filesystem.write_text(self._spark, self._path, json.dumps({"run": self._identity, "finished": finished}))
+
+    def add(self, stage: str) -> None:
+        with self._lock:
+            self.reset([*self._finished, stage])
+
+
 @dataclass(frozen=True)
 class FullRun:
     """All stages over one input. Stages meet only through their stored outputs, so any of them can be a fresh start."""
@@ -48,21 +82,18 @@ class FullRun:
         With `resume`, stages that an earlier run finished are kept, provided that the input files and the settings are
         the same and that all their outputs are still complete. A missing input fails before anything is written.
         """
-        stages = list(STAGE_OUTPUTS)
-        if stop_after is not None and stop_after not in stages:
-            raise ValueError(f"the stages are {stages}, not {stop_after!r}")
+        if stop_after is not None and stop_after not in STAGES:
+            raise ValueError(f"the stages are {STAGES}, not {stop_after!r}")
         if not filesystem.any_match(self.spark, self.input_path):
             raise FileNotFoundError(f"no input at {self.input_path}")
 
         identity = repr((filesystem.fingerprint(self.spark, self.input_path), self.rules, self.edits, self.multiline))
-        done = self._finished_stages(identity) if resume else []
-        pending = stages[len(done) : stages.index(stop_after or stages[-1]) + 1]
-        self._record(identity, done)
-        for stage in pending:
-            log.info("stage %s", stage)
-            getattr(self, f"_run_{stage}")(f"{self.out_dir}/{stage}")
-            done.append(stage)
-            self._record(identity, done)
+        progress = _Progress(self.spark, f"{self.out_dir}/progress.json", identity)
+        kept = self._intact(progress.read()) if resume else []
+        progress.reset(kept)
+        pending = [stage for stage in STAGES[: STAGES.index(stop_after or STAGES[-1]) + 1] if stage not in kept]
+        for wave in WAVES:
+            run_together(self.spark, *(partial(self._run_stage, stage, progress) for stage in wave if stage in pending))
         return pending
 
     @property
@@ -93,6 +124,25 @@ class FullRun:
             "combined": self.combined(),
         }
 
+    def _intact(self, finished: list[str]) -> list[str]:
+        """The finished stages whose outputs are all complete and that follow no wave which has to run again."""
+        intact = []
+        for wave in WAVES:
+            intact += [stage for stage in wave if stage in finished and self._is_complete(stage)]
+            if not set(wave) <= set(intact):
+                break
+        return intact
+
+    def _is_complete(self, stage: str) -> bool:
+        folders = (f"{self.out_dir}/{stage}/{output}" for output in STAGE_OUTPUTS[stage])
+        return all(filesystem.is_complete(self.spark, folder) for folder in folders)
+
+    def _run_stage(self, stage: str, progress: _Progress) -> None:
+        log.info("stage %s", stage)
+        with scratch_scope():
+            getattr(self, f"_run_{stage}")(f"{self.out_dir}/{stage}")
+        progress.add(stage)
+
     def _run_intake(self, folder: str) -> None:
         loading.accept_records(loading.read_records(self.spark, self.input_path, multiline=self.multiline), folder)
 
@@ -113,13 +163,14 @@ class FullRun:
         extracts.write_extracts(exports, folder)
 
     def _run_integration(self, folder: str) -> None:
-        tables, stored = self.store.read(), self.collection.read()
-        top_performers = f"{self.out_dir}/extracts/{extracts.TOP_PERFORMERS}"
-        run_together(
-            self.spark,
-            lambda: integration.write_combined(tables, stored, top_performers, folder),
-            lambda: write_parquet(integration.mean_grade_by_stress(tables, stored), f"{folder}/mean_grade_by_stress"),
-        )
+        tables, top_performers = self.store.read(), f"{self.out_dir}/extracts/{extracts.TOP_PERFORMERS}"
+        with cached(self.collection.read()) as stored:
+            means = integration.mean_grade_by_stress(tables, stored)
+            run_together(
+                self.spark,
+                lambda: integration.write_combined(tables, stored, top_performers, folder),
+                lambda: write_parquet(means, f"{folder}/mean_grade_by_stress"),
+            )
 
     def _run_dashboard(self, folder: str) -> None:
         extracts_dir, combined_dir = f"{self.out_dir}/extracts", f"{self.out_dir}/integration/combined"
@@ -127,26 +178,3 @@ class FullRun:
 
     def _accepted(self) -> DataFrame:
         return self.spark.read.schema(_ACCEPTED).parquet(f"{self.out_dir}/intake/accepted")
-
-    @property
-    def _progress_file(self) -> str:
-        return f"{self.out_dir}/progress.json"
-
-    def _record(self, identity: str, done: list[str]) -> None:
-        filesystem.write_text(self.spark, self._progress_file, json.dumps({"run": identity, "done": done}))
-
-    def _finished_stages(self, identity: str) -> list[str]:
-        """The leading stages that can be kept. A progress file that was cut off counts as none."""
-        if not filesystem.exists(self.spark, self._progress_file):
-            return []
-        try:
-            progress = json.loads(filesystem.read_text(self.spark, self._progress_file))
-        except json.JSONDecodeError:
-            return []
-        finished = []
-        for stage in progress["done"] if progress["run"] == identity else []:
-            folders = (f"{self.out_dir}/{stage}/{output}" for output in STAGE_OUTPUTS[stage])
-            if not all(filesystem.is_complete(self.spark, folder) for folder in folders):
-                break
-            finished.append(stage)
-        return finished

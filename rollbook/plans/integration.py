@@ -26,9 +26,8 @@ def combine(tables: Tables, documents: DataFrame, top_performers: DataFrame) ->
     Students without documents and documents without a student both stay, padded with nulls. That is a full outer join,
     which Spark cannot split on a hot key, so it is made as a left join plus the unmatched documents.
     """
-    doc_id = ["doc_id"] if "doc_id" in documents.columns else None
     documents = suffix_collisions(without_blanks(documents), tables.students.columns, "student_id", DOCUMENT_SUFFIX)
-    doc_id = doc_id or documents.columns
+    doc_id = ["doc_id"] if "doc_id" in documents.columns else documents.columns
     children = [
         Child(documents, doc_id),
         Child(without_nan(tables.student_grades), ["grade_id"]),
@@ -95,7 +94,7 @@ def reload_differences(records: DataFrame, documents: DataFrame) -> DataFrame:
     newest = last_per_key(documents.dropna(subset=["student_id"]), ["student_id"], ["doc_id"])
     both = reconcile(without_nan(latest_records(records)), without_nan(newest), "student_id", DOCUMENT_SUFFIX)
     compared = sorted(name for name in FIELDS if name != "student_id")
-    changed = F.concat_ws(",", *(F.when(~both[name].eqNullSafe(both[name + DOCUMENT_SUFFIX]), name) for name in compared))
+    changed = F.concat_ws(",", *(F.when(~F.equal_null(name, name + DOCUMENT_SUFFIX), name) for name in compared))
     difference = F.when(~F.col("in_right"), "added").when(~F.col("in_left"), "dropped").otherwise("changed")
     listed = F.when(F.col("in_left") & F.col("in_right"), changed).alias("changed_fields")
     differences = both.select("student_id", difference.alias("difference"), listed)

@@ -1,10 +1,13 @@
 """JSON documents in and out: single messages, whole store files and exports."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import json_text
 from rollbook.operators.keys import last_per_key
+from rollbook.operators.numbering import number_rows
 from rollbook.plans.csv_intake import Intake
 from rollbook.schemas import FIELDS, RECORD
 from rollbook.session import cached, run_together
@@ -64,6 +67,32 @@ def export_json(records: DataFrame, folder: str) -> DataFrame:
     return exported
 
 
+def export_store_files(
+    documents: DataFrame, folder: str, documents_per_file: int = 2000, collection: str = DEFAULT_COLLECTION
+) -> DataFrame:
+    """Write documents, in `doc_id` order, as store files that another site can import.
+
+    A store file is one JSON value, so its size is bounded and the collection is spread over as many as it needs.
+    Returns `file_id`, `doc_count` and `file_text`.
+    """
+    numbered = number_rows(documents, "_no", ["doc_id"], start=0)
+    key = F.col("_no") % documents_per_file + 1
+    entry = F.struct(key, F.format_string('"%s":%s', key, json_text.to_document(RECORD)).alias("text"))
+    entries = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
+    files = numbered.groupBy((F.floor(F.col("_no") / documents_per_file) + 1).alias("file_id")).agg(
+        F.count("*").alias("doc_count"),
+        F.format_string("{%s:{%s}}", F.lit(json.dumps(collection)), entries).alias("file_text"),
+    )
+    write_lines(files.select("file_text"), folder, lines_per_file=1)
+    return files
+
+
+def read_store_files(spark: SparkSession, path: str) -> DataFrame:
+    """Store files as `import_store_files` takes them, with each file's path as its id."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text"))
+
+
 def _store(intake: Intake, out_dir: str) -> Intake:
     stored = run_together(
         intake.loaded.sparkSession,

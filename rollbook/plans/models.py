@@ -1,20 +1,21 @@
-"""Models of how the five daily hours bear on grades and stress, fitted with MLlib on all usable records."""
+"""Models of how the five daily hours bear on grades and stress, fitted on all usable records."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import literal_rows
+from rollbook.operators.regression import least_squares, logistic
 from rollbook.rules import BEST_GRADE, STANDARD_RULES, STRESS_LEVELS, Rules, is_plausible, plausible
-from rollbook.schemas import DAILY_HOURS
+from rollbook.schemas import DAILY_HOURS, NUMBER, TEXT, WHOLE, struct
 from rollbook.session import run_together
 from rollbook.sources.filesystem import write_figures
 
@@ -34,42 +35,32 @@ def with_plausible_hours(records: DataFrame) -> DataFrame:
     return records.where(reduce(and_, map(is_plausible, DAILY_HOURS)))
 
 
-def hours_as_features() -> VectorAssembler:
+def _hours_as_features() -> VectorAssembler:
     return VectorAssembler(inputCols=list(DAILY_HOURS), outputCol="features")
 
 
 def grade_coefficients(records: DataFrame) -> DataFrame:
     """The least-squares fit of grades on the hours: grade points per daily hour, with the fit's size and R squared."""
-    rows = hours_as_features().transform(with_plausible_hours(records).where(is_plausible("grades")))
-    count, varies = rows.agg(F.count("*"), F.min("grades") < F.max("grades")).first()
-    values, r_squared = None, None
-    if count:
-        model = LinearRegression(labelCol="grades", solver="normal").fit(rows)
-        values, r_squared = [model.intercept, *model.coefficients], model.summary.r2 if varies else None
-    terms = _terms(records.sparkSession, "coefficient", values, count)
-    return terms.withColumn("r_squared", F.lit(r_squared).cast("double"))
+    fit = least_squares(with_plausible_hours(records).where(is_plausible("grades")), DAILY_HOURS, "grades")
+    rows = [(term, value, fit.row_count, fit.r_squared) for term, value in fit.coefficients.items()]
+    schema = struct(term=TEXT, coefficient=NUMBER, record_count=WHOLE, r_squared=NUMBER)
+    return literal_rows(records.sparkSession, rows, schema)
 
 
 def counseling_odds(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """By what factor each daily hour changes the odds of a counseling recommendation: an unpenalized logistic fit."""
     labeled = with_plausible_hours(records).where(F.col("stress_level").isin(*STRESS_LEVELS))
-    rows = hours_as_features().transform(labeled.withColumn("label", rules.cohorts()["counseling"].cast("double")))
-    count, outcomes_differ = rows.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    values = None
-    if outcomes_differ:
-        model = LogisticRegression(family="binomial", regParam=0.0, tol=1e-14, maxIter=200).fit(rows)
-        values = [model.intercept, *model.coefficients]
-    return _terms(records.sparkSession, "odds_ratio", values, count).withColumn("odds_ratio", F.exp("odds_ratio"))
+    fit = logistic(labeled.withColumn("counseled", rules.cohorts()["counseling"]), DAILY_HOURS, "counseled")
+    rows = [(term, value, fit.row_count) for term, value in fit.coefficients.items()]
+    terms = literal_rows(records.sparkSession, rows, struct(term=TEXT, coefficient=NUMBER, record_count=WHOLE))
+    return terms.select("term", F.exp("coefficient").alias("odds_ratio"), "record_count")
 
 
 def learn_grades(records: DataFrame, out_dir: str) -> Learned:
     """Fit a linear model of grades, save it as `model`, and add `predicted_grade` to every usable record."""
     rows = _with_roles(records, plausible("grades"))
     training = _training_rows(rows)
-    if training.isEmpty():
-        regression = _constant(BEST_GRADE / 2)
-    else:
-        regression = LinearRegression(solver="normal").fit(training)
+    regression = _constant(BEST_GRADE / 2) if training.isEmpty() else LinearRegression(solver="normal").fit(training)
     on_scale = SQLTransformer(
         statement=f"SELECT *, least(greatest(prediction, 0D), {BEST_GRADE}D) AS predicted_grade FROM __THIS__"
     )
@@ -82,7 +73,8 @@ def learn_stress_levels(records: DataFrame, out_dir: str) -> Learned:
     level_no = F.nullif(F.array_position(F.lit(list(STRESS_LEVELS)), F.col("stress_level")), F.lit(0)) - 1
     rows = _with_roles(records, level_no.cast("double"))
     training = _training_rows(rows)
-    tree = _constant(0.0) if training.isEmpty() else DecisionTreeClassifier(maxDepth=5, maxBins=64, seed=1).fit(training)
+    learner = DecisionTreeClassifier(maxDepth=5, maxBins=64, seed=1)
+    tree = _constant(0.0) if training.isEmpty() else learner.fit(training)
     as_level = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=list(STRESS_LEVELS))
     accuracy = F.avg((F.col("prediction") == F.col("label")).cast("double"))
     return _save_and_score([tree, as_level], rows, accuracy.alias("accuracy"), out_dir)
@@ -102,7 +94,7 @@ def _with_roles(records: DataFrame, label: Column) -> DataFrame:
 
 
 def _training_rows(rows: DataFrame) -> DataFrame:
-    return hours_as_features().transform(rows.where(F.col("data_role") == "train"))
+    return _hours_as_features().transform(rows.where(F.col("data_role") == "train"))
 
 
 def _constant(prediction: float) -> Transformer:
@@ -112,7 +104,7 @@ def _constant(prediction: float) -> Transformer:
 
 def _save_and_score(stages: Sequence[Transformer], rows: DataFrame, figure: Column, out_dir: str) -> Learned:
     spark = rows.sparkSession
-    model = PipelineModel([hours_as_features(), *stages])
+    model = PipelineModel([_hours_as_features(), *stages])
     scored = model.transform(rows)
     tested = scored.where(F.col("data_role") == "test").agg(F.count("*").alias("test_count"), figure)
     figures, _ = run_together(
@@ -120,12 +112,3 @@ def _save_and_score(stages: Sequence[Transformer], rows: DataFrame, figure: Colu
     )
     write_figures(spark, f"{out_dir}/figures.json", **figures)
     return Learned(scored.select("record_no", "student_id", "data_role", scored.columns[-1]), figures)
-
-
-def _terms(spark: SparkSession, name: str, values: Sequence[float] | None, count: int) -> DataFrame:
-    """One row per term of a fit. Without a fit, the values are null."""
-    terms = ("intercept", *DAILY_HOURS)
-    numbers = [float(value) if math.isfinite(value) else None for value in values] if values else [None] * len(terms)
-    rows = [F.struct(F.lit(term), F.lit(number).cast("double")) for term, number in zip(terms, numbers)]
-    size = F.lit(count).cast("bigint").alias("record_count")
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)).alias("term", name), size)

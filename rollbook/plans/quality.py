@@ -57,11 +57,39 @@ def student_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def categories(records: DataFrame, columns: Sequence[str] = ("gender", "stress_level")) -> DataFrame:
     """The distinct values of each column, numbered by first appearance, with their frequencies."""
-    dimensions = {name: Dimension(value=name, order="record_no", key="category_id", name="category") for name in columns}
+    dimensions = {name: Dimension(name, order="record_no", key="category_id", name="category") for name in columns}
     built = run_each(records.sparkSession, dimensions, lambda _, dimension: dimension.build(records))
     return stack_labeled(built, "column_name")
 
 
+def label_variants(records: DataFrame, columns: Sequence[str] = ("gender", "stress_level")) -> DataFrame:
+    """The labels that differ from a more frequent one only in case, surrounding spaces or Unicode form.
+
+    Rules and dimensions compare text exactly, so each of these misses its cohort or gets a key of its own.
+    """
+    labels = records.unpivot([], list(columns), "column_name", "label").dropna()
+    counted = labels.groupBy("column_name", "label").agg(F.count("*").alias("record_count"))
+    spellings = counted.withColumn("_folded", F.collate(F.trim("label"), "UNICODE_CI"))
+    usual = F.min_by("label", F.struct(-F.col("record_count"), "label")).alias("usual_label")
+    compared = spellings.join(spellings.groupBy("column_name", "_folded").agg(usual), ["column_name", "_folded"])
+    return compared.where(F.col("label") != F.col("usual_label")).drop("_folded")
+
+
+def repeated_rows(tables: Tables) -> DataFrame:
+    """Grade and activity rows that may have been loaded twice: equal in everything but their own id.
+
+    Each set of equal rows is listed once, with its student, its lowest id and its size.
+    """
+
+    def repeats(rows: DataFrame, own_id: str) -> DataFrame:
+        equal_rows = without_nan(rows).dropna(subset=["student_id"]).groupBy(*rows.drop(own_id).columns)
+        sets = equal_rows.agg(F.min(own_id).alias("first_id"), F.count("*").alias("row_count"))
+        return sets.where(F.col("row_count") > 1).select("student_id", "first_id", "row_count")
+
+    grades, activities = repeats(tables.student_grades, "grade_id"), repeats(tables.daily_activities, "activity_id")
+    return stack_labeled({"student_grades": grades, "daily_activities": activities}, "table_name")
+
+
 def measure_profile(records: DataFrame) -> DataFrame:
     """Per measure: how many values are missing, impossible and valid, their range, and the mean of the valid ones."""
     profiles = [

@@ -78,8 +78,8 @@ def correlations(records: DataFrame, columns: Sequence[str] = MEASURES) -> DataF
     points = valid.select(F.posexplode(values).alias("_pair", "_values")).select("_pair", "_values.*").dropna()
 
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    found = points.groupBy("_pair").agg(F.count("*").alias("record_count"), F.when(varies, correlation).alias("correlation"))
+    correlation = F.when(varies, F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")))
+    found = points.groupBy("_pair").agg(F.count("*").alias("record_count"), correlation.alias("correlation"))
 
     labels = F.array(*(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b")) for a, b in pairs))
     every_pair = records.sparkSession.range(0, 1, 1, 1).select(F.posexplode(labels).alias("_pair", "_labels"))

@@ -1,32 +1,19 @@
-"""Segments of student records with similar daily hours, by k-means."""
+"""Segments of student records with similar daily hours."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.plans.models import hours_as_features, with_plausible_hours
+from rollbook.operators.clustering import find_centers, nearest_center
+from rollbook.plans.models import with_plausible_hours
 from rollbook.schemas import DAILY_HOURS
-from rollbook.session import cached, run_each
 from rollbook.sources.outputs import write_parquet
 
 
-def segment_records(records: DataFrame, out_dir: str, count: int = 4, starts: int = 3) -> DataFrame:
-    """Give each record with plausible hours a `segment` from 1, and write each segment's center and size to `segments`.
-
-    k-means can settle in a poor split, so it is started several times and the tightest result is kept.
-    """
-    rows = hours_as_features().transform(with_plausible_hours(records))
-    if rows.isEmpty():
-        assigned = rows.withColumn("segment", F.lit(1))
-    else:
-        assigned = _tightest_fit(rows, count, starts).transform(rows).withColumn("segment", F.col("prediction") + 1)
-    centers = [F.avg(name).alias(name) for name in DAILY_HOURS]
-    write_parquet(assigned.groupBy("segment").agg(*centers, F.count("*").alias("record_count")), f"{out_dir}/segments")
+def segment_records(records: DataFrame, out_dir: str, count: int = 4) -> DataFrame:
+    """Give each record with plausible hours a `segment` from 1, and write the centers and sizes to `segments`."""
+    rows = with_plausible_hours(records)
+    centers = find_centers(rows, DAILY_HOURS, "record_no", count)
+    assigned = rows.withColumn("segment", nearest_center(DAILY_HOURS, centers))
+    means = [F.avg(name).alias(name) for name in DAILY_HOURS]
+    write_parquet(assigned.groupBy("segment").agg(*means, F.count("*").alias("record_count")), f"{out_dir}/segments")
     return assigned.select("record_no", "student_id", "segment")
-
-
-def _tightest_fit(rows: DataFrame, count: int, starts: int) -> KMeansModel:
-    attempts = {f"start {seed}": KMeans(k=count, seed=seed, maxIter=100, tol=1e-3) for seed in range(starts)}
-    with cached(rows.select("features")) as points:
-        models = run_each(rows.sparkSession, attempts, lambda _, attempt: attempt.fit(points))
-    return min(models.values(), key=lambda model: model.summary.trainingCost)

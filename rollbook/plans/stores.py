@@ -27,7 +27,8 @@ class Tables(NamedTuple):
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run a query over the tables under their own names. `grades` is short for `student_grades`."""
-        return run_sql(self.students.sparkSession, statement, self._asdict() | {"grades": self.student_grades}, parameters)
+        named = self._asdict() | {"grades": self.student_grades}
+        return run_sql(self.students.sparkSession, statement, named, parameters)
 
 
 def with_gender_name(students: DataFrame, genders: DataFrame, how: str = "left") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.values import nan_to_null
 from rollbook.operators.columns import without_nan
-from rollbook.operators.joins import Child, join_children
+from rollbook.operators.joins import SALT, Child, balance, join_children
 from rollbook.operators.numbering import top_rows
 from rollbook.plans.stores import Tables, with_gender_name
 from rollbook.rules import STANDARD_RULES, Rules
@@ -18,20 +18,18 @@ from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, NUMBER, TEXT, WHOLE, s
 from rollbook.sources.outputs import write_parquet
 from rollbook.sources.stored_table import KeyedTable
 
-_STUDY_AND_STRESS = """
+_STUDY_AND_STRESS = f"""
 SELECT Student_ID AS student_id, Study_Hours AS study_hours, Stress_Level AS stress_level
-FROM Daily_Activities JOIN Students USING (Student_ID)
+FROM Daily_Activities JOIN Students USING (Student_ID, {SALT})
 WHERE Study_Hours > :hours AND NOT isnan(Study_Hours)
 """
 
 
 def study_and_stress(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Each day of heavy study beside the student's stress level.
-
-    Both sides of this one join come straight from a scan, which is the shape that adaptive execution splits when a
-    key is hot.
-    """
-    return tables.sql(_STUDY_AND_STRESS, hours=float(rules.heavy_study_hours))
+    """Each day of heavy study beside the student's stress level, as a SQL statement over the named tables."""
+    activities, students = balance(tables.daily_activities, tables.students, "student_id", ["activity_id"])
+    balanced = tables._replace(daily_activities=activities, students=students)
+    return balanced.sql(_STUDY_AND_STRESS, hours=float(rules.heavy_study_hours))
 
 
 def facts(tables: Tables) -> DataFrame:
@@ -56,9 +54,10 @@ def activity_totals(activities: DataFrame, *more: Column) -> DataFrame:
     return activities.groupBy("student_id").agg(F.count("*").alias("activity_count"), study_sum, *more)
 
 
-def graded_students(students: DataFrame, genders: DataFrame, grades: DataFrame) -> DataFrame:
+def graded_students(tables: Tables) -> DataFrame:
     """The students with a known gender, and their grade totals: all of the summary that activities don't affect."""
-    return with_gender_name(students, genders, "inner").join(grade_totals(grades), "student_id", "left")
+    students = with_gender_name(tables.students, tables.genders, "inner")
+    return students.join(grade_totals(tables.student_grades), "student_id", "left")
 
 
 def summary_of(totals: DataFrame, *more: Column) -> DataFrame:
@@ -69,8 +68,7 @@ def summary_of(totals: DataFrame, *more: Column) -> DataFrame:
 
 def summarize(tables: Tables) -> DataFrame:
     """Total study hours and average grade of each student who has a known gender and has logged a day."""
-    students = graded_students(tables.students, tables.genders, tables.student_grades)
-    return summary_of(students.join(activity_totals(tables.daily_activities), "student_id"))
+    return summary_of(graded_students(tables).join(activity_totals(tables.daily_activities), "student_id"))
 
 
 def write_summary(tables: Tables, folder: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.columns import stack_labeled
+from rollbook.operators.columns import literal_rows, stack_labeled
 from rollbook.plans import cohorts, documents
 from rollbook.plans.stores import document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.rules import STANDARD_RULES, Rules
-from rollbook.schemas import STUDENT_DOCS
+from rollbook.schemas import STUDENT_DOCS, TEXT, WHOLE, struct
 from rollbook.sources.scratch import scratch_dir
 from rollbook.sources.tables import read_table
 
@@ -31,7 +31,8 @@ def document_append_and_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = document_collection(spark, f"{out_dir}/collection")
     collection.replace(documents.to_documents(read_table(spark, data_dir, "student_docs")))
     records = read_table(spark, data_dir, "student_records")
-    return documents.append_and_prune(records, collection, out_dir, Rules(removal_grade=3.0))
+    counts = documents.append_and_prune(records, collection, out_dir, Rules(removal_grade=3.0))
+    return literal_rows(spark, counts.items(), struct(measure=TEXT, doc_count=WHOLE))
 
 
 _STAGE_TESTS = {"before": "doc_id IS NOT NULL", "appended": "doc_id IS NULL", "after_append": "true"}
@@ -44,7 +45,8 @@ STAGE_COUNTS_SQL = f"WITH grown AS (FROM {sql.DOCUMENTS} UNION ALL BY NAME FROM
 def documents_remove_low_grades(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The collection as stored after removing the documents with a grade of 2 or less."""
     out_dir, stored = scratch_dir(spark, "documents"), read_table(spark, data_dir, "student_docs")
-    return documents.prune(document_collection(spark, f"{out_dir}/collection", STUDENT_DOCS, stored), out_dir, rules)
+    collection = document_collection(spark, f"{out_dir}/collection", STUDENT_DOCS, stored)
+    return documents.prune(collection, out_dir, rules).documents
 
 
 PRUNED_DOCUMENTS_SQL = f"SELECT * FROM {sql.PRUNED_DOCUMENTS}"

@@ -21,7 +21,7 @@ def _one_change_per_student(kind: str, direction: str) -> str:
     return f"""(
         SELECT student_id, gender_id, stress_level FROM student_changes
         WHERE change_kind = '{kind}' AND student_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY changed_at {direction}, change_id {direction}) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY (changed_at, change_id) {direction}) = 1)"""
 
 
 def student_crud_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ UNION ALL SELECT *, true FROM {_one_change_per_student("insert", "ASC")} ANTI JO
 
 def students_update_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after each student's latest stress-level update."""
-    return edits.update_stress_levels(_editable_students(spark, data_dir), read_table(spark, data_dir, "student_changes"))
+    changes = read_table(spark, data_dir, "student_changes")
+    return edits.update_stress_levels(_editable_students(spark, data_dir), changes)
 
 
 STUDENTS_AFTER_UPDATES_SQL = f"""
@@ -69,8 +70,8 @@ FROM students s LEFT JOIN {_one_change_per_student("update", "DESC")} c ON s.stu
 
 def students_delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every original student, whether the requested deletes removed them, and the child rows that this orphaned."""
-    tables = Tables.from_folder(spark, data_dir)
-    remaining = edits.delete_students(_editable_students(spark, data_dir), read_table(spark, data_dir, "student_changes"))
+    tables, changes = Tables.from_folder(spark, data_dir), read_table(spark, data_dir, "student_changes")
+    remaining = edits.delete_students(_editable_students(spark, data_dir), changes)
     flagged = flag_members(tables.students, remaining, "student_id", "_remains", row_id=["student_id"])
     deleted = ~F.col("_remains")
     return with_child_totals(flagged, tables).select(

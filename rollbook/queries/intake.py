@@ -102,3 +102,9 @@ def records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "student_records")
     exported = json_intake.export_json(records, f"{scratch_dir(spark, 'json')}/documents")
     return exported.select("record_no", "student_id", "doc_json")
+
+
+def keyed_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole document collection as store files of at most 2,000 documents, for another site to import."""
+    documents = read_table(spark, data_dir, "student_docs")
+    return json_intake.export_store_files(documents, f"{scratch_dir(spark, 'export')}/files", 2000)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.plans import quality
 from rollbook.plans.stores import Tables
 from rollbook.queries import sql_parts as sql
-from rollbook.schemas import MEASURES
+from rollbook.schemas import ACTIVITY_HOURS, MEASURES
 from rollbook.sources.tables import read_table
 
 _WIDE_TABLES = ("student_records", "student_docs")
@@ -84,3 +84,32 @@ MEASURE_PROFILE_SQL = sql.each(
     MEASURES,
     " UNION ALL ",
 )
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genders and stress levels of the records that are misspellings of a more frequent one."""
+    return quality.label_variants(read_table(spark, data_dir, "student_records"))
+
+
+LABEL_VARIANTS_SQL = f"""
+SELECT column_name, category AS label, record_count, first_value(category) OVER (
+    PARTITION BY column_name, lower(nfc_normalize(trim(category, ' '))) ORDER BY record_count DESC, category
+) AS usual_label
+FROM ({CATEGORIES_SQL}) QUALIFY label <> usual_label
+"""
+
+
+def repeated_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of grade or activity rows that are equal but for their ids, and so swell a student's totals."""
+    return quality.repeated_rows(Tables.from_folder(spark, data_dir))
+
+
+REPEATED_ROWS_SQL = f"""
+FROM (
+    SELECT 'student_grades' AS table_name, student_id, min(grade_id) AS first_id, count(*) AS row_count
+    FROM {sql.GRADES} GROUP BY student_id, grade_value
+    UNION ALL
+    SELECT 'daily_activities', student_id, min(activity_id), count(*)
+    FROM {sql.ACTIVITIES} GROUP BY student_id, {", ".join(ACTIVITY_HOURS)})
+WHERE row_count > 1 AND student_id IS NOT NULL
+"""

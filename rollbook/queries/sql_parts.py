@@ -53,7 +53,8 @@ def json_fields(document: str) -> str:
     """The nine typed fields of a JSON object."""
     text = f"json_extract_string({document}, '$.@')"
     label = f"CASE WHEN json_type({document}, '$.@') = 'VARCHAR' THEN {text} END"
-    readers = dict.fromkeys(FIELDS, label) | dict.fromkeys(MEASURES, as_decimal(text)) | {"student_id": as_integer(text)}
+    readers = dict.fromkeys(FIELDS, label) | dict.fromkeys(MEASURES, as_decimal(text))
+    readers["student_id"] = as_integer(text)
     return ", ".join(each(f"{reader} AS @", [name]) for name, reader in readers.items())
 
 

@@ -1,16 +1,20 @@
 """Queries over the four tables: scans, joins and per-student summaries."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.aggregates import row_counts
 from rollbook.plans import summaries
 from rollbook.plans.loading import latest_records
 from rollbook.plans.stores import Tables
 from rollbook.queries import sql_parts as sql
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS
+from rollbook.sources.catalog import publish_tables, withdraw_tables
 from rollbook.sources.layout import describe_ranges, write_clustered
-from rollbook.sources.scratch import scratch_dir
+from rollbook.sources.scratch import pin, scratch_dir
 from rollbook.sources.tables import read_table
 
 # Valid in Spark and in DuckDB alike, with names in a case of their own.
@@ -46,6 +50,26 @@ def study_hours_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_ranges(write_clustered(activities, folder, "study_hours", "activity_id"), "study_hours")
 
 
+def heavy_study_clustered(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The same days as `heavy_study_scan`, found in a copy that is first clustered by study hours."""
+    activities, folder = read_table(spark, data_dir, "daily_activities"), f"{scratch_dir(spark, 'layout')}/activities"
+    clustered = write_clustered(activities, folder, "study_hours", "activity_id")
+    return clustered.where(rules.is_heavy_study()).drop("range_no")
+
+
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four tables to a new catalog database for SQL clients, and count their rows there by name."""
+    database = f"rollbook_{uuid.uuid4().hex}"
+    published = publish_tables(Tables.from_folder(spark, data_dir)._asdict(), database, scratch_dir(spark, "catalog"))
+    counts = pin(row_counts(published, "table_name"))
+    withdraw_tables(spark, database, published)
+    spark.sql("DROP DATABASE IDENTIFIER(:database)", {"database": database})
+    return counts
+
+
+TABLE_SIZES_SQL = sql.each("SELECT '@' AS table_name, count(*) AS row_count FROM @", Tables._fields, " UNION ALL ")
+
+
 def study_stress_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of more than five study hours beside the student's stress level."""
     return summaries.study_and_stress(Tables.from_folder(spark, data_dir))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from rollbook.functions.numbers import mark_to_null
 from rollbook.operators.columns import lowercase_columns, stack
@@ -16,7 +16,8 @@ from rollbook.sources.outputs import replacing
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-READ_OPTIONS = {"mode": "FAILFAST", "enforceSchema": "false", **_DIALECT}
+# Left at its default, the character that escapes the escape is NUL, and would vanish from quoted text.
+READ_OPTIONS = {"mode": "FAILFAST", "enforceSchema": "false", "charToEscapeQuoteEscaping": '"', **_DIALECT}
 
 
 def read_csv(
@@ -51,7 +52,9 @@ def write_csv(rows: DataFrame, folder: str, *, header: bool = True, single_file:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType, *, header: bool = True) -> DataFrame:
     """Read all CSV files that `write_csv` left in a folder. A header that contradicts the schema is an error."""
-    return _reader(spark, True).csv(folder, schema, header=header, lineSep="\n", pathGlobFilter="*.csv")
+    # Without a header, guessing the line end could be misled by one inside the first row's text.
+    line_end = None if header else "\n"
+    return _reader(spark, True).csv(folder, schema, header=header, lineSep=line_end, pathGlobFilter="*.csv")
 
 
 def stack_exports(spark: SparkSession, folders: Iterable[str], types: StructType) -> DataFrame:
@@ -59,13 +62,14 @@ def stack_exports(spark: SparkSession, folders: Iterable[str], types: StructType
 
     Columns that `types` doesn't name stay text. Other files are ignored, and so are folders without CSV files.
     """
-    frames = []
-    for folder in folders:
-        if filesystem.any_match(spark, f"{folder}/*.csv"):
-            rows = lowercase_columns(_reader(spark, True).csv(folder, header=True, pathGlobFilter="*.csv"))
-            known = [field for field in types if field.name in rows.columns]
-            frames.append(rows.withColumns({field.name: _typed(field.name, field.dataType) for field in known}))
-    return stack(spark, frames, types)
+    known = {field.name: field for field in types}
+
+    def read(folder: str) -> DataFrame:
+        names = lowercase_columns(_reader(spark, True).csv(folder, header=True, pathGlobFilter="*.csv")).columns
+        fields = [known.get(name, StructField(name, StringType())) for name in names]
+        return read_export(spark, folder, StructType(fields))
+
+    return stack(spark, [read(folder) for folder in folders if filesystem.any_match(spark, f"{folder}/*.csv")], types)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -45,7 +45,7 @@ def is_output_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     if not system.getFileStatus(location).isDirectory():
         return False
-    return any_match(spark, f"{path}/{{{SUCCESS_MARKER},_temporary,part-*}}") or not any_match(spark, f"{path}/*")
+    return any_match(spark, f"{path}/{{{SUCCESS_MARKER},_temporary,part-*,*=*}}") or not any_match(spark, f"{path}/*")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

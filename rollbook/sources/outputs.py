@@ -30,6 +30,6 @@ def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write a single text column as plain text files."""
-    replacing(lines, folder).text(folder)
+def write_lines(lines: DataFrame, folder: str, lines_per_file: int = 0) -> None:
+    """Write a single text column as plain text files, of any length unless `lines_per_file` is given."""
+    replacing(lines, folder).option("maxRecordsPerFile", lines_per_file).text(folder)

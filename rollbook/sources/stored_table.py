@@ -57,13 +57,16 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._complete())
 
-    def has_batch(self, batch: str) -> bool:
-        return any(write.batch == batch for write in self._complete())
-
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't change the returned DataFrame."""
         return self._whole_rows(self._current())
 
+    def count(self) -> int:
+        """The number of rows stored now. JSON documents are counted as lines, without parsing them."""
+        folders = [write.folder for write in self._current()]
+        by_lines = self.file_format == "json" and folders and self._initial is None
+        return (self.spark.read.text(folders) if by_lines else self.read()).count()
+
     def replace(self, rows: DataFrame, *, batch: str | None = None, notes: Sequence[str] = ()) -> DataFrame:
         """Replace all rows and return them as stored. `notes` columns are kept in the files but not in the table."""
         schema = StructType([*self.schema, *(rows.schema[name] for name in notes)])

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.columns import without_blanks
+from rollbook.operators.columns import empty_frame, without_blanks
 from rollbook.operators.numbering import number_rows
 from rollbook.plans.extracts import grade_order, top_performers
 from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import DOC_FEED, NUMBER, RECORD, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
 from rollbook.session import run_together
+from rollbook.sources import filesystem
 from rollbook.sources.scratch import pin
 from rollbook.sources.stored_table import StoredTable
 from rollbook.streaming import runner
@@ -26,6 +27,8 @@ class TopPerformers:
         return runner.start(writer.option("path", f"{self.out_dir}/extract"), self.out_dir, every)
 
     def read(self) -> DataFrame:
+        if not filesystem.exists(self.spark, f"{self.out_dir}/extract"):
+            return empty_frame(self.spark, STUDENT_RECORDS)
         return self.spark.read.schema(STUDENT_RECORDS).parquet(f"{self.out_dir}/extract")
 
 

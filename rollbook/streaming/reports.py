@@ -14,6 +14,7 @@ from rollbook.operators.keys import last_per_key
 from rollbook.plans.cohorts import memberships
 from rollbook.plans.dashboard import stress_chart
 from rollbook.plans.json_intake import LOADED, check_messages
+from rollbook.plans.stores import Tables
 from rollbook.plans.summaries import activity_totals, graded_students, summary_of
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import NUMBER, TEXT, WHOLE, struct
@@ -67,14 +68,15 @@ class StressChart:
 
 
 class StudentSummary:
-    """Keeps the student summary current as activities arrive. The other three tables are taken as fixed.
+    """Keeps the student summary current as activities arrive. Only activities from the stream count.
 
-    What those tables contribute is worked out once, on the first start, and stored for all batches and restarts.
+    The other three tables are taken as fixed. What they contribute is worked out once, on the first start, and stored
+    for all batches and restarts.
     """
 
-    def __init__(self, students: DataFrame, genders: DataFrame, grades: DataFrame, out_dir: str):
-        spark, self.out_dir = students.sparkSession, out_dir
-        self._graded = graded_students(students, genders, grades)
+    def __init__(self, tables: Tables, out_dir: str):
+        spark, self.out_dir = tables.students.sparkSession, out_dir
+        self._graded = graded_students(tables)
         self.students = StoredTable(spark, f"{out_dir}/students", self._graded.schema)
         schema = struct(
             student_id=WHOLE, gender_name=TEXT, stress_level=TEXT, total_study_hours=NUMBER, average_grade=NUMBER
