@@ -57,6 +57,8 @@ def run(spark: SparkSession, given: Options) -> None:
     """Run all stages from a student CSV to the dashboard datasets."""
     job = FullRun(spark, given.input, given.out, _rules(given), given.edits, given.multiline)
     print("stages run:", ", ".join(job.run(resume=given.resume, stop_after=given.stop_after)) or "none")
+    if given.single_files:
+        job.export_single_files()
 
 
 def check_csv(spark: SparkSession, given: Options) -> None:
@@ -150,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
 
     running = command(run, "input", "out")
     running.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
-    running.add_argument("--stop-after", choices=STAGES)
+    ending = running.add_mutually_exclusive_group()
+    ending.add_argument("--stop-after", choices=STAGES)
+    ending.add_argument("--single-files", action="store_true", help="also write cleaned and combined as one file each")
     running.add_argument(
         "--no-edits",
         dest="edits",

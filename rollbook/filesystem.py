@@ -27,6 +27,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return any_match(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make a folder count as a finished write of no rows."""
+    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+
+
 def _statuses(spark: SparkSession, pattern: str) -> Any:
     system, location = _locate(spark, pattern)
     return system.globStatus(location) or []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.columns import literal_rows
-from rollbook.sources.scratch import pin
+from rollbook.scratch import pin
 
 SLICE, PLACE = "_slice", "_place"
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.filesystem import write_figures
 from rollbook.operators.aggregates import RowCounter
 from rollbook.operators.columns import stack_labeled, without_nan
 from rollbook.operators.joins import lookup_join
@@ -15,7 +16,6 @@ from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import FIELDS, RECORD, TEXT, WHOLE, struct, types_of
 from rollbook.session import cached, run_together
-from rollbook.sources.filesystem import write_figures
 from rollbook.sources.outputs import write_parquet
 from rollbook.sources.stored_table import StoredTable
 

@@ -13,7 +13,7 @@ from rollbook.plans.loading import GENDER
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import CLEANED, FIELDS, RECORD
 from rollbook.session import cached, run_each
-from rollbook.sources.csv_files import read_csv, stack_exports, write_csv
+from rollbook.sources.csv_files import read_csv, stack_exports, write_csv, write_single_csv
 
 TOP_PERFORMERS, GRADE_FEED, SORTED = EXTRACTS = ("top_performers", "grade_feed", "sorted")
 
@@ -32,8 +32,9 @@ def export_cleaned(records: DataFrame, folder: str, *, single_file: bool = False
     """Export records with lower-case column names and a gender key. A single file comes in `record_no` order."""
     records = without_blanks(lowercase_columns(records))
     keyed = GENDER.attach(records, GENDER.build(records))
-    ordered = keyed.orderBy("record_no") if single_file else keyed
-    return write_csv(ordered.select(*CLEANED.names), folder, single_file=single_file)
+    if single_file:
+        return write_single_csv(keyed, folder, CLEANED.names, order=["record_no"])
+    return write_csv(keyed.select(*CLEANED.names), folder)
 
 
 def grade_extracts(records: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, DataFrame]:

@@ -8,15 +8,15 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook import filesystem
 from rollbook.plans import cohorts, dashboard, documents, extracts, integration, loading
 from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
 from rollbook.schemas import CLEANED, COMBINED, NUMBER, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
+from rollbook.scratch import scratch_scope
 from rollbook.session import cached, run_together
-from rollbook.sources import filesystem
-from rollbook.sources.csv_files import read_export
+from rollbook.sources.csv_files import read_export, write_single_csv
 from rollbook.sources.outputs import write_parquet
-from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -124,6 +124,12 @@ class FullRun:
             "combined": self.combined(),
         }
 
+    def export_single_files(self) -> None:
+        """Copy the cleaned and the combined table of a finished run into one CSV file each, below `single_files`."""
+        folder = f"{self.out_dir}/single_files"
+        write_single_csv(self._accepted(), f"{folder}/cleaned", CLEANED.names, order=["record_no"])
+        write_single_csv(self.combined(), f"{folder}/combined", COMBINED.names, order=["student_id"])
+
     def _intact(self, finished: list[str]) -> list[str]:
         """The finished stages whose outputs are all complete and that follow no wave which has to run again."""
         intact = []

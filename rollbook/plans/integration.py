@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.filesystem import write_figures
 from rollbook.functions.values import round_half_even
 from rollbook.operators.aggregates import RowCounter
 from rollbook.operators.columns import suffix_collisions, without_blanks, without_nan
@@ -14,7 +15,6 @@ from rollbook.plans.summaries import with_child_totals
 from rollbook.schemas import COMBINED, FIELDS, RECORD
 from rollbook.session import run_together
 from rollbook.sources.csv_files import stack_exports, write_csv
-from rollbook.sources.filesystem import write_figures
 from rollbook.sources.outputs import write_parquet
 
 DOCUMENT_SUFFIX = "_nosql"

@@ -12,12 +12,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.filesystem import write_figures
 from rollbook.operators.columns import literal_rows
 from rollbook.operators.regression import least_squares, logistic
 from rollbook.rules import BEST_GRADE, STANDARD_RULES, STRESS_LEVELS, Rules, is_plausible, plausible
 from rollbook.schemas import DAILY_HOURS, NUMBER, TEXT, WHOLE, struct
 from rollbook.session import run_together
-from rollbook.sources.filesystem import write_figures
 
 # One student in this many is held out. Splitting by student keeps their repeated records on one side.
 _HOLD_OUT_EVERY = 5
@@ -81,7 +81,7 @@ def learn_stress_levels(records: DataFrame, out_dir: str) -> Learned:
 
 
 def score(records: DataFrame, model_path: str) -> DataFrame:
-    """Add a saved model's prediction to the records with plausible hours."""
+    """Add a saved model's prediction to the records with plausible hours. Saved models are never overwritten."""
     scored = PipelineModel.load(model_path).transform(with_plausible_hours(records))
     return scored.select(*records.columns, scored.columns[-1])
 

@@ -8,7 +8,7 @@ from rollbook.plans.stores import document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import STUDENT_DOCS, TEXT, WHOLE, struct
-from rollbook.sources.scratch import scratch_dir
+from rollbook.scratch import scratch_dir
 from rollbook.sources.tables import read_table
 
 

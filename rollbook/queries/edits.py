@@ -8,7 +8,7 @@ from rollbook.plans import edits
 from rollbook.plans.stores import Tables
 from rollbook.plans.summaries import with_child_totals
 from rollbook.schemas import STUDENTS
-from rollbook.sources.scratch import scratch_dir
+from rollbook.scratch import scratch_dir
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.sources.tables import read_table
 

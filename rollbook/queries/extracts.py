@@ -8,7 +8,7 @@ from rollbook.operators.columns import stack_labeled
 from rollbook.operators.numbering import number_in_file_order
 from rollbook.plans import extracts
 from rollbook.queries import sql_parts as sql
-from rollbook.sources.scratch import scratch_dir
+from rollbook.scratch import scratch_dir
 from rollbook.sources.tables import read_table
 
 

@@ -7,7 +7,7 @@ from rollbook.operators.headers import infer_columns
 from rollbook.plans import csv_intake, json_intake
 from rollbook.queries import sql_parts as sql
 from rollbook.schemas import FIELDS, MEASURES
-from rollbook.sources.scratch import scratch_dir
+from rollbook.scratch import scratch_dir
 from rollbook.sources.tables import read_table
 
 _CHECKED_LINES = f"""(

@@ -10,8 +10,8 @@ from rollbook.plans.stores import Tables
 from rollbook.queries import sql_parts as sql
 from rollbook.queries.extracts import STACKED_EXTRACTS_SQL
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, FIELDS
+from rollbook.scratch import scratch_dir
 from rollbook.sources.csv_files import write_csv
-from rollbook.sources.scratch import scratch_dir
 from rollbook.sources.tables import read_table
 
 

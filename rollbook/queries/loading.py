@@ -10,8 +10,8 @@ from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.plans.summaries import with_child_totals
 from rollbook.queries import sql_parts as sql
 from rollbook.schemas import DAILY_ACTIVITIES, DAILY_HOURS, GENDERS
+from rollbook.scratch import scratch_dir
 from rollbook.sources.outputs import write_parquet
-from rollbook.sources.scratch import scratch_dir
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.tables import read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import models, segments
-from rollbook.sources.scratch import scratch_dir
+from rollbook.scratch import scratch_dir
 from rollbook.sources.tables import read_table
 
 

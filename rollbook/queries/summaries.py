@@ -12,22 +12,25 @@ from rollbook.plans.stores import Tables
 from rollbook.queries import sql_parts as sql
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS
+from rollbook.scratch import pin, scratch_dir
 from rollbook.sources.catalog import publish_tables, withdraw_tables
 from rollbook.sources.layout import describe_ranges, write_clustered
-from rollbook.sources.scratch import pin, scratch_dir
 from rollbook.sources.tables import read_table
 
 # Valid in Spark and in DuckDB alike, with names in a case of their own.
 GRADES_BY_GENDER_AND_STRESS_SQL = """
-SELECT G.Gender_Name AS gender_name, S.Stress_Level AS stress_level,
-    count(*) AS student_count, CAST(sum(R.Grade_Rows) AS BIGINT) AS grade_count, max(R.Best) AS best_grade
-FROM STUDENTS S
-LEFT JOIN Genders G ON S.GENDER_ID = G.Gender_ID
-JOIN (
+WITH Graded AS (
     SELECT Student_ID, count(*) AS Grade_Rows, max(Grade_Value) AS Best
-    FROM Student_Grades WHERE Grade_Value BETWEEN 0 AND 10 GROUP BY Student_ID) R ON S.Student_ID = R.Student_ID
-JOIN (SELECT DISTINCT Student_ID FROM Daily_Activities) A ON S.Student_ID = A.Student_ID
-GROUP BY G.Gender_Name, S.Stress_Level
+    FROM Student_Grades WHERE Grade_Value BETWEEN 0 AND 10 AND NOT isnan(Grade_Value) GROUP BY Student_ID),
+Totals AS (
+    SELECT Gender_ID, Stress_Level, count(*) AS Student_Rows, sum(Grade_Rows) AS Grade_Rows, max(Best) AS Best
+    FROM STUDENTS JOIN Graded USING (Student_ID)
+    JOIN (SELECT DISTINCT Student_ID FROM Daily_Activities) Active USING (Student_ID)
+    GROUP BY Gender_ID, Stress_Level)
+SELECT Gender_Name AS gender_name, Stress_Level AS stress_level, CAST(sum(Student_Rows) AS BIGINT) AS student_count,
+    CAST(sum(Grade_Rows) AS BIGINT) AS grade_count, max(Best) AS best_grade
+FROM Totals LEFT JOIN Genders USING (Gender_ID)
+GROUP BY Gender_Name, Stress_Level
 """
 
 

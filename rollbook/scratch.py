@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.filesystem import NewFolder
+from rollbook.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

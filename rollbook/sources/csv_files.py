@@ -1,15 +1,15 @@
 """CSV files in and out. Text survives a round trip exactly, except that CSV cannot tell empty text from null."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from rollbook import filesystem
 from rollbook.functions.numbers import mark_to_null
 from rollbook.operators.columns import lowercase_columns, stack
 from rollbook.operators.numbering import number_lines, with_file_block
-from rollbook.sources import filesystem
 from rollbook.sources.outputs import replacing
 
 # An export may hold line ends inside quotes, so each of its files is read by one task. This bounds that task.
@@ -21,13 +21,20 @@ READ_OPTIONS = {"mode": "FAILFAST", "enforceSchema": "false", "charToEscapeQuote
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, infer: bool = True, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    infer: bool = True,
+    multiline: bool = False,
+    null_labels: Sequence[str] = (),
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of files that share one header.
 
-    With a schema, columns bind by header name whatever their case and order, missing marks in number columns become
-    null, and other text there fails the read. Without one, Spark infers the types, or with `infer=False` leaves all as
-    text. Set `multiline` if quoted fields can hold line ends; a file can then no longer be split between tasks.
+    With a schema, columns bind by header name whatever their case and order. In a number column, missing marks such as
+    NA become null and other text fails the read; in a text column, only the `null_labels` become null. Without a
+    schema, Spark infers the types, or with `infer=False` leaves all as text. Set `multiline` if quoted fields can hold
+    line ends; a file can then no longer be split between tasks.
     """
     if not filesystem.any_match(spark, path):
         raise FileNotFoundError(f"no input at {path}")
@@ -37,19 +44,23 @@ def read_csv(
     rows = lowercase_columns(rows)
     if absent := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"the header of {path} lacks {absent}")
-    return rows.select(*(_typed(field.name, field.dataType) for field in schema))
+    typed = rows.select(*(_typed(field.name, field.dataType) for field in schema))
+    return typed.replace(list(null_labels), None) if null_labels else typed
 
 
-def write_csv(rows: DataFrame, folder: str, *, header: bool = True, single_file: bool = False) -> DataFrame:
-    """Replace a CSV folder and return the rows as read back. Sorted rows stay in order across the files.
-
-    `single_file` sends all rows through one task, so it suits only exports that one machine is meant to open.
-    """
-    writer = replacing(rows.coalesce(1) if single_file else rows, folder)
-    writer.options(maxRecordsPerFile=0 if single_file else ROWS_PER_FILE, **_DIALECT).csv(folder, header=header)
+def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> DataFrame:
+    """Replace a CSV folder and return the rows as read back. Sorted rows stay in order across the files."""
+    replacing(rows, folder).options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder, header=header)
     return read_export(rows.sparkSession, folder, rows.schema, header=header)
 
 
+def write_single_csv(rows: DataFrame, folder: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `write_csv`, but as one headed file. One task writes it, so it suits only what one machine is to open."""
+    gathered = rows.repartition(1).sortWithinPartitions(*order).select(*columns)
+    replacing(gathered, folder).options(maxRecordsPerFile=0, **_DIALECT).csv(folder, header=True)
+    return read_export(rows.sparkSession, folder, gathered.schema)
+
+
 def read_export(spark: SparkSession, folder: str, schema: StructType, *, header: bool = True) -> DataFrame:
     """Read all CSV files that `write_csv` left in a folder. A header that contradicts the schema is an error."""
     # Without a header, guessing the line end could be misled by one inside the first row's text.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from rollbook.sources import filesystem
+from rollbook import filesystem
 
 # Readers take the success marker as proof of a finished write, so it is asked for even where a cluster turns it off.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}

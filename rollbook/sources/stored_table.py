@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from rollbook import filesystem
 from rollbook.operators.columns import conform, empty_frame
 from rollbook.operators.keys import last_per_key
-from rollbook.sources import filesystem
 from rollbook.sources.outputs import WRITE_OPTIONS
 
 _BATCH_NAME = r"[\w.-]+"
@@ -55,7 +55,7 @@ class StoredTable:
         self._made_here: dict[int, filesystem.NewFolder] = {}
 
     def exists(self) -> bool:
-        return bool(self._complete())
+        return bool(self._current())
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't change the returned DataFrame."""
@@ -78,24 +78,31 @@ class StoredTable:
 
     def truncate(self) -> None:
         """Start afresh with no rows, whether or not the table existed."""
-        filesystem.write_text(self.spark, f"{self._new_folder('replace', None)}/{filesystem.SUCCESS_MARKER}", "")
+        filesystem.mark_complete(self.spark, self._new_folder("replace", None))
 
     def writes_since_replace(self) -> int:
         return sum(write.kind != "replace" for write in self._current())
 
     def release_old_versions(self) -> None:
-        """Remove the folders that this object wrote before the previous version, which readers may still be using."""
-        versions = [write.number for write in self._complete() if write.kind == "replace"]
-        if len(versions) > 1:
-            for number in [number for number in self._made_here if number < versions[-2]]:
-                self._made_here.pop(number).remove()
+        """Remove the rows that this object wrote before the previous version, which readers may still be using.
+
+        A named batch leaves its empty folder behind, so that it still isn't taken a second time.
+        """
+        needed = self._current(versions=2)
+        for write in self._begun():
+            if needed and write.number < needed[0].number and write.number in self._made_here:
+                remembered = write.batch and filesystem.is_complete(self.spark, write.folder)
+                self._made_here.pop(write.number).remove()
+                if remembered:
+                    filesystem.mark_complete(self.spark, write.folder)
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        folders = [write.folder for write in self._complete() if write.batch == batch] if batch else []
-        if not folders:
-            folders = [self._new_folder(kind, batch)]
-            rows.write.save(folders[0], self.file_format, "append", **WRITE_OPTIONS)
-        return self._load(folders, rows.schema)
+        attempts = (write.folder for write in self._begun() if write.batch == batch) if batch else ()
+        folder = next((folder for folder in attempts if filesystem.is_complete(self.spark, folder)), None)
+        if folder is None:
+            folder = self._new_folder(kind, batch)
+            rows.write.save(folder, self.file_format, "append", **WRITE_OPTIONS)
+        return self._load([folder], rows.schema)
 
     def _new_folder(self, kind: str, batch: str | None) -> str:
         if batch is not None and not re.fullmatch(_BATCH_NAME, batch):
@@ -106,17 +113,24 @@ class StoredTable:
         return self._made_here[number].path
 
     def _next_number(self) -> int:
-        begun = _parse_writes(filesystem.glob(self.spark, f"{self.path}/*"))
-        return begun[-1].number + 1 if begun else 1
-
-    def _complete(self) -> list[_Write]:
-        markers = filesystem.glob(self.spark, f"{self.path}/*/{filesystem.SUCCESS_MARKER}")
-        return _parse_writes([marker.rpartition("/")[0] for marker in markers])
-
-    def _current(self) -> list[_Write]:
-        writes = self._complete()
-        start = max((write.number for write in writes if write.kind == "replace"), default=0)
-        return [write for write in writes if write.number >= start]
+        return max((write.number for write in self._begun()), default=0) + 1
+
+    def _begun(self) -> list[_Write]:
+        """All writes, finished or not, oldest first."""
+        folders = filesystem.glob(self.spark, f"{self.path}/*")
+        names = {folder: _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]) for folder in folders}
+        return sorted(_Write(int(name[1]), name[2], name[3], folder) for folder, name in names.items() if name)
+
+    def _current(self, versions: int = 1) -> list[_Write]:
+        """The finished writes that make up the latest versions, oldest first. A replacement starts a version."""
+        found = []
+        for write in reversed(self._begun()):
+            if filesystem.is_complete(self.spark, write.folder):
+                found.append(write)
+                versions -= write.kind == "replace"
+                if not versions:
+                    break
+        return found[::-1]
 
     def _whole_rows(self, writes: list[_Write]) -> DataFrame:
         stored = self._load([write.folder for write in writes], self.schema)
@@ -167,8 +181,3 @@ class KeyedTable(StoredTable):
         if self.writes_since_replace() >= self.merges_per_version:
             self.replace(self.read())
             self.release_old_versions()
-
-
-def _parse_writes(folders: list[str]) -> list[_Write]:
-    matches = {folder: _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]) for folder in folders}
-    return sorted(_Write(int(match[1]), match[2], match[3], folder) for folder, match in matches.items() if match)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook import filesystem
 from rollbook.operators.columns import empty_frame, without_blanks
 from rollbook.operators.numbering import number_rows
 from rollbook.plans.extracts import grade_order, top_performers
 from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import DOC_FEED, NUMBER, RECORD, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
+from rollbook.scratch import pin
 from rollbook.session import run_together
-from rollbook.sources import filesystem
-from rollbook.sources.scratch import pin
 from rollbook.sources.stored_table import StoredTable
 from rollbook.streaming import runner
 

@@ -18,7 +18,7 @@ from rollbook.plans.stores import Tables
 from rollbook.plans.summaries import activity_totals, graded_students, summary_of
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import NUMBER, TEXT, WHOLE, struct
-from rollbook.sources.scratch import pin
+from rollbook.scratch import pin
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.streaming import runner
 

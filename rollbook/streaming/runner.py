@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollbook.operators.numbering import with_file_block
+from rollbook.scratch import scratch_scope
 from rollbook.sources.csv_files import READ_OPTIONS
-from rollbook.sources.scratch import scratch_scope
 
 
 def arriving_rows(

@@ -48,6 +48,7 @@ def test_csv_is_read_inferred_as_text_or_by_header_name(spark, tmp_path):
     assert read_csv(spark, path).dtypes == [("Gender_Name", "string"), ("Extra", "double"), ("GENDER_ID", "string")]
     assert column(read_csv(spark, path, infer=False), "Extra") == ["1.5", "2"]
     assert read_csv(spark, path, GENDERS).collect() == [(7, "NA"), (None, ' a,"b')]
+    assert read_csv(spark, path, GENDERS, null_labels=["NA"]).first() == (7, None)
 
 
 @pytest.mark.parametrize(

@@ -103,6 +103,13 @@ def test_sorted_outputs_are_in_order_on_disk(plain):
     assert stored(plain, "dashboard/extracts").count() == 35
 
 
+def test_single_files_on_request(plain):
+    plain.export_single_files()
+    header, first, *_ = lines(plain, "single_files/cleaned")
+    assert (header, first) == (f"{HEADER.strip().lower()},gender_id", f"{STUDENTS.split()[0]},1")
+    assert len(lines(plain, "single_files/combined")) == 16
+
+
 def test_odd_records_are_quarantined_orphaned_or_pruned(odd):
     refused = stored(odd, "intake/quarantine").select("record_no", "reason")
     assert dict(refused.collect()) == {18: "repeated_student_id", 19: "no_student_id"}

@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook import filesystem
 from rollbook.schemas import GENDERS
+from rollbook.scratch import scratch_dir, scratch_scope
 from rollbook.session import run_together
-from rollbook.sources import filesystem
-from rollbook.sources.scratch import scratch_dir, scratch_scope
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from tests.support import bag, frame
 
@@ -76,6 +76,15 @@ def test_only_this_objects_own_old_versions_are_released(spark, table):
     assert sorted(int(folder.name[:6]) for folder in Path(table.path).iterdir()) == [1, 4, 5]
 
 
+def test_a_released_batch_is_still_remembered(spark, table):
+    table.append(frame(spark, SECOND, GENDERS), batch="monday")
+    for _ in range(2):
+        table.replace(table.read())
+    table.release_old_versions()
+    table.append(frame(spark, SECOND, GENDERS), batch="monday")
+    assert bag(table.read()) == bag(FIRST + SECOND) and not list(Path(table.path).glob("*monday/part-*"))
+
+
 def test_merges_overlay_the_table_and_are_folded_in(spark, out):
     table, expected = KeyedTable(spark, out, GENDERS, ["gender_id"], merges_per_version=3), dict(FIRST)
     table.replace(frame(spark, FIRST, GENDERS))

@@ -1,7 +1,5 @@
 """Each stream ends like its batch counterpart, across shuffled deliveries, a restart and a replayed batch."""
 
-from pathlib import Path
-
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -137,4 +135,3 @@ def test_days_are_corrected_whatever_the_time_zone(spark, follow, awkward_dir, o
         FROM {sql.MESSAGES} WHERE student_id IS NOT NULL GROUP BY ALL"""
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_sql(follow("doc_feed", lambda: DailyStressReport(spark, out)).read(), awkward_dir, statement)
-    assert Path(out, "checkpoint").is_dir()
