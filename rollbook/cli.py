@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import schemas
@@ -73,6 +74,12 @@ def import_store(spark: SparkSession, given: Options) -> None:
     print(f"documents imported: {loaded.count()}, files rejected: {rejected.count()}")
 
 
+def load(spark: SparkSession, given: Options) -> None:
+    """Replace the four tables of a relational store, and their reports, from a student CSV."""
+    loading.load_csv(spark, given.input, given.store, given.edits, multiline=given.multiline)
+    print("students stored:", _store(spark, given).students.count())
+
+
 def load_batch(spark: SparkSession, given: Options) -> None:
     """Merge a further student CSV into a relational store. The same batch is never loaded twice."""
     store, records = _store(spark, given), loading.read_records(spark, given.input, multiline=given.multiline)
@@ -111,8 +118,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
         given.action(start_session(dict(given.conf)), given)
-    except (OSError, ValueError) as error:
-        print(f"rollbook: {error}", file=sys.stderr)
+    except (OSError, ValueError, AnalysisException) as error:
+        print("rollbook:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0
 
@@ -155,18 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     ending = running.add_mutually_exclusive_group()
     ending.add_argument("--stop-after", choices=STAGES)
     ending.add_argument("--single-files", action="store_true", help="also write cleaned and combined as one file each")
-    running.add_argument(
-        "--no-edits",
-        dest="edits",
-        action="store_const",
-        const=None,
-        default=STANDARD_EDITS,
-        help="leave out the standard edits, which relabel student 1 and delete student 2001",
-    )
     command(check_csv, "input", "out")
     command(import_store, "input", "out")
     command(edit, "input", "store", "out")
-    merging = command(load_batch, "input", "store")
+    reloading, merging = command(load, "input", "store"), command(load_batch, "input", "store")
     merging.add_argument("--batch", help="name of the batch; by default a digest of its rows")
 
     asking, querying = command(sql, "store", "statement"), command(query)
@@ -181,7 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help='interval such as "1 minute"; without it, take what has arrived and stop')
     following.add_argument("--store", help="the relational store that the changes and summary jobs start from")
 
-    for options in (running, merging):
+    for options in (running, reloading):
+        unedited = "leave out the standard edits, which relabel student 1 and delete student 2001"
+        options.add_argument("--no-edits", dest="edits", action="store_const", default=STANDARD_EDITS, help=unedited)
+    for options in (running, reloading, merging):
         options.add_argument("--multiline", action="store_true", help="quoted fields may hold line ends")
     for options in (asking, querying):
         options.add_argument("--out", help="write the whole result to this folder as Parquet; otherwise show its head")

@@ -1,28 +1,28 @@
 """Bringing the columns of different sources into line: names, types, missing values and stacking."""
 
-import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType) -> DataFrame:
     """A caller's few rows, as tuples or as dicts whose absent keys are null.
 
-    Unlike `createDataFrame` on a list, this starts no Python worker and tells the optimizer that the table is small.
+    They go through Arrow, which unlike a plain list starts no Python worker and tells the optimizer their size.
     """
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    parsed = F.from_json(F.lit(json.dumps(records)), ArrayType(schema), {"mode": "FAILFAST"})
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return literal_rows(spark, [], schema).limit(0)
+def arrow_table(rows: Iterable[Sequence | Mapping], schema: StructType) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def suffix_collisions(rows: DataFrame, taken: Iterable[str], key: str, suffix: s
 
 def stack(spark: SparkSession, frames: Iterable[DataFrame], if_none: StructType) -> DataFrame:
     """Stack frames by column name, padding with nulls and keeping repeats. No frames give an empty `if_none`."""
-    frames = list(frames) or [empty_frame(spark, if_none)]
+    frames = list(frames) or [literal_rows(spark, [], if_none)]
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 

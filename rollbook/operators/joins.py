@@ -65,11 +65,9 @@ def join_children(parents: DataFrame, children: Sequence[Child], key: str) -> Da
     its own axis and is copied along the others, so each combination is made in exactly one cell (Afrati and Ullman,
     "Optimizing joins in a map-reduce environment", 2010). All joins share their keys, so each table is shuffled once.
     """
-    plan = skew.hot_combinations([child.rows for child in children], key)
+    partitions, plan = skew.plan_grid([child.rows for child in children], key)
     axes = {no: f"_axis_{no}" for no, hot in enumerate(plan) if hot}
     cell = [key, *axes.values()]
-    # A fixed number of partitions: adaptive execution would merge them by input size, unaware of the fan-out.
-    partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def on_grid(rows: DataFrame, own: int | None) -> DataFrame:
         for no, axis in axes.items():

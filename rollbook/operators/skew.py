@@ -7,8 +7,9 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -61,20 +62,30 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
     return {value: _slices(count / fraction, slice_rows) for value, count in hot}
 
 
-def hot_combinations(children: Sequence[DataFrame], key: str) -> list[dict[Hashable, int]]:
-    """For a join of several tables on one key: per table, the keys to cut into slices, and into how many.
+class JoinGrid(NamedTuple):
+    """How to spread a join of several tables: over how many tasks, and per table, into how many slices per hot key."""
+
+    partitions: int
+    slices: list[dict[Hashable, int]]
+
+
+def plan_grid(children: Sequence[DataFrame], key: str) -> JoinGrid:
+    """Size a join of several tables on one key by its output, which adaptive execution cannot foresee.
 
     A key is weighed by the rows it will produce, the product of its row counts, since modest counts can multiply to
     more than a task can write. Counts are exact, so a key is only sliced in a table where it has rows. At most one key
     per shuffle partition is collected.
     """
-    partitions, min_rows = _limits(children[0].sparkSession)
+    spark = children[0].sparkSession
+    partitions, min_rows = _limits(spark)
     keys = reduce(DataFrame.union, (rows.select(key, F.lit(no).alias("_no")) for no, rows in enumerate(children)))
     counts = [F.count_if(F.col("_no") == no) for no in range(len(children))]
     output = math.prod(F.greatest(count.cast("double"), F.lit(1.0)) for count in counts)
     sizes = keys.dropna().groupBy(key).agg(F.array(*counts), output.alias("_output"))
     slice_rows = sizes.agg(F.greatest(F.sum("_output") / partitions, F.lit(float(min_rows)))).scalar()
-    hot = sizes.withColumn("_slice_rows", slice_rows).where(F.col("_output") > F.col("_slice_rows"))
+    total = Observation()
+    observed = sizes.observe(total, F.sum("_output").alias("rows"))
+    hot = observed.withColumn("_slice_rows", slice_rows).where(F.col("_output") > F.col("_slice_rows"))
 
     plan = [{} for _ in children]
     for value, row_counts, output_rows, rows_per_slice in hot.collect():
@@ -83,7 +94,8 @@ def hot_combinations(children: Sequence[DataFrame], key: str) -> list[dict[Hasha
             longest = max(range(len(children)), key=lambda no: row_counts[no] / slices[no])
             slices[longest] *= 2
             plan[longest][value] = slices[longest]
-    return plan
+    worthwhile = max(spark.sparkContext.defaultParallelism, math.ceil((total.get.get("rows") or 0) / min_rows))
+    return JoinGrid(min(partitions, worthwhile), plan)
 
 
 def slice_count(key: str, hot: Mapping[Hashable, int]) -> Column:

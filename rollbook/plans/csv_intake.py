@@ -22,7 +22,8 @@ class Intake(NamedTuple):
 def check_lines(lines: DataFrame) -> DataFrame:
     """Each non-empty data line with its nine typed fields and the first `reason` against it, null if there is none.
 
-    The reasons, in order, are bad_header, bad_shape, bad_id and bad_number. Ranges aren't checked.
+    The reasons, in order, are bad_header, bad_shape, bad_id and bad_number. Ranges aren't checked. Only a line with a
+    reason keeps its `line_text`.
     """
     bound = bind_by_header(lines, FIELDS, required=FIELDS)
     typed = {name: mark_to_null(F.col(name)) for name in FIELDS}
@@ -33,14 +34,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     understood = sum(F.col(name).isNotNull().cast("int") for name in MEASURES)
     bad_value = F.when(F.col("student_id").isNull(), "bad_id").when(understood < F.col("_given"), "bad_number")
-    return parsed.select("file_id", "line_no", F.coalesce("fault", bad_value).alias("reason"), "line_text", *FIELDS)
+    judged = parsed.select("file_id", "line_no", F.coalesce("fault", bad_value).alias("reason"), "line_text", *FIELDS)
+    return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def split_checked(checked: DataFrame) -> Intake:
     """Part checked lines into typed records and rejects that keep their text for the sender to fix."""
     return Intake(
-        loaded=checked.where(F.col("reason").isNull()).select("file_id", "line_no", *FIELDS),
-        rejected=checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "line_text"),
+        loaded=checked.where(F.col("reason").isNull()).drop("reason", "line_text"),
+        rejected=checked.where(F.col("reason").isNotNull()).drop(*FIELDS),
     )
 
 
@@ -58,7 +60,8 @@ def load_lines(lines: DataFrame, out_dir: str) -> Intake:
 
 def quarantine_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Replace only the `quarantine` table: a check of a delivery that loads nothing."""
-    with cached(check_lines(lines)) as checked:
+    # The cache keeps the filter from being pushed below the parsing, which it would then repeat for every field.
+    with cached(check_lines(lines).drop(*FIELDS)) as checked:
         return write_parquet(split_checked(checked).rejected, f"{out_dir}/quarantine")
 
 

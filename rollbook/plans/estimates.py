@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
@@ -33,8 +33,11 @@ def grade_percentiles(
 def distinct_students(activities: DataFrame) -> DataFrame:
     """Per activity and whole number of hours: the exact number of days, and about how many students logged them."""
     binned = by_whole_hours(activities.dropna(subset=["student_id"]), ACTIVITY_HOURS, "student_id")
-    sketches = binned.groupBy("activity", "whole_hours").agg(
-        F.count("*").alias("activity_count"), F.hll_sketch_agg("student_id", _REGISTER_BITS).alias("_students")
+    per_group = binned.groupBy("activity", "whole_hours", _merge_group()).agg(
+        F.count("*").alias("_rows"), F.hll_sketch_agg("student_id", _REGISTER_BITS).alias("_students")
+    )
+    sketches = per_group.groupBy("activity", "whole_hours").agg(
+        F.sum("_rows").alias("activity_count"), F.hll_union_agg("_students").alias("_students")
     )
     # A sketch that was never merged estimates from the order of its input. A union leaves only its registers to count.
     estimate = F.hll_sketch_estimate(F.hll_union("_students", "_students"))
@@ -50,9 +53,13 @@ def heavy_students(activities: DataFrame, share: float = 0.01) -> DataFrame:
     """
     tracked, passed_on = math.ceil(40 / share), math.ceil(10 / share)
     top_ids = F.call_function("approx_top_k", F.col("student_id"), F.lit(passed_on), F.lit(tracked))
-    groups = activities.dropna(subset=["student_id"]).groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+    groups = activities.dropna(subset=["student_id"]).groupBy(_merge_group())
     per_group = groups.agg(top_ids.alias("_top"), F.count("*").alias("_rows"))
     gathered = per_group.agg(F.flatten(F.collect_list("_top")).alias("_top"), F.sum("_rows").alias("total_rows"))
     counts = gathered.select(F.inline("_top").alias("student_id", "_rows"), "total_rows").groupBy("student_id")
     estimates = counts.agg(F.sum("_rows").alias("row_estimate"), F.max("total_rows").alias("total_rows"))
     return estimates.where(F.col("row_estimate") >= 0.75 * share * F.col("total_rows"))
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), _MERGE_GROUPS)

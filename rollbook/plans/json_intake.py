@@ -18,13 +18,17 @@ DEFAULT_COLLECTION = "_default"
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Add the nine typed fields of `doc_json`, and a `status`: malformed, bad_id or loaded. Works on streams too."""
+    """Add the nine typed fields of `doc_json`, and a `status`: malformed, bad_id or loaded.
+
+    Only a message that isn't loaded keeps its text. Works on streams too.
+    """
     parsed = messages.withColumn("_parsed", json_text.parse_document(F.col("doc_json"), RECORD))
     opened = parsed.withColumn("_document", json_text.complete_object(F.col("_parsed")))
     document = F.col("_document")
     typed = opened.select(*messages.columns, document, *json_text.typed_fields(document, RECORD))
     status = F.when(document.isNull(), "malformed").when(F.col("student_id").isNull(), "bad_id").otherwise(LOADED)
-    return typed.select(*messages.columns, status.alias("status"), *FIELDS)
+    judged = typed.select(*messages.columns, status.alias("status"), *FIELDS)
+    return judged.withColumn("doc_json", F.when(F.col("student_id").isNull(), F.col("doc_json")))
 
 
 def split_checked(checked: DataFrame) -> Intake:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.aggregates import content_digest
 from rollbook.operators.columns import without_blanks, without_nan
 from rollbook.operators.dimensions import Dimension
-from rollbook.operators.keys import first_per_key, last_per_key, require_keys
+from rollbook.operators.keys import last_per_key, require_keys
 from rollbook.operators.mutations import upsert
 from rollbook.operators.numbering import next_id, number_in_file_order, number_rows
 from rollbook.plans.edits import with_edits
@@ -31,16 +31,18 @@ def read_records(spark: SparkSession, path: str, *, multiline: bool = False) ->
 def accept_records(records: DataFrame, out_dir: str) -> DataFrame:
     """Write each student's first record to `accepted`, and all other records to `quarantine` with a reason.
 
-    Returns the accepted records, with `load_no` counting them from 1 and with their `gender_id`.
+    Returns the accepted records, with `load_no` counting them from 1 and with their `gender_id`. The first records are
+    found and numbered from the two id columns alone, so whole records are shuffled only once.
     """
-    first = _in_load_order(first_per_key(records.dropna(subset=["student_id"]), ["student_id"], ["record_no"]))
+    first = records.dropna(subset=["student_id"]).groupBy("student_id").agg(F.min("record_no").alias("record_no"))
     reason = F.when(F.col("student_id").isNull(), "no_student_id").otherwise("repeated_student_id")
-    refused = records.join(first, "record_no", "left_anti").withColumn("reason", reason)
-    accepted, _ = run_together(
-        records.sparkSession,
-        lambda: write_parquet(GENDER.attach(first, GENDER.build(first)), f"{out_dir}/accepted"),
-        lambda: write_parquet(refused, f"{out_dir}/quarantine"),
-    )
+    with cached(records.join(_in_load_order(first.select("record_no")), "record_no", "left")) as judged:
+        kept, refused = judged.dropna(subset=["load_no"]), judged.where(F.col("load_no").isNull()).drop("load_no")
+        accepted, _ = run_together(
+            records.sparkSession,
+            lambda: write_parquet(GENDER.attach(kept, GENDER.build(kept)), f"{out_dir}/accepted"),
+            lambda: write_parquet(refused.withColumn("reason", reason), f"{out_dir}/quarantine"),
+        )
     return accepted
 
 
@@ -79,6 +81,20 @@ def write_load_reports(tables: Tables, out_dir: str, rules: Rules = STANDARD_RUL
     return summary
 
 
+def load_csv(
+    spark: SparkSession, path: str, out_dir: str, edits: Edits | None = STANDARD_EDITS, *, multiline: bool = False
+) -> DataFrame:
+    """Replace the store in `out_dir` and its reports from a student CSV. Returns the summary with the new ids."""
+    accepted = accept_records(read_records(spark, path, multiline=multiline), out_dir)
+    tables = reload_store(accepted, RelationalStore(spark, out_dir), edits)
+    return (
+        tables.students.select("student_id", "gender_id")
+        .join(tables.student_grades.select("student_id", "grade_id"), "student_id")
+        .join(tables.daily_activities.select("student_id", "activity_id"), "student_id")
+        .join(write_load_reports(tables, out_dir), "student_id")
+    )
+
+
 def extend_genders(records: DataFrame, genders: StoredTable, batch: str | None = None) -> DataFrame:
     """Append the records' unseen genders to the stored dimension, and return the records with their `gender_id`."""
     genders.append(GENDER.additions(genders.read(), records), batch=batch)

@@ -63,7 +63,7 @@ def categories(records: DataFrame, columns: Sequence[str] = ("gender", "stress_l
 
 
 def label_variants(records: DataFrame, columns: Sequence[str] = ("gender", "stress_level")) -> DataFrame:
-    """The labels that differ from a more frequent one only in case, surrounding spaces or Unicode form.
+    """The labels that differ from a more frequent one only in case, outer spaces, Unicode form or invisible marks.
 
     Rules and dimensions compare text exactly, so each of these misses its cohort or gets a key of its own.
     """

@@ -6,10 +6,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import literal_rows
 from rollbook.operators.joins import flag_members
 from rollbook.plans.stores import with_gender_name
 from rollbook.rules import STANDARD_RULES, Rules, is_plausible, plausible
-from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, MEASURES
+from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, MEASURES, TEXT, WHOLE, struct
 
 # By grouping id, over gender and then stress level.
 _BREAKDOWNS = ["both", "gender", "stress", "all"]
@@ -81,7 +82,6 @@ def correlations(records: DataFrame, columns: Sequence[str] = MEASURES) -> DataF
     correlation = F.when(varies, F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")))
     found = points.groupBy("_pair").agg(F.count("*").alias("record_count"), correlation.alias("correlation"))
 
-    labels = F.array(*(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b")) for a, b in pairs))
-    every_pair = records.sparkSession.range(0, 1, 1, 1).select(F.posexplode(labels).alias("_pair", "_labels"))
-    report = every_pair.join(found, "_pair", "left").fillna(0, ["record_count"])
-    return report.select("_labels.*", "record_count", "correlation")
+    labels = [(no, *pair) for no, pair in enumerate(pairs)]
+    every_pair = literal_rows(records.sparkSession, labels, struct(_pair=WHOLE, column_a=TEXT, column_b=TEXT))
+    return every_pair.join(found, "_pair", "left").fillna(0, ["record_count"]).drop("_pair")

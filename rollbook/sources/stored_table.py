@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rollbook import filesystem
-from rollbook.operators.columns import conform, empty_frame
+from rollbook.operators.columns import conform, literal_rows
 from rollbook.operators.keys import last_per_key
 from rollbook.sources.outputs import WRITE_OPTIONS
 
@@ -140,7 +140,7 @@ class StoredTable:
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return empty_frame(self.spark, schema)
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.load(folders, self.file_format, schema, mode="FAILFAST")
 
 

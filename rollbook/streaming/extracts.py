@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook import filesystem
-from rollbook.operators.columns import empty_frame, without_blanks
+from rollbook.operators.columns import literal_rows, without_blanks
 from rollbook.operators.numbering import number_rows
 from rollbook.plans.extracts import grade_order, top_performers
 from rollbook.plans.json_intake import check_messages, split_checked
@@ -28,7 +28,7 @@ class TopPerformers:
 
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, f"{self.out_dir}/extract"):
-            return empty_frame(self.spark, STUDENT_RECORDS)
+            return literal_rows(self.spark, [], STUDENT_RECORDS)
         return self.spark.read.schema(STUDENT_RECORDS).parquet(f"{self.out_dir}/extract")
 
 

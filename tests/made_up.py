@@ -10,9 +10,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from rollbook.operators.columns import arrow_table
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, FIELDS
 from rollbook.sources.tables import TABLE_SCHEMAS
-from tests.support import NAN, arrow_table
+from tests.support import NAN
 
 HOT_STUDENT = 77
 STUDENT_IDS = [1, 2001, -3, 0, 2**40, 2**63 - 1, *range(5, 30)]

@@ -10,9 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.operators.columns import literal_rows
 from rollbook.operators.skew import HOT_KEY_ROWS_SETTING
 from rollbook.sources.tables import TABLE_SCHEMAS
 
@@ -40,15 +40,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def arrow_table(rows: Iterable[Sequence | Mapping], schema: StructType) -> pa.Table:
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
-
-
 def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType | str) -> DataFrame:
     """Rows given as tuples, or as dicts whose absent keys are null."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
+    return literal_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
@@ -75,7 +69,8 @@ def largest_task_share(rows: DataFrame) -> float:
 def duck(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            source = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {source}")
         return pa.table(connection.sql(statement))
 
 

@@ -46,6 +46,12 @@ def test_a_store_is_loaded_extended_edited_and_queried(spark, rollbook, file, ou
     assert sorted(spark.read.parquet(f"{out}/answer").collect()) == [(3, "X", 3), (2001, "M", 2)]
 
 
+@pytest.mark.parametrize("options, stored", [([], 1), (["--no-edits"], 2)])
+def test_the_standard_edits_can_be_left_out(rollbook, file, out, options, stored):
+    students = file("students.csv", HEADER + "1,6,1,8,2,1,Low,F,7\n2001,4,1,8,2,1,Low,M,3\n")
+    assert rollbook("load", students, out, *options) == f"students stored: {stored}\n"
+
+
 def test_delivered_files_are_checked_at_once_or_as_they_arrive(spark, rollbook, file, out):
     inbox = file("inbox/a.csv", HEADER + "1,6,1,8,2,1,Low,F,7\n\nx,6,1,8,2,1,Low,F,7\n").parent
     rollbook("stream", "csv-intake", inbox, f"{out}/stream")

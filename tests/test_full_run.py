@@ -1,4 +1,4 @@
-"""The whole run on fifteen students whose results were worked out by hand."""
+"""The whole run on fifteen students with known results."""
 
 import json
 import os
