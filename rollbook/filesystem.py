@@ -24,7 +24,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder has finished."""
-    return any_match(spark, f"{folder}/{SUCCESS_MARKER}")
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

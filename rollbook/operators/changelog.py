@@ -5,7 +5,7 @@ replacement or delete is a *reset*: nothing before it matters. What a stretch of
 most three changes: its last reset, the first insert after that, and its last update.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +45,10 @@ class ChangeLog:
         """Whether a change names a key and a known kind. Never null."""
         return F.col(self.key).isNotNull() & holds(self.is_kind(INSERT, UPDATE, REPLACE, DELETE))
 
+    def invalid(self, changes: DataFrame) -> DataFrame:
+        """The changes that cannot act, each once."""
+        return self._once(changes.where(~self.is_valid()))
+
     def end_states(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         """The table's columns and `is_present` after all valid changes, for each key of the table or the log.
 
@@ -84,16 +88,20 @@ class ChangeLog:
 
         The outcome is applied, duplicate_key, not_found or invalid; an invalid change shows no state.
         """
-        changes = changes.dropDuplicates([self.change_id])
-        values = [name for name in table.columns if name != self.key]
-        events = self._in_slices(self._with_stored_rows(changes.where(self.is_valid()), table), values)
+        valid, values = changes.where(self.is_valid()), [name for name in table.columns if name != self.key]
+        hot = skew.hot_keys(valid, self.key)
+        events = self._in_slices(self._with_stored_rows(self._once(valid), table), values, hot)
         replayed = self._replay(events, [self.key, SLICE], values).dropna(subset=[self.change_id])
         refusal = F.when(self.is_kind(INSERT), "duplicate_key").otherwise("not_found")
         outcome = F.when(F.col("_applied"), "applied").otherwise(refusal)
         acted = replayed.select(self.change_id, self.key, outcome.alias("outcome"), "is_present", *values)
-        invalid = changes.where(~self.is_valid()).select(self.change_id, self.key, F.lit("invalid").alias("outcome"))
+        invalid = self.invalid(changes).select(self.change_id, self.key, F.lit("invalid").alias("outcome"))
         return acted.unionByName(invalid, allowMissingColumns=True)
 
+    def _once(self, changes: DataFrame) -> DataFrame:
+        """Drop redeliveries. Naming the key as well lets a later filter on it run before the shuffle."""
+        return changes.dropDuplicates([self.key, self.change_id])
+
     def _position(self) -> Column:
         return F.struct(*self.order)
 
@@ -132,13 +140,12 @@ class ChangeLog:
         shown = {name: F.when(F.col("is_present"), value) for name, value in stored.items()}
         return carried.withColumns(shown).drop("_created", "_edited")
 
-    def _in_slices(self, events: DataFrame, values: Sequence[str]) -> DataFrame:
+    def _in_slices(self, events: DataFrame, values: Sequence[str], hot: Mapping[Hashable, int]) -> DataFrame:
         """Add `SLICE` so that each key and slice fits a task and can be replayed on its own.
 
         The log of a hot key is cut into consecutive slices. Replaying only their deciding changes gives the state
         between slices, and each slice gets an opening change that restores that state.
         """
-        hot = skew.hot_keys(events, self.key)
         if not hot:
             return events.withColumn(SLICE, F.lit(0))
         is_hot = skew.slice_count(self.key, hot) > 1

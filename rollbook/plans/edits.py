@@ -96,14 +96,10 @@ def apply_changes(students: StoredTable, changes: DataFrame, out_dir: str) -> Da
     stored, _ = run_together(
         students.spark,
         lambda: students.replace(STUDENT_LOG.apply(students.read(), changes)),
-        lambda: write_parquet(invalid_changes(changes), f"{out_dir}/quarantine"),
+        lambda: write_parquet(STUDENT_LOG.invalid(changes), f"{out_dir}/quarantine"),
     )
     return stored
 
 
-def invalid_changes(changes: DataFrame) -> DataFrame:
-    return changes.where(~STUDENT_LOG.is_valid()).dropDuplicates(["change_id"])
-
-
 def _of_kind(changes: DataFrame, kind: str) -> DataFrame:
     return changes.where(STUDENT_LOG.is_kind(kind)).dropna(subset=["student_id"])

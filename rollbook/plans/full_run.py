@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 WAVES = (("intake",), ("relational", "documents", "extracts"), ("integration",), ("dashboard",))
 STAGES = tuple(stage for wave in WAVES for stage in wave)
 
-# Each stage writes below a folder of its own name. A `*` stands for the versions of a stored table.
+# Each stage writes below a folder of its own name. A `*` stands for the latest write to a stored table.
 STAGE_OUTPUTS = {
     "intake": ("accepted", "quarantine"),
     "relational": (*(f"{name}/*" for name in Tables._fields), "orphans", "study_stress", "summary"),
@@ -140,8 +140,8 @@ class FullRun:
         return intact
 
     def _is_complete(self, stage: str) -> bool:
-        folders = (f"{self.out_dir}/{stage}/{output}" for output in STAGE_OUTPUTS[stage])
-        return all(filesystem.is_complete(self.spark, folder) for folder in folders)
+        found = (filesystem.glob(self.spark, f"{self.out_dir}/{stage}/{output}") for output in STAGE_OUTPUTS[stage])
+        return all(folders and filesystem.is_complete(self.spark, folders[-1]) for folders in found)
 
     def _run_stage(self, stage: str, progress: _Progress) -> None:
         log.info("stage %s", stage)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from rollbook import filesystem
-from rollbook.functions.numbers import mark_to_null
-from rollbook.operators.columns import lowercase_columns, stack
+from rollbook.functions.numbers import MISSING_MARKS
+from rollbook.operators.columns import lowercase_columns, stack, without_nan
 from rollbook.operators.numbering import number_lines, with_file_block
 from rollbook.sources.outputs import replacing
 
@@ -44,7 +44,7 @@ def read_csv(
     rows = lowercase_columns(rows)
     if absent := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"the header of {path} lacks {absent}")
-    typed = rows.select(*(_typed(field.name, field.dataType) for field in schema))
+    typed = without_nan(rows.select(*(_typed(field.name, field.dataType) for field in schema)))
     return typed.replace(list(null_labels), None) if null_labels else typed
 
 
@@ -93,8 +93,9 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
 
 
 def _typed(name: str, data_type: DataType) -> Column:
+    """Kept short on purpose: with longer expressions the scan's generated method outgrows what the JVM compiles."""
+    text = F.col(name)
     if data_type == StringType():
-        return F.col(name)
-    text = mark_to_null(F.col(name))
+        return text
     failure = F.raise_error(F.concat(F.lit(f"{name} is not a {data_type.simpleString()}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), failure)).alias(name)
+    return F.coalesce(text.try_cast(data_type), F.when(~text.isin(*MISSING_MARKS), failure)).alias(name)

@@ -19,7 +19,8 @@ def write_clustered(rows: DataFrame, folder: str, column: str, row_id: str, rang
     value = nan_to_null(column)
     position = sum(((value > bound).cast("int") for bound in bounds), F.lit(1))
     placed = rows.withColumn("range_no", F.when(value.isNull(), 0).otherwise(position))
-    return write_parquet(placed.orderBy("range_no", column, row_id), folder, partition_by=["range_no"])
+    in_order = placed.repartitionByRange("range_no", column, row_id).sortWithinPartitions("range_no", column)
+    return write_parquet(in_order, folder, partition_by=["range_no"])
 
 
 def describe_ranges(clustered: DataFrame, column: str) -> DataFrame:

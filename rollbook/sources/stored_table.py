@@ -23,7 +23,7 @@ from rollbook.operators.keys import last_per_key
 from rollbook.sources.outputs import WRITE_OPTIONS
 
 _BATCH_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf"(\d+)-(replace|append|merge)(?:-({_BATCH_NAME}))?")
+_FOLDER_NAME = re.compile(rf"(\d+)-(truncate|replace|append|merge)(?:-({_BATCH_NAME}))?")
 
 
 class _Write(NamedTuple):
@@ -32,6 +32,10 @@ class _Write(NamedTuple):
     batch: str | None
     folder: str
 
+    @property
+    def starts_version(self) -> bool:
+        return self.kind in ("truncate", "replace")
+
 
 class StoredTable:
     """A typed Parquet or JSON Lines table whose appends and replacements happen wholly or not at all.
@@ -77,11 +81,11 @@ class StoredTable:
         return self._write(conform(rows, self.schema), "append", batch)
 
     def truncate(self) -> None:
-        """Start afresh with no rows, whether or not the table existed."""
-        filesystem.mark_complete(self.spark, self._new_folder("replace", None))
+        """Start afresh with no rows, whether or not the table existed. Earlier batches can then be written again."""
+        filesystem.mark_complete(self.spark, self._new_folder("truncate", None))
 
     def writes_since_replace(self) -> int:
-        return sum(write.kind != "replace" for write in self._current())
+        return sum(not write.starts_version for write in self._current())
 
     def release_old_versions(self) -> None:
         """Remove the rows that this object wrote before the previous version, which readers may still be using.
@@ -97,13 +101,19 @@ class StoredTable:
                     filesystem.mark_complete(self.spark, write.folder)
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        attempts = (write.folder for write in self._begun() if write.batch == batch) if batch else ()
-        folder = next((folder for folder in attempts if filesystem.is_complete(self.spark, folder)), None)
+        folder = self._folder_of(batch) if batch else None
         if folder is None:
             folder = self._new_folder(kind, batch)
             rows.write.save(folder, self.file_format, "append", **WRITE_OPTIONS)
         return self._load([folder], rows.schema)
 
+    def _folder_of(self, batch: str) -> str | None:
+        """Where a batch has been written since the table was last truncated, if anywhere."""
+        for write in reversed(self._begun()):
+            if (write.batch == batch or write.kind == "truncate") and filesystem.is_complete(self.spark, write.folder):
+                return write.folder if write.batch else None
+        return None
+
     def _new_folder(self, kind: str, batch: str | None) -> str:
         if batch is not None and not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"a batch name takes letters, digits, '.', '-' and '_', not {batch!r}")
@@ -122,19 +132,19 @@ class StoredTable:
         return sorted(_Write(int(name[1]), name[2], name[3], folder) for folder, name in names.items() if name)
 
     def _current(self, versions: int = 1) -> list[_Write]:
-        """The finished writes that make up the latest versions, oldest first. A replacement starts a version."""
+        """The finished writes that make up the latest versions, oldest first."""
         found = []
         for write in reversed(self._begun()):
             if filesystem.is_complete(self.spark, write.folder):
                 found.append(write)
-                versions -= write.kind == "replace"
+                versions -= write.starts_version
                 if not versions:
                     break
         return found[::-1]
 
     def _whole_rows(self, writes: list[_Write]) -> DataFrame:
         stored = self._load([write.folder for write in writes], self.schema)
-        if self._initial is None or (writes and writes[0].kind == "replace"):
+        if self._initial is None or (writes and writes[0].starts_version):
             return stored
         return conform(self._initial, self.schema).unionByName(stored)
 
@@ -152,9 +162,16 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], *, merges_per_version: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        *,
+        merges_per_version: int = 16,
+        initial: DataFrame | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, initial=initial)
         self.key, self.merges_per_version = list(key), merges_per_version
         self._merge_schema = StructType(
             [*schema, StructField("_merge_no", LongType()), StructField("_deleted", BooleanType())]

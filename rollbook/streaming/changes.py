@@ -1,11 +1,13 @@
 """Keeping the students table current from a stream of edits."""
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.joins import lookup_join
-from rollbook.plans.edits import STUDENT_LOG, invalid_changes
+from rollbook.plans.edits import STUDENT_LOG
 from rollbook.schemas import STUDENT_CHANGES, STUDENTS
 from rollbook.session import run_together
 from rollbook.sources.stored_table import KeyedTable, StoredTable
@@ -17,35 +19,38 @@ class StudentChanges:
 
     A late edit can alter what later ones did, so the log is kept, and each batch works out its own students afresh
     from their starting rows. The log is a table rather than per-key state, so no student's history has to fit in one
-    task. Every `batches_per_compaction` batches it is cut down to the changes that can still matter. `students` must
-    be the same starting table on every restart.
+    task. Every `batches_per_compaction` batches it is cut down to the changes that can still matter. `students` is
+    copied on the first start and ignored after that. Invalid edits are quarantined once per batch that brings them.
     """
 
     def __init__(self, students: DataFrame, out_dir: str, batches_per_compaction: int = 16):
         self.spark, self.out_dir = students.sparkSession, out_dir
-        self.starting_rows, self.batches_per_compaction = students, batches_per_compaction
-        self.students = KeyedTable(self.spark, f"{out_dir}/students", STUDENTS, ["student_id"])
+        self._given_students, self.batches_per_compaction = students, batches_per_compaction
+        self.starting_rows = StoredTable(self.spark, f"{out_dir}/starting_rows", STUDENTS)
         self.log = StoredTable(self.spark, f"{out_dir}/log", STUDENT_CHANGES)
         self.quarantine = StoredTable(self.spark, f"{out_dir}/quarantine", STUDENT_CHANGES)
 
+    @cached_property
+    def students(self) -> KeyedTable:
+        initial = self.starting_rows.replace(self._given_students, batch="first-start")
+        return KeyedTable(self.spark, f"{self.out_dir}/students", STUDENTS, ["student_id"], initial=initial)
+
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self.students.exists():
-            self.students.replace(self.starting_rows)
-        return runner.each_batch(changes, self._store, self.out_dir, every)
+        return runner.each_batch(changes, partial(self._store, self.students), self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.students.read()
 
-    def _store(self, changes: DataFrame, batch: str) -> None:
+    def _store(self, students: KeyedTable, changes: DataFrame, batch: str) -> None:
         arrived, _ = run_together(
             self.spark,
             lambda: self.log.append(changes.where(STUDENT_LOG.is_valid()), batch=batch),
-            lambda: self.quarantine.append(invalid_changes(changes), batch=batch),
+            lambda: self.quarantine.append(STUDENT_LOG.invalid(changes), batch=batch),
         )
         touched = arrived.select("student_id").distinct()
         history = lookup_join(self.log.read(), touched, "student_id", "left_semi", row_id=["change_id"])
-        states = STUDENT_LOG.end_states(self.starting_rows.join(touched, "student_id", "left_semi"), history)
-        self.students.merge(states, deleted=~F.col("is_present"), batch=batch)
+        states = STUDENT_LOG.end_states(self.starting_rows.read().join(touched, "student_id", "left_semi"), history)
+        students.merge(states, deleted=~F.col("is_present"), batch=batch)
         if self.log.writes_since_replace() >= self.batches_per_compaction:
             self.log.replace(STUDENT_LOG.compact(self.log.read()))
             self.log.release_old_versions()

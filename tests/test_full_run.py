@@ -143,7 +143,8 @@ def test_stops_and_crashes_end_in_the_outputs_of_an_unbroken_run(spark, odd, out
     assert run.run(resume=True) == []
 
     Path(out, "documents/cohorts/_SUCCESS").unlink()
-    assert run.run(resume=True) == ["documents", "integration", "dashboard"]
+    Path(out, "relational/students/000002-append/_SUCCESS").unlink()
+    assert run.run(resume=True) == ["relational", "documents", "integration", "dashboard"]
     assert contents(run) == contents(odd)
 
 

@@ -60,6 +60,13 @@ def test_a_named_batch_is_taken_once_but_an_unnamed_one_every_time(spark, table)
         table.append(frame(spark, SECOND, GENDERS), batch="../elsewhere")
 
 
+def test_truncating_forgets_the_batches(spark, table):
+    table.append(frame(spark, SECOND, GENDERS), batch="monday")
+    table.truncate()
+    table.append(frame(spark, SECOND, GENDERS), batch="monday")
+    assert bag(table.read()) == bag(SECOND)
+
+
 def test_initial_rows_count_until_the_first_replacement(spark, out):
     table = StoredTable(spark, out, GENDERS, initial=frame(spark, FIRST, GENDERS))
     table.append(frame(spark, SECOND, GENDERS))
