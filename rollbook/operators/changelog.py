@@ -16,6 +16,7 @@ from rollbook.operators import skew
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keys import last_per_key
 from rollbook.operators.numbering import PLACE, SLICE, sorted_slices
+from rollbook.scratch import pin
 
 INSERT, UPDATE, REPLACE, DELETE = "insert", "update", "replace", "delete"
 
@@ -24,8 +25,8 @@ INSERT, UPDATE, REPLACE, DELETE = "insert", "update", "replace", "delete"
 class ChangeLog:
     """The layout of a log: a table's columns, and for each change its id, its time and its kind.
 
-    Changes act in order of `time`, then `change_id`; neither may be null. Rows with one `change_id` are
-    redeliveries of one change. An update sets only the `updatable` columns.
+    Changes act in order of `time`, then `change_id`. Rows with one `change_id` are redeliveries of one change.
+    An update sets only the `updatable` columns.
     """
 
     key: str
@@ -42,12 +43,13 @@ class ChangeLog:
         return F.col(self.kind).isin(*kinds)
 
     def is_valid(self) -> Column:
-        """Whether a change names a key and a known kind. Never null."""
-        return F.col(self.key).isNotNull() & holds(self.is_kind(INSERT, UPDATE, REPLACE, DELETE))
+        """Whether a change names a key and a known kind, and has an id and a time. Never null."""
+        placed = F.isnotnull(self.key) & F.isnotnull(self.change_id) & F.isnotnull(self.time)
+        return placed & holds(self.is_kind(INSERT, UPDATE, REPLACE, DELETE))
 
     def invalid(self, changes: DataFrame) -> DataFrame:
         """The changes that cannot act, each once."""
-        return self._once(changes.where(~self.is_valid()))
+        return changes.where(~self.is_valid()).distinct()
 
     def end_states(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         """The table's columns and `is_present` after all valid changes, for each key of the table or the log.
@@ -89,8 +91,9 @@ class ChangeLog:
         The outcome is applied, duplicate_key, not_found or invalid; an invalid change shows no state.
         """
         valid, values = changes.where(self.is_valid()), [name for name in table.columns if name != self.key]
-        hot = skew.hot_keys(valid, self.key)
-        events = self._in_slices(self._with_stored_rows(self._once(valid), table), values, hot)
+        # Naming the key as well lets the later split into hot and other keys run before this shuffle.
+        once = valid.dropDuplicates([self.key, self.change_id])
+        events = self._in_slices(self._with_stored_rows(once, table), values, skew.hot_keys(valid, self.key))
         replayed = self._replay(events, [self.key, SLICE], values).dropna(subset=[self.change_id])
         refusal = F.when(self.is_kind(INSERT), "duplicate_key").otherwise("not_found")
         outcome = F.when(F.col("_applied"), "applied").otherwise(refusal)
@@ -98,10 +101,6 @@ class ChangeLog:
         invalid = self.invalid(changes).select(self.change_id, self.key, F.lit("invalid").alias("outcome"))
         return acted.unionByName(invalid, allowMissingColumns=True)
 
-    def _once(self, changes: DataFrame) -> DataFrame:
-        """Drop redeliveries. Naming the key as well lets a later filter on it run before the shuffle."""
-        return changes.dropDuplicates([self.key, self.change_id])
-
     def _position(self) -> Column:
         return F.struct(*self.order)
 
@@ -149,7 +148,7 @@ class ChangeLog:
         if not hot:
             return events.withColumn(SLICE, F.lit(0))
         is_hot = skew.slice_count(self.key, hot) > 1
-        sliced = sorted_slices(events.where(is_hot), [self.key, *self.order], count=sum(hot.values()))
+        sliced = pin(sorted_slices(events.where(is_hot), [self.key, *self.order], count=sum(hot.values())))
 
         next_slice = F.lead(SLICE).over(Window.partitionBy(self.key).orderBy(*self.order))
         outline = self._replay(self._deciding_changes(sliced), [self.key], values).withColumn("_next", next_slice)

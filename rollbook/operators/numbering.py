@@ -29,16 +29,20 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str], count: int | N
     """Cut rows into slices of the sort order, adding `SLICE` and the row's `PLACE` in it, both from 0.
 
     There are `count` slices, or as many as Spark sees fit. `order` must end in a unique column, or equal rows could
-    not be spread over several slices.
+    not be spread over several slices. The cuts can differ each time this is computed, so store the result before use.
     """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     in_order = rows.repartitionByRange(count, *order).sortWithinPartitions(*order) if count else rows.orderBy(*order)
-    return pin(in_order.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
+    return in_order.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], start: int = 1) -> DataFrame:
     """Add a bigint column that counts the rows from `start`, without gaps, in an order that has no ties."""
-    sliced = sorted_slices(rows, order)
+    return number_slices(pin(sorted_slices(rows, order)), name, start)
+
+
+def number_slices(sliced: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Turn the `SLICE` and `PLACE` of stored `sorted_slices` into one consecutive number."""
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")

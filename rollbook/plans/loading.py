@@ -18,7 +18,7 @@ from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, RECORD, STUDENTS
 from rollbook.session import cached, run_together
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.outputs import write_parquet
-from rollbook.sources.stored_table import StoredTable
+from rollbook.sources.stored_table import StoredTable, batch_name
 
 GENDER = Dimension(value="gender", order="record_no", key="gender_id", name="gender_name")
 
@@ -117,8 +117,10 @@ def load_batch(records: DataFrame, store: RelationalStore, out_dir: str, batch:
 
     Each student's last record upserts the student and appends a grade and an activity. Every table remembers the batch
     by name, by default a digest of its rows, so a rerun changes nothing and a restart finishes only what is missing.
+    Records without a student id go to `batch_quarantine`.
     """
-    batch = batch or content_digest(records)
+    batch = batch_name(batch or content_digest(records))
+    without_id = records.where(F.col("student_id").isNull())
 
     def merge_students(latest: DataFrame) -> DataFrame:
         merged = upsert(store.students.read(), extend_genders(latest, store.genders, batch), "student_id")
@@ -134,7 +136,7 @@ def load_batch(records: DataFrame, store: RelationalStore, out_dir: str, batch:
             store.spark,
             lambda: merge_students(latest),
             lambda: append_children(latest),
-            lambda: write_parquet(records.where(F.col("student_id").isNull()), f"{out_dir}/quarantine/batch={batch}"),
+            lambda: write_parquet(without_id, f"{out_dir}/batch_quarantine/batch={batch}"),
         )
     return students
 

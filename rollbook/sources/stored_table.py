@@ -26,6 +26,13 @@ _BATCH_NAME = r"[\w.-]+"
 _FOLDER_NAME = re.compile(rf"(\d+)-(truncate|replace|append|merge)(?:-({_BATCH_NAME}))?")
 
 
+def batch_name(name: str) -> str:
+    """The name, once it is known to be safe as part of a folder's name."""
+    if not re.fullmatch(_BATCH_NAME, name):
+        raise ValueError(f"a batch name takes letters, digits, '.', '-' and '_', not {name!r}")
+    return name
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -115,10 +122,8 @@ class StoredTable:
         return None
 
     def _new_folder(self, kind: str, batch: str | None) -> str:
-        if batch is not None and not re.fullmatch(_BATCH_NAME, batch):
-            raise ValueError(f"a batch name takes letters, digits, '.', '-' and '_', not {batch!r}")
         number = self._next_number()
-        name = f"{number:06d}-{kind}-{batch}" if batch else f"{number:06d}-{kind}"
+        name = f"{number:06d}-{kind}-{batch_name(batch)}" if batch else f"{number:06d}-{kind}"
         self._made_here[number] = filesystem.NewFolder(self.spark, f"{self.path}/{name}")
         return self._made_here[number].path
 

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 
 from rollbook import filesystem
 from rollbook.operators.columns import literal_rows, without_blanks
-from rollbook.operators.numbering import number_rows
+from rollbook.operators.numbering import PLACE, SLICE, number_slices, sorted_slices
 from rollbook.plans.extracts import grade_order, top_performers
 from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
-from rollbook.schemas import DOC_FEED, NUMBER, RECORD, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
+from rollbook.schemas import DOC_FEED, FIELDS, NUMBER, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
 from rollbook.scratch import pin
 from rollbook.session import run_together
 from rollbook.sources.stored_table import StoredTable
@@ -60,7 +61,7 @@ class GradeFeed:
 
 
 class SortedSnapshot:
-    """Publishes all records received so far, numbered in grade order, after each batch.
+    """Publishes all records received so far after each batch, in grade order within and across its files.
 
     One new record can move every position, so each batch sorts the whole history. Choose the interval to suit.
     """
@@ -68,16 +69,16 @@ class SortedSnapshot:
     def __init__(self, spark: SparkSession, out_dir: str):
         self.out_dir = out_dir
         self.received = StoredTable(spark, f"{out_dir}/received", STUDENT_RECORDS)
-        numbered = struct(record_no=WHOLE, sort_position=WHOLE, **types_of(RECORD))
-        self.snapshot = StoredTable(spark, f"{out_dir}/snapshot", numbered)
+        sliced = struct(**types_of(STUDENT_RECORDS), **{SLICE: IntegerType(), PLACE: WHOLE})
+        self.snapshot = StoredTable(spark, f"{out_dir}/snapshot", sliced)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.each_batch(without_blanks(records), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
-        return self.snapshot.read()
+        return number_slices(self.snapshot.read(), "sort_position").select("record_no", "sort_position", *FIELDS)
 
     def _store(self, records: DataFrame, batch: str) -> None:
         self.received.append(records, batch=batch)
-        self.snapshot.replace(number_rows(self.received.read(), "sort_position", grade_order()), batch=batch)
+        self.snapshot.replace(sorted_slices(self.received.read(), grade_order()), batch=batch)
         self.snapshot.release_old_versions()

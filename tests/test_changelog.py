@@ -87,3 +87,9 @@ def test_compaction_keeps_what_late_changes_can_expose(spark):
     assert compacted.count() < 200
     with_late_ones = compacted.unionByName(frame(spark, changes[800:], CHANGES))
     assert bag(LOG.apply(frame(spark, table, TABLE), with_late_ones)) == bag(replay(table, changes)[0])
+
+
+def test_a_change_without_an_id_or_a_time_is_invalid(spark):
+    changes = frame(spark, [(None, 1, "delete", 0, None, None), (1, None, "delete", 0, None, None)], CHANGES)
+    assert bag(LOG.invalid(changes)) == bag(changes)
+    assert LOG.apply(frame(spark, [(0, 0, 0)], TABLE), changes).collect() == [(0, 0, 0)]

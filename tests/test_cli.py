@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.cli import main
+from rollbook.cli import STREAMS, main
+from rollbook.plans.stores import RelationalStore
 from rollbook.schemas import FIELDS
 from rollbook.streaming.intake import CsvIntake
 
@@ -63,6 +64,14 @@ def test_delivered_files_are_checked_at_once_or_as_they_arrive(spark, rollbook,
     assert rollbook("check-csv", inbox, out) == "lines loaded: 1, rejected: 2\n"
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_starts_on_an_empty_inbox(spark, rollbook, tmp_path, out, job):
+    (tmp_path / "inbox").mkdir()
+    RelationalStore(spark, str(tmp_path / "store")).students.truncate()
+    rollbook("stream", job, tmp_path / "inbox", out, "--store", tmp_path / "store")
+    assert Path(out, "checkpoint").is_dir()
+
+
 def test_a_store_file_is_imported(rollbook, file, out):
     store = file("store.json", json.dumps({"_default": {"1": {"student_id": 5}, "2": {}}}, indent=2))
     assert rollbook("import-store", store, out) == "documents imported: 2, files rejected: 0\n"

@@ -123,7 +123,7 @@ def test_a_batch_is_loaded_once_despite_a_crash_and_a_rerun(spark, table, tables
     require_keys({name: rows.select(rows.columns[0]) for name, rows in store.read()._asdict().items()})
     old, now = column(tables.student_grades, "grade_id"), column(store.student_grades.read(), "grade_id")
     assert sorted(now)[len(old) :] == list(range(max(old) + 1, max(now) + 1))
-    assert spark.read.parquet(f"{out}/quarantine").count() == records.where("student_id IS NULL").count()
+    assert spark.read.parquet(f"{out}/batch_quarantine").count() == records.where("student_id IS NULL").count()
 
 
 def test_refreshing_a_summary_batch_by_batch_equals_a_recomputation(spark, tables, awkward_dir, out):

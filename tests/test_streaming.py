@@ -1,5 +1,8 @@
 """Each stream ends like its batch counterpart, across shuffled deliveries, a restart and a replayed batch."""
 
+import json
+from pathlib import Path
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +25,7 @@ from rollbook.streaming.changes import StudentChanges
 from rollbook.streaming.extracts import GradeFeed, SortedSnapshot, TopPerformers
 from rollbook.streaming.intake import CsvIntake
 from rollbook.streaming.reports import CohortLists, DailyStressReport, StressChart, StudentSummary
-from tests.support import assert_matches_sql, bag, settings
+from tests.support import assert_matches_sql, bag, column, settings
 
 
 @pytest.fixture(autouse=True)
@@ -88,8 +91,11 @@ def test_grade_feed_drops_redeliveries_and_quarantines_the_invalid(spark, follow
     assert bag(job.quarantine.read()) == bag(invalid)
 
 
-def test_sorted_snapshot_holds_everything_in_order(spark, follow, awkward_dir, out):
+def test_sorted_snapshot_holds_everything_in_order(spark, as_if_large, follow, awkward_dir, out):
     job = follow("student_records", lambda: SortedSnapshot(spark, out))
+    files = sorted(job.snapshot.read().inputFiles())
+    on_disk = [number for file in files for number in column(spark.read.parquet(file), "record_no")]
+    assert len(files) > 1 and on_disk == column(job.read().orderBy("sort_position"), "record_no")
     statement = f"SELECT * EXCLUDE (stress_level, gender) FROM ({RECORDS_BY_GRADE_SQL})"
     assert_matches_sql(job.read().drop("stress_level", "gender"), awkward_dir, statement)
 
@@ -135,3 +141,19 @@ def test_days_are_corrected_whatever_the_time_zone(spark, follow, awkward_dir, o
         FROM {sql.MESSAGES} WHERE student_id IS NOT NULL GROUP BY ALL"""
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_sql(follow("doc_feed", lambda: DailyStressReport(spark, out)).read(), awkward_dir, statement)
+
+
+def test_a_running_stream_publishes_after_each_batch_and_frees_old_versions(spark, tmp_path, out):
+    inbox, job = tmp_path / "inbox", StressChart(spark, out)
+    inbox.mkdir()
+    query = job.start(runner.arriving_rows(spark, str(inbox), STUDENT_RECORDS), every="100 milliseconds")
+    try:
+        for record_no, level, shown in [(5, "Low", "Low"), (7, "High", "High"), (6, "Low", "High"), (8, None, None)]:
+            record = {"record_no": record_no, "student_id": 1, "stress_level": level, "grades": 8.0}
+            (tmp_path / "draft").write_text(json.dumps(record))
+            (tmp_path / "draft").rename(inbox / f"{record_no}.json")
+            query.processAllAvailable()
+            assert job.read().collect() == ([(shown, 1, 8.0)] if shown else [])
+    finally:
+        query.stop()
+    assert len({file.parent for file in Path(out, "chart").glob("*/part-*")}) == 2
