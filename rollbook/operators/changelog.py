@@ -83,7 +83,7 @@ class ChangeLog:
         """Drop the valid changes that can no longer matter, whichever late ones may still arrive."""
         others = changes.where(~self.is_kind(INSERT)).withColumn("_is_update", self.is_kind(UPDATE))
         latest = last_per_key(others, [self.key, "_is_update"], self.order).drop("_is_update")
-        return latest.unionByName(self._inserts_after_reset(changes).distinct())
+        return latest.unionByName(self._inserts_after_reset(changes))
 
     def trail(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         """One row per change: its `outcome`, then `is_present` and the key's values right after it.
@@ -111,8 +111,10 @@ class ChangeLog:
     def _inserts_after_reset(self, changes: DataFrame) -> DataFrame:
         resets = changes.where(self.is_kind(REPLACE, DELETE))
         last_reset = resets.groupBy(self.key).agg(F.max(self._position()).alias("_reset"))
-        inserts = lookup_join(changes.where(self.is_kind(INSERT)), last_reset, self.key, "left", row_id=self.order)
-        return inserts.where(~holds(self._position() < F.col("_reset"))).drop("_reset")
+        # Redeliveries would all get one salt, so they are dropped first.
+        inserts = changes.where(self.is_kind(INSERT)).distinct()
+        with_reset = lookup_join(inserts, last_reset, self.key, "left", row_id=self.order)
+        return with_reset.where(~holds(self._position() < F.col("_reset"))).drop("_reset")
 
     def _replay(self, events: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
         """Replay each group from an absent key. Adds `_applied` and `is_present`; `values` become the stored ones."""

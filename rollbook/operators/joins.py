@@ -34,7 +34,7 @@ def balance(facts: DataFrame, dimension: DataFrame, key: str, row_id: Sequence[s
     if skew.estimated_bytes(dimension) > limit:
         if limit > 0 and skew.measured_bytes(dimension) <= limit:
             dimension = F.broadcast(dimension)
-        elif hot := skew.hot_keys(facts, key):
+        elif list(row_id) != [key] and (hot := skew.hot_keys(facts, key)):
             own_salt, every_salt = _own_slice(key, hot, row_id), _every_slice(key, hot)
     return facts.withColumn(SALT, own_salt), dimension.withColumn(SALT, every_salt)
 

@@ -44,7 +44,7 @@ class StudentChanges:
     def _store(self, students: KeyedTable, changes: DataFrame, batch: str) -> None:
         arrived, _ = run_together(
             self.spark,
-            lambda: self.log.append(changes.where(STUDENT_LOG.is_valid()), batch=batch),
+            lambda: self.log.append(changes.where(STUDENT_LOG.is_valid()).distinct(), batch=batch),
             lambda: self.quarantine.append(STUDENT_LOG.invalid(changes), batch=batch),
         )
         touched = arrived.select("student_id").distinct()

@@ -36,7 +36,7 @@ class TopPerformers:
 class GradeFeed:
     """Appends the student id and grade of each valid message, and quarantines the others.
 
-    A redelivery is dropped however late it comes, so there is no watermark and the state holds every message id.
+    A redelivery is dropped however late it comes, so there is no watermark and the state has a row per message.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -45,8 +45,8 @@ class GradeFeed:
         self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", struct(**types_of(DOC_FEED), status=TEXT))
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        checked = check_messages(messages.dropDuplicates(["message_id"]))
-        return runner.each_batch(checked, self._store, self.out_dir, every)
+        checked = check_messages(messages).select(*self.quarantine.schema.names, "student_id", "grades")
+        return runner.each_batch(runner.first_deliveries(checked, "message_id"), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.feed.read()

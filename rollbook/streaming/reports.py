@@ -1,7 +1,7 @@
 """Lists and reports that follow a stream.
 
 Each is a streaming aggregate in update mode: rows are combined in their input tasks, Spark keeps one state row per
-key, and only the keys that a batch touched are merged into the stored table. No watermark is set, since no row may be
+key, and only the keys that a batch touched are passed on to the stored table. No watermark is set, since no row may be
 dropped for being late.
 """
 
@@ -100,18 +100,23 @@ class DailyStressReport:
     def __init__(self, spark: SparkSession, out_dir: str, rules: Rules = STANDARD_RULES):
         self.out_dir, self.rules = out_dir, rules
         schema = struct(sent_date=DateType(), doc_count=WHOLE, counseling_count=WHOLE)
-        self.days = KeyedTable(spark, f"{out_dir}/days", schema, ["sent_date"])
+        self.days = StoredTable(spark, f"{out_dir}/days", schema)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        checked, is_valid = check_messages(messages.dropDuplicates(["message_id"])), F.col("status") == LOADED
-        days = checked.groupBy(F.col("sent_at").cast("date").alias("sent_date")).agg(
-            F.count_if(is_valid).alias("doc_count"),
-            F.count_if(is_valid & self.rules.cohorts()["counseling"]).alias("counseling_count"),
+        judged = check_messages(messages).select(
+            "message_id",
+            F.col("sent_at").cast("date").alias("sent_date"),
+            (F.col("status") == LOADED).alias("is_valid"),
+            self.rules.cohorts()["counseling"].alias("is_counseled"),
         )
-        return runner.each_batch(days, self._store, self.out_dir, every)
+        return runner.each_batch(runner.first_deliveries(judged, "message_id"), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.days.read()
 
-    def _store(self, days: DataFrame, _: str) -> None:
-        self.days.merge(days.where(F.col("doc_count") > 0))
+    def _store(self, messages: DataFrame, batch: str) -> None:
+        by_day = pin(messages).where("is_valid").groupBy("sent_date")
+        gains = by_day.agg(F.count("*").alias("doc_count"), F.count_if("is_counseled").alias("counseling_count"))
+        sums = [F.sum(name).alias(name) for name in ("doc_count", "counseling_count")]
+        self.days.replace(self.days.read().unionByName(gains).groupBy("sent_date").agg(*sums), batch=batch)
+        self.days.release_old_versions()

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,17 @@ def arriving_text(spark: SparkSession, inbox: str, **options: object) -> DataFra
     return with_file_block(spark.readStream.load(inbox, "text", recursiveFileLookup=True, **options))
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, in the batch that first brings the key, however late it returns. For use with `each_batch`.
+
+    A stream's `dropDuplicates` would send all copies of a key to one task. An aggregate combines them before the
+    shuffle, and a key is new as long as it has been seen at only one batch time.
+    """
+    row, is_new = F.first(F.struct(*rows.drop(key).columns)), F.min("_batch_time") == F.max("_batch_time")
+    by_key = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(key)
+    return by_key.agg(row.alias("_row"), is_new.alias("_is_new")).where("_is_new").select(key, "_row.*")
+
+
 def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
     """Start a query with its checkpoint below `out_dir`, so that progress and outputs stay together.
 

@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from rollbook.session import start_session
 from tests import made_up
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, FOLDERS, assert_matches_sql, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +18,6 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
@@ -56,9 +55,30 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=FOLDERS)
 def data_dir(request) -> str:
     """Each data folder in turn. The awkward one is also treated as if it were large."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(request, spark) -> Iterator[dict[tuple, Future]]:
+    """Run `assert_matches_sql` for the module's selected cases, a few at a time, as each mostly waits for small jobs.
+
+    The outcomes are keyed by query and folder. The awkward folder gets a session that treats it as if it were large.
+    """
+    large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        large.conf.set(key, value)
+    paths = {folder: request.getfixturevalue(f"{folder}_dir") for folder in FOLDERS}
+
+    def compare(query, statement, folder):
+        assert_matches_sql(query(large if folder == "awkward" else spark, paths[folder]), paths[folder], statement)
+
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [item.callspec.params for item in users if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["query"], case["folder"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -17,6 +17,7 @@ from rollbook.operators.skew import HOT_KEY_ROWS_SETTING
 from rollbook.sources.tables import TABLE_SCHEMAS
 
 NAN = math.nan
+FOLDERS = ("sample", "awkward", "empty")
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -106,8 +106,9 @@ def test_segments_explain_much_of_the_sample(spark, sample_dir):
 
 @pytest.mark.parametrize("rare_days", [0, 2, 3])
 def test_rare_days_get_segments_of_their_own(spark, out, rare_days):
-    days = [(0.1,) * 5] * 30_000 + [(1.0 + no,) * 5 for no in range(rare_days)]
-    sizes = segments.segment_records(made_up_records(spark, days), out).groupBy("segment").count()
+    hours = [f"greatest(id - 29999, 0.1D) AS {name}" for name in HOURS]
+    records = spark.range(30_000 + rare_days).selectExpr("id AS record_no", "id AS student_id", *hours)
+    sizes = segments.segment_records(records, out).groupBy("segment").count()
     assert sorted(column(sizes, "count")) == [1] * rare_days + [30_000]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from rollbook.queries import documents, edits, extracts, intake, integration, loading, quality, reports, summaries
-from tests.support import assert_matches_sql
+from tests.support import FOLDERS
 
 STATEMENTS = {
     intake.csv_intake_load: intake.LOADED_LINES_SQL,
@@ -65,6 +65,7 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("query, statement", STATEMENTS.items(), ids=[query.__name__ for query in STATEMENTS])
+def test_query_matches_its_sql(sql_comparisons, query, statement, folder):
+    sql_comparisons[query, folder].result()
