@@ -1,8 +1,8 @@
 """Strict reading and writing of flat JSON documents with `from_json` and `to_json`.
 
 On its own `from_json` reads `5` and `"5"` as the same string and ignores whatever follows the first value, and the
-variant type refuses a bare NaN. So text is *tagged* first: every JSON string, keys included, gets a leading
-underscore. A parsed value then shows whether it was a string, and an untagged key can mark the true end of the text.
+variant type refuses a bare NaN. So text is *tagged* first: every JSON string, keys included, gets a leading space. A
+parsed value then shows whether it was a string, and an untagged key can mark the true end of the text.
 """
 
 from pyspark.sql import Column
@@ -12,8 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from rollbook.functions.numbers import parse_decimal, parse_integer
 from rollbook.functions.values import finite_or_null, holds
 
-_TAG = "_"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_TAG = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -75,11 +74,20 @@ def to_document(schema: StructType) -> Column:
 
 
 def _parse_whole(text: Column, object_type: str) -> Column:
-    tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
+    wrapped = F.concat(F.lit('{"items":['), _tag(text), F.lit(',{"end":true}]}'))
     return F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _STRICT)
 
 
+def _tag(text: Column) -> Column:
+    """Put a space after every quote that opens or closes a string. After a closing one, JSON ignores it.
+
+    Escaped backslashes, and then escaped quotes, are first spelled as code points, which leaves only such quotes.
+    """
+    respelled = F.replace(F.replace(text, F.lit(r"\\"), F.lit(r"\u005c")), F.lit(r"\""), F.lit(r"\u0022"))
+    delimited = F.when(text.contains("\\"), respelled).otherwise(text)
+    return F.replace(delimited, F.lit('"'), F.lit(f'"{_TAG}'))
+
+
 def _tagged_type(schema: StructType) -> str:
     keys = "".join(f"`{_TAG}{name.replace('`', '``')}` string, " for name in schema.names)
     return f"struct<{keys}`end` boolean>"
@@ -92,5 +100,5 @@ def _untag(value: Column) -> Column:
 def _typed(value: Column, field: StructField) -> Column:
     if field.dataType == StringType():
         return _untag(value)
-    parse = {LongType(): parse_integer, DoubleType(): parse_decimal}[field.dataType]
-    return parse(F.coalesce(_untag(value), value))
+    # Spaces around a number are ignored, so a quoted one can keep its tag.
+    return {LongType(): parse_integer, DoubleType(): parse_decimal}[field.dataType](value)

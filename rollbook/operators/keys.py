@@ -44,13 +44,15 @@ def duplicate_keys(rows: DataFrame, key: str, content: Sequence[str] = ()) -> Da
 
 
 def require_no_violations(report: DataFrame) -> None:
-    """Raise `KeyViolation`, quoting a few examples, if a report of duplicate keys has any row."""
-    if examples := report.take(5):
+    """Raise `KeyViolation`, quoting the worst few, if a report of `duplicate_keys` has any row."""
+    if examples := report.orderBy(F.desc("row_count")).take(5):
         raise KeyViolation(f"null or repeated keys, such as {[row.asDict() for row in examples]}")
 
 
 def require_keys(keys: Mapping[str, DataFrame]) -> None:
-    """Check with one shuffle that each named one-column frame holds neither null nor any value twice."""
-    texts = {name: column.select(column[0].cast("string").alias("value")) for name, column in keys.items()}
-    counted = stack_labeled(texts, "key").groupBy("key", "value").count()
-    require_no_violations(counted.where((F.col("count") > 1) | F.col("value").isNull()))
+    """Check that each named one-column frame holds neither null nor any value twice."""
+    quoted = F.col("value").cast("string")
+    reports = {
+        name: duplicate_keys(column.toDF("value"), "value").select(quoted, "row_count") for name, column in keys.items()
+    }
+    require_no_violations(stack_labeled(reports, "key"))

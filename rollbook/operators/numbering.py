@@ -87,8 +87,8 @@ def _number_blocks(rows: DataFrame, name: str, per_file: bool) -> DataFrame:
         shifts.append((file, block, numbered[sequence] + 1 - first_place))
         numbered[sequence] += size
 
-    # One row per file block: no larger than the list of splits that Spark made to plan the scan.
-    shifted = pinned.join(F.broadcast(literal_rows(rows.sparkSession, shifts, _SHIFTS)), ["_file", "_block"])
+    # Spark knows the size of these rows, and broadcasts them only if it may. No key is hot, as a block is one task's.
+    shifted = pinned.join(literal_rows(rows.sparkSession, shifts, _SHIFTS), ["_file", "_block"])
     return shifted.withColumn(name, F.col(PLACE) + F.col("_shift")).drop("_block", "_shift", PLACE)
 
 

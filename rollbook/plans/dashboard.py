@@ -24,9 +24,15 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Write the five datasets in full from the outputs of the earlier stages, and return them by name as written."""
     spark = students.sparkSession
-    extracts, combined = stack_extracts(spark, extracts_dir), read_export(spark, combined_dir, COMBINED)
-    datasets = dict(zip(DATASETS, (students, documents, extracts, combined, stress_chart(documents))))
-    return run_each(spark, datasets, lambda name, rows: write_parquet(rows, f"{out_dir}/{name}"))
+    tables = {
+        "students": students,
+        "documents": documents,
+        "extracts": stack_extracts(spark, extracts_dir),
+        "combined": read_export(spark, combined_dir, COMBINED),
+    }
+    published = run_each(spark, tables, lambda name, rows: write_parquet(rows, f"{out_dir}/{name}"))
+    # The chart needs two columns of the Parquet just written, which is far less than parsing the documents again.
+    return published | {"chart": write_parquet(stress_chart(published["documents"]), f"{out_dir}/chart")}
 
 
 def display_sample(documents: DataFrame, size: int = 500) -> DataFrame:

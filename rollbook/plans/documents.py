@@ -63,13 +63,14 @@ def reload_collection(
     cohorts, where it stays even if pruned, and "remaining".
     """
     has_id = F.col("student_id").isNotNull()
+    documents = to_documents(records.where(has_id))
     collection.truncate()
-    run_together(
+    cohorts, *_ = run_together(
         collection.spark,
-        lambda: collection.append(to_documents(records.where(has_id))),
+        lambda: write_cohorts(documents, f"{out_dir}/cohorts", rules),
+        lambda: collection.append(documents),
         lambda: write_parquet(records.where(~has_id), f"{out_dir}/quarantine"),
     )
-    cohorts = write_cohorts(collection.read(), f"{out_dir}/cohorts", rules)
     remaining = stack_labeled({"remaining": prune(collection, out_dir, rules).documents}, "result_set")
     return cohorts.withColumnRenamed("cohort", "result_set").unionByName(remaining)
 

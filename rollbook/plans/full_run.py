@@ -144,9 +144,17 @@ class FullRun:
         return all(folders and filesystem.is_complete(self.spark, folders[-1]) for folders in found)
 
     def _run_stage(self, stage: str, progress: _Progress) -> None:
+        jobs = {
+            "intake": self._run_intake,
+            "relational": self._run_relational,
+            "documents": self._run_documents,
+            "extracts": self._run_extracts,
+            "integration": self._run_integration,
+            "dashboard": self._run_dashboard,
+        }
         log.info("stage %s", stage)
         with scratch_scope():
-            getattr(self, f"_run_{stage}")(f"{self.out_dir}/{stage}")
+            jobs[stage](f"{self.out_dir}/{stage}")
         progress.add(stage)
 
     def _run_intake(self, folder: str) -> None:
@@ -171,12 +179,8 @@ class FullRun:
     def _run_integration(self, folder: str) -> None:
         tables, top_performers = self.store.read(), f"{self.out_dir}/extracts/{extracts.TOP_PERFORMERS}"
         with cached(self.collection.read()) as stored:
-            means = integration.mean_grade_by_stress(tables, stored)
-            run_together(
-                self.spark,
-                lambda: integration.write_combined(tables, stored, top_performers, folder),
-                lambda: write_parquet(means, f"{folder}/mean_grade_by_stress"),
-            )
+            combined = integration.write_combined(tables, stored, top_performers, folder)
+        write_parquet(integration.mean_grade_of_combined(combined), f"{folder}/mean_grade_by_stress")
 
     def _run_dashboard(self, folder: str) -> None:
         extracts_dir, combined_dir = f"{self.out_dir}/extracts", f"{self.out_dir}/integration/combined"

@@ -1,6 +1,6 @@
 """Bringing the relational tables, the documents and the extracts together, and comparing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import write_figures
@@ -58,6 +58,11 @@ def write_combined(tables: Tables, documents: DataFrame, top_performers_dir: str
     return stored
 
 
+def mean_grade_of_combined(combined: DataFrame) -> DataFrame:
+    """The mean grade per relational stress level of a combined dataset that is at hand, plain and to two decimals."""
+    return _per_stress_level(combined.dropna(subset=["stress_level"]), F.avg("grade_value"))
+
+
 def mean_grade_by_stress(tables: Tables, documents: DataFrame) -> DataFrame:
     """The mean grade per relational stress level over the combined dataset, without building that dataset.
 
@@ -68,7 +73,11 @@ def mean_grade_by_stress(tables: Tables, documents: DataFrame) -> DataFrame:
     totals = with_child_totals(students, tables).join(doc_counts, "student_id", "left")
     weight = F.greatest("activity_count", F.lit(1)).cast("double") * F.greatest("doc_count", F.lit(1))
     mean = F.try_divide(F.sum(weight * F.col("grade_sum")), F.sum(weight * F.col("graded_count")))
-    means = totals.groupBy("stress_level").agg(mean.alias("mean_grade"))
+    return _per_stress_level(totals, mean)
+
+
+def _per_stress_level(rows: DataFrame, mean: Column) -> DataFrame:
+    means = rows.groupBy("stress_level").agg(mean.alias("mean_grade"))
     return means.withColumn("rounded_grade", round_half_even(F.col("mean_grade"), 2))
 
 

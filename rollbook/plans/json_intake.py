@@ -1,9 +1,11 @@
 """JSON documents in and out: single messages, whole store files and exports."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions import json_text
 from rollbook.operators.keys import last_per_key
@@ -17,17 +19,19 @@ LOADED = "loaded"
 DEFAULT_COLLECTION = "_default"
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
-    """Add the nine typed fields of `doc_json`, and a `status`: malformed, bad_id or loaded.
+def check_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add the typed `fields` of `doc_json`, and a `status`: malformed, bad_id or loaded.
 
-    Only a message that isn't loaded keeps its text. Works on streams too.
+    The fields must include `student_id`; leaving out others saves parsing them and never changes the status. Only a
+    message that isn't loaded keeps its text. Works on streams too.
     """
-    parsed = messages.withColumn("_parsed", json_text.parse_document(F.col("doc_json"), RECORD))
+    schema = StructType([RECORD[name] for name in fields])
+    parsed = messages.withColumn("_parsed", json_text.parse_document(F.col("doc_json"), schema))
     opened = parsed.withColumn("_document", json_text.complete_object(F.col("_parsed")))
     document = F.col("_document")
-    typed = opened.select(*messages.columns, document, *json_text.typed_fields(document, RECORD))
+    typed = opened.select(*messages.columns, document, *json_text.typed_fields(document, schema))
     status = F.when(document.isNull(), "malformed").when(F.col("student_id").isNull(), "bad_id").otherwise(LOADED)
-    judged = typed.select(*messages.columns, status.alias("status"), *FIELDS)
+    judged = typed.select(*messages.columns, status.alias("status"), *fields)
     return judged.withColumn("doc_json", F.when(F.col("student_id").isNull(), F.col("doc_json")))
 
 
@@ -50,7 +54,9 @@ def import_store_files(files: DataFrame, out_dir: str, collection: str = DEFAULT
     A file is one JSON value and cannot be split, so its task only cuts it into entries. The shuffle that lets the last
     of a repeated key win also spreads the entries before they are parsed. Unreadable files are quarantined whole.
     """
-    parsed = files.withColumn("_parsed", json_text.parse_store_file(F.col("file_text"), collection))
+    # Store files compress so well that one Parquet split can hold gigabytes of them.
+    spread = files.repartition("file_id")
+    parsed = spread.withColumn("_parsed", json_text.parse_store_file(F.col("file_text"), collection))
     store = json_text.complete_object(F.col("_parsed"))
     unreadable_text = F.when(store.isNull(), F.col("file_text"))
     with cached(parsed.select("file_id", store.alias("_store"), unreadable_text.alias("file_text"))) as opened:

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.sql import run_sql
-from rollbook.schemas import RECORD
+from rollbook.schemas import DAILY_ACTIVITIES, GENDERS, RECORD, STUDENT_GRADES, STUDENTS
 from rollbook.session import run_each
-from rollbook.sources.stored_table import StoredTable
-from rollbook.sources.tables import TABLE_SCHEMAS, read_table
+from rollbook.sources.stored_table import KeyedTable, StoredTable
+from rollbook.sources.tables import read_table
 
 
 class Tables(NamedTuple):
@@ -42,8 +42,11 @@ class RelationalStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.tables = {name: StoredTable(spark, f"{path}/{name}", TABLE_SCHEMAS[name]) for name in Tables._fields}
-        self.genders, self.students, self.student_grades, self.daily_activities = self.tables.values()
+        self.genders = StoredTable(spark, f"{path}/genders", GENDERS)
+        self.students = KeyedTable(spark, f"{path}/students", STUDENTS, ["student_id"])
+        self.student_grades = StoredTable(spark, f"{path}/student_grades", STUDENT_GRADES)
+        self.daily_activities = StoredTable(spark, f"{path}/daily_activities", DAILY_ACTIVITIES)
+        self.tables: dict[str, StoredTable] = {name: getattr(self, name) for name in Tables._fields}
 
     def read(self) -> Tables:
         return Tables(*(table.read() for table in self.tables.values()))

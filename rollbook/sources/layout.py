@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.values import nan_to_null
 from rollbook.sources.outputs import write_parquet
 
+# The bounds come from a sample with about this many rows per range, which evens the ranges to a few percent.
+_SAMPLED_ROWS_PER_RANGE = 5000
+
 
 def write_clustered(rows: DataFrame, folder: str, column: str, row_id: str, ranges: int = 16) -> DataFrame:
     """Replace a table, sorted by a number column, in at most `ranges` folders of about equal size.
@@ -15,7 +18,8 @@ def write_clustered(rows: DataFrame, folder: str, column: str, row_id: str, rang
     `row_id`, so a large range or a single frequent value is written by many of them. Returns the stored rows.
     """
     cuts = [step / ranges for step in range(1, ranges)]
-    bounds = sorted(set(rows.approxQuantile(column, cuts, relativeError=1 / (50 * ranges))))
+    sample = rows.select(column).sample(min(1.0, _SAMPLED_ROWS_PER_RANGE * ranges / max(rows.count(), 1)), seed=1)
+    bounds = sorted(set(sample.approxQuantile(column, cuts, relativeError=1 / (50 * ranges))))
     value = nan_to_null(column)
     position = sum(((value > bound).cast("int") for bound in bounds), F.lit(1))
     placed = rows.withColumn("range_no", F.when(value.isNull(), 0).otherwise(position))

@@ -22,15 +22,18 @@ from rollbook.operators.columns import conform, literal_rows
 from rollbook.operators.keys import last_per_key
 from rollbook.sources.outputs import WRITE_OPTIONS
 
+# What makes a write happen only once: a name, or the number of a stream's batch.
+Batch = str | int
+
 _BATCH_NAME = r"[\w.-]+"
 _FOLDER_NAME = re.compile(rf"(\d+)-(truncate|replace|append|merge)(?:-({_BATCH_NAME}))?")
 
 
-def batch_name(name: str) -> str:
-    """The name, once it is known to be safe as part of a folder's name."""
-    if not re.fullmatch(_BATCH_NAME, name):
-        raise ValueError(f"a batch name takes letters, digits, '.', '-' and '_', not {name!r}")
-    return name
+def batch_name(batch: Batch) -> str:
+    """The batch as text, once it is known to be safe as part of a folder's name."""
+    if not re.fullmatch(_BATCH_NAME, str(batch)):
+        raise ValueError(f"a batch name takes letters, digits, '.', '-' and '_', not {batch!r}")
+    return str(batch)
 
 
 class _Write(NamedTuple):
@@ -47,7 +50,7 @@ class _Write(NamedTuple):
 class StoredTable:
     """A typed Parquet or JSON Lines table whose appends and replacements happen wholly or not at all.
 
-    Rows bind to the schema by column name, ignoring case and order. A write that names a `batch` is made only once,
+    Rows bind to the schema by column name, ignoring case and order. A write that gives a `batch` is made only once,
     however often it is asked for. `initial` stands for the table's rows until it is first replaced, which lets an
     edit start from existing data without copying it.
     """
@@ -63,10 +66,10 @@ class StoredTable:
     ):
         self.spark, self.path, self.schema, self.file_format = spark, path, schema, file_format
         self._initial = initial
-        self._made_here: dict[int, filesystem.NewFolder] = {}
+        self._made_here: dict[int, tuple[filesystem.NewFolder, Batch | None]] = {}
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return bool(self._finished())
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't change the returned DataFrame."""
@@ -78,12 +81,12 @@ class StoredTable:
         by_lines = self.file_format == "json" and folders and self._initial is None
         return (self.spark.read.text(folders) if by_lines else self.read()).count()
 
-    def replace(self, rows: DataFrame, *, batch: str | None = None, notes: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, *, batch: Batch | None = None, notes: Sequence[str] = ()) -> DataFrame:
         """Replace all rows and return them as stored. `notes` columns are kept in the files but not in the table."""
         schema = StructType([*self.schema, *(rows.schema[name] for name in notes)])
         return self._write(conform(rows, schema), "replace", batch)
 
-    def append(self, rows: DataFrame, *, batch: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return the added rows as stored."""
         return self._write(conform(rows, self.schema), "append", batch)
 
@@ -97,18 +100,19 @@ class StoredTable:
     def release_old_versions(self) -> None:
         """Remove the rows that this object wrote before the previous version, which readers may still be using.
 
-        A named batch leaves its empty folder behind, so that it still isn't taken a second time.
+        A named batch leaves its empty folder behind, so that it still isn't taken a second time. A numbered one leaves
+        nothing, since a stream replays only its last batch and would otherwise pile up folders for as long as it runs.
         """
-        needed = self._current(versions=2)
-        for write in self._begun():
-            if needed and write.number < needed[0].number and write.number in self._made_here:
-                remembered = write.batch and filesystem.is_complete(self.spark, write.folder)
-                self._made_here.pop(write.number).remove()
-                if remembered:
-                    filesystem.mark_complete(self.spark, write.folder)
-
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        folder = self._folder_of(batch) if batch else None
+        oldest_needed = min((write.number for write in self._current(versions=2)), default=0)
+        for number in [number for number in self._made_here if number < oldest_needed]:
+            folder, batch = self._made_here.pop(number)
+            remembered = isinstance(batch, str) and filesystem.is_complete(self.spark, folder.path)
+            folder.remove()
+            if remembered:
+                filesystem.mark_complete(self.spark, folder.path)
+
+    def _write(self, rows: DataFrame, kind: str, batch: Batch | None) -> DataFrame:
+        folder = None if batch is None else self._folder_of(batch_name(batch))
         if folder is None:
             folder = self._new_folder(kind, batch)
             rows.write.save(folder, self.file_format, "append", **WRITE_OPTIONS)
@@ -116,36 +120,34 @@ class StoredTable:
 
     def _folder_of(self, batch: str) -> str | None:
         """Where a batch has been written since the table was last truncated, if anywhere."""
-        for write in reversed(self._begun()):
-            if (write.batch == batch or write.kind == "truncate") and filesystem.is_complete(self.spark, write.folder):
-                return write.folder if write.batch else None
+        for write in reversed(self._finished()):
+            if write.kind == "truncate":
+                break
+            if write.batch == batch:
+                return write.folder
         return None
 
-    def _new_folder(self, kind: str, batch: str | None) -> str:
+    def _new_folder(self, kind: str, batch: Batch | None) -> str:
         number = self._next_number()
-        name = f"{number:06d}-{kind}-{batch_name(batch)}" if batch else f"{number:06d}-{kind}"
-        self._made_here[number] = filesystem.NewFolder(self.spark, f"{self.path}/{name}")
-        return self._made_here[number].path
+        name = f"{number:06d}-{kind}" if batch is None else f"{number:06d}-{kind}-{batch_name(batch)}"
+        folder = filesystem.NewFolder(self.spark, f"{self.path}/{name}")
+        self._made_here[number] = folder, batch
+        return folder.path
 
     def _next_number(self) -> int:
-        return max((write.number for write in self._begun()), default=0) + 1
+        """The number after that of the last write begun, finished or not."""
+        begun = _writes(filesystem.glob(self.spark, f"{self.path}/*"))
+        return begun[-1].number + 1 if begun else 1
 
-    def _begun(self) -> list[_Write]:
-        """All writes, finished or not, oldest first."""
-        folders = filesystem.glob(self.spark, f"{self.path}/*")
-        names = {folder: _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]) for folder in folders}
-        return sorted(_Write(int(name[1]), name[2], name[3], folder) for folder, name in names.items() if name)
+    def _finished(self) -> list[_Write]:
+        markers = filesystem.glob(self.spark, f"{self.path}/*/{filesystem.SUCCESS_MARKER}")
+        return _writes([marker.rpartition("/")[0] for marker in markers])
 
     def _current(self, versions: int = 1) -> list[_Write]:
         """The finished writes that make up the latest versions, oldest first."""
-        found = []
-        for write in reversed(self._begun()):
-            if filesystem.is_complete(self.spark, write.folder):
-                found.append(write)
-                versions -= write.starts_version
-                if not versions:
-                    break
-        return found[::-1]
+        finished = self._finished()
+        starts = [place for place, write in enumerate(finished) if write.starts_version]
+        return finished[starts[-versions] :] if len(starts) >= versions else finished
 
     def _whole_rows(self, writes: list[_Write]) -> DataFrame:
         stored = self._load([write.folder for write in writes], self.schema)
@@ -193,13 +195,26 @@ class KeyedTable(StoredTable):
         untouched = whole.join(changed, self.key, "left_anti").select(*self.schema.names)
         return untouched.unionByName(newest.where(~F.col("_deleted")).select(*self.schema.names))
 
-    def append(self, rows: DataFrame, *, batch: str | None = None) -> DataFrame:
-        raise TypeError("an append could repeat a key; use merge")
+    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> DataFrame:
+        """Add rows whose keys the caller knows to be new. After a merge they are merged too, or it could hide them."""
+        if any(write.kind == "merge" for write in self._current()):
+            return self.merge(conform(rows, self.schema), batch=batch)
+        return super().append(rows, batch=batch)
+
+    def merge(self, rows: DataFrame, *, deleted: Column | None = None, batch: Batch | None = None) -> DataFrame:
+        """Store rows, one per key, in place of those with the same key. Where `deleted` holds, remove the key.
 
-    def merge(self, rows: DataFrame, *, deleted: Column | None = None, batch: str | None = None) -> None:
-        """Store rows, one per key, in place of those with the same key. Where `deleted` holds, remove the key."""
+        Returns the given rows as stored.
+        """
         marks = [F.lit(self._next_number()).alias("_merge_no"), F.lit(deleted).eqNullSafe(True).alias("_deleted")]
-        self._write(conform(rows.select(*self.schema.names, *marks), self._merge_schema), "merge", batch)
+        stored = self._write(conform(rows.select(*self.schema.names, *marks), self._merge_schema), "merge", batch)
         if self.writes_since_replace() >= self.merges_per_version:
             self.replace(self.read())
             self.release_old_versions()
+        return stored.select(*self.schema.names)
+
+
+def _writes(folders: Sequence[str]) -> list[_Write]:
+    """The writes among the folders, oldest first."""
+    names = {folder: _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]) for folder in folders}
+    return sorted(_Write(int(name[1]), name[2], name[3], folder) for folder, name in names.items() if name)

@@ -41,7 +41,7 @@ class StudentChanges:
     def read(self) -> DataFrame:
         return self.students.read()
 
-    def _store(self, students: KeyedTable, changes: DataFrame, batch: str) -> None:
+    def _store(self, students: KeyedTable, changes: DataFrame, batch: int) -> None:
         arrived, _ = run_together(
             self.spark,
             lambda: self.log.append(changes.where(STUDENT_LOG.is_valid()).distinct(), batch=batch),

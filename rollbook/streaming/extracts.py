@@ -45,13 +45,13 @@ class GradeFeed:
         self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", struct(**types_of(DOC_FEED), status=TEXT))
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        checked = check_messages(messages).select(*self.quarantine.schema.names, "student_id", "grades")
+        checked = check_messages(messages.select(*DOC_FEED.names), ["student_id", "grades"])
         return runner.each_batch(runner.first_deliveries(checked, "message_id"), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.feed.read()
 
-    def _store(self, checked: DataFrame, batch: str) -> None:
+    def _store(self, checked: DataFrame, batch: int) -> None:
         valid, invalid = split_checked(pin(checked))
         run_together(
             self.spark,
@@ -78,7 +78,7 @@ class SortedSnapshot:
     def read(self) -> DataFrame:
         return number_slices(self.snapshot.read(), "sort_position").select("record_no", "sort_position", *FIELDS)
 
-    def _store(self, records: DataFrame, batch: str) -> None:
+    def _store(self, records: DataFrame, batch: int) -> None:
         self.received.append(records, batch=batch)
         self.snapshot.replace(sorted_slices(self.received.read(), grade_order()), batch=batch)
         self.snapshot.release_old_versions()

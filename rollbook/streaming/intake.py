@@ -33,7 +33,7 @@ class CsvIntake:
     def read(self) -> DataFrame:
         return self.ledger.read()
 
-    def _store(self, arrived: DataFrame, batch: str) -> None:
+    def _store(self, arrived: DataFrame, batch: int) -> None:
         lines = arrived if "line_no" in arrived.columns else number_lines(arrived)
         with cached(check_lines(lines)) as checked:
             loaded, rejected = split_checked(checked)

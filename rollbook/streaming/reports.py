@@ -61,7 +61,7 @@ class StressChart:
     def read(self) -> DataFrame:
         return self.chart.read()
 
-    def _store(self, changed: DataFrame, batch: str) -> None:
+    def _store(self, changed: DataFrame, batch: int) -> None:
         self.latest.merge(changed)
         self.chart.replace(stress_chart(self.latest.read(), count="student_count"), batch=batch)
         self.chart.release_old_versions()
@@ -90,7 +90,7 @@ class StudentSummary:
     def read(self) -> DataFrame:
         return self.summary.read()
 
-    def _store(self, totals: DataFrame, batch: str) -> None:
+    def _store(self, totals: DataFrame, batch: int) -> None:
         self.summary.merge(summary_of(self.students.read().join(pin(totals), "student_id")), batch=batch)
 
 
@@ -103,7 +103,7 @@ class DailyStressReport:
         self.days = StoredTable(spark, f"{out_dir}/days", schema)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        judged = check_messages(messages).select(
+        judged = check_messages(messages, ["student_id", "stress_level"]).select(
             "message_id",
             F.col("sent_at").cast("date").alias("sent_date"),
             (F.col("status") == LOADED).alias("is_valid"),
@@ -114,9 +114,9 @@ class DailyStressReport:
     def read(self) -> DataFrame:
         return self.days.read()
 
-    def _store(self, messages: DataFrame, batch: str) -> None:
-        by_day = pin(messages).where("is_valid").groupBy("sent_date")
-        gains = by_day.agg(F.count("*").alias("doc_count"), F.count_if("is_counseled").alias("counseling_count"))
+    def _store(self, messages: DataFrame, batch: int) -> None:
+        by_day = messages.where("is_valid").groupBy("sent_date")
+        gains = pin(by_day.agg(F.count("*").alias("doc_count"), F.count_if("is_counseled").alias("counseling_count")))
         sums = [F.sum(name).alias(name) for name in ("doc_count", "counseling_count")]
         self.days.replace(self.days.read().unionByName(gains).groupBy("sent_date").agg(*sums), batch=batch)
         self.days.release_old_versions()

@@ -32,11 +32,12 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, in the batch that first brings the key, however late it returns. For use with `each_batch`.
 
     A stream's `dropDuplicates` would send all copies of a key to one task. An aggregate combines them before the
-    shuffle, and a key is new as long as it has been seen at only one batch time.
+    shuffle, and a key is new as long as it has been seen at only one batch time. Rows with one key must be equal.
     """
-    row, is_new = F.first(F.struct(*rows.drop(key).columns)), F.min("_batch_time") == F.max("_batch_time")
+    values = [F.first(name).alias(name) for name in rows.columns if name != key]
+    is_new = F.min("_batch_time") == F.max("_batch_time")
     by_key = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(key)
-    return by_key.agg(row.alias("_row"), is_new.alias("_is_new")).where("_is_new").select(key, "_row.*")
+    return by_key.agg(*values, is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
@@ -49,17 +50,17 @@ def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> Streamin
 
 
 def each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, str], None], out_dir: str, every: str | None
+    rows: DataFrame, store: Callable[[DataFrame, int], None], out_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that hands each batch of new or changed rows to `store`, with a name for the batch.
+    """Start a query that hands each batch of new or changed rows to `store`, with the batch's number.
 
-    After a stop Spark replays the last batch under the same name, and stored tables take a named batch only once.
+    After a stop Spark replays the last batch under the same number, and stored tables take each batch only once.
     Behind a stateful operator `store` must read the batch once and in full, even in a replay, or the state isn't
-    committed: it should `pin` the batch, or merge it by key without the name, which is harmless to repeat.
+    committed: it should `pin` the batch, or merge it by key without the number, which is harmless to repeat.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            store(batch, f"batch-{number}")
+            store(batch, number)
 
     return start(rows.writeStream.outputMode("update").foreachBatch(handle), out_dir, every)

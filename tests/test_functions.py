@@ -86,6 +86,13 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
     assert [(row.status == "malformed", row.gender) for row in messages(spark, texts)] == list(map(read, texts))
 
 
+def test_json_text_comes_back_exactly_however_it_is_escaped(spark):
+    dice = random.Random(7)
+    labels = ["".join(dice.choices(['"', "\\", " ", "u0022", "7", "é", "\n"], k=dice.randrange(6))) for _ in range(600)]
+    texts = [json.dumps({"student_id": 1, label: label, "gender": label}) for label in labels]
+    assert [row.gender for row in messages(spark, texts)] == labels
+
+
 def test_each_json_field_is_typed_on_its_own(spark):
     document = {
         "student_id": "9007199254740993",

@@ -92,6 +92,24 @@ def test_a_released_batch_is_still_remembered(spark, table):
     assert bag(table.read()) == bag(FIRST + SECOND) and not list(Path(table.path).glob("*monday/part-*"))
 
 
+def test_a_streams_batch_is_taken_once_and_leaves_nothing_when_released(spark, table):
+    for number in (0, 0):
+        table.append(frame(spark, SECOND, GENDERS), batch=number)
+    assert bag(table.read()) == bag(FIRST + SECOND)
+    for number in (1, 2):
+        table.replace(table.read(), batch=number)
+    table.release_old_versions()
+    assert sorted(folder.name for folder in Path(table.path).iterdir()) == ["000003-replace-1", "000004-replace-2"]
+
+
+def test_a_deleted_key_can_be_appended_again(spark, out):
+    table = KeyedTable(spark, out, GENDERS, ["gender_id"])
+    table.append(frame(spark, FIRST, GENDERS))
+    table.merge(frame(spark, FIRST[:1], GENDERS), deleted=F.lit(True))
+    assert bag(table.append(frame(spark, [(1, "back")], GENDERS))) == bag([(1, "back")])
+    assert bag(table.read()) == bag([(1, "back"), *FIRST[1:]])
+
+
 def test_merges_overlay_the_table_and_are_folded_in(spark, out):
     table, expected = KeyedTable(spark, out, GENDERS, ["gender_id"], merges_per_version=3), dict(FIRST)
     table.replace(frame(spark, FIRST, GENDERS))

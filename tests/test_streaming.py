@@ -46,9 +46,9 @@ def follow(spark, awkward_dir, tmp_path, monkeypatch):
     inbox.mkdir()
 
     def crashing(rows, store, *rest):
-        def store_and_crash(batch, name):
-            store(batch, name)
-            if name == "batch-1":
+        def store_and_crash(batch, number):
+            store(batch, number)
+            if number == 1:
                 raise RuntimeError("made-up crash")
 
         return each_batch(rows, store_and_crash, *rest)
@@ -157,3 +157,4 @@ def test_a_running_stream_publishes_after_each_batch_and_frees_old_versions(spar
     finally:
         query.stop()
     assert len({file.parent for file in Path(out, "chart").glob("*/part-*")}) == 2
+    assert len(list(Path(out, "chart").iterdir())) == 2
