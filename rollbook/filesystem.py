@@ -102,7 +102,7 @@ class NewFolder:
         self.path = path
         self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
-            raise FileExistsError(path)
+            raise FileExistsError(f"{path} exists already")
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:

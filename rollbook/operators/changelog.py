@@ -58,7 +58,7 @@ class ChangeLog:
         """
         valid = changes.where(self.is_valid())
         live = valid.where(~self.is_kind(INSERT)).unionByName(self._inserts_after_reset(valid))
-        values = [name for name in table.columns if name != self.key]
+        values = self._values(table)
         change = F.struct(self._position().alias("_position"), self.kind, *values)
         deciding = (
             self._with_stored_rows(live, table)
@@ -90,17 +90,48 @@ class ChangeLog:
 
         The outcome is applied, duplicate_key, not_found or invalid; an invalid change shows no state.
         """
-        valid, values = changes.where(self.is_valid()), [name for name in table.columns if name != self.key]
-        # Naming the key as well lets the later split into hot and other keys run before this shuffle.
-        once = valid.dropDuplicates([self.key, self.change_id])
-        events = self._in_slices(self._with_stored_rows(once, table), values, skew.hot_keys(valid, self.key))
-        replayed = self._replay(events, [self.key, SLICE], values).dropna(subset=[self.change_id])
+        values = self._values(table)
+        replayed = self._replay_in_slices(table, changes, self._hot_keys(changes)).dropna(subset=[self.change_id])
         refusal = F.when(self.is_kind(INSERT), "duplicate_key").otherwise("not_found")
         outcome = F.when(F.col("_applied"), "applied").otherwise(refusal)
         acted = replayed.select(self.change_id, self.key, outcome.alias("outcome"), "is_present", *values)
         invalid = self.invalid(changes).select(self.change_id, self.key, F.lit("invalid").alias("outcome"))
         return acted.unionByName(invalid, allowMissingColumns=True)
 
+    def history(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """Every version that a row has had, with the id of the change that made it, `valid_from` and `valid_to`.
+
+        A version holds from its change until the key's next applied one. The stored version has no start, the current
+        one no end, and a deleted key no version. Changes made at one time give versions that end as they begin.
+        """
+        hot = self._hot_keys(changes)
+        acted = self._replay_in_slices(table, changes, hot).where(F.col("_applied") & ~F.col("_opening"))
+        next_time = F.lead(self.time).over(Window.partitionBy(self.key, SLICE).orderBy(*self.order))
+        versions = acted.withColumn("valid_to", next_time)
+        if hot:
+            # The last version of a slice ends with the first applied change of a later slice.
+            sliced = acted.where(skew.slice_count(self.key, hot) > 1)
+            starts = sliced.groupBy(self.key, SLICE).agg(F.min(self.time).alias("_start"))
+            next_start = F.lead("_start").over(Window.partitionBy(self.key).orderBy(SLICE))
+            versions = versions.join(starts.withColumn("_next_start", next_start), [self.key, SLICE], "left")
+            versions = versions.withColumn("valid_to", F.coalesce("valid_to", "_next_start"))
+        valid_from = F.col(self.time).alias("valid_from")
+        return versions.where("is_present").select(*table.columns, self.change_id, valid_from, "valid_to")
+
+    def _values(self, table: DataFrame) -> list[str]:
+        return [name for name in table.columns if name != self.key]
+
+    def _hot_keys(self, changes: DataFrame) -> dict[Hashable, int]:
+        return skew.hot_keys(changes.where(self.is_valid()), self.key)
+
+    def _replay_in_slices(self, table: DataFrame, changes: DataFrame, hot: Mapping[Hashable, int]) -> DataFrame:
+        """The stored rows and each valid change once, as `_in_slices` cuts them and `_replay` judges them."""
+        # Naming the key as well lets the later split into hot and other keys run before this shuffle.
+        once = changes.where(self.is_valid()).dropDuplicates([self.key, self.change_id])
+        values = self._values(table)
+        events = self._in_slices(self._with_stored_rows(once, table), values, hot)
+        return self._replay(events, [self.key, SLICE], values)
+
     def _position(self) -> Column:
         return F.struct(*self.order)
 
@@ -145,8 +176,9 @@ class ChangeLog:
         """Add `SLICE` so that each key and slice fits a task and can be replayed on its own.
 
         The log of a hot key is cut into consecutive slices. Replaying only their deciding changes gives the state
-        between slices, and each slice gets an opening change that restores that state.
+        between slices, and each slice gets a change that restores that state, marked as `_opening`.
         """
+        events = events.withColumn("_opening", F.lit(False))
         if not hot:
             return events.withColumn(SLICE, F.lit(0))
         is_hot = skew.slice_count(self.key, hot) > 1
@@ -156,7 +188,7 @@ class ChangeLog:
         outline = self._replay(self._deciding_changes(sliced), [self.key], values).withColumn("_next", next_slice)
         restoring = F.when(F.col("is_present"), REPLACE).otherwise(DELETE)
         openings = outline.where(F.col("_next") != F.col(SLICE)).select(
-            self.key, *values, restoring.alias(self.kind), F.col("_next").alias(SLICE)
+            self.key, *values, restoring.alias(self.kind), F.col("_next").alias(SLICE), F.lit(True).alias("_opening")
         )
         others = events.where(~is_hot).withColumn(SLICE, F.lit(0))
         return others.unionByName(sliced.drop(PLACE)).unionByName(openings, allowMissingColumns=True)

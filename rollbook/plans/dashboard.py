@@ -1,8 +1,11 @@
 """The datasets behind the dashboard, as Parquet folders that any front end can read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollbook.operators.aggregates import group_mean
+from rollbook.operators.aggregates import group_mean, row_counts
 from rollbook.operators.columns import without_nan
 from rollbook.operators.sampling import sample_per_group
 from rollbook.plans.extracts import stack_extracts
@@ -35,6 +38,15 @@ def publish(
     return published | {"chart": write_parquet(stress_chart(published["documents"]), f"{out_dir}/chart")}
 
 
+def overview(published: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the published chart, and one row per other `dataset` with its `row_count`."""
+    chart = published["chart"].select(
+        F.lit("chart").alias("dataset"), "stress_level", F.col("doc_count").alias("row_count"), "mean_grade"
+    )
+    sizes = row_counts({name: rows for name, rows in published.items() if name != "chart"}, "dataset")
+    return chart.unionByName(sizes, allowMissingColumns=True)
+
+
 def display_sample(documents: DataFrame, size: int = 500) -> DataFrame:
     """A repeatable sample of each stress level that is small enough to show, with the level's true size."""
     return without_nan(sample_per_group(documents, "stress_level", "doc_id", size))

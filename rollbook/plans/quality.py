@@ -1,8 +1,9 @@
 """Checks to run before and after a load: keys, counts, categories and value ranges."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import stack_labeled, without_nan
@@ -11,14 +12,22 @@ from rollbook.operators.joins import orphans
 from rollbook.operators.keys import duplicate_keys, require_no_violations
 from rollbook.plans.stores import Tables
 from rollbook.rules import is_plausible, plausible
-from rollbook.schemas import FIELDS, MEASURES
+from rollbook.schemas import FIELDS, LABELS, MEASURES
 from rollbook.session import run_each
 
-# Per child table: its own id, its foreign key, and the table that the key points to.
+
+class ForeignKey(NamedTuple):
+    """A child table's own id, the column with which it points to a parent table, and that table."""
+
+    own_id: str
+    column: str
+    parent: str
+
+
 FOREIGN_KEYS = {
-    "students": ("student_id", "gender_id", "genders"),
-    "student_grades": ("grade_id", "student_id", "students"),
-    "daily_activities": ("activity_id", "student_id", "students"),
+    "students": ForeignKey("student_id", "gender_id", "genders"),
+    "student_grades": ForeignKey("grade_id", "student_id", "students"),
+    "daily_activities": ForeignKey("activity_id", "student_id", "students"),
 }
 
 
@@ -55,14 +64,14 @@ def student_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labeled(counts, "table_name")
 
 
-def categories(records: DataFrame, columns: Sequence[str] = ("gender", "stress_level")) -> DataFrame:
+def categories(records: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """The distinct values of each column, numbered by first appearance, with their frequencies."""
     dimensions = {name: Dimension(name, order="record_no", key="category_id", name="category") for name in columns}
     built = run_each(records.sparkSession, dimensions, lambda _, dimension: dimension.build(records))
     return stack_labeled(built, "column_name")
 
 
-def label_variants(records: DataFrame, columns: Sequence[str] = ("gender", "stress_level")) -> DataFrame:
+def label_variants(records: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """The labels that differ from a more frequent one only in case, outer spaces, Unicode form or invisible marks.
 
     Rules and dimensions compare text exactly, so each of these misses its cohort or gets a key of its own.
@@ -105,3 +114,31 @@ def measure_profile(records: DataFrame) -> DataFrame:
         for name in MEASURES
     ]
     return without_nan(records).agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))
+
+
+def drift(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per field, how differently a new batch and the stored rows are spread over its values.
+
+    Labels are compared as they are, and numbers by whole hour or grade point, with `missing` and `impossible` as
+    further values. `moved_share`, from 0 to 1, is the share of rows that would have to change for the two to match.
+    `most_moved` is the value whose share differs most, and both of its shares are given. With an empty side, no rows.
+    """
+    values = [*(_whole_value(name).alias(name) for name in MEASURES), *LABELS]
+    sides = stack_labeled({"batch": batch.select(*FIELDS), "stored": stored.select(*FIELDS)}, "_side")
+    cells = without_nan(sides).select("_side", *values).unpivot("_side", None, "column_name", "most_moved")
+
+    def share(side: str, rows: DataFrame) -> Column:
+        size = rows.agg(F.count("*")).scalar()
+        return F.try_divide(F.count_if(F.col("_side") == side), size).alias(f"{side}_share")
+
+    shares = cells.groupBy("column_name", "most_moved").agg(share("batch", batch), share("stored", stored))
+    gap = F.abs(F.col("batch_share") - F.col("stored_share"))
+    widest = F.min_by(F.struct("most_moved", "batch_share", "stored_share"), F.struct(-gap, "most_moved"))
+    per_field = shares.where(gap.isNotNull()).groupBy("column_name")
+    compared = per_field.agg((F.sum(gap) / 2).alias("moved_share"), widest.alias("_widest"))
+    return compared.select("column_name", "moved_share", "_widest.*")
+
+
+def _whole_value(name: str) -> Column:
+    known = F.when(F.col(name).isNull(), "missing").when(is_plausible(name), F.floor(name).cast("string"))
+    return known.otherwise("impossible")

@@ -38,14 +38,15 @@ def with_gender_name(students: DataFrame, genders: DataFrame, how: str = "left")
 
 
 class RelationalStore:
-    """The four tables, each in a folder of its own name below `path`."""
+    """The four tables, each in a folder of its own name below `path`. `initial` is as for a `StoredTable`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, initial: Tables | None = None):
         self.spark = spark
-        self.genders = StoredTable(spark, f"{path}/genders", GENDERS)
-        self.students = KeyedTable(spark, f"{path}/students", STUDENTS, ["student_id"])
-        self.student_grades = StoredTable(spark, f"{path}/student_grades", STUDENT_GRADES)
-        self.daily_activities = StoredTable(spark, f"{path}/daily_activities", DAILY_ACTIVITIES)
+        genders, students, grades, activities = initial or (None, None, None, None)
+        self.genders = StoredTable(spark, f"{path}/genders", GENDERS, initial=genders)
+        self.students = KeyedTable(spark, f"{path}/students", STUDENTS, ["student_id"], initial=students)
+        self.student_grades = StoredTable(spark, f"{path}/student_grades", STUDENT_GRADES, initial=grades)
+        self.daily_activities = StoredTable(spark, f"{path}/daily_activities", DAILY_ACTIVITIES, initial=activities)
         self.tables: dict[str, StoredTable] = {name: getattr(self, name) for name in Tables._fields}
 
     def read(self) -> Tables:

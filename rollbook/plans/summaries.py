@@ -12,9 +12,11 @@ from rollbook.functions.values import nan_to_null
 from rollbook.operators.columns import without_nan
 from rollbook.operators.joins import SALT, Child, balance, join_children
 from rollbook.operators.numbering import top_rows
+from rollbook.operators.ranking import rank_descending
 from rollbook.plans.stores import Tables, with_gender_name
-from rollbook.rules import STANDARD_RULES, Rules
-from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, NUMBER, TEXT, WHOLE, struct
+from rollbook.rules import STANDARD_RULES, Rules, is_plausible
+from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, NUMBER, TEXT, WHOLE, struct, types_of
+from rollbook.sources.layout import write_clustered
 from rollbook.sources.outputs import write_parquet
 from rollbook.sources.stored_table import KeyedTable
 
@@ -25,6 +27,11 @@ WHERE Study_Hours > :hours AND NOT isnan(Study_Hours)
 """
 
 
+def cluster_activities(activities: DataFrame, folder: str) -> DataFrame:
+    """Replace the copy of the activities that is clustered by study hours, and return it with its `range_no`."""
+    return write_clustered(activities, folder, "study_hours", "activity_id")
+
+
 def study_and_stress(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each day of heavy study beside the student's stress level, as a SQL statement over the named tables."""
     activities, students = balance(tables.daily_activities, tables.students, "student_id", ["activity_id"])
@@ -102,6 +109,19 @@ def profiles(tables: Tables) -> DataFrame:
     )
 
 
+def grade_ranks(students: DataFrame, grades: DataFrame) -> DataFrame:
+    """Each graded student's `grade_rank` among all of them, by the average of their grades from 0 to 10.
+
+    Grades are added as whole millionths. Added as they are, equal averages could differ in their last digit, and so
+    in rank, depending on the order of the rows.
+    """
+    millionths = F.rint(F.col("grade_value") * 1e6).cast("bigint")
+    average = (F.sum(millionths) / F.count("*") / 1e6).alias("average_grade")
+    per_student = grades.where(is_plausible("grade_value")).groupBy("student_id")
+    graded = per_student.agg(F.count("*").alias("grade_count"), average).join(students, "student_id", "left_semi")
+    return rank_descending(graded, "average_grade", "grade_rank", row_id="student_id")
+
+
 class StoredSummary:
     """A summary kept as sums and counts, so that new rows are added in without reading the old ones again.
 
@@ -111,9 +131,8 @@ class StoredSummary:
     _ADDITIVE = struct(grade_count=WHOLE, graded_count=WHOLE, grade_sum=NUMBER, activity_count=WHOLE, study_sum=NUMBER)
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = struct(student_id=WHOLE, gender_name=TEXT, stress_level=TEXT, last_batch=TEXT)
-        for field in self._ADDITIVE:
-            schema.add(field)
+        labels = {"gender_name": TEXT, "stress_level": TEXT, "last_batch": TEXT}
+        schema = struct(student_id=WHOLE, **labels, **types_of(self._ADDITIVE))
         self._totals = KeyedTable(spark, path, schema, ["student_id"])
 
     def rebuild(self, tables: Tables) -> None:

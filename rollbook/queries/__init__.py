@@ -1,6 +1,9 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
-A query runs a job from `rollbook.plans` with the standard rules. Whatever the job stores goes to a scratch folder, so
-the data folder is never changed. Beside a query, a `*_SQL` constant states the same result in plain SQL for DuckDB,
-without any regard for scale; the tests compare the two.
+A query runs a job from `rollbook.plans` with the standard rules, and never changes the data folder. If the job stores
+anything, such as an edited table, a quarantine or a model, the query also takes `out_dir`: a new folder in which to
+keep it. Without one, it goes to a scratch folder that lasts as long as the application.
+
+Beside a query, a `*_SQL` constant states the same result in plain SQL for DuckDB, without any regard for scale; the
+tests compare the two.
 """

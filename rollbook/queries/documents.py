@@ -8,13 +8,18 @@ from rollbook.plans.stores import document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import STUDENT_DOCS, TEXT, WHOLE, struct
-from rollbook.scratch import scratch_dir
+from rollbook.scratch import job_dir
 from rollbook.sources.tables import read_table
 
 
-def document_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the collection from the records: the three cohorts, and the documents that remain after pruning."""
-    out_dir = scratch_dir(spark, "documents")
+def document_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refill the document collection from the records, select its three cohorts, and then prune low grades.
+
+    The cohorts come first so that a failing student is still offered counseling. Returns each document once per
+    `result_set` that holds it: its cohorts and "remaining". Stores `collection`, `cohorts`, `quarantine` and
+    `counts.json`.
+    """
+    out_dir = job_dir(spark, out_dir)
     collection = document_collection(spark, f"{out_dir}/collection")
     return documents.reload_collection(read_table(spark, data_dir, "student_records"), collection, out_dir)
 
@@ -25,9 +30,13 @@ RELOADED_SETS_SQL = " UNION ALL ".join(
 )
 
 
-def document_append_and_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the records to a stored copy of the collection, prune grades of 3 or less, and count at every stage."""
-    out_dir = scratch_dir(spark, "documents")
+def document_append_and_prune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add a batch to the collection, select the cohorts and prune grades of 3 or less, counting at every stage.
+
+    Returns eight counts that have to add up, which shows that nothing was lost: before, appended, after_append, the
+    three cohorts, removed and remaining. Stores `collection`, `cohorts` and `counts.json`.
+    """
+    out_dir = job_dir(spark, out_dir)
     collection = document_collection(spark, f"{out_dir}/collection")
     collection.replace(documents.to_documents(read_table(spark, data_dir, "student_docs")))
     records = read_table(spark, data_dir, "student_records")
@@ -42,9 +51,15 @@ STAGE_COUNTS_SQL = f"WITH grown AS (FROM {sql.DOCUMENTS} UNION ALL BY NAME FROM
 )
 
 
-def documents_remove_low_grades(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The collection as stored after removing the documents with a grade of 2 or less."""
-    out_dir, stored = scratch_dir(spark, "documents"), read_table(spark, data_dir, "student_docs")
+def documents_remove_low_grades(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Prune the documents with a grade of 2 or less, so that later reports leave them out.
+
+    A document without a grade stays. Returns the remaining documents. Stores `collection`, and its size before and
+    after in `counts.json`.
+    """
+    out_dir, stored = job_dir(spark, out_dir), read_table(spark, data_dir, "student_docs")
     collection = document_collection(spark, f"{out_dir}/collection", STUDENT_DOCS, stored)
     return documents.prune(collection, out_dir, rules).documents
 
@@ -52,9 +67,13 @@ def documents_remove_low_grades(spark: SparkSession, data_dir: str, rules: Rules
 PRUNED_DOCUMENTS_SQL = f"SELECT * FROM {sql.PRUNED_DOCUMENTS}"
 
 
-def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection as stored after each student's newest valid message has replaced their documents."""
-    out_dir = scratch_dir(spark, "documents")
+def documents_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the collection up to date from the feed: a student's newest valid message replaces their documents.
+
+    Returns the merged collection, in which `origin` and `source_id` lead back to the stored document or the message.
+    Stores `collection` and `quarantine`.
+    """
+    out_dir = job_dir(spark, out_dir)
     stored = documents.traced(read_table(spark, data_dir, "student_docs"), "stored", "doc_id")
     collection = document_collection(spark, f"{out_dir}/collection", documents.TRACED_DOCS, stored)
     return documents.upsert_messages(collection, read_table(spark, data_dir, "doc_feed"), out_dir)
@@ -70,7 +89,7 @@ UNION ALL SELECT 'stored', * FROM {sql.DOCUMENTS} ANTI JOIN latest USING (studen
 
 
 def scholarship_cohort(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The documents with a grade of 7 or more."""
+    """List who qualifies for a scholarship: the documents with a grade of 7 or more."""
     return cohorts.cohort_list(read_table(spark, data_dir, "student_docs"), "scholarship", rules)
 
 
@@ -78,7 +97,7 @@ SCHOLARSHIP_SQL = f"SELECT doc_id, student_id, grades FROM {sql.DOCUMENTS} WHERE
 
 
 def counseling_cohort(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The documents whose stress level is exactly Moderate or High."""
+    """List who should be offered counseling: the documents whose stress level is exactly Moderate or High."""
     return cohorts.cohort_list(read_table(spark, data_dir, "student_docs"), "counseling", rules)
 
 
@@ -86,7 +105,7 @@ COUNSELING_SQL = f"SELECT doc_id, student_id, stress_level FROM student_docs WHE
 
 
 def sports_cohort(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The documents with five or more daily hours of physical activity."""
+    """List who qualifies for a sports scholarship: the documents with five or more daily hours of exercise."""
     return cohorts.cohort_list(read_table(spark, data_dir, "student_docs"), "sports", rules)
 
 
@@ -95,9 +114,12 @@ SELECT doc_id, student_id, physical_activity_hours_per_day FROM {sql.DOCUMENTS}
 """
 
 
-def cohort_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the three printed cohort lists."""
-    lists = cohorts.write_report_lines(read_table(spark, data_dir, "student_docs"), scratch_dir(spark, "lists"))
+def cohort_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Print the three cohort lists as plain text, for the offices that act on them.
+
+    Returns one `report_line` per cohort and member document that has a student id. Stores one text folder per cohort.
+    """
+    lists = cohorts.write_report_lines(read_table(spark, data_dir, "student_docs"), job_dir(spark, out_dir))
     return stack_labeled(lists, "cohort").select("cohort", "doc_id", "report_line")
 
 
@@ -111,9 +133,9 @@ WHERE student_id IS NOT NULL
 """
 
 
-def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of students in each combination of the three cohorts."""
-    return cohorts.overlap(read_table(spark, data_dir, "student_docs"))
+def cohort_overlap(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Count the students in each combination of cohorts, to see how many would hear from several offices."""
+    return cohorts.overlap(read_table(spark, data_dir, "student_docs"), rules)
 
 
 COHORT_OVERLAP_SQL = f"""
@@ -125,7 +147,11 @@ GROUP BY ALL
 
 
 def removal_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What pruning at grade 2 and at grade 3 would take from the collection and from two cohorts."""
+    """Compare what pruning at grade 2 and at grade 3 would cost, before either is done.
+
+    Returns one row per threshold for the whole collection, the counseling cohort and the sports cohort: the documents
+    held, those that would go, and the students who would lose all of theirs.
+    """
     return cohorts.removal_impact(read_table(spark, data_dir, "student_docs"), thresholds=(2, 3))
 
 

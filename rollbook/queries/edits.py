@@ -1,20 +1,21 @@
-"""Queries that edit the students table."""
+"""Queries that edit the students table, or look back at its edits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import flag_members
-from rollbook.plans import edits
+from rollbook.plans import edits, history
 from rollbook.plans.stores import Tables
 from rollbook.plans.summaries import with_child_totals
+from rollbook.rules import STANDARD_EDITS, Edits
 from rollbook.schemas import STUDENTS
-from rollbook.scratch import scratch_dir
+from rollbook.scratch import job_dir
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.sources.tables import read_table
 
 
-def _editable_students(spark: SparkSession, data_dir: str) -> StoredTable:
-    return StoredTable(spark, scratch_dir(spark, "students"), STUDENTS, initial=read_table(spark, data_dir, "students"))
+def _editable_students(spark: SparkSession, data_dir: str, out_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{out_dir}/students", STUDENTS, initial=read_table(spark, data_dir, "students"))
 
 
 def _one_change_per_student(kind: str, direction: str) -> str:
@@ -24,11 +25,17 @@ def _one_change_per_student(kind: str, direction: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY (changed_at, change_id) {direction}) = 1)"""
 
 
-def student_crud_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read, update, create and delete single students in a stored copy, showing the row after each step."""
-    students = KeyedTable(spark, scratch_dir(spark, "students"), STUDENTS, ["student_id"])
+def student_crud_sequence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: Edits = STANDARD_EDITS
+) -> DataFrame:
+    """Read, update, create and delete single students, as a quick proof that a store takes edits.
+
+    Each edit is stored before the next read. Returns the affected row as found after each `step`, and then the final
+    table. The ids and values come from `chosen`. Stores `students`.
+    """
+    students = KeyedTable(spark, f"{job_dir(spark, out_dir)}/students", STUDENTS, ["student_id"])
     students.replace(read_table(spark, data_dir, "students"))
-    return edits.crud_sequence(students)
+    return edits.crud_sequence(students, chosen)
 
 
 CRUD_STEPS_SQL = """
@@ -40,9 +47,13 @@ UNION ALL SELECT 'final', student_id, gender_id, if(student_id = 1, 'Medium', st
 """
 
 
-def students_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the table after the requested inserts; ids that it already holds are refused."""
-    out_dir = scratch_dir(spark, "inserts")
+def students_insert_new(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Enroll the students of the requested inserts, refusing any id that is taken.
+
+    Of several inserts for one new id the earliest wins. Returns the whole table with the flag `inserted`. Stores
+    `students` and the `refused` inserts.
+    """
+    out_dir = job_dir(spark, out_dir)
     students = StoredTable(spark, f"{out_dir}/students", STUDENTS)
     before = students.replace(read_table(spark, data_dir, "students"))
     added = edits.insert_students(students, read_table(spark, data_dir, "student_changes"), out_dir)
@@ -55,10 +66,14 @@ UNION ALL SELECT *, true FROM {_one_change_per_student("insert", "ASC")} ANTI JO
 """
 
 
-def students_update_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after each student's latest stress-level update."""
-    changes = read_table(spark, data_dir, "student_changes")
-    return edits.update_stress_levels(_editable_students(spark, data_dir), changes)
+def students_update_stress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set the stress level of many students in one write, from the requested updates.
+
+    Each student's latest update wins, and updates for unknown students do nothing. Returns the whole table with the
+    flag `updated`. Stores `students`.
+    """
+    students = _editable_students(spark, data_dir, job_dir(spark, out_dir))
+    return edits.update_stress_levels(students, read_table(spark, data_dir, "student_changes"))
 
 
 STUDENTS_AFTER_UPDATES_SQL = f"""
@@ -68,10 +83,14 @@ FROM students s LEFT JOIN {_one_change_per_student("update", "DESC")} c ON s.stu
 """
 
 
-def students_delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every original student, whether the requested deletes removed them, and the child rows that this orphaned."""
+def students_delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry out the requested deletes, and show how many grades and logged days each one leaves without a student.
+
+    Deletes don't cascade; `orphans_purge` clears up after them. Returns every original student with the flag `deleted`
+    and the two counts. Stores `students`.
+    """
     tables, changes = Tables.from_folder(spark, data_dir), read_table(spark, data_dir, "student_changes")
-    remaining = edits.delete_students(_editable_students(spark, data_dir), changes)
+    remaining = edits.delete_students(_editable_students(spark, data_dir, job_dir(spark, out_dir)), changes)
     flagged = flag_members(tables.students, remaining, "student_id", "_remains", row_id=["student_id"])
     deleted = ~F.col("_remains")
     return with_child_totals(flagged, tables).select(
@@ -92,9 +111,14 @@ FROM (
 """
 
 
-def students_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after each student's latest replacement, which adds the student if absent."""
-    return edits.upsert_students(_editable_students(spark, data_dir), read_table(spark, data_dir, "student_changes"))
+def students_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Overwrite or add whole students from the requested replacements, in a way that is safe to repeat.
+
+    Each student's latest replacement wins, nulls included. Returns the whole table with each row's `outcome`: kept,
+    replaced or inserted. Stores `students`.
+    """
+    students = _editable_students(spark, data_dir, job_dir(spark, out_dir))
+    return edits.upsert_students(students, read_table(spark, data_dir, "student_changes"))
 
 
 STUDENTS_AFTER_UPSERTS_SQL = f"""
@@ -126,10 +150,14 @@ replay AS (
 """
 
 
-def student_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after all inserts, updates, replacements and deletes, taken in the order they were made."""
-    changes = read_table(spark, data_dir, "student_changes")
-    return edits.apply_changes(_editable_students(spark, data_dir), changes, scratch_dir(spark, "changes"))
+def student_changes_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the students table up to date from a mixed log of inserts, updates, replacements and deletes.
+
+    The result is that of making each edit once, in the order in which they were made, however they arrived. Returns the
+    final table. Stores `students`, and in `quarantine` the edits without a student or a known kind.
+    """
+    out_dir, changes = job_dir(spark, out_dir), read_table(spark, data_dir, "student_changes")
+    return edits.apply_changes(_editable_students(spark, data_dir, out_dir), changes, out_dir)
 
 
 STUDENTS_AFTER_CHANGES_SQL = f"""{_REPLAY}
@@ -139,7 +167,11 @@ QUALIFY step = max(step) OVER (PARTITION BY student_id) AND is_present
 
 
 def student_change_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every requested edit, whether it took effect and the student's row right after it."""
+    """Show what each requested edit did, to answer a sender who asks why theirs had no effect.
+
+    Returns one row per edit, with its `outcome` (applied, duplicate_key, not_found or invalid) and the student's row
+    right after it.
+    """
     students, changes = read_table(spark, data_dir, "students"), read_table(spark, data_dir, "student_changes")
     return edits.STUDENT_LOG.trail(students, changes)
 
@@ -148,3 +180,42 @@ CHANGE_TRAIL_SQL = f"""{_REPLAY}
 SELECT change_id, c.student_id, coalesce(outcome, 'invalid') AS outcome, is_present, gender_id, stress_level
 FROM (SELECT DISTINCT change_id, student_id FROM student_changes) c LEFT JOIN replay USING (change_id)
 """
+
+
+def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of each student's row, so that a past decision can be checked against the data of its day.
+
+    A version holds from `valid_from` until just before `valid_to`, and null leaves that end open. `change_id` is the
+    edit that made it. `rollbook.plans.history.as_of` turns the versions into the table at any moment.
+    """
+    students, changes = read_table(spark, data_dir, "students"), read_table(spark, data_dir, "student_changes")
+    return history.student_versions(students, changes)
+
+
+STUDENT_VERSIONS_SQL = f"""{_REPLAY}
+SELECT student_id, replay.gender_id, replay.stress_level, replay.change_id, changed_at AS valid_from,
+    lead(changed_at) OVER (PARTITION BY student_id ORDER BY step) AS valid_to
+FROM replay LEFT JOIN log USING (student_id, step)
+WHERE step = 0 OR outcome = 'applied' QUALIFY is_present
+"""
+
+
+def stress_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the number of students at each stress level from day to day, to plan for the demand on counseling.
+
+    Returns one row per level and day on which edits moved that number, with the `net_change` and the `student_count` at
+    the end of the day. Students without a level form a level of their own.
+    """
+    return history.stress_trend(student_history(spark, data_dir))
+
+
+STRESS_TREND_SQL = f"""
+WITH versions AS MATERIALIZED ({STUDENT_VERSIONS_SQL}),
+census AS (
+    SELECT stress_level, day,
+        count(*) FILTER (coalesce(valid_from < day, true) AND coalesce(valid_to >= day, true)) AS opening,
+        count(*) FILTER (coalesce(valid_from < day + 1, true) AND coalesce(valid_to >= day + 1, true)) AS closing
+    FROM (SELECT *, unnest((SELECT list(DISTINCT changed_at::DATE) FROM student_changes)) AS day FROM versions)
+    GROUP BY ALL)
+SELECT stress_level, day, closing - opening AS net_change, closing AS student_count FROM census WHERE opening <> closing
+"""

@@ -8,7 +8,7 @@ from rollbook.operators.columns import stack_labeled
 from rollbook.operators.numbering import number_in_file_order
 from rollbook.plans import extracts
 from rollbook.queries import sql_parts as sql
-from rollbook.scratch import scratch_dir
+from rollbook.scratch import job_dir
 from rollbook.sources.tables import read_table
 
 
@@ -19,10 +19,16 @@ def written_rows(written: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labeled(rows, "extract_name")
 
 
-def cleaned_csv_export(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
-    """The records with a gender key, as read back from their CSV export."""
+def cleaned_csv_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Export the records for other tools, as CSV with lower-case column names and a gender key.
+
+    No value is mended, which is the job of `records_repair`; only NaN and empty text become null. Returns the rows as
+    read back. Stores `cleaned`, as one file if `single_file` is set.
+    """
     records = read_table(spark, data_dir, "student_records")
-    return extracts.export_cleaned(records, f"{scratch_dir(spark, 'export')}/cleaned", single_file=single_file)
+    return extracts.export_cleaned(records, f"{job_dir(spark, out_dir)}/cleaned", single_file=single_file)
 
 
 CLEANED_RECORDS_SQL = f"""
@@ -31,9 +37,13 @@ FROM (SELECT *, min(record_no) OVER (PARTITION BY gender) AS first_seen FROM {sq
 """
 
 
-def text_extracts_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the three extracts made straight from the delivered lines, with all values left as text."""
-    return written_rows(extracts.extract_text(read_table(spark, data_dir, "intake_lines"), scratch_dir(spark, "text")))
+def text_extracts_headerless(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the three grade extracts straight from the delivered lines, for readers who need values exactly as sent.
+
+    Values stay text, but grades are filtered and sorted as numbers. Returns `written_rows`. Stores `top_performers`,
+    `grade_feed` and `sorted` as CSV without headers.
+    """
+    return written_rows(extracts.extract_text(read_table(spark, data_dir, "intake_lines"), job_dir(spark, out_dir)))
 
 
 TEXT_EXTRACTS_SQL = f"""
@@ -48,9 +58,13 @@ UNION ALL SELECT 'grade_feed', student_id, grades, NULL FROM usable
 """
 
 
-def extracts_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All files of the three extracts of the records, stacked by column name."""
-    out_dir = scratch_dir(spark, "extracts")
+def extracts_stacked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three grade extracts and stack all their files into one table, as the dashboard shows them.
+
+    Columns match by name, and those that an extract lacks are null. So each record comes once whole and once as only
+    its id and grade, and a top performer once more. Stores `top_performers`, `grade_feed` and `sorted`.
+    """
+    out_dir = job_dir(spark, out_dir)
     extracts.write_extracts(extracts.grade_extracts(read_table(spark, data_dir, "student_records")), out_dir)
     return extracts.stack_extracts(spark, out_dir)
 
@@ -63,7 +77,7 @@ UNION ALL BY NAME SELECT {sql.NINE_FIELDS} FROM {sql.BLANKED_RECORDS}
 
 
 def grade_preview_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty records with the highest grades."""
+    """Show the twenty records with the highest grades: a look at the sorted extract without the cost of sorting."""
     return extracts.best_records(read_table(spark, data_dir, "student_records"), 20)
 
 

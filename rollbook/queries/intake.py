@@ -7,7 +7,7 @@ from rollbook.operators.headers import infer_columns
 from rollbook.plans import csv_intake, json_intake
 from rollbook.queries import sql_parts as sql
 from rollbook.schemas import FIELDS, MEASURES
-from rollbook.scratch import scratch_dir
+from rollbook.scratch import job_dir
 from rollbook.sources.tables import read_table
 
 _CHECKED_LINES = f"""(
@@ -20,9 +20,13 @@ _CHECKED_LINES = f"""(
     FROM {sql.BOUND_LINES})"""
 
 
-def csv_intake_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines of the delivered CSV files as typed records; the others are quarantined."""
-    return csv_intake.load_lines(read_table(spark, data_dir, "intake_lines"), scratch_dir(spark, "intake")).loaded
+def csv_intake_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the valid lines of the delivered CSV files as typed records.
+
+    Each file is bound to its own header, so senders may order and capitalize columns as they like, and a bad line costs
+    only that line. Returns one row per valid line, with its file and line number. Stores `records` and `quarantine`.
+    """
+    return csv_intake.load_lines(read_table(spark, data_dir, "intake_lines"), job_dir(spark, out_dir)).loaded
 
 
 LOADED_LINES_SQL = f"""
@@ -35,16 +39,24 @@ SELECT file_id, line_no, {sql.NINE_FIELDS} FROM (
 """
 
 
-def csv_intake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line that cannot be loaded, with the first reason against it."""
-    return csv_intake.quarantine_lines(read_table(spark, data_dir, "intake_lines"), scratch_dir(spark, "rejects"))
+def csv_intake_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the delivered lines that cannot be loaded, so that their senders can fix them.
+
+    Each comes with its text and the first reason against it: bad_header, bad_shape, bad_id or bad_number. Nothing is
+    loaded; only `quarantine` is stored.
+    """
+    return csv_intake.quarantine_lines(read_table(spark, data_dir, "intake_lines"), job_dir(spark, out_dir))
 
 
 REJECTED_LINES_SQL = f"SELECT file_id, line_no, reason, line_text FROM {_CHECKED_LINES} WHERE reason IS NOT NULL"
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column names of each delivered file, and the narrowest type that holds all of each column's values."""
+    """Find the column names and types of each delivered file, to spot a sender whose layout has changed.
+
+    Returns one row per file and header field, with the narrowest of bigint, double and string that holds all of its
+    values. Every well-formed line is examined, so a single word in a number column shows.
+    """
     return infer_columns(read_table(spark, data_dir, "intake_lines"))
 
 
@@ -64,9 +76,13 @@ GROUP BY h.file_id, h.column_no, h.text
 """
 
 
-def json_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message of the feed once, with its status and, if it was loaded, its nine typed fields."""
-    loaded, rejected = json_intake.load_messages(read_table(spark, data_dir, "doc_feed"), scratch_dir(spark, "feed"))
+def json_documents_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the JSON feed into a typed collection, and show what became of each message.
+
+    A redelivered message counts once. Its `status` is loaded, malformed or bad_id; within a loaded one, a field of the
+    wrong type is null and the others stay. Stores `documents` and `quarantine`.
+    """
+    loaded, rejected = json_intake.load_messages(read_table(spark, data_dir, "doc_feed"), job_dir(spark, out_dir))
     documents = loaded.select("message_id", F.lit(json_intake.LOADED).alias("status"), *FIELDS)
     return documents.unionByName(rejected.select("message_id", "status"), allowMissingColumns=True)
 
@@ -78,10 +94,14 @@ SELECT message_id, if(object IS NULL, 'malformed', 'bad_id') AS status FROM {sql
 """
 
 
-def keyed_store_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents in the default collection of every readable store file, as one typed table."""
+def keyed_store_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the document-store files of other sites together in one typed table.
+
+    Returns one row per document of each file's default collection, with the file's id and the document's key there. A
+    file that isn't complete JSON cannot be trusted in part and is set aside whole. Stores `documents` and `quarantine`.
+    """
     files = read_table(spark, data_dir, "doc_store_files")
-    return json_intake.import_store_files(files, scratch_dir(spark, "import")).loaded
+    return json_intake.import_store_files(files, job_dir(spark, out_dir)).loaded
 
 
 IMPORTED_DOCUMENTS_SQL = f"""
@@ -97,14 +117,22 @@ SELECT file_id, doc_key, {sql.json_fields("document")} FROM entries WHERE type =
 """
 
 
-def records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record that has a student id, with the JSON document that is exported for it."""
+def records_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the records as JSON Lines that any document store can load.
+
+    Every document has all nine keys, with null for values that JSON cannot express. Returns each record that has a
+    student id beside its `doc_json`. Stores `documents`.
+    """
     records = read_table(spark, data_dir, "student_records")
-    exported = json_intake.export_json(records, f"{scratch_dir(spark, 'json')}/documents")
+    exported = json_intake.export_json(records, f"{job_dir(spark, out_dir)}/documents")
     return exported.select("record_no", "student_id", "doc_json")
 
 
-def keyed_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole document collection as store files of at most 2,000 documents, for another site to import."""
+def keyed_store_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the whole document collection as store files, for another site to import.
+
+    The reverse of `keyed_store_import`. A store file has to be read in one piece, so each holds at most 2,000
+    documents. Returns one row per file, with its text. Stores `files`.
+    """
     documents = read_table(spark, data_dir, "student_docs")
-    return json_intake.export_store_files(documents, f"{scratch_dir(spark, 'export')}/files", 2000)
+    return json_intake.export_store_files(documents, f"{job_dir(spark, out_dir)}/files", 2000)

@@ -1,16 +1,15 @@
 """Queries that combine or compare the stores, and the dashboard built on them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollbook.operators.aggregates import row_counts
 from rollbook.plans import dashboard, extracts, integration
 from rollbook.plans.documents import without_low_grades
 from rollbook.plans.stores import Tables
 from rollbook.queries import sql_parts as sql
 from rollbook.queries.extracts import STACKED_EXTRACTS_SQL
+from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, FIELDS
-from rollbook.scratch import scratch_dir
+from rollbook.scratch import job_dir
 from rollbook.sources.csv_files import write_csv
 from rollbook.sources.tables import read_table
 
@@ -25,9 +24,14 @@ def _combined_sql(documents: str, text: str = "nullif(@, '')") -> str:
         FULL JOIN (FROM {documents} WHERE student_id IS NOT NULL) d USING (student_id)"""
 
 
-def combined_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables, the documents and the top-performer flag in twenty columns, as read back from the combined CSV."""
-    out_dir, records = scratch_dir(spark, "combined"), read_table(spark, data_dir, "student_records")
+def combined_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Join the tables, the documents and the top-performer extract, so that analysts need only one dataset.
+
+    Returns twenty columns, with one row per combination of a student's grades, logged days and documents, as read back.
+    A student whom only one store knows stays, padded with nulls. Stores the CSV `combined`, `quarantine` and
+    `counts.json`.
+    """
+    out_dir, records = job_dir(spark, out_dir), read_table(spark, data_dir, "student_records")
     write_csv(extracts.top_performers(records).select(*FIELDS), f"{out_dir}/top_performers")
     tables, documents = Tables.from_folder(spark, data_dir), read_table(spark, data_dir, "student_docs")
     return integration.write_combined(tables, documents, f"{out_dir}/top_performers", out_dir)
@@ -37,7 +41,11 @@ COMBINED_SQL = _combined_sql(sql.DOCUMENTS)
 
 
 def mean_grade_by_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean grade per relational stress level over the combined dataset, plain and to two decimals."""
+    """Report how grades go with stress: the mean grade per relational stress level over the combined dataset.
+
+    As in that dataset, a grade counts once per logged day and document of its student. `rounded_grade` has two
+    decimals.
+    """
     documents = read_table(spark, data_dir, "student_docs")
     return integration.mean_grade_by_stress(Tables.from_folder(spark, data_dir), documents)
 
@@ -48,9 +56,9 @@ FROM ({_combined_sql(sql.DOCUMENTS, text="@")}) WHERE stress_level IS NOT NULL G
 """
 
 
-def document_mean_by_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's chart: documents and their mean grade per stress level, after low grades are removed."""
-    return dashboard.stress_chart(without_low_grades(read_table(spark, data_dir, "student_docs")))
+def document_mean_by_stress(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Give the dashboard's chart: the documents and their mean grade per stress level, without the low grades."""
+    return dashboard.stress_chart(without_low_grades(read_table(spark, data_dir, "student_docs"), rules))
 
 
 STRESS_CHART_SQL = f"""
@@ -59,17 +67,18 @@ FROM {sql.PRUNED_DOCUMENTS} WHERE stress_level IS NOT NULL GROUP BY ALL
 """
 
 
-def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the extracts and the combined CSV, publish the dashboard, and return its tables' sizes and its chart."""
-    out_dir, tables = scratch_dir(spark, "dashboard"), Tables.from_folder(spark, data_dir)
+def dashboard_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the five datasets behind the dashboard as Parquet, so that a front end has nothing left to compute.
+
+    Returns the chart and the sizes of the four tables, counted from what was written. Stores the datasets below
+    `dashboard`, beside the extracts and the combined CSV that they are made from.
+    """
+    out_dir, tables = job_dir(spark, out_dir), Tables.from_folder(spark, data_dir)
     documents = without_low_grades(read_table(spark, data_dir, "student_docs"))
     extracts.write_extracts(extracts.grade_extracts(read_table(spark, data_dir, "student_records")), out_dir)
     integration.write_combined(tables, documents, f"{out_dir}/{extracts.TOP_PERFORMERS}", out_dir)
     published = dashboard.publish(tables.students, documents, out_dir, f"{out_dir}/combined", f"{out_dir}/dashboard")
-    chart = published.pop("chart").select(
-        F.lit("chart").alias("dataset"), "stress_level", F.col("doc_count").alias("row_count"), "mean_grade"
-    )
-    return chart.unionByName(row_counts(published, "dataset"), allowMissingColumns=True)
+    return dashboard.overview(published)
 
 
 DASHBOARD_OVERVIEW_SQL = f"""
@@ -82,12 +91,19 @@ UNION ALL SELECT 'combined', NULL, count(*), NULL FROM ({_combined_sql(sql.PRUNE
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 500 documents per stress level, with the size of each level."""
+    """Draw 500 documents per stress level, few enough to display and the same on every visit.
+
+    A smaller level is shown whole. `group_size` tells how many documents each row stands among.
+    """
     return dashboard.display_sample(read_table(spark, data_dir, "student_docs"), 500)
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per student: whether only one store has them, and otherwise whether the stores agree."""
+    """Compare the tables and the documents student by student, since an edit to one store doesn't reach the other.
+
+    The `status` is relational_only, documents_only, agree or differ, going by the stress level and gender of the
+    student's newest document.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("students", "genders", "student_docs"))
     return integration.compare_stores(*tables)
 
@@ -104,7 +120,10 @@ FROM students s LEFT JOIN genders USING (gender_id) FULL JOIN {sql.LATEST_DOCUME
 
 
 def document_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The students that reloading the collection from the records would add, drop or change."""
+    """Preview a reload of the collection: the students that it would add, drop or change.
+
+    Each student's newest record is compared with their newest document, and `changed_fields` names what differs.
+    """
     records, documents = read_table(spark, data_dir, "student_records"), read_table(spark, data_dir, "student_docs")
     return integration.reload_differences(records, documents)
 

@@ -10,15 +10,19 @@ from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.plans.summaries import with_child_totals
 from rollbook.queries import sql_parts as sql
 from rollbook.schemas import DAILY_ACTIVITIES, DAILY_HOURS, GENDERS
-from rollbook.scratch import scratch_dir
+from rollbook.scratch import job_dir
 from rollbook.sources.outputs import write_parquet
 from rollbook.sources.stored_table import StoredTable
 from rollbook.sources.tables import read_table
 
 
-def gender_dimension_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gender dimension with the batch's unseen genders added, and how many records got each key."""
-    out_dir = scratch_dir(spark, "genders")
+def gender_dimension_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give the unseen genders of a new batch keys of their own, leaving the keys in use as they are.
+
+    New keys follow the order in which the genders first appear. Returns the extended dimension, with `is_new` and the
+    number of records that got each key. Stores `genders` and the keyed `records`.
+    """
+    out_dir = job_dir(spark, out_dir)
     genders = StoredTable(spark, f"{out_dir}/genders", GENDERS)
     before = genders.replace(read_table(spark, data_dir, "genders"))
     keyed = loading.extend_genders(read_table(spark, data_dir, "student_records"), genders)
@@ -41,9 +45,13 @@ FROM extended
 """
 
 
-def activities_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the activities after appending the batch under consecutive new ids."""
-    activities = StoredTable(spark, scratch_dir(spark, "activities"), DAILY_ACTIVITIES)
+def activities_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log a batch of records as further days of activity, under ids that carry on from the stored ones.
+
+    Every record with a student id is appended, in load order and without gaps in the new ids. Returns the whole table
+    afterwards. Stores `daily_activities`.
+    """
+    activities = StoredTable(spark, f"{job_dir(spark, out_dir)}/daily_activities", DAILY_ACTIVITIES)
     activities.replace(read_table(spark, data_dir, "daily_activities"))
     loading.append_activities(read_table(spark, data_dir, "student_records"), activities)
     return without_nan(activities.read())
@@ -58,9 +66,13 @@ FROM {sql.RECORDS} WHERE student_id IS NOT NULL
 """
 
 
-def incremental_relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each student after the batch is merged into a stored copy of the four tables, with their child-row counts."""
-    out_dir = scratch_dir(spark, "store")
+def incremental_relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge a batch of records into the four tables, keeping the earlier rows that a reload would lose.
+
+    Each student's last record replaces or adds the student, and adds one grade and one logged day. Returns every
+    student with that `outcome` and their numbers of grades and days. Stores the four tables and `batch_quarantine`.
+    """
+    out_dir = job_dir(spark, out_dir)
     store = RelationalStore(spark, out_dir)
     store.reload(Tables.from_folder(spark, data_dir))
     students = loading.load_batch(read_table(spark, data_dir, "student_records"), store, out_dir)

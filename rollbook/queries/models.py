@@ -3,31 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import models, segments
-from rollbook.scratch import scratch_dir
+from rollbook.scratch import job_dir
 from rollbook.sources.tables import read_table
 
 
-def daily_habit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record with plausible hours in one of four segments of similar days."""
-    return segments.segment_records(read_table(spark, data_dir, "student_records"), scratch_dir(spark, "segments"), 4)
+def daily_habit_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sort the records into four kinds of day, so that advice can be aimed at a habit rather than at everyone.
+
+    This is k-means on the five hours. Returns each record with plausible hours and its `segment`. Stores the centers
+    and sizes in `segments`.
+    """
+    return segments.segment_records(read_table(spark, data_dir, "student_records"), job_dir(spark, out_dir), 4)
 
 
 def counseling_odds_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each daily hour changes the odds of being recommended for counseling."""
+    """Estimate which uses of the day go with a counseling recommendation.
+
+    Returns a logistic fit as one `odds_ratio` per term: the factor by which an extra daily hour multiplies the odds.
+    """
     return models.counseling_odds(read_table(spark, data_dir, "student_records"))
 
 
 def grade_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many grade points go with one more daily hour of each activity."""
+    """Estimate how many grade points go with an extra daily hour of each activity, the others being equal.
+
+    Returns a least-squares fit over the plausible records as one `coefficient` per term, with the fit's `r_squared`.
+    """
     return models.grade_coefficients(read_table(spark, data_dir, "student_records"))
 
 
-def grade_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A grade predicted from daily hours for every usable record, including those without one."""
-    return models.learn_grades(read_table(spark, data_dir, "student_records"), scratch_dir(spark, "grades")).scored
+def grade_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict a grade from daily hours, to have an estimate for students who have none yet.
+
+    Returns every record with a student id and plausible hours. Its `data_role` is train, test or unlabeled. Stores the
+    `model`, and its error on the test students in `figures.json`.
+    """
+    return models.learn_grades(read_table(spark, data_dir, "student_records"), job_dir(spark, out_dir)).scored
+
 
+def stress_level_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Suggest Low, Moderate or High from daily hours, for records whose own level is missing or none of these.
 
-def stress_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stress level predicted from daily hours for every usable record, including those with none on the list."""
-    records = read_table(spark, data_dir, "student_records")
-    return models.learn_stress_levels(records, scratch_dir(spark, "levels")).scored
+    Returns every record with a student id and plausible hours. Its `data_role` is train, test or unlabeled. Stores the
+    `model`, and its accuracy on the test students in `figures.json`.
+    """
+    return models.learn_stress_levels(read_table(spark, data_dir, "student_records"), job_dir(spark, out_dir)).scored

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.plans import quality
 from rollbook.plans.stores import Tables
 from rollbook.queries import sql_parts as sql
-from rollbook.schemas import ACTIVITY_HOURS, MEASURES
+from rollbook.schemas import ACTIVITY_HOURS, LABELS, MEASURES
 from rollbook.sources.tables import read_table
 
 _WIDE_TABLES = ("student_records", "student_docs")
@@ -13,7 +13,11 @@ _STUDENT_TABLES = ("student_records", "students", "student_grades", "daily_activ
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The student ids that would break a primary key, in the records and in the documents."""
+    """Find the student ids that would break a primary key, in the records and in the documents.
+
+    Returns one row per table and id that is null or repeated. A `version_count` of 1 means harmless copies; more means
+    rows that contradict each other. With `strict`, any finding raises `KeyViolation`.
+    """
     return quality.duplicate_students({name: read_table(spark, data_dir, name) for name in _WIDE_TABLES}, strict=strict)
 
 
@@ -27,7 +31,7 @@ DUPLICATE_STUDENTS_SQL = " UNION ALL ".join(
 
 
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows whose foreign key points to no student or no gender."""
+    """Find the rows that point to no student or no gender, and that joins therefore leave out without a word."""
     return quality.orphan_rows(Tables.from_folder(spark, data_dir))
 
 
@@ -43,7 +47,7 @@ WHERE missing_key IS NOT NULL
 
 
 def store_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and the students of the input and of each store."""
+    """Count the rows and the students of the input and of each store, as a check that a load lost none."""
     return quality.student_counts({name: read_table(spark, data_dir, name) for name in _STUDENT_TABLES})
 
 
@@ -57,7 +61,10 @@ STUDENT_COUNTS_SQL = sql.each(
 
 
 def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct genders and stress levels of the records, numbered by first appearance."""
+    """List the genders and stress levels that senders really use, with the keys that a load would give them.
+
+    Values are compared exactly and numbered by first appearance. Null and empty text are values too.
+    """
     return quality.categories(read_table(spark, data_dir, "student_records"))
 
 
@@ -71,7 +78,10 @@ CATEGORIES_SQL = sql.each(
 
 
 def record_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, impossible values and ranges of the six measures of the records."""
+    """Count the missing and impossible values of each measure, to judge whether a batch is fit to load.
+
+    Hours are valid from 0 to 24 and grades from 0 to 10. Returns one row per measure, with its range and valid mean.
+    """
     return quality.measure_profile(read_table(spark, data_dir, "student_records"))
 
 
@@ -87,7 +97,7 @@ MEASURE_PROFILE_SQL = sql.each(
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genders and stress levels of the records that are misspellings of a more frequent one."""
+    """Find the misspelled genders and stress levels, which miss their cohort or get a key of their own."""
     return quality.label_variants(read_table(spark, data_dir, "student_records"))
 
 
@@ -100,7 +110,7 @@ FROM ({CATEGORIES_SQL}) QUALIFY label <> usual_label
 
 
 def repeated_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of grade or activity rows that are equal but for their ids, and so swell a student's totals."""
+    """Find the grades and logged days that may have been loaded twice, and would then swell a student's totals."""
     return quality.repeated_rows(Tables.from_folder(spark, data_dir))
 
 
@@ -113,3 +123,35 @@ FROM (
     FROM {sql.ACTIVITIES} GROUP BY student_id, {", ".join(ACTIVITY_HOURS)})
 WHERE row_count > 1 AND student_id IS NOT NULL
 """
+
+
+def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far a new batch departs from the stored documents, to catch a changed unit or wording in time.
+
+    Returns one row per field. `moved_share` is 0 if both are spread alike over its values and 1 if they share none;
+    `most_moved` is the value to look at first.
+    """
+    return quality.drift(read_table(spark, data_dir, "student_records"), read_table(spark, data_dir, "student_docs"))
+
+
+def _value_shares_sql(rows: str) -> str:
+    whole = f"CASE WHEN @ IS NULL THEN 'missing' WHEN {sql.PLAUSIBLE} THEN floor(@)::INT::VARCHAR ELSE 'impossible' END"
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS name, {sql.each(whole, [name]) if name in MEASURES else name} AS value,
+            count(*) / (SELECT count(*) FROM {rows}) AS share FROM {rows} GROUP BY value"""
+        for name in (*MEASURES, *LABELS)
+    )
+
+
+DRIFT_SQL = f"""
+SELECT column_name, sum(gap) OVER (PARTITION BY column_name) / 2 AS moved_share, most_moved, batch_share, stored_share
+FROM (
+    SELECT coalesce(b.name, s.name) AS column_name, coalesce(b.value, s.value) AS most_moved,
+        coalesce(b.share, 0) AS batch_share, coalesce(s.share, 0) AS stored_share,
+        abs(batch_share - stored_share) AS gap
+    FROM ({_value_shares_sql(sql.RECORDS)}) b FULL JOIN ({_value_shares_sql(sql.DOCUMENTS)}) s
+        ON b.name = s.name AND b.value IS NOT DISTINCT FROM s.value)
+WHERE EXISTS (FROM student_records) AND EXISTS (FROM student_docs)
+QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY gap DESC, most_moved NULLS FIRST) = 1
+"""

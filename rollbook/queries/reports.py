@@ -11,7 +11,7 @@ from rollbook.sources.tables import read_table
 
 
 def top_performer_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How top performers are spread over genders and stress levels."""
+    """Show the share of top performers per gender and stress level, to see whether some groups are left behind."""
     tables = (read_table(spark, data_dir, name) for name in ("students", "genders", "student_records"))
     return reports.top_performer_share(*tables)
 
@@ -25,7 +25,11 @@ SELECT *, top_count / student_count AS top_share FROM (
 
 
 def hours_by_gender_and_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How students spend a logged day, by gender and stress level, with subtotals."""
+    """Show how a logged day is spent on average, by gender and stress level.
+
+    `breakdown` tells the finest groups (both) from the subtotals (gender, stress) and the total (all), so a dashboard
+    can drill down without another query. Impossible hours are skipped.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("students", "genders", "daily_activities"))
     return reports.hours_by_gender_and_stress(*tables)
 
@@ -40,7 +44,7 @@ GROUP BY CUBE (gender_name, stress_level) HAVING count(*) > 0
 
 
 def grade_by_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean grade for each whole number of daily hours of each activity."""
+    """Chart the mean grade for each whole number of daily hours of each activity, to see where more stops helping."""
     return reports.grade_by_daily_hours(read_table(spark, data_dir, "student_records"))
 
 
@@ -54,7 +58,7 @@ GRADE_BY_DAILY_HOURS_SQL = sql.each(
 
 
 def hours_grade_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation between each two of the five daily hours and the grade."""
+    """Correlate each two of the five daily hours and the grade, as a first look at what trades off against what."""
     return reports.correlations(read_table(spark, data_dir, "student_records"))
 
 
@@ -68,16 +72,26 @@ CORRELATIONS_SQL = " UNION ALL ".join(
 
 
 def approx_grade_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the 5th, 25th, 50th, 75th and 95th percentile of grades per stress level."""
+    """Estimate grade percentiles per stress level, as a guide for choosing thresholds.
+
+    Returns the 5th, 25th, 50th, 75th and 95th percentile, each a real grade within a twentieth of a point in rank.
+    """
     students, grades = read_table(spark, data_dir, "students"), read_table(spark, data_dir, "student_grades")
     return estimates.grade_percentiles(students, grades)
 
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different students logged each whole number of hours of each activity."""
+    """Estimate how many students lie behind each whole number of hours, to tell a common habit from a busy account.
+
+    Returns one row per activity and number of hours, with the exact number of days. The estimate's standard error is
+    0.8%.
+    """
     return estimates.distinct_students(read_table(spark, data_dir, "daily_activities"))
 
 
 def approx_heavy_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared accounts: student ids that hold about 1% or more of the logged days."""
+    """Find the shared accounts, which hold so many of the logged days that they distort totals.
+
+    Every id with 1% of the days or more is returned, with an estimate of its rows, and none with less than 0.5%.
+    """
     return estimates.heavy_students(read_table(spark, data_dir, "daily_activities"), share=0.01)

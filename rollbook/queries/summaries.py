@@ -12,9 +12,9 @@ from rollbook.plans.stores import Tables
 from rollbook.queries import sql_parts as sql
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS
-from rollbook.scratch import pin, scratch_dir
+from rollbook.scratch import job_dir, pin, scratch_dir
 from rollbook.sources.catalog import publish_tables, withdraw_tables
-from rollbook.sources.layout import describe_ranges, write_clustered
+from rollbook.sources.layout import describe_ranges
 from rollbook.sources.tables import read_table
 
 # Valid in Spark and in DuckDB alike, with names in a case of their own.
@@ -35,33 +35,44 @@ GROUP BY Gender_Name, Stress_Level
 
 
 def adhoc_sql_query(spark: SparkSession, data_dir: str, statement: str = GRADES_BY_GENDER_AND_STRESS_SQL) -> DataFrame:
-    """Run a caller's SQL over the four tables. By default: the grades of active students by gender and stress level."""
+    """Run your own SQL over the four tables, for questions that no ready-made query answers.
+
+    Table and column names ignore case, and only queries are accepted. The default statement sums up the grades of
+    active students by gender and stress level.
+    """
     return Tables.from_folder(spark, data_dir).sql(statement)
 
 
 def heavy_study_scan(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The logged days with more than five hours of study."""
+    """Find the logged days with more than five hours of study, a first sign of overwork."""
     return read_table(spark, data_dir, "daily_activities").where(rules.is_heavy_study())
 
 
 HEAVY_STUDY_DAYS_SQL = "SELECT * FROM daily_activities WHERE study_hours > 5 AND NOT isnan(study_hours)"
 
 
-def study_hours_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the activities clustered by study hours, and report each range as measured on the written files."""
-    activities, folder = read_table(spark, data_dir, "daily_activities"), f"{scratch_dir(spark, 'layout')}/activities"
-    return describe_ranges(write_clustered(activities, folder, "study_hours", "activity_id"), "study_hours")
+def study_hours_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the activities clustered by study hours, so that range scans skip most files, as with an index.
+
+    Returns the bounds and size of each of the up to 16 ranges, measured on the written files; range 0 holds the rows
+    without a value. Stores `activities`.
+    """
+    activities = read_table(spark, data_dir, "daily_activities")
+    clustered = summaries.cluster_activities(activities, f"{job_dir(spark, out_dir)}/activities")
+    return describe_ranges(clustered, "study_hours")
 
 
-def heavy_study_clustered(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The same days as `heavy_study_scan`, found in a copy that is first clustered by study hours."""
-    activities, folder = read_table(spark, data_dir, "daily_activities"), f"{scratch_dir(spark, 'layout')}/activities"
-    clustered = write_clustered(activities, folder, "study_hours", "activity_id")
+def heavy_study_clustered(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Find the same days as `heavy_study_scan` in a clustered copy, to confirm that the layout changes no answer."""
+    activities = read_table(spark, data_dir, "daily_activities")
+    clustered = summaries.cluster_activities(activities, f"{job_dir(spark, out_dir)}/activities")
     return clustered.where(rules.is_heavy_study()).drop("range_no")
 
 
 def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four tables to a new catalog database for SQL clients, and count their rows there by name."""
+    """Check that SQL clients can be served: publish the four tables to a trial database, and count their rows there."""
     database = f"rollbook_{uuid.uuid4().hex}"
     published = publish_tables(Tables.from_folder(spark, data_dir)._asdict(), database, scratch_dir(spark, "catalog"))
     counts = pin(row_counts(published, "table_name"))
@@ -74,7 +85,7 @@ TABLE_SIZES_SQL = sql.each("SELECT '@' AS table_name, count(*) AS row_count FROM
 
 
 def study_stress_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day of more than five study hours beside the student's stress level."""
+    """Set each day of more than five study hours beside the student's stress level, to see whom such days strain."""
     return summaries.study_and_stress(Tables.from_folder(spark, data_dir))
 
 
@@ -98,23 +109,31 @@ def _summary_sql(activities: str, grades: str) -> str:
 
 
 def student_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students with their gender, and every pair of their activity and grade rows."""
+    """Flatten the four tables into one row-level table, for tools that cannot join.
+
+    Returns one row per pair of a student's logged days and grades. A student without grades keeps each day once; one
+    without days or without a known gender is left out.
+    """
     return summaries.facts(Tables.from_folder(spark, data_dir))
 
 
 STUDENT_FACTS_SQL = _facts_sql(sql.ACTIVITIES, sql.GRADES)
 
 
-def student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each student's total study hours and average grade, as stored with the most hours first."""
-    return summaries.write_summary(Tables.from_folder(spark, data_dir), f"{scratch_dir(spark, 'summary')}/summary")
+def student_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set each student's total study hours beside their average grade, gender and stress level.
+
+    The measures are those of `student_facts`, so study hours count once per grade row; `student_profiles` counts them
+    once. Stores `summary`, with the most hours first.
+    """
+    return summaries.write_summary(Tables.from_folder(spark, data_dir), f"{job_dir(spark, out_dir)}/summary")
 
 
 STUDENT_SUMMARY_SQL = _summary_sql(sql.ACTIVITIES, sql.GRADES)
 
 
 def student_summary_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty students with the most study hours."""
+    """Show the head of the summary, the twenty students with the most study hours, without sorting the rest."""
     return summaries.most_studious(summaries.summarize(Tables.from_folder(spark, data_dir)), 20)
 
 
@@ -124,12 +143,17 @@ FROM ({STUDENT_SUMMARY_SQL}) QUALIFY sort_position <= 20
 """
 
 
-def student_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary after each student's latest record has added one grade and one logged day to it."""
-    summary = summaries.StoredSummary(spark, scratch_dir(spark, "summary"))
+def student_summary_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add a batch to a stored summary, at the cost of the batch rather than of all grades and days so far.
+
+    Each student's latest record adds one grade and one logged day. Returns the whole summary, which equals a
+    recomputation, with the flag `refreshed`. Stores `summary`.
+    """
+    summary = summaries.StoredSummary(spark, f"{job_dir(spark, out_dir)}/summary")
     summary.rebuild(Tables.from_folder(spark, data_dir))
-    latest = latest_records(read_table(spark, data_dir, "student_records"))
-    new_rows = latest.withColumnsRenamed({"grades": "grade_value", "study_hours_per_day": "study_hours"})
+    records = read_table(spark, data_dir, "student_records")
+    measures = [F.col("grades").alias("grade_value"), F.col("study_hours_per_day").alias("study_hours")]
+    new_rows = latest_records(records.select("record_no", "student_id", *measures))
     summary.refresh(new_grades=new_rows, new_activities=new_rows, batch="records")
     return summary.read().withColumn("refreshed", F.col("last_batch").isNotNull()).drop("last_batch")
 
@@ -143,7 +167,10 @@ SELECT *, student_id IN (SELECT student_id FROM batch) AS refreshed FROM ({_summ
 
 
 def student_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide record per student, with every grade and logged day counted once."""
+    """Give one wide record per student, such as an adviser would read: their counts, averages and typical day.
+
+    Every student has a row, and every grade and logged day counts once.
+    """
     return summaries.profiles(Tables.from_folder(spark, data_dir))
 
 
@@ -160,3 +187,18 @@ LEFT JOIN (
     FROM {sql.ACTIVITIES} GROUP BY ALL
 ) USING (student_id)
 """
+
+
+def student_grade_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all students by average grade, so that a fixed number of scholarships can go to the best.
+
+    Only grades from 0 to 10 count, and students without any are left out. Equal averages share a rank.
+    """
+    return summaries.grade_ranks(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "student_grades"))
+
+
+GRADE_RANKS_SQL = f"""
+SELECT *, rank() OVER (ORDER BY average_grade DESC) AS grade_rank FROM (
+    SELECT student_id, count(*) AS grade_count, sum(round_even(grade_value * 1e6, 0)) / count(*) / 1e6 AS average_grade
+    FROM {sql.GRADES} SEMI JOIN students USING (student_id) WHERE grade_value BETWEEN 0 AND 10 GROUP BY student_id)
+"""

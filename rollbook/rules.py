@@ -66,9 +66,14 @@ STANDARD_RULES = Rules()
 STANDARD_EDITS = Edits()
 
 
+def upper_limit(name: str) -> float:
+    """The highest value that a column of grades or of daily hours can truly hold."""
+    return BEST_GRADE if name in ("grades", "grade_value") else HOURS_IN_DAY
+
+
 def is_plausible(name: str) -> Column:
     """Whether a grade lies in 0..10 or a number of hours in 0..24. NaN does not, and null gives null."""
-    return F.col(name).between(0.0, BEST_GRADE if name in ("grades", "grade_value") else HOURS_IN_DAY)
+    return F.col(name).between(0.0, upper_limit(name))
 
 
 def plausible(name: str) -> Column:

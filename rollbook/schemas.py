@@ -27,6 +27,7 @@ def types_of(schema: StructType) -> dict[str, DataType]:
 ACTIVITY_HOURS = ("study_hours", "extracurricular_hours", "sleep_hours", "social_hours", "physical_activity_hours")
 DAILY_HOURS = tuple(f"{name}_per_day" for name in ACTIVITY_HOURS)
 MEASURES = (*DAILY_HOURS, "grades")
+LABELS = ("gender", "stress_level")
 
 # The nine fields that describe a student, in a CSV row and in a document alike.
 RECORD = struct(student_id=WHOLE, **dict.fromkeys(DAILY_HOURS, NUMBER), stress_level=TEXT, gender=TEXT, grades=NUMBER)

@@ -25,6 +25,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def job_dir(spark: SparkSession, out_dir: str | None) -> str:
+    """An empty folder for what one job stores: `out_dir`, which must be new and is kept, or else a scratch folder."""
+    return NewFolder(spark, out_dir).path if out_dir else scratch_dir(spark, "job")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made inside the block on leaving it. DataFrames that read them must not outlive it."""

@@ -18,7 +18,10 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **WRITE_OPTIONS)
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, replace: bool = True) -> DataFrame:
+    """A Parquet table. Turn `replace` off for rows that cannot be made again: an earlier output is then refused too."""
+    if not replace and filesystem.exists(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} exists and will not be replaced")
     replacing(rows, folder).partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored

@@ -51,8 +51,23 @@ def random_log(seed, weights, count=900):
     return [(key, -1, -1) for key in range(0, 40, 2)], changes + dice.choices(changes, k=50)
 
 
+def versions(table, changes, trail):
+    """The history: each applied change closes the key's open version and, unless it deletes, opens the next."""
+    times = {change[0]: change[1] for change in changes}
+    current, closed = {row[0]: (*row, None, None) for row in table}, []
+    for change_id, key, outcome, is_present, *values in trail:
+        if outcome == "applied":
+            if key in current:
+                closed.append((*current.pop(key), times[change_id]))
+            if is_present:
+                current[key] = (key, *values, change_id, times[change_id])
+    return closed + [(*version, None) for version in current.values()]
+
+
 def assert_like_a_loop(spark, table, changes):
     final, trail = replay(table, changes)
+    history = versions(table, changes, trail)
+    assert bag(LOG.history(frame(spark, table, TABLE), frame(spark, changes, CHANGES))) == bag(history)
     assert bag(LOG.apply(frame(spark, table, TABLE), frame(spark, changes, CHANGES))) == bag(final)
     assert bag(LOG.trail(frame(spark, table, TABLE), frame(spark, changes, CHANGES))) == bag(trail)
 
@@ -76,9 +91,10 @@ def test_state_is_carried_across_the_slices_of_a_hot_key(spark, as_if_large, wei
     assert_like_a_loop(spark, *random_log(sum(weights), weights))
 
 
-def test_one_keys_trail_is_spread_over_tasks(spark, as_if_large):
+@pytest.mark.parametrize("report", [LOG.trail, LOG.history], ids=["trail", "history"])
+def test_one_keys_log_is_spread_over_tasks(spark, as_if_large, report):
     changes = frame(spark, [(number, 0, "update", 0, None, number) for number in range(2000)], CHANGES)
-    assert largest_task_share(LOG.trail(frame(spark, [(0, 0, 0)], TABLE), changes)) < 1 / 3
+    assert largest_task_share(report(frame(spark, [(0, 0, 0)], TABLE), changes)) < 1 / 3
 
 
 def test_compaction_keeps_what_late_changes_can_expose(spark):

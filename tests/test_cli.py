@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.cli import STREAMS, main
-from rollbook.plans.stores import RelationalStore
+from rollbook.cli import main
+from rollbook.cli.queries import QUERIES
+from rollbook.cli.streams import STREAMS
+from rollbook.plans.stores import RelationalStore, document_collection
 from rollbook.schemas import FIELDS
 from rollbook.streaming.intake import CsvIntake
 
@@ -68,7 +70,8 @@ def test_delivered_files_are_checked_at_once_or_as_they_arrive(spark, rollbook,
 def test_every_stream_starts_on_an_empty_inbox(spark, rollbook, tmp_path, out, job):
     (tmp_path / "inbox").mkdir()
     RelationalStore(spark, str(tmp_path / "store")).students.truncate()
-    rollbook("stream", job, tmp_path / "inbox", out, "--store", tmp_path / "store")
+    store = ["--store", tmp_path / "store"] if STREAMS[job].from_store else []
+    rollbook("stream", job, tmp_path / "inbox", out, "--files-per-batch", 5, *store)
     assert Path(out, "checkpoint").is_dir()
 
 
@@ -77,6 +80,55 @@ def test_a_store_file_is_imported(rollbook, file, out):
     assert rollbook("import-store", store, out) == "documents imported: 2, files rejected: 0\n"
 
 
+def test_single_students_are_edited_and_the_store_is_tidied(spark, rollbook, file, out):
+    store = f"{out}/store"
+    rollbook("load", file("students.csv", HEADER + "4,6,1,8,2,1,Low,F,7\n5,4,1,8,2,1,Low,M,3\n"), store)
+    assert "Low" in rollbook("student", store, 4)
+    assert "High" in rollbook("student", store, 4, "--set-stress", "High")
+    assert "Moderate" in rollbook("student", store, 6, "--put", 99, "Moderate")
+    assert "Low" not in rollbook("student", store, 5, "--delete")
+
+    rollbook("purge-orphans", store, f"{out}/purge")
+    rollbook("cluster", store, f"{out}/clustered")
+    assert [row.student_id for row in spark.read.parquet(f"{out}/clustered").collect()] == [4]
+    rollbook("publish", store, "campus", f"{out}/catalog")
+    assert sorted(spark.table("campus.students").collect()) == [(4, 1, "High"), (6, None, "Moderate")]
+
+
+def test_documents_are_added_searched_and_exported(spark, rollbook, file, out):
+    collection = f"{out}/collection"
+    document_collection(spark, collection).truncate()
+    students = file("students.csv", HEADER + "4,6,1,8,2,1,Low,F,7\n5,4,1,8,2,1,High,M,3\n6,4,1,8,2,1,High,X,\n")
+    printed = rollbook("add-documents", students, collection, out, "--removal-grade", 3).splitlines()
+    assert {"appended: 3", "counseling: 2", "remaining: 2"} <= set(printed)
+
+    rollbook("search", collection, "grades < 9", "--out", f"{out}/found")
+    assert [row.student_id for row in spark.read.parquet(f"{out}/found").collect()] == [4]
+    assert rollbook("export-store", collection, f"{out}/files") == "files written: 1\n"
+    assert rollbook("import-store", f"{out}/files", f"{out}/back") == "documents imported: 2, files rejected: 0\n"
+
+
+def test_extracts_are_written_with_the_given_threshold(spark, rollbook, file, out):
+    students = file("students.csv", HEADER + "4,6,1,8,2,1,Low,F,7\n5,4,1,8,2,1,Low,M,3\n")
+    rollbook("extract", students, out, "--top-grade", 7)
+    assert [row.student_id for row in spark.read.csv(f"{out}/top_performers", header=True).collect()] == ["4"]
+
+
+def test_a_query_keeps_its_model_in_a_new_folder_only(rollbook, capsys, file, awkward_dir, out):
+    rollbook("query", "grade_prediction", awkward_dir, "--keep", out)
+    assert "predicted_grade" in rollbook("score", f"{out}/model", file("new.csv", HEADER + "4,6,1,8,2,1,Low,F,\n"))
+    assert main(["query", "grade_prediction", awkward_dir, "--keep", out]) == 1
+    assert "exists already" in capsys.readouterr().err
+
+
+def test_the_help_and_the_readme_explain_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert name in listed and f"| `{name}` | {query.__doc__.splitlines()[0]} |" in readme
+
+
 def test_a_query_is_shown(rollbook, awkward_dir):
     assert "daily_activities" in rollbook("query", "store_row_counts", awkward_dir)
 

@@ -12,10 +12,11 @@ from rollbook.operators.dimensions import Dimension
 from rollbook.operators.keys import KeyViolation, duplicate_keys, require_keys
 from rollbook.operators.mutations import delete_keys, delete_where, update_from, update_where, upsert
 from rollbook.operators.numbering import number_rows
+from rollbook.operators.ranking import rank_descending
 from rollbook.operators.sampling import sample_per_group
 from rollbook.operators.sql import run_sql
 from rollbook.schemas import GENDERS
-from tests.support import NAN, bag, column, frame
+from tests.support import NAN, bag, column, frame, largest_task_share
 
 PAIRS = "key long, value string"
 COLOR = Dimension(value="color", order="no", key="color_id", name="color_name")
@@ -89,6 +90,15 @@ def test_numbering_is_consecutive_across_tasks_and_splits_ties(spark, as_if_larg
     assert max(Counter(column(numbered, "_metadata.file_name")).values()) < len(rows) / 4
 
 
+def test_ties_share_a_rank_without_sharing_a_task(spark, as_if_large):
+    dice = random.Random(8)
+    grades = [dice.choice([7.5, 7.5, dice.randrange(100) / 10, None]) for _ in range(2000)]
+    ranked = rank_descending(frame(spark, enumerate(grades), "no long, grade double"), "grade", "rank", "no")
+    in_order = sorted(grades, key=lambda grade: (grade is None, -(grade or 0)))
+    assert bag(ranked) == bag((no, grade, in_order.index(grade) + 1) for no, grade in enumerate(grades))
+    assert largest_task_share(ranked) < 1 / 3
+
+
 def test_dimension_keys_follow_first_appearance(spark, as_if_large):
     rows = frame(spark, [(9, "blue"), (2, "red"), (5, None), (7, "red"), (8, "Red")], "no long, color string")
     built = COLOR.build(rows)

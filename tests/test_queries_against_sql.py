@@ -2,7 +2,18 @@
 
 import pytest
 
-from rollbook.queries import documents, edits, extracts, intake, integration, loading, quality, reports, summaries
+from rollbook.queries import (
+    documents,
+    edits,
+    extracts,
+    intake,
+    integration,
+    loading,
+    quality,
+    repairs,
+    reports,
+    summaries,
+)
 from tests.support import FOLDERS
 
 STATEMENTS = {
@@ -21,6 +32,8 @@ STATEMENTS = {
     edits.students_upsert: edits.STUDENTS_AFTER_UPSERTS_SQL,
     edits.student_changes_apply: edits.STUDENTS_AFTER_CHANGES_SQL,
     edits.student_change_trail: edits.CHANGE_TRAIL_SQL,
+    edits.student_history: edits.STUDENT_VERSIONS_SQL,
+    edits.stress_level_trend: edits.STRESS_TREND_SQL,
     summaries.adhoc_sql_query: summaries.GRADES_BY_GENDER_AND_STRESS_SQL,
     summaries.heavy_study_scan: summaries.HEAVY_STUDY_DAYS_SQL,
     summaries.heavy_study_clustered: summaries.HEAVY_STUDY_DAYS_SQL,
@@ -31,6 +44,7 @@ STATEMENTS = {
     summaries.student_summary_top20: summaries.MOST_STUDIOUS_SQL,
     summaries.student_summary_refresh: summaries.REFRESHED_SUMMARY_SQL,
     summaries.student_profiles: summaries.STUDENT_PROFILES_SQL,
+    summaries.student_grade_ranks: summaries.GRADE_RANKS_SQL,
     documents.document_store_reload: documents.RELOADED_SETS_SQL,
     documents.document_append_and_prune: documents.STAGE_COUNTS_SQL,
     documents.documents_remove_low_grades: documents.PRUNED_DOCUMENTS_SQL,
@@ -58,6 +72,9 @@ STATEMENTS = {
     quality.record_quality_profile: quality.MEASURE_PROFILE_SQL,
     quality.label_variants: quality.LABEL_VARIANTS_SQL,
     quality.repeated_child_rows: quality.REPEATED_ROWS_SQL,
+    quality.batch_drift_report: quality.DRIFT_SQL,
+    repairs.records_repair: repairs.REPAIRED_RECORDS_SQL,
+    repairs.orphans_purge: repairs.PURGE_COUNTS_SQL,
     reports.top_performer_share: reports.TOP_PERFORMER_SHARE_SQL,
     reports.hours_by_gender_and_stress: reports.HOURS_BY_GENDER_AND_STRESS_SQL,
     reports.grade_by_daily_hours: reports.GRADE_BY_DAILY_HOURS_SQL,
