@@ -5,7 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from rollbook.cli import documents, files, queries, streams, tables
 from rollbook.session import start_session
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
         given.action(start_session(dict(given.conf)), given)
-    except (OSError, ValueError, AnalysisException) as error:
+    except (OSError, ValueError, PySparkException) as error:
         print("rollbook:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0

@@ -62,7 +62,8 @@ def add_multiline(parser: Parser) -> None:
     parser.add_argument("--multiline", action="store_true", help="quoted fields may hold line ends")
 
 
-def add_no_edits(parser: Parser) -> None:
+def add_load_options(parser: Parser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on a null or repeated id instead of quarantining it")
     meaning = "leave out the standard edits, which relabel student 1 and delete student 2001"
     parser.add_argument("--no-edits", dest="edits", action="store_const", default=STANDARD_EDITS, help=meaning)
 

@@ -15,7 +15,7 @@ def add_commands(commands: Commands) -> None:
     ending = parser.add_mutually_exclusive_group()
     ending.add_argument("--stop-after", choices=STAGES, help="leave the later stages to a run with --resume")
     ending.add_argument("--single-files", action="store_true", help="also write cleaned and combined as one file each")
-    arguments.add_no_edits(parser)
+    arguments.add_load_options(parser)
     arguments.add_multiline(parser)
     arguments.add_rules(parser)
 
@@ -28,7 +28,7 @@ def add_commands(commands: Commands) -> None:
 
 def run(spark: SparkSession, given: Options) -> None:
     """Run all stages from a student CSV to the dashboard datasets."""
-    job = FullRun(spark, given.input, given.out, arguments.rules(given), given.edits, given.multiline)
+    job = FullRun(spark, given.input, given.out, arguments.rules(given), given.edits, given.multiline, given.strict)
     print("stages run:", ", ".join(job.run(resume=given.resume, stop_after=given.stop_after)) or "none")
     if given.single_files:
         job.export_single_files()

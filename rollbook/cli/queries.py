@@ -1,13 +1,13 @@
 """Commands that run the ready-made queries, and score records with the models that those save."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.cli import arguments
-from rollbook.cli.arguments import STUDENT_CSV, Commands, Options, command, described
+from rollbook.cli.arguments import STUDENT_CSV, Commands, Options, Parser, command, described
 from rollbook.plans.models import score as score_records
 from rollbook.queries import (
     documents,
@@ -45,18 +45,31 @@ def add_commands(commands: Commands) -> None:
     for name, function in QUERIES.items():
         parser = described(by_name, name, function, data="a folder of Parquet tables")
         arguments.add_result_folder(parser)
-        if "out_dir" in inspect.signature(function).parameters:
-            parser.add_argument("--keep", metavar="FOLDER", help="keep what the job stores in this new folder")
+        _add_own_options(parser, inspect.signature(function).parameters)
 
     parser = command(commands, score, model="the folder of a saved model", input=STUDENT_CSV)
     arguments.add_multiline(parser)
     arguments.add_result_folder(parser)
 
 
+def _add_own_options(parser: Parser, parameters: Container[str]) -> None:
+    if "out_dir" in parameters:
+        parser.add_argument("--keep", dest="out_dir", metavar="FOLDER", help="a new folder for what the job stores")
+    if "statement" in parameters:
+        parser.add_argument("--statement", help="the SQL query to run")
+    if "strict" in parameters:
+        parser.add_argument("--strict", action="store_true", help="fail if anything is found")
+    if "single_file" in parameters:
+        parser.add_argument("--single-file", action="store_true", help="write one file, through one task")
+    if "rules" in parameters:
+        arguments.add_rules(parser)
+
+
 def query(spark: SparkSession, given: Options) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    kept = {"out_dir": given.keep} if "keep" in given else {}
-    arguments.deliver(QUERIES[given.name](spark, given.data, **kept), given)
+    function, values = QUERIES[given.name], vars(given) | {"rules": arguments.rules(given)}
+    options = {name: values[name] for name in inspect.signature(function).parameters if values.get(name) is not None}
+    arguments.deliver(function(spark, given.data, **options), given)
 
 
 def score(spark: SparkSession, given: Options) -> None:

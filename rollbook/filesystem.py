@@ -11,6 +11,9 @@ log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# All that Spark and its committers leave in an output folder, finished or not.
+_OUTPUT_ENTRIES = (SUCCESS_MARKER, "part-*", "*=*", ".*.crc", "_temporary", ".spark-staging-*", "__magic*")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -46,11 +49,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 
 
 def is_output_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a folder that is empty or was written by Spark, completely or in part."""
+    """Whether a path is a folder that holds nothing but what a Spark write leaves there."""
     system, location = _locate(spark, path)
     if not system.getFileStatus(location).isDirectory():
         return False
-    return any_match(spark, f"{path}/{{{SUCCESS_MARKER},_temporary,part-*,*=*}}") or not any_match(spark, f"{path}/*")
+    written = _statuses(spark, f"{path}/{{{','.join(_OUTPUT_ENTRIES)}}}")
+    return len(written) == len(_statuses(spark, f"{path}/*"))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -5,6 +5,8 @@ variant type refuses a bare NaN. So text is *tagged* first: every JSON string, k
 parsed value then shows whether it was a string, and an untagged key can mark the true end of the text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -21,7 +23,7 @@ def parse_document(text: Column, schema: StructType) -> Column:
 
     Select the result as a column, then pass that to `complete_object` and on to `typed_fields`.
     """
-    return _parse_whole(text, _tagged_type(schema))
+    return _parse_whole(text, _tagged_type(schema.names))
 
 
 def parse_store_file(text: Column, collection: str) -> Column:
@@ -29,7 +31,7 @@ def parse_store_file(text: Column, collection: str) -> Column:
 
     Select the result as a column, then pass that to `complete_object` and on to `store_entries`.
     """
-    return _parse_whole(text, _tagged_type(StructType().add(collection, "string")))
+    return _parse_whole(text, _tagged_type([collection], "map<string, string>"))
 
 
 def complete_object(parsed: Column) -> Column:
@@ -41,8 +43,7 @@ def complete_object(parsed: Column) -> Column:
 
 def store_entries(store: Column, collection: str) -> Column:
     """A collection's entries in file order, repeated keys included, for `entry_key` and `entry_document`."""
-    value = store[_TAG + collection]
-    return F.map_entries(F.from_json(F.when(value.startswith("{"), value), "map<string, string>"))
+    return F.map_entries(store[_TAG + collection])
 
 
 def entry_key(entry: Column) -> Column:
@@ -56,7 +57,7 @@ def is_document(entry: Column) -> Column:
 
 def entry_document(entry: Column, schema: StructType) -> Column:
     """The entry's value, ready for `typed_fields`."""
-    return F.from_json(entry["value"], _tagged_type(schema))
+    return F.from_json(entry["value"], _tagged_type(schema.names))
 
 
 def typed_fields(document: Column, schema: StructType) -> list[Column]:
@@ -88,8 +89,8 @@ def _tag(text: Column) -> Column:
     return F.replace(delimited, F.lit('"'), F.lit(f'"{_TAG}'))
 
 
-def _tagged_type(schema: StructType) -> str:
-    keys = "".join(f"`{_TAG}{name.replace('`', '``')}` string, " for name in schema.names)
+def _tagged_type(names: Sequence[str], value_type: str = "string") -> str:
+    keys = "".join(f"`{_TAG}{name.replace('`', '``')}` {value_type}, " for name in names)
     return f"struct<{keys}`end` boolean>"
 
 

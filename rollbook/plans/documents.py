@@ -83,7 +83,7 @@ def append_and_prune(
     collection.append(to_documents(records))
     members = write_cohorts(collection.read(), f"{out_dir}/cohorts", rules)
     cohort_sizes = dict(members.groupBy("cohort").count().collect())
-    _, grown, remaining = prune(collection, out_dir, rules)
+    grown, remaining = prune(collection, out_dir, rules).before, collection.count()
     counts = {"before": before, "appended": grown - before, "after_append": grown}
     counts |= {name: cohort_sizes.get(name, 0) for name in rules.cohorts()}
     return counts | {"removed": grown - remaining, "remaining": remaining}

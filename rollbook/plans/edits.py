@@ -7,6 +7,8 @@ from rollbook.operators.changelog import DELETE, INSERT, REPLACE, UPDATE, Change
 from rollbook.operators.columns import literal_rows, stack_labeled
 from rollbook.operators.keys import first_per_key, last_per_key, require_keys
 from rollbook.operators.mutations import delete_keys, delete_where, update_from, update_where, upsert
+from rollbook.plans.stores import Tables
+from rollbook.plans.summaries import with_child_totals
 from rollbook.rules import STANDARD_EDITS, Edits, Student
 from rollbook.schemas import STUDENTS
 from rollbook.session import cached, run_together
@@ -85,6 +87,18 @@ def delete_students(students: StoredTable, changes: DataFrame) -> DataFrame:
     return students.replace(delete_keys(students.read(), _of_kind(changes, DELETE), "student_id"))
 
 
+def deletion_report(before: Tables, remaining: DataFrame) -> DataFrame:
+    """Each earlier student with the flag `deleted`, and the numbers of child rows that their deletion has orphaned."""
+    still_there = remaining.select("student_id", F.lit(True).alias("_remains"))
+    deleted = F.col("_remains").isNull()
+    return with_child_totals(before.students.join(still_there, "student_id", "left"), before).select(
+        *STUDENTS.names,
+        deleted.alias("deleted"),
+        F.when(deleted, F.col("grade_count")).otherwise(0).alias("orphaned_grades"),
+        F.when(deleted, F.col("activity_count")).otherwise(0).alias("orphaned_activities"),
+    )
+
+
 def upsert_students(students: StoredTable, changes: DataFrame) -> DataFrame:
     """Store each student's latest replacement. Returns the stored table with each row's `outcome`."""
     latest = last_per_key(_of_kind(changes, REPLACE), ["student_id"], STUDENT_LOG.order)

@@ -67,7 +67,11 @@ class _Progress:
 
 @dataclass(frozen=True)
 class FullRun:
-    """All stages over one input. Stages meet only through their stored outputs, so any of them can be a fresh start."""
+    """All stages over one input. Stages meet only through their stored outputs, so any of them can be a fresh start.
+
+    `edits` are applied to the relational copy alone. `multiline` lets quoted fields hold line ends. With `strict`, a
+    null or repeated student id fails the run instead of being quarantined.
+    """
 
     spark: SparkSession
     input_path: str
@@ -75,6 +79,7 @@ class FullRun:
     rules: Rules = STANDARD_RULES
     edits: Edits | None = STANDARD_EDITS
     multiline: bool = False
+    strict: bool = False
 
     def run(self, *, resume: bool = False, stop_after: str | None = None) -> list[str]:
         """Run the stages, replacing their outputs, and return the names of those that ran.
@@ -87,7 +92,8 @@ class FullRun:
         if not filesystem.any_match(self.spark, self.input_path):
             raise FileNotFoundError(f"no input at {self.input_path}")
 
-        identity = repr((filesystem.fingerprint(self.spark, self.input_path), self.rules, self.edits, self.multiline))
+        settings = (self.rules, self.edits, self.multiline, self.strict)
+        identity = repr((filesystem.fingerprint(self.spark, self.input_path), *settings))
         progress = _Progress(self.spark, f"{self.out_dir}/progress.json", identity)
         kept = self._intact(progress.read()) if resume else []
         progress.reset(kept)
@@ -158,12 +164,17 @@ class FullRun:
         progress.add(stage)
 
     def _run_intake(self, folder: str) -> None:
-        loading.accept_records(loading.read_records(self.spark, self.input_path, multiline=self.multiline), folder)
+        """Parse the CSV once, and keep each student's first record for all later stages."""
+        records = loading.read_records(self.spark, self.input_path, multiline=self.multiline)
+        loading.accept_records(records, folder, strict=self.strict)
 
     def _run_relational(self, folder: str) -> None:
-        loading.write_load_reports(loading.reload_store(self._accepted(), self.store, self.edits), folder, self.rules)
+        """Replace the four tables, edit them and report on them."""
+        tables = loading.reload_store(self._accepted(), self.store, self.edits)
+        loading.write_load_reports(tables, folder, self.rules)
 
     def _run_documents(self, folder: str) -> None:
+        """Replace the collection and its cohorts, and print the cohort lists."""
         accepted = self._accepted()
         run_together(
             self.spark,
@@ -172,17 +183,20 @@ class FullRun:
         )
 
     def _run_extracts(self, folder: str) -> None:
+        """Write the cleaned CSV and the three extracts, all unaffected by edits and pruning."""
         records = self._accepted().drop("load_no")
         exports = {"cleaned": records.drop("record_no")} | extracts.grade_extracts(records, self.rules)
         extracts.write_extracts(exports, folder)
 
     def _run_integration(self, folder: str) -> None:
+        """Merge what the three stages before have stored, and report the mean grades."""
         tables, top_performers = self.store.read(), f"{self.out_dir}/extracts/{extracts.TOP_PERFORMERS}"
         with cached(self.collection.read()) as stored:
             combined = integration.write_combined(tables, stored, top_performers, folder)
         write_parquet(integration.mean_grade_of_combined(combined), f"{folder}/mean_grade_by_stress")
 
     def _run_dashboard(self, folder: str) -> None:
+        """Publish the outputs that the dashboard shows."""
         extracts_dir, combined_dir = f"{self.out_dir}/extracts", f"{self.out_dir}/integration/combined"
         dashboard.publish(self.store.students.read(), self.collection.read(), extracts_dir, combined_dir, folder)
 

@@ -54,20 +54,24 @@ def import_store_files(files: DataFrame, out_dir: str, collection: str = DEFAULT
     A file is one JSON value and cannot be split, so its task only cuts it into entries. The shuffle that lets the last
     of a repeated key win also spreads the entries before they are parsed. Unreadable files are quarantined whole.
     """
-    # Store files compress so well that one Parquet split can hold gigabytes of them.
-    spread = files.repartition("file_id")
+    # Store files compress so well that one Parquet split can hold gigabytes of them. They are spread by a hash because
+    # rows partitioned by the id itself would need no later shuffle, which would leave a large file to one task.
+    spread = files.repartition(F.xxhash64("file_id"))
     parsed = spread.withColumn("_parsed", json_text.parse_store_file(F.col("file_text"), collection))
     store = json_text.complete_object(F.col("_parsed"))
-    unreadable_text = F.when(store.isNull(), F.col("file_text"))
-    with cached(parsed.select("file_id", store.alias("_store"), unreadable_text.alias("file_text"))) as opened:
-        entries = json_text.store_entries(F.col("_store"), collection)
-        exploded = opened.select("file_id", F.posexplode(entries).alias("_place", "_entry"))
-        keyed = exploded.withColumn("doc_key", json_text.entry_key(F.col("_entry")))
+    opened = parsed.select("file_id", store.alias("_store"), F.when(store.isNull(), F.col("file_text")).alias("_text"))
+    entries = F.posexplode_outer(json_text.store_entries(F.col("_store"), collection)).alias("_place", "_entry")
+
+    # Entries are cached rather than files, thousands of which would share one buffer of the cache.
+    with cached(opened.select("file_id", "_text", entries)) as cut:
+        keyed = cut.dropna(subset=["_place"]).select("file_id", "_place", "_entry")
+        keyed = keyed.withColumn("doc_key", json_text.entry_key(F.col("_entry")))
         latest = last_per_key(keyed, ["file_id", "doc_key"], ["_place"]).where(json_text.is_document(F.col("_entry")))
         documents = latest.withColumn("_document", json_text.entry_document(F.col("_entry"), RECORD)).select(
             "file_id", "doc_key", *json_text.typed_fields(F.col("_document"), RECORD)
         )
-        return _store(Intake(documents, opened.select("file_id", "file_text").dropna()), out_dir)
+        unreadable = cut.select("file_id", F.col("_text").alias("file_text")).dropna()
+        return _store(Intake(documents, unreadable), out_dir)
 
 
 def export_json(records: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from rollbook.operators.keys import last_per_key, require_keys
 from rollbook.operators.mutations import upsert
 from rollbook.operators.numbering import next_id, number_in_file_order, number_rows
 from rollbook.plans.edits import with_edits
-from rollbook.plans.quality import orphan_rows
+from rollbook.plans.quality import duplicate_students, orphan_rows
 from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.plans.summaries import study_and_stress, write_summary
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
@@ -28,12 +28,15 @@ def read_records(spark: SparkSession, path: str, *, multiline: bool = False) ->
     return without_blanks(number_in_file_order(read_csv(spark, path, RECORD, multiline=multiline), "record_no"))
 
 
-def accept_records(records: DataFrame, out_dir: str) -> DataFrame:
+def accept_records(records: DataFrame, out_dir: str, *, strict: bool = False) -> DataFrame:
     """Write each student's first record to `accepted`, and all other records to `quarantine` with a reason.
 
     Returns the accepted records, with `load_no` counting them from 1 and with their `gender_id`. The first records are
-    found and numbered from the two id columns alone, so whole records are shuffled only once.
+    found and numbered from the two id columns alone, so whole records are shuffled only once. With `strict`, a null or
+    repeated id raises `KeyViolation` instead, before anything is written.
     """
+    if strict:
+        duplicate_students({"records": records}, strict=True)
     first = records.dropna(subset=["student_id"]).groupBy("student_id").agg(F.min("record_no").alias("record_no"))
     reason = F.when(F.col("student_id").isNull(), "no_student_id").otherwise("repeated_student_id")
     with cached(records.join(_in_load_order(first.select("record_no")), "record_no", "left")) as judged:
@@ -82,10 +85,16 @@ def write_load_reports(tables: Tables, out_dir: str, rules: Rules = STANDARD_RUL
 
 
 def load_csv(
-    spark: SparkSession, path: str, out_dir: str, edits: Edits | None = STANDARD_EDITS, *, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    edits: Edits | None = STANDARD_EDITS,
+    *,
+    multiline: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the store in `out_dir` and its reports from a student CSV. Returns the summary with the new ids."""
-    accepted = accept_records(read_records(spark, path, multiline=multiline), out_dir)
+    accepted = accept_records(read_records(spark, path, multiline=multiline), out_dir, strict=strict)
     tables = reload_store(accepted, RelationalStore(spark, out_dir), edits)
     return (
         tables.students.select("student_id", "gender_id")

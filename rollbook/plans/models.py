@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import write_figures
+from rollbook.filesystem import exists, write_figures
 from rollbook.operators.columns import literal_rows
 from rollbook.operators.regression import least_squares, logistic
 from rollbook.rules import BEST_GRADE, STANDARD_RULES, STRESS_LEVELS, Rules, is_plausible, plausible
@@ -82,6 +82,8 @@ def learn_stress_levels(records: DataFrame, out_dir: str) -> Learned:
 
 def score(records: DataFrame, model_path: str) -> DataFrame:
     """Add a saved model's prediction to the records with plausible hours. Saved models are never overwritten."""
+    if not exists(records.sparkSession, f"{model_path}/metadata"):
+        raise FileNotFoundError(f"no saved model at {model_path}")
     scored = PipelineModel.load(model_path).transform(with_plausible_hours(records))
     return scored.select(*records.columns, scored.columns[-1])
 

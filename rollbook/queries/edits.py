@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import flag_members
 from rollbook.plans import edits, history
 from rollbook.plans.stores import Tables
-from rollbook.plans.summaries import with_child_totals
 from rollbook.rules import STANDARD_EDITS, Edits
 from rollbook.schemas import STUDENTS
 from rollbook.scratch import job_dir
@@ -91,14 +89,7 @@ def students_delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     tables, changes = Tables.from_folder(spark, data_dir), read_table(spark, data_dir, "student_changes")
     remaining = edits.delete_students(_editable_students(spark, data_dir, job_dir(spark, out_dir)), changes)
-    flagged = flag_members(tables.students, remaining, "student_id", "_remains", row_id=["student_id"])
-    deleted = ~F.col("_remains")
-    return with_child_totals(flagged, tables).select(
-        *STUDENTS.names,
-        deleted.alias("deleted"),
-        F.when(deleted, F.col("grade_count")).otherwise(0).alias("orphaned_grades"),
-        F.when(deleted, F.col("activity_count")).otherwise(0).alias("orphaned_activities"),
-    )
+    return edits.deletion_report(tables, remaining)
 
 
 DELETED_STUDENTS_SQL = """

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.operators.joins import lookup_join
 from rollbook.plans.edits import STUDENT_LOG
 from rollbook.schemas import STUDENT_CHANGES, STUDENTS
+from rollbook.scratch import pin
 from rollbook.session import run_together
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.streaming import runner
@@ -48,7 +49,8 @@ class StudentChanges:
             lambda: self.quarantine.append(STUDENT_LOG.invalid(changes), batch=batch),
         )
         touched = arrived.select("student_id").distinct()
-        history = lookup_join(self.log.read(), touched, "student_id", "left_semi", row_id=["change_id"])
+        # Working out the end states takes several passes, which should not each search the whole log.
+        history = pin(lookup_join(self.log.read(), touched, "student_id", "left_semi", row_id=["change_id"]))
         states = STUDENT_LOG.end_states(self.starting_rows.read().join(touched, "student_id", "left_semi"), history)
         students.merge(states, deleted=~F.col("is_present"), batch=batch)
         if self.log.writes_since_replace() >= self.batches_per_compaction:

@@ -11,6 +11,7 @@ from rollbook.cli.streams import STREAMS
 from rollbook.plans.stores import RelationalStore, document_collection
 from rollbook.schemas import FIELDS
 from rollbook.streaming.intake import CsvIntake
+from tests.support import assert_matches_sql
 
 HEADER = ",".join(FIELDS) + "\n"
 
@@ -133,7 +134,23 @@ def test_a_query_is_shown(rollbook, awkward_dir):
     assert "daily_activities" in rollbook("query", "store_row_counts", awkward_dir)
 
 
-@pytest.mark.parametrize("command", ["run", "sql"])
+def test_a_query_takes_its_own_options(spark, rollbook, awkward_dir, out):
+    assert "|42 " in rollbook("query", "adhoc_sql_query", awkward_dir, "--statement", "SELECT '42 rows'")
+    rollbook("query", "scholarship_cohort", awkward_dir, "--scholarship-grade", 9.75, "--out", out)
+    statement = "SELECT doc_id, student_id, grades FROM student_docs WHERE grades >= 9.75 AND NOT isnan(grades)"
+    assert_matches_sql(spark.read.parquet(out), awkward_dir, statement)
+
+
+@pytest.mark.parametrize("command", ["run", "load"])
+@pytest.mark.parametrize(
+    "rows, complaint", [("4,six,1,8,2,1,Low,F,7\n", "not a double: six"), ("4,6,1,8,2,1,Low,F,7\n" * 2, "repeated keys")]
+)
+def test_a_strict_load_names_what_is_wrong_and_stores_no_table(spark, capsys, file, out, command, rows, complaint):
+    assert main([command, str(file("students.csv", HEADER + rows)), out, "--strict"]) == 1
+    assert complaint in capsys.readouterr().err and not list(Path(out).rglob("part-*"))
+
+
+@pytest.mark.parametrize("command", ["run", "sql", "search", "export-store"])
 def test_a_missing_input_is_reported_without_a_traceback(spark, capsys, out, command):
     assert main([command, f"{out}/absent", out]) == 1
     assert "absent" in capsys.readouterr().err

@@ -14,7 +14,7 @@ from rollbook.plans import json_intake
 from rollbook.queries.intake import keyed_store_export, records_to_json
 from rollbook.queries.sql_parts import DOCUMENTS, NINE_FIELDS, RECORDS
 from rollbook.queries.summaries import study_hours_layout
-from rollbook.schemas import FIELDS, GENDERS, STUDENT_DOCS, STUDENT_RECORDS
+from rollbook.schemas import DOC_STORE_FILES, FIELDS, GENDERS, STUDENT_DOCS, STUDENT_RECORDS
 from rollbook.sources.catalog import publish_tables, withdraw_tables
 from rollbook.sources.csv_files import read_csv, read_lines, stack_exports, write_csv
 from rollbook.sources.layout import write_clustered
@@ -89,7 +89,7 @@ def test_an_output_replaces_only_an_earlier_output(spark, tmp_path, out):
     write_parquet(spark.range(5), out)
     assert write_parquet(spark.range(2), out).count() == 2
     precious = put(tmp_path / "precious", {"thesis.txt": "keep"})
-    for path in (precious, f"{precious}/thesis.txt"):
+    for path in (precious, f"{precious}/thesis.txt", put(Path(out), {"notes.txt": "keep"})):
         with pytest.raises(FileExistsError):
             write_parquet(spark.range(2), path)
     assert Path(precious, "thesis.txt").read_text() == "keep"
@@ -125,6 +125,13 @@ def test_exported_store_files_import_again_and_a_cut_off_one_is_quarantined(spar
     assert column(rejected, "file_text") == ['{"_default": {"1": {']
 
 
+def test_the_documents_of_one_large_store_file_are_parsed_by_many_tasks(spark, as_if_large, out):
+    text = json.dumps({"_default": {str(no): {"student_id": no} for no in range(2000)}})
+    loaded, _ = json_intake.import_store_files(frame(spark, [(1, text)], DOC_STORE_FILES), out)
+    written_by_task = Counter(column(loaded, "_metadata.file_name"))
+    assert written_by_task.total() == 2000 and max(written_by_task.values()) < 2000 / 4
+
+
 def assert_sound_layout(spark, data_dir):
     hours = column(read_table(spark, data_dir, "daily_activities"), "study_hours")
     ranges = sorted(study_hours_layout(spark, data_dir).collect())
