@@ -27,9 +27,11 @@ def add_commands(commands: Commands) -> None:
 
 
 def run(spark: SparkSession, given: Options) -> None:
-    """Run all stages from a student CSV to the dashboard datasets."""
+    """Run all stages from a student CSV to the dashboard datasets, and show the mean grade per stress level."""
     job = FullRun(spark, given.input, given.out, arguments.rules(given), given.edits, given.multiline, given.strict)
     print("stages run:", ", ".join(job.run(resume=given.resume, stop_after=given.stop_after)) or "none")
+    if given.stop_after is None:
+        job.mean_grades().drop("mean_grade").show(truncate=40)
     if given.single_files:
         job.export_single_files()
 

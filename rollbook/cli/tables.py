@@ -78,7 +78,10 @@ def cluster(spark: SparkSession, given: Options) -> None:
 
 
 def publish(spark: SparkSession, given: Options) -> None:
-    """Copy the four tables into a database of Spark's catalog, where SQL clients find them by name."""
+    """Copy the four tables into a database of Spark's catalog, where SQL clients find them by name.
+
+    The names outlast the command only if the session has a metastore, as with `spark.sql.catalogImplementation=hive`.
+    """
     published = publish_tables(existing_store(spark, given).read()._asdict(), given.database, given.location)
     print("tables published:", ", ".join(f"{given.database}.{name}" for name in published))
 

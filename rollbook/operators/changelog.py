@@ -60,16 +60,14 @@ class ChangeLog:
         live = valid.where(~self.is_kind(INSERT)).unionByName(self._inserts_after_reset(valid))
         values = self._values(table)
         change = F.struct(self._position().alias("_position"), self.kind, *values)
-        deciding = (
-            self._with_stored_rows(live, table)
-            .groupBy(self.key)
-            .agg(
-                F.max(F.when(self.is_kind(REPLACE, DELETE), change)).alias("_reset"),
-                F.min(F.when(self.is_kind(INSERT), change)).alias("_insert"),
-                F.max(F.when(self.is_kind(UPDATE), change)).alias("_update"),
-            )
+        of_log = live.groupBy(self.key).agg(
+            F.max(F.when(self.is_kind(REPLACE, DELETE), change)).alias("_reset"),
+            F.min(F.when(self.is_kind(INSERT), change)).alias("_insert"),
+            F.max(F.when(self.is_kind(UPDATE), change)).alias("_update"),
         )
-        reset, update = F.col("_reset"), F.col("_update")
+        stored = self._as_changes(table, changes).select(self.key, change.alias("_stored"))
+        deciding = of_log.join(stored, self.key, "full")
+        reset, update = F.coalesce("_reset", "_stored"), F.col("_update")
         created = F.when(reset[self.kind] == REPLACE, reset).otherwise(F.col("_insert"))
         edited = F.when(update["_position"] > created["_position"], update).otherwise(created)
         states = deciding.withColumns({name: (edited if name in self.updatable else created)[name] for name in values})
@@ -128,16 +126,17 @@ class ChangeLog:
         """The stored rows and each valid change once, as `_in_slices` cuts them and `_replay` judges them."""
         # Naming the key as well lets the later split into hot and other keys run before this shuffle.
         once = changes.where(self.is_valid()).dropDuplicates([self.key, self.change_id])
-        values = self._values(table)
-        events = self._in_slices(self._with_stored_rows(once, table), values, hot)
+        stored, values = self._as_changes(table, changes), self._values(table)
+        events = self._in_slices(stored.unionByName(once.select(*stored.columns)), values, hot)
         return self._replay(events, [self.key, SLICE], values)
 
     def _position(self) -> Column:
         return F.struct(*self.order)
 
-    def _with_stored_rows(self, changes: DataFrame, table: DataFrame) -> DataFrame:
-        """Stored rows join the log as replacements with no time, which sort before every change."""
-        return changes.unionByName(table.withColumn(self.kind, F.lit(REPLACE)), allowMissingColumns=True)
+    def _as_changes(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """Stored rows as replacements with no time and no id, which sort before all of the changes."""
+        unplaced = {name: F.lit(None).cast(changes.schema[name].dataType) for name in self.order}
+        return table.withColumns(unplaced | {self.kind: F.lit(REPLACE)})
 
     def _inserts_after_reset(self, changes: DataFrame) -> DataFrame:
         resets = changes.where(self.is_kind(REPLACE, DELETE))

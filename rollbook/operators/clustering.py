@@ -8,13 +8,15 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 _SAMPLE_ROWS, _STARTS, _SAMPLE_STEPS = 2000, 10, 20
 _MOST_PASSES = 100
+# A squared distance this small means that a row is its center.
+_ROUNDING_ERROR = 1e-18
 
 
 def nearest_center(columns: Sequence[str], centers: np.ndarray) -> Column:
@@ -36,28 +38,40 @@ def find_centers(
     previous, centers = None, _best_start(np.array(sample, dtype=float), count)
 
     for _ in range(_MOST_PASSES):
-        group, distance = nearest_center(columns, centers), F.array_min(_squared_distances(columns, centers))
-        moved = F.lit(True) if previous is None else group != nearest_center(columns, previous)
-        groups = rows.groupBy(group.alias("number")).agg(
-            F.count("*").alias("size"),
-            F.count_if(moved).alias("moved"),
-            F.max(distance).alias("reach"),
-            F.array(*map(F.avg, columns)).alias("mean"),
-        )
-        found = {row.number - 1: row for row in groups.collect()}
-        if sum(row.moved for row in found.values()) <= unsettled * sum(row.size for row in found.values()):
+        groups = _regroup(rows, columns, centers, previous)
+        if sum(group.moved for group in groups.values()) <= unsettled * sum(group.size for group in groups.values()):
+            # `centers` are the means of the groups that `previous` makes, so those groups have just been found settled.
             return previous
-        empty = [index for index in range(count) if index not in found]
-        if empty and any(row.reach > 1e-18 for row in found.values()):
+        empty = [index for index in range(count) if index not in groups]
+        if empty and any(group.reach > _ROUNDING_ERROR for group in groups.values()):
             previous = None
-            centers[empty[0]] = rows.orderBy(distance.desc(), row_id).select(*columns).first()
+            centers[empty[0]] = rows.orderBy(_distance(columns, centers).desc(), row_id).select(*columns).first()
         else:
             previous = centers
-            centers = np.array([found[index].mean if index in found else centers[index] for index in range(count)])
+            centers = np.array([groups[index].mean if index in groups else centers[index] for index in range(count)])
     log.warning("k-means has not settled after %d passes", _MOST_PASSES)
     return centers
 
 
+def _regroup(
+    rows: DataFrame, columns: Sequence[str], centers: np.ndarray, previous: np.ndarray | None
+) -> dict[int, Row]:
+    """For each center that is nearest to any row: their `size`, `mean`, farthest `reach`, and how many `moved` there."""
+    number = nearest_center(columns, centers)
+    moved = F.lit(True) if previous is None else number != nearest_center(columns, previous)
+    groups = rows.groupBy(number.alias("number")).agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, columns)).alias("mean"),
+        F.max(_distance(columns, centers)).alias("reach"),
+        F.count_if(moved).alias("moved"),
+    )
+    return {group.number - 1: group for group in groups.collect()}
+
+
+def _distance(columns: Sequence[str], centers: np.ndarray) -> Column:
+    return F.array_min(_squared_distances(columns, centers))
+
+
 def _squared_distances(columns: Sequence[str], centers: np.ndarray) -> Column:
     gaps = ([f"(`{name}` - {value!r}D)" for name, value in zip(columns, center)] for center in centers.tolist())
     return F.array(*(F.expr(" + ".join(f"{gap} * {gap}" for gap in to_center)) for to_center in gaps))

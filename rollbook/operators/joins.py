@@ -64,6 +64,8 @@ def join_children(parents: DataFrame, children: Sequence[Child], key: str) -> Da
     The combinations of a hot key are cut into a grid with one axis per sliced child. A child row lies in one slice of
     its own axis and is copied along the others, so each combination is made in exactly one cell (Afrati and Ullman,
     "Optimizing joins in a map-reduce environment", 2010). All joins share their keys, so each table is shuffled once.
+    For example, a student's million days and three grades may become 64 cells, each with all three grades and a 64th
+    of the days. Name the largest child last, so that its rows pass through only one join.
     """
     partitions, plan = skew.plan_grid([child.rows for child in children], key)
     axes = {no: f"_axis_{no}" for no, hot in enumerate(plan) if hot}

@@ -78,24 +78,35 @@ def plan_grid(children: Sequence[DataFrame], key: str) -> JoinGrid:
     """
     spark = children[0].sparkSession
     partitions, min_rows = _limits(spark)
-    keys = reduce(DataFrame.union, (rows.select(key, F.lit(no).alias("_no")) for no, rows in enumerate(children)))
-    counts = [F.count_if(F.col("_no") == no) for no in range(len(children))]
-    output = math.prod(F.greatest(count.cast("double"), F.lit(1.0)) for count in counts)
-    sizes = keys.dropna().groupBy(key).agg(F.array(*counts), output.alias("_output"))
+    sizes, total = _join_sizes(children, key), Observation()
     slice_rows = sizes.agg(F.greatest(F.sum("_output") / partitions, F.lit(float(min_rows)))).scalar()
-    total = Observation()
     observed = sizes.observe(total, F.sum("_output").alias("rows"))
     hot = observed.withColumn("_slice_rows", slice_rows).where(F.col("_output") > F.col("_slice_rows"))
 
-    plan = [{} for _ in children]
+    slices = [{} for _ in children]
     for value, row_counts, output_rows, rows_per_slice in hot.collect():
-        slices = [1] * len(children)
-        while math.prod(slices) < _slices(output_rows, rows_per_slice):
-            longest = max(range(len(children)), key=lambda no: row_counts[no] / slices[no])
-            slices[longest] *= 2
-            plan[longest][value] = slices[longest]
+        for of_child, count in zip(slices, _axis_lengths(row_counts, cells=_slices(output_rows, rows_per_slice))):
+            if count > 1:
+                of_child[value] = count
     worthwhile = max(spark.sparkContext.defaultParallelism, math.ceil((total.get.get("rows") or 0) / min_rows))
-    return JoinGrid(min(partitions, worthwhile), plan)
+    return JoinGrid(min(partitions, worthwhile), slices)
+
+
+def _join_sizes(children: Sequence[DataFrame], key: str) -> DataFrame:
+    """Per key: its `_row_counts` in the tables, and the `_output` rows of their left join."""
+    keys = reduce(DataFrame.union, (rows.select(key, F.lit(no).alias("_no")) for no, rows in enumerate(children)))
+    counts = [F.count_if(F.col("_no") == no) for no in range(len(children))]
+    output = math.prod(F.greatest(count.cast("double"), F.lit(1.0)) for count in counts)
+    return keys.dropna().groupBy(key).agg(F.array(*counts).alias("_row_counts"), output.alias("_output"))
+
+
+def _axis_lengths(row_counts: Sequence[int], cells: int) -> list[int]:
+    """Slices per table that multiply to `cells`. Always halving the largest slices keeps the copied rows few."""
+    lengths = [1] * len(row_counts)
+    while math.prod(lengths) < cells:
+        largest = max(range(len(lengths)), key=lambda no: row_counts[no] / lengths[no])
+        lengths[largest] *= 2
+    return lengths
 
 
 def slice_count(key: str, hot: Mapping[Hashable, int]) -> Column:

@@ -1,6 +1,6 @@
 """The scholarship, counseling and sports cohorts of a document collection. Each document is judged alone."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -67,33 +67,29 @@ def removal_impact(documents: DataFrame, thresholds: Sequence[float], rules: Rul
     """
     tests = rules.cohorts()
     groups = {"all": F.lit(True), "counseling": tests["counseling"], "sports": tests["sports"]}
-    cases = {
-        f"_case_{no}_{cohort}": (threshold, cohort, member)
-        for no, threshold in enumerate(thresholds)
-        for cohort, member in groups.items()
-    }
-    per_student = documents.groupBy("student_id").agg(
-        *(
-            _held_and_removed(member, replace(rules, removal_grade=threshold)).alias(case)
-            for case, (threshold, _, member) in cases.items()
-        )
-    )
-    rows = [
-        _impact(F.col(case), {"threshold": threshold, "cohort": cohort})
-        for case, (threshold, cohort, _) in cases.items()
+    cases = [(threshold, cohort) for threshold in thresholds for cohort in groups]
+    tallies = [
+        _tally(groups[cohort], replace(rules, removal_grade=threshold)).alias(f"_case_{no}")
+        for no, (threshold, cohort) in enumerate(cases)
     ]
-    return per_student.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+    impacts = [_impact(F.col(f"_case_{no}"), threshold, cohort) for no, (threshold, cohort) in enumerate(cases)]
+    per_student = documents.groupBy("student_id").agg(*tallies)
+    return per_student.agg(F.array(*impacts).alias("_impacts")).select(F.inline("_impacts"))
 
 
-def _held_and_removed(member: Column, rules: Rules) -> Column:
-    return F.struct(F.count_if(member).alias("held"), F.count_if(member & rules.is_low_grade()).alias("removed"))
+def _tally(is_member: Column, rules: Rules) -> Column:
+    """How many of a student's documents are `held` in a cohort, and how many of those would be `removed`."""
+    is_removed = is_member & rules.is_low_grade()
+    return F.struct(F.count_if(is_member).alias("held"), F.count_if(is_removed).alias("removed"))
 
 
-def _impact(student: Column, labels: Mapping[str, object]) -> Column:
-    is_lost = F.col("student_id").isNotNull() & (student["held"] > 0) & (student["removed"] == student["held"])
+def _impact(tally: Column, threshold: float, cohort: str) -> Column:
+    """One row of the result, from all students' tallies."""
+    is_lost = F.col("student_id").isNotNull() & (tally["held"] > 0) & (tally["removed"] == tally["held"])
     return F.struct(
-        *(F.lit(value).alias(name) for name, value in labels.items()),
-        F.zeroifnull(F.sum(student["held"])).alias("doc_count"),
-        F.zeroifnull(F.sum(student["removed"])).alias("removed_count"),
+        F.lit(threshold).alias("threshold"),
+        F.lit(cohort).alias("cohort"),
+        F.zeroifnull(F.sum(tally["held"])).alias("doc_count"),
+        F.zeroifnull(F.sum(tally["removed"])).alias("removed_count"),
         F.count_if(is_lost).alias("students_lost"),
     )

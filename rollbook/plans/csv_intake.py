@@ -29,6 +29,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     typed = {name: mark_to_null(F.col(name)) for name in FIELDS}
     typed |= {name: parse_decimal(F.col(name)) for name in MEASURES}
     typed["student_id"] = parse_integer(F.col("student_id"))
+    # A bad number parses to null like a missing one, so it shows as fewer numbers understood than were given.
     given = sum(mark_to_null(F.col(name)).isNotNull().cast("int") for name in MEASURES)
     parsed = bound.withColumns({**typed, "_given": given})
 

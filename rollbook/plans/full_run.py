@@ -113,6 +113,10 @@ class FullRun:
     def combined(self) -> DataFrame:
         return read_export(self.spark, f"{self.out_dir}/integration/combined", COMBINED)
 
+    def mean_grades(self) -> DataFrame:
+        """The closing report of a finished run: the mean grade per stress level, in order of the levels."""
+        return self.spark.read.parquet(f"{self.out_dir}/integration/mean_grade_by_stress").orderBy("stress_level")
+
     def outputs(self) -> dict[str, DataFrame]:
         """The row-level outputs of a finished run, as stored."""
         tables = self.store.read()

@@ -8,13 +8,12 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import exists, write_figures
 from rollbook.operators.columns import literal_rows
-from rollbook.operators.regression import least_squares, logistic
+from rollbook.operators.regression import INTERCEPT, least_squares, logistic
 from rollbook.rules import BEST_GRADE, STANDARD_RULES, STRESS_LEVELS, Rules, is_plausible, plausible
 from rollbook.schemas import DAILY_HOURS, NUMBER, TEXT, WHOLE, struct
 from rollbook.session import run_together
@@ -35,10 +34,6 @@ def with_plausible_hours(records: DataFrame) -> DataFrame:
     return records.where(reduce(and_, map(is_plausible, DAILY_HOURS)))
 
 
-def _hours_as_features() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(DAILY_HOURS), outputCol="features")
-
-
 def grade_coefficients(records: DataFrame) -> DataFrame:
     """The least-squares fit of grades on the hours: grade points per daily hour, with the fit's size and R squared."""
     fit = least_squares(with_plausible_hours(records).where(is_plausible("grades")), DAILY_HOURS, "grades")
@@ -57,27 +52,33 @@ def counseling_odds(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
 
 
 def learn_grades(records: DataFrame, out_dir: str) -> Learned:
-    """Fit a linear model of grades, save it as `model`, and add `predicted_grade` to every usable record."""
+    """Fit a linear model of grades, save it as `model`, and add `predicted_grade` to every usable record.
+
+    With nothing to learn from, the model predicts the middle of the scale.
+    """
     rows = _with_roles(records, plausible("grades"))
-    training = _training_rows(rows)
-    regression = _constant(BEST_GRADE / 2) if training.isEmpty() else LinearRegression(solver="normal").fit(training)
-    on_scale = SQLTransformer(
-        statement=f"SELECT *, least(greatest(prediction, 0D), {BEST_GRADE}D) AS predicted_grade FROM __THIS__"
-    )
+    fit = least_squares(_training_rows(rows), DAILY_HOURS, "label")
+    weights = fit.coefficients if fit.row_count else {INTERCEPT: BEST_GRADE / 2}
+    line = " + ".join(f"{weight!r}D * {1 if term == INTERCEPT else term}" for term, weight in weights.items())
+    on_scale = _formula(f"least(greatest({line}, 0D), {BEST_GRADE}D)", "predicted_grade")
     error = F.sqrt(F.avg((F.col("predicted_grade") - F.col("label")) ** 2))
-    return _save_and_score([regression, on_scale], rows, error.alias("rmse"), out_dir)
+    return _save_and_score([on_scale], rows, error.alias("rmse"), out_dir)
 
 
 def learn_stress_levels(records: DataFrame, out_dir: str) -> Learned:
-    """Fit a decision tree of stress levels, save it as `model`, and add `predicted_level` to every usable record."""
+    """Fit a decision tree of stress levels, save it as `model`, and add `predicted_level` to every usable record.
+
+    With nothing to learn from, the model predicts the lowest level.
+    """
     level_no = F.nullif(F.array_position(F.lit(list(STRESS_LEVELS)), F.col("stress_level")), F.lit(0)) - 1
     rows = _with_roles(records, level_no.cast("double"))
-    training = _training_rows(rows)
+    as_features = VectorAssembler(inputCols=list(DAILY_HOURS), outputCol="features")
+    training = as_features.transform(_training_rows(rows))
     learner = DecisionTreeClassifier(maxDepth=5, maxBins=64, seed=1)
-    tree = _constant(0.0) if training.isEmpty() else learner.fit(training)
+    tree = _formula("0D", "prediction") if training.isEmpty() else learner.fit(training)
     as_level = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=list(STRESS_LEVELS))
     accuracy = F.avg((F.col("prediction") == F.col("label")).cast("double"))
-    return _save_and_score([tree, as_level], rows, accuracy.alias("accuracy"), out_dir)
+    return _save_and_score([as_features, tree, as_level], rows, accuracy.alias("accuracy"), out_dir)
 
 
 def score(records: DataFrame, model_path: str) -> DataFrame:
@@ -96,17 +97,17 @@ def _with_roles(records: DataFrame, label: Column) -> DataFrame:
 
 
 def _training_rows(rows: DataFrame) -> DataFrame:
-    return _hours_as_features().transform(rows.where(F.col("data_role") == "train"))
+    return rows.where(F.col("data_role") == "train")
 
 
-def _constant(prediction: float) -> Transformer:
-    """What stands in for a model when there is nothing to learn from."""
-    return SQLTransformer(statement=f"SELECT *, {prediction}D AS prediction FROM __THIS__")
+def _formula(expression: str, name: str) -> Transformer:
+    """A stage of a saved model that adds one column by a SQL expression."""
+    return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")
 
 
 def _save_and_score(stages: Sequence[Transformer], rows: DataFrame, figure: Column, out_dir: str) -> Learned:
     spark = rows.sparkSession
-    model = PipelineModel([_hours_as_features(), *stages])
+    model = PipelineModel(list(stages))
     scored = model.transform(rows)
     tested = scored.where(F.col("data_role") == "test").agg(F.count("*").alias("test_count"), figure)
     figures, _ = run_together(

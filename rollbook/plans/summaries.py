@@ -44,7 +44,7 @@ def facts(tables: Tables) -> DataFrame:
     activities = Child(tables.daily_activities.select("student_id", "activity_id", "study_hours"), ["activity_id"])
     grades = Child(tables.student_grades, ["grade_id"])
     students = with_gender_name(tables.students, tables.genders, "inner")
-    return without_nan(join_children(students, [activities, grades], "student_id").dropna(subset=["activity_id"]))
+    return without_nan(join_children(students, [grades, activities], "student_id").dropna(subset=["activity_id"]))
 
 
 def grade_totals(grades: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from rollbook.operators.numbering import with_file_block
 from rollbook.scratch import scratch_scope
 from rollbook.sources.csv_files import READ_OPTIONS
 
+# By default Spark skips a file that is a week older than the newest one, which a late delivery may well be.
+_INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def arriving_rows(
     spark: SparkSession, inbox: str, schema: StructType, file_format: str = "json", **options: object
@@ -20,12 +23,12 @@ def arriving_rows(
     A file must be complete when it appears. `options` go to the reader, for example `maxFilesPerTrigger`.
     """
     dialect = {"header": True, **READ_OPTIONS} if file_format == "csv" else {"mode": "FAILFAST"}
-    return spark.readStream.load(inbox, file_format, schema, recursiveFileLookup=True, **dialect | options)
+    return spark.readStream.load(inbox, file_format, schema, **_INBOX_OPTIONS | dialect | options)
 
 
 def arriving_text(spark: SparkSession, inbox: str, **options: object) -> DataFrame:
     """The unparsed lines of the files that appear anywhere below `inbox`, ready to be numbered batch by batch."""
-    return with_file_block(spark.readStream.load(inbox, "text", recursiveFileLookup=True, **options))
+    return with_file_block(spark.readStream.load(inbox, "text", **_INBOX_OPTIONS | options))
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:

@@ -50,6 +50,11 @@ def test_a_store_is_loaded_extended_edited_and_queried(spark, rollbook, file, ou
     assert sorted(spark.read.parquet(f"{out}/answer").collect()) == [(3, "X", 3), (2001, "M", 2)]
 
 
+def test_a_whole_run_ends_with_its_report(rollbook, file, out):
+    printed = rollbook("run", file("students.csv", HEADER + "4,6,1,8,2,1,Low,F,7\n5,4,1,8,2,1,Low,M,3.25\n"), out)
+    assert "|Low|5.12|" in printed.replace(" ", "")
+
+
 @pytest.mark.parametrize("options, stored", [([], 1), (["--no-edits"], 2)])
 def test_the_standard_edits_can_be_left_out(rollbook, file, out, options, stored):
     students = file("students.csv", HEADER + "1,6,1,8,2,1,Low,F,7\n2001,4,1,8,2,1,Low,M,3\n")

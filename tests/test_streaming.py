@@ -1,6 +1,7 @@
 """Each stream ends like its batch counterpart, across shuffled deliveries, a restart and a replayed batch."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -84,6 +85,16 @@ def test_top_performers_are_appended_once(spark, table, tmp_path, out, file_form
     assert bag(TopPerformers(spark, out).read()) == bag(without_blanks(records).where("grades >= 9.75"))
 
 
+def test_a_file_is_taken_however_old_its_modification_time(spark, tmp_path, out):
+    inbox, job = tmp_path / "inbox", TopPerformers(spark, out)
+    inbox.mkdir()
+    for record_no, modified in enumerate([1_700_000_000, 1_600_000_000]):
+        (inbox / f"{record_no}.json").write_text(json.dumps({"record_no": record_no, "grades": 10.0}))
+        os.utime(inbox / f"{record_no}.json", (modified, modified))
+        job.start(runner.arriving_rows(spark, str(inbox), STUDENT_RECORDS)).awaitTermination()
+    assert sorted(column(job.read(), "record_no")) == [0, 1]
+
+
 def test_grade_feed_drops_redeliveries_and_quarantines_the_invalid(spark, follow, table, out):
     job = follow("doc_feed", lambda: GradeFeed(spark, out))
     valid, invalid = json_intake.split_checked(json_intake.check_messages(table("doc_feed").distinct()))
