@@ -55,6 +55,7 @@ def add_rules(parser: Parser, *names: str) -> None:
 
 
 def rules(given: Options) -> Rules:
+    """The thresholds of the options from `add_rules`, and the standard ones for the rest."""
     return Rules(**{field.name: getattr(given, field.name, field.default) for field in fields(Rules)})
 
 
@@ -63,7 +64,7 @@ def add_multiline(parser: Parser) -> None:
 
 
 def add_load_options(parser: Parser) -> None:
-    parser.add_argument("--strict", action="store_true", help="fail on a null or repeated id instead of quarantining it")
+    parser.add_argument("--strict", action="store_true", help="fail on null or repeated ids; don't quarantine them")
     meaning = "leave out the standard edits, which relabel student 1 and delete student 2001"
     parser.add_argument("--no-edits", dest="edits", action="store_const", default=STANDARD_EDITS, help=meaning)
 
@@ -81,6 +82,7 @@ def deliver(rows: DataFrame, given: Options) -> None:
 
 
 def existing_store(spark: SparkSession, given: Options) -> RelationalStore:
+    """The store that the arguments name. A wrong path is an error rather than an empty store."""
     store = RelationalStore(spark, given.store)
     if not store.students.exists():
         raise FileNotFoundError(f"no relational store at {given.store}")

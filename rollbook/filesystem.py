@@ -41,6 +41,7 @@ def _statuses(spark: SparkSession, pattern: str) -> Any:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in name order."""
     return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
 
 
@@ -91,14 +92,6 @@ def write_figures(spark: SparkSession, path: str, **figures: float | None) -> No
     write_text(spark, path, json.dumps(figures))
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    system.mkdirs(destination.getParent())
-    if system.exists(destination) or not system.rename(location, destination):
-        raise OSError(f"cannot move {source} to {target}")
-
-
 class NewFolder:
     """A folder that this process has just made. It is the only kind of path that the library deletes."""
 

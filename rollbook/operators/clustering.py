@@ -56,7 +56,7 @@ def find_centers(
 def _regroup(
     rows: DataFrame, columns: Sequence[str], centers: np.ndarray, previous: np.ndarray | None
 ) -> dict[int, Row]:
-    """For each center that is nearest to any row: their `size`, `mean`, farthest `reach`, and how many `moved` there."""
+    """Per center that has rows: their `size`, their `mean`, their farthest `reach` and how many `moved` there."""
     number = nearest_center(columns, centers)
     moved = F.lit(True) if previous is None else number != nearest_center(columns, previous)
     groups = rows.groupBy(number.alias("number")).agg(

@@ -104,13 +104,16 @@ class FullRun:
 
     @property
     def store(self) -> RelationalStore:
+        """The run's four tables, for queries and further edits."""
         return RelationalStore(self.spark, f"{self.out_dir}/relational")
 
     @property
     def collection(self) -> StoredTable:
+        """The run's document collection."""
         return document_collection(self.spark, f"{self.out_dir}/documents/collection")
 
     def combined(self) -> DataFrame:
+        """The combined dataset of a finished run."""
         return read_export(self.spark, f"{self.out_dir}/integration/combined", COMBINED)
 
     def mean_grades(self) -> DataFrame:

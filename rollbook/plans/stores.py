@@ -23,6 +23,7 @@ class Tables(NamedTuple):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Tables":
+        """The four Parquet tables of a data folder."""
         return cls(*(read_table(spark, data_dir, name) for name in cls._fields))
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
@@ -50,6 +51,7 @@ class RelationalStore:
         self.tables: dict[str, StoredTable] = {name: getattr(self, name) for name in Tables._fields}
 
     def read(self) -> Tables:
+        """The rows stored now."""
         return Tables(*(table.read() for table in self.tables.values()))
 
     def reload(self, tables: Tables) -> None:

@@ -44,7 +44,8 @@ def facts(tables: Tables) -> DataFrame:
     activities = Child(tables.daily_activities.select("student_id", "activity_id", "study_hours"), ["activity_id"])
     grades = Child(tables.student_grades, ["grade_id"])
     students = with_gender_name(tables.students, tables.genders, "inner")
-    return without_nan(join_children(students, [grades, activities], "student_id").dropna(subset=["activity_id"]))
+    pairs = join_children(students, [grades, activities], "student_id").dropna(subset=["activity_id"])
+    return without_nan(pairs.select(*students.columns, "activity_id", "study_hours", "grade_id", "grade_value"))
 
 
 def grade_totals(grades: DataFrame) -> DataFrame:
@@ -136,6 +137,7 @@ class StoredSummary:
         self._totals = KeyedTable(spark, path, schema, ["student_id"])
 
     def rebuild(self, tables: Tables) -> None:
+        """Start afresh from all rows of the four tables."""
         totals = with_child_totals(with_gender_name(tables.students, tables.genders, "inner"), tables)
         self._totals.replace(totals.withColumn("last_batch", F.lit(None)))
 

@@ -18,6 +18,8 @@ ROWS_PER_FILE = 1_000_000
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Left at its default, the character that escapes the escape is NUL, and would vanish from quoted text.
 READ_OPTIONS = {"mode": "FAILFAST", "enforceSchema": "false", "charToEscapeQuoteEscaping": '"', **_DIALECT}
+# Exports are found again by their ending, which a cluster's default compression would change.
+_WRITE_OPTIONS = {"compression": "none", **_DIALECT}
 
 
 def read_csv(
@@ -50,14 +52,14 @@ def read_csv(
 
 def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> DataFrame:
     """Replace a CSV folder and return the rows as read back. Sorted rows stay in order across the files."""
-    replacing(rows, folder).options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder, header=header)
+    replacing(rows, folder).options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(folder, header=header)
     return read_export(rows.sparkSession, folder, rows.schema, header=header)
 
 
 def write_single_csv(rows: DataFrame, folder: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Like `write_csv`, but as one headed file. One task writes it, so it suits only what one machine is to open."""
     gathered = rows.repartition(1).sortWithinPartitions(*order).select(*columns)
-    replacing(gathered, folder).options(maxRecordsPerFile=0, **_DIALECT).csv(folder, header=True)
+    replacing(gathered, folder).options(maxRecordsPerFile=0, **_WRITE_OPTIONS).csv(folder, header=True)
     return read_export(rows.sparkSession, folder, gathered.schema)
 
 

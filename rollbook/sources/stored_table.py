@@ -69,6 +69,7 @@ class StoredTable:
         self._made_here: dict[int, tuple[filesystem.NewFolder, Batch | None]] = {}
 
     def exists(self) -> bool:
+        """Whether any write to the table has finished."""
         return bool(self._finished())
 
     def read(self) -> DataFrame:
@@ -95,6 +96,7 @@ class StoredTable:
         filesystem.mark_complete(self.spark, self._new_folder("truncate", None))
 
     def writes_since_replace(self) -> int:
+        """How many appends and merges a reader has to combine with the last full version."""
         return sum(not write.starts_version for write in self._current())
 
     def release_old_versions(self) -> None:
@@ -185,6 +187,7 @@ class KeyedTable(StoredTable):
         )
 
     def read(self) -> DataFrame:
+        """The last full version, with the newest merged row of each key in place of the key's own."""
         writes = self._current()
         whole = self._whole_rows([write for write in writes if write.kind != "merge"])
         merges = [write.folder for write in writes if write.kind == "merge"]

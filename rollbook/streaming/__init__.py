@@ -1 +1,10 @@
-"""Structured Streaming jobs that keep extracts, tables and reports current as files arrive."""
+"""Structured Streaming jobs that keep extracts, tables and reports current as files arrive.
+
+A job keeps its outputs and its checkpoint in one folder, and a new job object on that folder carries on from there:
+
+    arriving = runner.arriving_rows(spark, "inbox", STUDENT_RECORDS)
+    TopPerformers(spark, "out").start(arriving, every="1 minute")
+    TopPerformers(spark, "out").read().show()
+
+Without `every`, `start` takes the files that have arrived and stops. `read` works while a job is running.
+"""

@@ -33,13 +33,16 @@ class StudentChanges:
 
     @cached_property
     def students(self) -> KeyedTable:
+        """The table that is kept current. The first use copies the starting rows."""
         initial = self.starting_rows.replace(self._given_students, batch="first-start")
         return KeyedTable(self.spark, f"{self.out_dir}/students", STUDENTS, ["student_id"], initial=initial)
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `STUDENT_CHANGES`."""
         return runner.each_batch(changes, partial(self._store, self.students), self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """The students after all edits received so far."""
         return self.students.read()
 
     def _store(self, students: KeyedTable, changes: DataFrame, batch: int) -> None:

@@ -24,10 +24,12 @@ class TopPerformers:
         self.spark, self.out_dir, self.rules = spark, out_dir, rules
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `STUDENT_RECORDS`."""
         writer = top_performers(records, self.rules).writeStream.format("parquet")
         return runner.start(writer.option("path", f"{self.out_dir}/extract"), self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """The top performers' whole records so far."""
         if not filesystem.exists(self.spark, f"{self.out_dir}/extract"):
             return literal_rows(self.spark, [], STUDENT_RECORDS)
         return self.spark.read.schema(STUDENT_RECORDS).parquet(f"{self.out_dir}/extract")
@@ -45,10 +47,12 @@ class GradeFeed:
         self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", struct(**types_of(DOC_FEED), status=TEXT))
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `DOC_FEED` rows."""
         checked = check_messages(messages.select(*DOC_FEED.names), ["student_id", "grades"])
         return runner.each_batch(runner.first_deliveries(checked, "message_id"), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """One row per valid message so far: `message_id`, `student_id` and `grades`."""
         return self.feed.read()
 
     def _store(self, checked: DataFrame, batch: int) -> None:
@@ -73,9 +77,11 @@ class SortedSnapshot:
         self.snapshot = StoredTable(spark, f"{out_dir}/snapshot", sliced)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `STUDENT_RECORDS`."""
         return runner.each_batch(without_blanks(records), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """The latest snapshot, with each record's `sort_position` from 1."""
         return number_slices(self.snapshot.read(), "sort_position").select("record_no", "sort_position", *FIELDS)
 
     def _store(self, records: DataFrame, batch: int) -> None:

@@ -28,9 +28,11 @@ class CsvIntake:
         self.ledger = StoredTable(spark, f"{out_dir}/ledger", counts)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of lines, in either of the two forms."""
         return runner.each_batch(lines, self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """The ledger: `loaded_count` and `rejected_count` per file. The lines are in `records` and `quarantine`."""
         return self.ledger.read()
 
     def _store(self, arrived: DataFrame, batch: int) -> None:

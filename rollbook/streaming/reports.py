@@ -32,11 +32,13 @@ class CohortLists:
         self.lists = KeyedTable(spark, f"{out_dir}/lists", schema, ["cohort", "student_id"])
 
     def start(self, documents: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `STUDENT_DOCS`."""
         members = memberships(documents.dropna(subset=["student_id"]), self.rules).groupBy("cohort", "student_id")
         entries = members.agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("doc_count"))
         return runner.each_batch(entries, lambda changed, _: self.lists.merge(changed), self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """One row per cohort and student who has had a matching document."""
         return self.lists.read()
 
 
@@ -55,10 +57,12 @@ class StressChart:
         self.chart = StoredTable(spark, f"{out_dir}/chart", chart)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `STUDENT_RECORDS`."""
         narrow = records.dropna(subset=["student_id"]).select(*self.latest.schema.names)
         return runner.each_batch(last_per_key(narrow, ["student_id"], ["record_no"]), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """One row per stress level that has students: `student_count` and `mean_grade`."""
         return self.chart.read()
 
     def _store(self, changed: DataFrame, batch: int) -> None:
@@ -84,10 +88,12 @@ class StudentSummary:
         self.summary = KeyedTable(spark, f"{out_dir}/summary", schema, ["student_id"])
 
     def start(self, activities: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `DAILY_ACTIVITIES`."""
         self.students.replace(self._graded, batch="first-start")
         return runner.each_batch(activity_totals(activities), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """The summary of the students who have logged a day so far."""
         return self.summary.read()
 
     def _store(self, totals: DataFrame, batch: int) -> None:
@@ -103,6 +109,7 @@ class DailyStressReport:
         self.days = StoredTable(spark, f"{out_dir}/days", schema)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of `DOC_FEED` rows."""
         judged = check_messages(messages, ["student_id", "stress_level"]).select(
             "message_id",
             F.col("sent_at").cast("date").alias("sent_date"),
@@ -112,6 +119,7 @@ class DailyStressReport:
         return runner.each_batch(runner.first_deliveries(judged, "message_id"), self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
+        """One row per `sent_date`: `doc_count` and `counseling_count`. A late message raises an earlier day."""
         return self.days.read()
 
     def _store(self, messages: DataFrame, batch: int) -> None:

@@ -148,7 +148,8 @@ def test_a_query_takes_its_own_options(spark, rollbook, awkward_dir, out):
 
 @pytest.mark.parametrize("command", ["run", "load"])
 @pytest.mark.parametrize(
-    "rows, complaint", [("4,six,1,8,2,1,Low,F,7\n", "not a double: six"), ("4,6,1,8,2,1,Low,F,7\n" * 2, "repeated keys")]
+    "rows, complaint",
+    [("4,six,1,8,2,1,Low,F,7\n", "not a double: six"), ("4,6,1,8,2,1,Low,F,7\n" * 2, "repeated keys")],
 )
 def test_a_strict_load_names_what_is_wrong_and_stores_no_table(spark, capsys, file, out, command, rows, complaint):
     assert main([command, str(file("students.csv", HEADER + rows)), out, "--strict"]) == 1

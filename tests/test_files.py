@@ -43,6 +43,11 @@ def test_csv_round_trip_is_exact(spark, out, header):
     assert bag(write_csv(frame(spark, rows, "a long, b string, c double, d string"), out, header=header)) == bag(rows)
 
 
+def test_an_export_is_plain_csv_even_where_the_cluster_compresses_by_default(spark, out):
+    with settings(spark, {"mapreduce.output.fileoutputformat.compress": "true"}):
+        assert write_csv(spark.range(5), out).count() == 5
+
+
 def test_csv_is_read_inferred_as_text_or_by_header_name(spark, tmp_path):
     path = put(tmp_path, {"a.csv": "﻿Gender_Name,Extra,GENDER_ID\r\nNA,1.5, 7 \r\n\" a,\"\"b\",2,NA\r\n"})
     assert read_csv(spark, path).dtypes == [("Gender_Name", "string"), ("Extra", "double"), ("GENDER_ID", "string")]

@@ -52,7 +52,8 @@ def test_a_purge_loses_no_row_and_leaves_no_orphan(spark, awkward_dir, out):
 
 
 def test_drift_points_at_a_changed_unit_and_at_nothing_else(spark):
-    batch, stored = records(spark, "grades", [7.2, 65.0, 81.0, NAN]), records(spark, "grades", [7.9, 6.5, 8.1, None] * 2)
+    batch = records(spark, "grades", [7.2, 65.0, 81.0, NAN])
+    stored = records(spark, "grades", [7.9, 6.5, 8.1, None] * 2)
     report = {row.column_name: row[1:] for row in quality.drift(batch, stored).collect()}
     assert report.pop("grades") == (0.5, "impossible", 0.5, 0.0)
     assert [moved_share for moved_share, *_ in report.values()] == [0.0] * 7
