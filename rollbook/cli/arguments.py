@@ -7,6 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.plans.loading import IntakeOptions
 from rollbook.plans.stores import RelationalStore
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Rules
 from rollbook.sources.outputs import write_parquet
@@ -64,11 +65,18 @@ def add_multiline(parser: Parser) -> None:
 
 
 def add_load_options(parser: Parser) -> None:
+    """Offer the choices of a full load, for `intake_options` and as `edits`."""
+    add_multiline(parser)
+    parser.add_argument("--by-line", action="store_true", help="quarantine unreadable lines; let headers differ")
     parser.add_argument("--strict", action="store_true", help="fail on null or repeated ids; don't quarantine them")
     meaning = "leave out the standard edits, which relabel student 1 and delete student 2001"
     parser.add_argument("--no-edits", dest="edits", action="store_const", default=STANDARD_EDITS, help=meaning)
 
 
+def intake_options(given: Options) -> IntakeOptions:
+    return IntakeOptions(multiline=given.multiline, by_line=given.by_line, strict=given.strict)
+
+
 def add_result_folder(parser: Parser) -> None:
     parser.add_argument("--out", help="write the whole result to this folder as Parquet; otherwise show its head")
 

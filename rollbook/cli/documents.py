@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 from rollbook.cli import arguments
 from rollbook.cli.arguments import STUDENT_CSV, Commands, Options, command
-from rollbook.operators.numbering import number_in_file_order
 from rollbook.plans import documents, json_intake
 from rollbook.plans.stores import document_collection
 from rollbook.schemas import RECORD
@@ -22,7 +21,9 @@ def add_commands(commands: Commands) -> None:
     parser = command(commands, search, collection=_COLLECTION, condition="a SQL condition, such as 'grades >= 7'")
     arguments.add_result_folder(parser)
 
-    command(commands, import_store, input="store files, each one JSON object", out="the folder for the documents")
+    parser = command(commands, import_store, input="store files, each one JSON object", out="the folder for the import")
+    parser.add_argument("--into", metavar="COLLECTION", help="also append the documents to this collection, new or not")
+
     command(commands, export_store, collection=_COLLECTION, out="the folder for the store files")
 
 
@@ -42,12 +43,14 @@ def search(spark: SparkSession, given: Options) -> None:
 def import_store(spark: SparkSession, given: Options) -> None:
     """Import document-store files as JSON Lines, quarantining the files that cannot be read."""
     loaded, rejected = json_intake.import_store_files(json_intake.read_store_files(spark, given.input), given.out)
+    if given.into:
+        document_collection(spark, given.into).append(documents.to_documents(loaded))
     print(f"documents imported: {loaded.count()}, files rejected: {rejected.count()}")
 
 
 def export_store(spark: SparkSession, given: Options) -> None:
     """Write a collection as document-store files that another site can import."""
-    numbered = number_in_file_order(_existing_collection(spark, given).read(), "doc_id")
+    numbered = documents.with_doc_ids(_existing_collection(spark, given))
     print("files written:", json_intake.export_store_files(numbered, given.out).count())
 
 

@@ -12,11 +12,10 @@ from rollbook.sources.csv_files import read_lines
 def add_commands(commands: Commands) -> None:
     parser = command(commands, run, input=STUDENT_CSV, out="the folder for the outputs of all stages")
     parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
-    ending = parser.add_mutually_exclusive_group()
-    ending.add_argument("--stop-after", choices=STAGES, help="leave the later stages to a run with --resume")
-    ending.add_argument("--single-files", action="store_true", help="also write cleaned and combined as one file each")
+    parser.add_argument("--stop-after", choices=STAGES, help="leave the rest, copies included, to a run with --resume")
+    parser.add_argument("--single-files", action="store_true", help="also copy cleaned and combined to one file each")
+    parser.add_argument("--data-folder", action="store_true", help="also copy the stores to OUT/data, for queries")
     arguments.add_load_options(parser)
-    arguments.add_multiline(parser)
     arguments.add_rules(parser)
 
     command(commands, check_csv, input="CSV files, each with its own header", out="the folder for both tables")
@@ -28,12 +27,15 @@ def add_commands(commands: Commands) -> None:
 
 def run(spark: SparkSession, given: Options) -> None:
     """Run all stages from a student CSV to the dashboard datasets, and show the mean grade per stress level."""
-    job = FullRun(spark, given.input, given.out, arguments.rules(given), given.edits, given.multiline, given.strict)
+    job = FullRun(spark, given.input, given.out, arguments.rules(given), given.edits, arguments.intake_options(given))
     print("stages run:", ", ".join(job.run(resume=given.resume, stop_after=given.stop_after)) or "none")
-    if given.stop_after is None:
-        job.mean_grades().drop("mean_grade").show(truncate=40)
+    if given.stop_after:
+        return
     if given.single_files:
         job.export_single_files()
+    if given.data_folder:
+        job.export_data_folder()
+    job.mean_grades().drop("mean_grade").show(truncate=40)
 
 
 def check_csv(spark: SparkSession, given: Options) -> None:

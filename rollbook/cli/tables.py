@@ -14,7 +14,6 @@ from rollbook.sources.layout import describe_ranges
 def add_commands(commands: Commands) -> None:
     parser = command(commands, load, input=STUDENT_CSV, store=STORE)
     arguments.add_load_options(parser)
-    arguments.add_multiline(parser)
 
     parser = command(commands, load_batch, input=STUDENT_CSV, store=STORE)
     parser.add_argument("--batch", help="name of the batch; by default a digest of its rows")
@@ -36,7 +35,7 @@ def add_commands(commands: Commands) -> None:
 
 def load(spark: SparkSession, given: Options) -> None:
     """Replace the four tables of a relational store, and their reports, from a student CSV."""
-    loading.load_csv(spark, given.input, given.store, given.edits, multiline=given.multiline, strict=given.strict)
+    loading.load_csv(spark, given.input, given.store, given.edits, arguments.intake_options(given))
     print("students stored:", existing_store(spark, given).students.count())
 
 

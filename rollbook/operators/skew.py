@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from rollbook.scratch import pin
+
 HOT_KEY_ROWS_SETTING = "spark.rollbook.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -78,17 +80,19 @@ def plan_grid(children: Sequence[DataFrame], key: str) -> JoinGrid:
     """
     spark = children[0].sparkSession
     partitions, min_rows = _limits(spark)
-    sizes, total = _join_sizes(children, key), Observation()
-    slice_rows = sizes.agg(F.greatest(F.sum("_output") / partitions, F.lit(float(min_rows)))).scalar()
-    observed = sizes.observe(total, F.sum("_output").alias("rows"))
-    hot = observed.withColumn("_slice_rows", slice_rows).where(F.col("_output") > F.col("_slice_rows"))
+    # The total and the keys that might be hot come from one pass; only then is it known which of them are.
+    observation = Observation()
+    sizes = _join_sizes(children, key).observe(observation, F.sum("_output").alias("total"))
+    large = pin(sizes.where(F.col("_output") > min_rows))
+    total = observation.get.get("total") or 0
+    slice_rows = max(total / partitions, min_rows)
 
     slices = [{} for _ in children]
-    for value, row_counts, output_rows, rows_per_slice in hot.collect():
-        for of_child, count in zip(slices, _axis_lengths(row_counts, cells=_slices(output_rows, rows_per_slice))):
+    for value, row_counts, output_rows in large.where(F.col("_output") > slice_rows).collect():
+        for of_child, count in zip(slices, _axis_lengths(row_counts, cells=_slices(output_rows, slice_rows))):
             if count > 1:
                 of_child[value] = count
-    worthwhile = max(spark.sparkContext.defaultParallelism, math.ceil((total.get.get("rows") or 0) / min_rows))
+    worthwhile = max(spark.sparkContext.defaultParallelism, math.ceil(total / min_rows))
     return JoinGrid(min(partitions, worthwhile), slices)
 
 

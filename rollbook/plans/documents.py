@@ -11,6 +11,7 @@ from rollbook.operators.columns import stack_labeled, without_nan
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keys import last_per_key
 from rollbook.operators.mutations import delete_where
+from rollbook.operators.numbering import number_in_file_order
 from rollbook.plans.cohorts import write_cohorts
 from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
@@ -28,6 +29,11 @@ def to_documents(records: DataFrame) -> DataFrame:
     return without_nan(records.select(*FIELDS))
 
 
+def with_doc_ids(collection: StoredTable) -> DataFrame:
+    """The stored documents, each with a `doc_id` that counts them in the order in which they were stored."""
+    return number_in_file_order(collection.read(), "doc_id")
+
+
 def traced(rows: DataFrame, origin: str, source_id: str) -> DataFrame:
     """Rows with the nine fields as `TRACED_DOCS`."""
     return without_nan(rows.select(F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"), *FIELDS))

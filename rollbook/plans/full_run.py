@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -14,10 +15,11 @@ from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
 from rollbook.schemas import CLEANED, COMBINED, NUMBER, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
 from rollbook.scratch import scratch_scope
-from rollbook.session import cached, run_together
+from rollbook.session import cached, run_each, run_together
 from rollbook.sources.csv_files import read_export, write_single_csv
 from rollbook.sources.outputs import write_parquet
 from rollbook.sources.stored_table import StoredTable
+from rollbook.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +71,7 @@ class _Progress:
 class FullRun:
     """All stages over one input. Stages meet only through their stored outputs, so any of them can be a fresh start.
 
-    `edits` are applied to the relational copy alone. `multiline` lets quoted fields hold line ends. With `strict`, a
-    null or repeated student id fails the run instead of being quarantined.
+    `edits` are applied to the relational copy alone.
     """
 
     spark: SparkSession
@@ -78,8 +79,7 @@ class FullRun:
     out_dir: str
     rules: Rules = STANDARD_RULES
     edits: Edits | None = STANDARD_EDITS
-    multiline: bool = False
-    strict: bool = False
+    intake: loading.IntakeOptions = loading.STANDARD_INTAKE
 
     def run(self, *, resume: bool = False, stop_after: str | None = None) -> list[str]:
         """Run the stages, replacing their outputs, and return the names of those that ran.
@@ -92,8 +92,7 @@ class FullRun:
         if not filesystem.any_match(self.spark, self.input_path):
             raise FileNotFoundError(f"no input at {self.input_path}")
 
-        settings = (self.rules, self.edits, self.multiline, self.strict)
-        identity = repr((filesystem.fingerprint(self.spark, self.input_path), *settings))
+        identity = repr((filesystem.fingerprint(self.spark, self.input_path), self.rules, self.edits, self.intake))
         progress = _Progress(self.spark, f"{self.out_dir}/progress.json", identity)
         kept = self._intact(progress.read()) if resume else []
         progress.reset(kept)
@@ -143,6 +142,17 @@ class FullRun:
         write_single_csv(self._accepted(), f"{folder}/cleaned", CLEANED.names, order=["record_no"])
         write_single_csv(self.combined(), f"{folder}/combined", COMBINED.names, order=["student_id"])
 
+    def export_data_folder(self) -> str:
+        """Copy the records, tables and documents of a finished run to a folder that the ready-made queries can read."""
+        folder = f"{self.out_dir}/data"
+        with scratch_scope():
+            tables = self.store.read()._asdict() | {
+                "student_records": self._accepted().select(*STUDENT_RECORDS.names),
+                "student_docs": documents.with_doc_ids(self.collection),
+            }
+            run_each(self.spark, tables, lambda name, rows: write_table(rows, folder, name))
+        return folder
+
     def _intact(self, finished: list[str]) -> list[str]:
         """The finished stages whose outputs are all complete and that follow no wave which has to run again."""
         intact = []
@@ -165,15 +175,16 @@ class FullRun:
             "integration": self._run_integration,
             "dashboard": self._run_dashboard,
         }
-        log.info("stage %s", stage)
+        started = time.monotonic()
+        log.info("stage %s started", stage)
         with scratch_scope():
             jobs[stage](f"{self.out_dir}/{stage}")
         progress.add(stage)
+        log.info("stage %s finished in %.1f s", stage, time.monotonic() - started)
 
     def _run_intake(self, folder: str) -> None:
         """Parse the CSV once, and keep each student's first record for all later stages."""
-        records = loading.read_records(self.spark, self.input_path, multiline=self.multiline)
-        loading.accept_records(records, folder, strict=self.strict)
+        loading.accept_csv(self.spark, self.input_path, folder, self.intake)
 
     def _run_relational(self, folder: str) -> None:
         """Replace the four tables, edit them and report on them."""

@@ -1,5 +1,7 @@
 """Normalizing wide student records into the four tables, by a full reload or batch by batch."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,34 +11,64 @@ from rollbook.operators.dimensions import Dimension
 from rollbook.operators.keys import last_per_key, require_keys
 from rollbook.operators.mutations import upsert
 from rollbook.operators.numbering import next_id, number_in_file_order, number_rows
+from rollbook.plans.csv_intake import load_lines
 from rollbook.plans.edits import with_edits
 from rollbook.plans.quality import duplicate_students, orphan_rows
 from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.plans.summaries import study_and_stress, write_summary
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
-from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, RECORD, STUDENTS
+from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, RECORD, STUDENT_RECORDS, STUDENTS
 from rollbook.session import cached, run_together
-from rollbook.sources.csv_files import read_csv
+from rollbook.sources.csv_files import read_csv, read_lines
 from rollbook.sources.outputs import write_parquet
 from rollbook.sources.stored_table import StoredTable, batch_name
 
 GENDER = Dimension(value="gender", order="record_no", key="gender_id", name="gender_name")
 
 
+@dataclass(frozen=True)
+class IntakeOptions:
+    """How a load treats its CSV. By default, a line that cannot be read fails it, and a bad id is quarantined.
+
+    With `multiline`, quoted fields may hold line ends. With `by_line`, each file is read under its own header and
+    unreadable lines are quarantined too. With `strict`, a null or repeated student id fails the load.
+    """
+
+    multiline: bool = False
+    by_line: bool = False
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        if self.multiline and self.by_line:
+            raise ValueError("fields that span lines cannot be read line by line")
+
+
+STANDARD_INTAKE = IntakeOptions()
+
+
 def read_records(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The student CSV with a `record_no` in file order. NaN and empty text become null."""
     return without_blanks(number_in_file_order(read_csv(spark, path, RECORD, multiline=multiline), "record_no"))
 
 
-def accept_records(records: DataFrame, out_dir: str, *, strict: bool = False) -> DataFrame:
+def accept_csv(spark: SparkSession, path: str, out_dir: str, options: IntakeOptions = STANDARD_INTAKE) -> DataFrame:
+    """Read a student CSV and pass it through `accept_records`. Lines that are checked one by one go to `lines`."""
+    if options.by_line:
+        readable = load_lines(read_lines(spark, path), f"{out_dir}/lines").loaded
+        records = number_rows(readable, "record_no", ["file_id", "line_no"]).select(*STUDENT_RECORDS.names)
+    else:
+        records = read_records(spark, path, multiline=options.multiline)
+    if options.strict:
+        duplicate_students({"records": records}, strict=True)
+    return accept_records(records, out_dir)
+
+
+def accept_records(records: DataFrame, out_dir: str) -> DataFrame:
     """Write each student's first record to `accepted`, and all other records to `quarantine` with a reason.
 
     Returns the accepted records, with `load_no` counting them from 1 and with their `gender_id`. The first records are
-    found and numbered from the two id columns alone, so whole records are shuffled only once. With `strict`, a null or
-    repeated id raises `KeyViolation` instead, before anything is written.
+    found and numbered from the two id columns alone, so whole records are shuffled only once.
     """
-    if strict:
-        duplicate_students({"records": records}, strict=True)
     first = records.dropna(subset=["student_id"]).groupBy("student_id").agg(F.min("record_no").alias("record_no"))
     reason = F.when(F.col("student_id").isNull(), "no_student_id").otherwise("repeated_student_id")
     with cached(records.join(_in_load_order(first.select("record_no")), "record_no", "left")) as judged:
@@ -89,13 +121,10 @@ def load_csv(
     path: str,
     out_dir: str,
     edits: Edits | None = STANDARD_EDITS,
-    *,
-    multiline: bool = False,
-    strict: bool = False,
+    intake: IntakeOptions = STANDARD_INTAKE,
 ) -> DataFrame:
     """Replace the store in `out_dir` and its reports from a student CSV. Returns the summary with the new ids."""
-    accepted = accept_records(read_records(spark, path, multiline=multiline), out_dir, strict=strict)
-    tables = reload_store(accepted, RelationalStore(spark, out_dir), edits)
+    tables = reload_store(accept_csv(spark, path, out_dir, intake), RelationalStore(spark, out_dir), edits)
     return (
         tables.students.select("student_id", "gender_id")
         .join(tables.student_grades.select("student_id", "grade_id"), "student_id")

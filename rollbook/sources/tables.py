@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import schemas
+from rollbook.operators.columns import conform
+from rollbook.sources.outputs import write_parquet
 
 TABLE_SCHEMAS = {
     "student_records": schemas.STUDENT_RECORDS,
@@ -21,3 +23,8 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Replace `<data_dir>/<name>.parquet` by rows that have the table's columns, and return them as stored."""
+    return write_parquet(conform(rows, TABLE_SCHEMAS[name]), f"{data_dir}/{name}.parquet")

@@ -10,6 +10,7 @@ from rollbook.cli.queries import QUERIES
 from rollbook.cli.streams import STREAMS
 from rollbook.plans.stores import RelationalStore, document_collection
 from rollbook.schemas import FIELDS
+from rollbook.sources.tables import read_table
 from rollbook.streaming.intake import CsvIntake
 from tests.support import assert_matches_sql
 
@@ -55,6 +56,18 @@ def test_a_whole_run_ends_with_its_report(rollbook, file, out):
     assert "|Low|5.12|" in printed.replace(" ", "")
 
 
+def test_dirty_deliveries_are_run_line_by_line_and_then_queried(spark, rollbook, file, out):
+    file("inbox/a.csv", HEADER + "9,6,1,8,2,1,Low,F,7\n8,six,1,8,2,1,Low,X,7\n5,4,1,8,2,1,High,M,1\n")
+    inbox = file("inbox/b.csv", ",".join(FIELDS[::-1]) + "\n9,F,High,1,2,8,1,6,9\n8,X,Low,1,2,8,1,6,3\n").parent
+    rollbook("run", inbox, out, "--by-line", "--data-folder")
+    assert [row.reason for row in spark.read.parquet(f"{out}/intake/lines/quarantine").collect()] == ["bad_number"]
+    assert sorted(read_table(spark, f"{out}/data", "student_grades").collect()) == [(1, 9, 7), (2, 5, 1), (3, 3, 8)]
+
+    rollbook("query", "store_reconciliation", f"{out}/data", "--out", f"{out}/answer")
+    statuses = dict(spark.read.parquet(f"{out}/answer").select("student_id", "status").collect())
+    assert statuses == {9: "agree", 5: "relational_only", 3: "agree"}
+
+
 @pytest.mark.parametrize("options, stored", [([], 1), (["--no-edits"], 2)])
 def test_the_standard_edits_can_be_left_out(rollbook, file, out, options, stored):
     students = file("students.csv", HEADER + "1,6,1,8,2,1,Low,F,7\n2001,4,1,8,2,1,Low,M,3\n")
@@ -84,6 +97,8 @@ def test_every_stream_starts_on_an_empty_inbox(spark, rollbook, tmp_path, out, j
 def test_a_store_file_is_imported(rollbook, file, out):
     store = file("store.json", json.dumps({"_default": {"1": {"student_id": 5}, "2": {}}}, indent=2))
     assert rollbook("import-store", store, out) == "documents imported: 2, files rejected: 0\n"
+    rollbook("import-store", store, out, "--into", f"{out}/collection")
+    assert "|5|" in rollbook("search", f"{out}/collection", "student_id > 0").replace(" ", "")
 
 
 def test_single_students_are_edited_and_the_store_is_tidied(spark, rollbook, file, out):
