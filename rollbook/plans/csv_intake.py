@@ -9,7 +9,7 @@ from rollbook.functions.numbers import mark_to_null, parse_decimal, parse_intege
 from rollbook.operators.headers import bind_by_header
 from rollbook.schemas import FIELDS, MEASURES
 from rollbook.session import cached, run_together
-from rollbook.sources.outputs import write_parquet
+from rollbook.sources.outputs import write_parquet, write_rejects
 
 
 class Intake(NamedTuple):
@@ -54,7 +54,7 @@ def load_lines(lines: DataFrame, out_dir: str) -> Intake:
         stored = run_together(
             lines.sparkSession,
             lambda: write_parquet(loaded, f"{out_dir}/records"),
-            lambda: write_parquet(rejected, f"{out_dir}/quarantine"),
+            lambda: write_rejects(rejected, f"{out_dir}/quarantine"),
         )
     return Intake(*stored)
 
@@ -63,7 +63,7 @@ def quarantine_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Replace only the `quarantine` table: a check of a delivery that loads nothing."""
     # The cache keeps the filter from being pushed below the parsing, which it would then repeat for every field.
     with cached(check_lines(lines).drop(*FIELDS)) as checked:
-        return write_parquet(split_checked(checked).rejected, f"{out_dir}/quarantine")
+        return write_rejects(split_checked(checked).rejected, f"{out_dir}/quarantine")
 
 
 def ledger(lines: DataFrame, checked: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import FIELDS, RECORD, TEXT, WHOLE, struct, types_of
 from rollbook.session import cached, run_together
-from rollbook.sources.outputs import write_parquet
+from rollbook.sources.outputs import write_rejects
 from rollbook.sources.stored_table import StoredTable
 
 # Documents that say where they came from: a stored document's id, or the id of a message of the feed.
@@ -75,7 +75,7 @@ def reload_collection(
         collection.spark,
         lambda: write_cohorts(documents, f"{out_dir}/cohorts", rules),
         lambda: collection.append(documents),
-        lambda: write_parquet(records.where(~has_id), f"{out_dir}/quarantine"),
+        lambda: write_rejects(records.where(~has_id), f"{out_dir}/quarantine"),
     )
     remaining = stack_labeled({"remaining": prune(collection, out_dir, rules).documents}, "result_set")
     return cohorts.withColumnRenamed("cohort", "result_set").unionByName(remaining)
@@ -108,6 +108,6 @@ def upsert_messages(collection: StoredTable, messages: DataFrame, out_dir: str)
         merged, _ = run_together(
             collection.spark,
             lambda: collection.replace(untouched.unionByName(latest)),
-            lambda: write_parquet(invalid, f"{out_dir}/quarantine"),
+            lambda: write_rejects(invalid, f"{out_dir}/quarantine"),
         )
     return merged

@@ -15,7 +15,7 @@ from rollbook.plans.summaries import with_child_totals
 from rollbook.schemas import COMBINED, FIELDS, RECORD
 from rollbook.session import run_together
 from rollbook.sources.csv_files import stack_exports, write_csv
-from rollbook.sources.outputs import write_parquet
+from rollbook.sources.outputs import write_rejects
 
 DOCUMENT_SUFFIX = "_nosql"
 
@@ -52,7 +52,7 @@ def write_combined(tables: Tables, documents: DataFrame, top_performers_dir: str
     stored, _ = run_together(
         spark,
         lambda: write_csv(counter.watch(combined), f"{out_dir}/combined"),
-        lambda: write_parquet(documents.where(F.col("student_id").isNull()), f"{out_dir}/quarantine"),
+        lambda: write_rejects(documents.where(F.col("student_id").isNull()), f"{out_dir}/quarantine"),
     )
     write_figures(spark, f"{out_dir}/counts.json", combined=counter.count)
     return stored

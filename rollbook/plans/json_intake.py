@@ -13,7 +13,7 @@ from rollbook.operators.numbering import number_rows
 from rollbook.plans.csv_intake import Intake
 from rollbook.schemas import FIELDS, RECORD
 from rollbook.session import cached, run_together
-from rollbook.sources.outputs import write_json_lines, write_lines, write_parquet
+from rollbook.sources.outputs import write_json_lines, write_lines, write_rejects
 
 LOADED = "loaded"
 DEFAULT_COLLECTION = "_default"
@@ -111,6 +111,6 @@ def _store(intake: Intake, out_dir: str) -> Intake:
     stored = run_together(
         intake.loaded.sparkSession,
         lambda: write_json_lines(intake.loaded, f"{out_dir}/documents"),
-        lambda: write_parquet(intake.rejected, f"{out_dir}/quarantine"),
+        lambda: write_rejects(intake.rejected, f"{out_dir}/quarantine"),
     )
     return Intake(*stored)

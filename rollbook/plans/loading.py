@@ -20,7 +20,7 @@ from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, RECORD, STUDENT_RECORDS, STUDENTS
 from rollbook.session import cached, run_together
 from rollbook.sources.csv_files import read_csv, read_lines
-from rollbook.sources.outputs import write_parquet
+from rollbook.sources.outputs import write_parquet, write_rejects
 from rollbook.sources.stored_table import StoredTable, batch_name
 
 GENDER = Dimension(value="gender", order="record_no", key="gender_id", name="gender_name")
@@ -76,7 +76,7 @@ def accept_records(records: DataFrame, out_dir: str) -> DataFrame:
         accepted, _ = run_together(
             records.sparkSession,
             lambda: write_parquet(GENDER.attach(kept, GENDER.build(kept)), f"{out_dir}/accepted"),
-            lambda: write_parquet(refused.withColumn("reason", reason), f"{out_dir}/quarantine"),
+            lambda: write_rejects(refused.withColumn("reason", reason), f"{out_dir}/quarantine"),
         )
     return accepted
 
@@ -111,7 +111,7 @@ def write_load_reports(tables: Tables, out_dir: str, rules: Rules = STANDARD_RUL
         tables.students.sparkSession,
         lambda: write_summary(tables, f"{out_dir}/summary"),
         lambda: write_parquet(study_and_stress(tables, rules), f"{out_dir}/study_stress"),
-        lambda: write_parquet(orphan_rows(tables), f"{out_dir}/orphans"),
+        lambda: write_rejects(orphan_rows(tables), f"{out_dir}/orphans"),
     )
     return summary
 
@@ -174,7 +174,7 @@ def load_batch(records: DataFrame, store: RelationalStore, out_dir: str, batch:
             store.spark,
             lambda: merge_students(latest),
             lambda: append_children(latest),
-            lambda: write_parquet(without_id, f"{out_dir}/batch_quarantine/batch={batch}"),
+            lambda: write_rejects(without_id, f"{out_dir}/batch_quarantine/batch={batch}"),
         )
     return students
 

@@ -11,7 +11,7 @@ from rollbook.operators.dimensions import Dimension
 from rollbook.operators.joins import orphans
 from rollbook.operators.keys import duplicate_keys, require_no_violations
 from rollbook.plans.stores import Tables
-from rollbook.rules import is_plausible, plausible
+from rollbook.rules import STRESS_LEVELS, is_plausible, plausible
 from rollbook.schemas import FIELDS, LABELS, MEASURES
 from rollbook.session import run_each
 
@@ -72,14 +72,16 @@ def categories(records: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame
 
 
 def label_variants(records: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
-    """The labels that differ from a more frequent one only in case, outer spaces, Unicode form or invisible marks.
+    """The labels that differ from their usual spelling only in case, outer spaces, Unicode form or invisible marks.
 
-    Rules and dimensions compare text exactly, so each of these misses its cohort or gets a key of its own.
+    Rules and dimensions compare text exactly, so each of these misses its cohort or gets a key of its own. The usual
+    spelling is that of a standard stress level if any record has it, and otherwise the most frequent one.
     """
     labels = records.unpivot([], list(columns), "column_name", "label").dropna()
     counted = labels.groupBy("column_name", "label").agg(F.count("*").alias("record_count"))
     spellings = counted.withColumn("_folded", F.collate(F.trim("label"), "UNICODE_CI"))
-    usual = F.min_by("label", F.struct(-F.col("record_count"), "label")).alias("usual_label")
+    preference = F.struct(~F.col("label").isin(*STRESS_LEVELS), -F.col("record_count"), "label")
+    usual = F.min_by("label", preference).alias("usual_label")
     compared = spellings.join(spellings.groupBy("column_name", "_folded").agg(usual), ["column_name", "_folded"])
     return compared.where(F.col("label") != F.col("usual_label")).drop("_folded")
 

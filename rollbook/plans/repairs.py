@@ -12,7 +12,7 @@ from rollbook.plans.stores import RelationalStore
 from rollbook.rules import is_plausible, upper_limit
 from rollbook.schemas import LABELS, MEASURES, STUDENTS, WHOLE
 from rollbook.session import run_together
-from rollbook.sources.outputs import write_parquet
+from rollbook.sources.outputs import gathered, write_parquet
 
 MINUTES_PER_HOUR = 60.0
 PERCENT_PER_GRADE_POINT = 10.0
@@ -54,14 +54,15 @@ def purge_orphans(store: RelationalStore, out_dir: str) -> DataFrame:
     that an earlier one set aside.
     """
     tables = store.read()
-    report = write_parquet(orphan_rows(tables), f"{out_dir}/orphans", replace=False)
+    report = write_parquet(gathered(orphan_rows(tables)), f"{out_dir}/orphans", replace=False)
 
     def ids_in(name: str) -> DataFrame:
         return report.where(F.col("child_table") == name).select(F.col("child_id").alias(FOREIGN_KEYS[name].own_id))
 
     def set_aside(name: str) -> None:
         table, own_id = store.tables[name], FOREIGN_KEYS[name].own_id
-        write_parquet(table.read().join(ids_in(name), own_id, "left_semi"), f"{out_dir}/purged/{name}", replace=False)
+        purged = table.read().join(ids_in(name), own_id, "left_semi")
+        write_parquet(gathered(purged), f"{out_dir}/purged/{name}", replace=False)
         table.replace(delete_keys(table.read(), ids_in(name), own_id))
 
     def clear_genders() -> None:

@@ -101,9 +101,11 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_variants(read_table(spark, data_dir, "student_records"))
 
 
+_INVISIBLE = r"[\x00-\x08\x0E-\x1F\x7F\p{Cf}]"
 LABEL_VARIANTS_SQL = f"""
 SELECT column_name, category AS label, record_count, first_value(category) OVER (
-    PARTITION BY column_name, lower(nfc_normalize(trim(category, ' '))) ORDER BY record_count DESC, category
+    PARTITION BY column_name, lower(nfc_normalize(regexp_replace(trim(category, ' '), '{_INVISIBLE}', '', 'g')))
+    ORDER BY category IN ('Low', 'Moderate', 'High') DESC, record_count DESC, category
 ) AS usual_label
 FROM ({CATEGORIES_SQL}) QUALIFY label <> usual_label
 """

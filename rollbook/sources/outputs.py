@@ -27,6 +27,16 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """The few rows that a filter left of a large table, in as many tasks as they need rather than a file per task."""
+    return rows.hint("rebalance")
+
+
+def write_rejects(rows: DataFrame, folder: str) -> DataFrame:
+    """A Parquet table of the rows that a job sets aside or reports, which are usually few but needn't be."""
+    return write_parquet(gathered(rows), folder)
+
+
 def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     """One JSON object per line, with null fields written out."""
     replacing(rows, folder).json(folder)

@@ -13,6 +13,7 @@ from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import DOC_FEED, FIELDS, NUMBER, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
 from rollbook.scratch import pin
 from rollbook.session import run_together
+from rollbook.sources.outputs import gathered
 from rollbook.sources.stored_table import StoredTable
 from rollbook.streaming import runner
 
@@ -60,7 +61,7 @@ class GradeFeed:
         run_together(
             self.spark,
             lambda: self.feed.append(valid.select(*self.feed.schema.names), batch=batch),
-            lambda: self.quarantine.append(invalid, batch=batch),
+            lambda: self.quarantine.append(gathered(invalid), batch=batch),
         )
 
 

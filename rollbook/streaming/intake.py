@@ -8,6 +8,7 @@ from rollbook.operators.numbering import number_lines
 from rollbook.plans.csv_intake import check_lines, ledger, split_checked
 from rollbook.schemas import RECORD, TEXT, WHOLE, struct, types_of
 from rollbook.session import cached, run_together
+from rollbook.sources.outputs import gathered
 from rollbook.sources.stored_table import StoredTable
 from rollbook.streaming import runner
 
@@ -42,6 +43,6 @@ class CsvIntake:
             run_together(
                 self.spark,
                 lambda: self.records.append(loaded, batch=batch),
-                lambda: self.quarantine.append(rejected, batch=batch),
+                lambda: self.quarantine.append(gathered(rejected), batch=batch),
             )
             self.ledger.append(ledger(lines, checked), batch=batch)

@@ -18,7 +18,7 @@ from rollbook.schemas import DOC_STORE_FILES, FIELDS, GENDERS, STUDENT_DOCS, STU
 from rollbook.sources.catalog import publish_tables, withdraw_tables
 from rollbook.sources.csv_files import read_csv, read_lines, stack_exports, write_csv
 from rollbook.sources.layout import write_clustered
-from rollbook.sources.outputs import write_parquet
+from rollbook.sources.outputs import write_parquet, write_rejects
 from rollbook.sources.tables import read_table
 from tests.made_up import write_tables
 from tests.support import NAN, bag, column, duck, frame, settings
@@ -100,6 +100,11 @@ def test_an_output_replaces_only_an_earlier_output(spark, tmp_path, out):
     assert Path(precious, "thesis.txt").read_text() == "keep"
 
 
+def test_a_few_rejects_from_many_tasks_make_one_file(spark, out):
+    rejects = write_rejects(spark.range(0, 4000, 1, 40).where("id % 100 = 0"), out)
+    assert (rejects.count(), len(rejects.inputFiles())) == (40, 1)
+
+
 def test_exported_json_parses_back_to_the_records(spark, data_dir):
     exported = {row.record_no: json.loads(row.doc_json) for row in records_to_json(spark, data_dir).collect()}
     records = duck(data_dir, f"FROM {RECORDS} WHERE student_id IS NOT NULL").to_pylist()

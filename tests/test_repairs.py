@@ -22,6 +22,8 @@ def records(spark, name, values):
         ("grades", [10.0, 85.0, 11.0, 101.0, -1.0, None], [10.0, 8.5, None, None, None, None]),
         ("sleep_hours_per_day", [24.0, 450.0, 25.0, 1441.0, 0.0], [24.0, 7.5, None, None, 0.0]),
         ("stress_level", ["High", "High", " high", "Medium", None], ["High", "High", "High", "Medium", None]),
+        ("stress_level", ["LOW", "LOW", "Low"], ["Low", "Low", "Low"]),
+        ("gender", ["female", "female", "Female", "\N{ZERO WIDTH SPACE}female"], ["female"] * 4),
     ],
 )
 def test_repairs_are_made_and_named(spark, out, name, given, mended):
