@@ -15,6 +15,7 @@ from rollbook.functions.csv_text import split_fields
 from rollbook.functions.numbers import mark_to_null, parse_decimal, parse_integer
 from rollbook.functions.values import holds
 from rollbook.operators.joins import lookup_join
+from rollbook.scratch import pin
 
 BAD_HEADER, BAD_SHAPE = "bad_header", "bad_shape"
 
@@ -67,8 +68,9 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    return first_lines.select("file_id", split_fields(F.col("line_text")).alias("_names"))
+    """The fields of each file's header. They are pinned, since every use would otherwise scan all lines for them."""
+    first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")).select("file_id", "line_text")
+    return pin(first_lines.hint("rebalance")).select("file_id", split_fields(F.col("line_text")).alias("_names"))
 
 
 def _matches(name: str) -> Column:
@@ -77,9 +79,10 @@ def _matches(name: str) -> Column:
 
 
 def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    later_lines = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    with_layout = lookup_join(later_lines, layouts, "file_id", "left", row_id=["line_no"])
-    return with_layout.withColumn("_fields", split_fields(F.col("line_text")))
+    # Filtering after the join leaves a search for large files nothing to read but their ids.
+    with_layout = lookup_join(lines, layouts, "file_id", "left", row_id=["line_no"])
+    later_lines = with_layout.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    return later_lines.withColumn("_fields", split_fields(F.col("line_text")))
 
 
 def _fits() -> Column:

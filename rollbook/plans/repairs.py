@@ -49,9 +49,9 @@ def _in_usual_unit(name: str) -> Column:
 def purge_orphans(store: RelationalStore, out_dir: str) -> DataFrame:
     """Make the store's foreign keys hold. Returns per child table its `orphan_count` before and `row_count` after.
 
-    Grades and activities of unknown students move to `purged/<table>`, from where they can be appended again. A student
-    with an unknown gender id stays, with none. Each purge needs a folder of its own, so that none overwrites the rows
-    that an earlier one set aside.
+    Grades and activities of unknown students move to `purged/<table>`, so that a mistaken purge loses nothing. A
+    student with an unknown gender id stays, with none. Each purge needs a folder of its own, so that none overwrites
+    the rows that an earlier one set aside.
     """
     tables = store.read()
     report = write_parquet(gathered(orphan_rows(tables)), f"{out_dir}/orphans", replace=False)
