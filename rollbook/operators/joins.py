@@ -75,7 +75,7 @@ def join_children(parents: DataFrame, children: Sequence[Child], key: str) -> Da
         for no, axis in axes.items():
             slices = _own_slice(key, plan[no], children[no].row_id) if no == own else _every_slice(key, plan[no])
             rows = rows.withColumn(axis, slices)
-        return rows.repartition(partitions, *cell)
+        return rows.repartition(partitions, *cell) if partitions else rows
 
     joined = on_grid(parents, None)
     for no, child in enumerate(children):

@@ -65,9 +65,13 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
 
 
 class JoinGrid(NamedTuple):
-    """How to spread a join of several tables: over how many tasks, and per table, into how many slices per hot key."""
+    """How to spread a join of several tables: over how many tasks, and per table, into how many slices per hot key.
 
-    partitions: int
+    `partitions` is None if the join adds too few rows to mislead adaptive execution. Otherwise it is the session's
+    number of shuffle partitions, since Spark would answer any lower one with a second shuffle.
+    """
+
+    partitions: int | None
     slices: list[dict[Hashable, int]]
 
 
@@ -80,28 +84,29 @@ def plan_grid(children: Sequence[DataFrame], key: str) -> JoinGrid:
     """
     spark = children[0].sparkSession
     partitions, min_rows = _limits(spark)
-    # The total and the keys that might be hot come from one pass; only then is it known which of them are.
+    # The totals and the keys that might be hot come from one pass; only then is it known which of them are.
     observation = Observation()
-    sizes = _join_sizes(children, key).observe(observation, F.sum("_output").alias("total"))
-    large = pin(sizes.where(F.col("_output") > min_rows))
-    total = observation.get.get("total") or 0
-    slice_rows = max(total / partitions, min_rows)
+    sizes = _join_sizes(children, key).observe(observation, F.sum("_input").alias("in"), F.sum("_output").alias("out"))
+    large = pin(sizes.where(F.col("_output") > min_rows).drop("_input"))
+    total_in, total_out = (observation.get.get(name) or 0 for name in ("in", "out"))
+    slice_rows = max(total_out / partitions, min_rows)
 
     slices = [{} for _ in children]
     for value, row_counts, output_rows in large.where(F.col("_output") > slice_rows).collect():
         for of_child, count in zip(slices, _axis_lengths(row_counts, cells=_slices(output_rows, slice_rows))):
             if count > 1:
                 of_child[value] = count
-    worthwhile = max(spark.sparkContext.defaultParallelism, math.ceil(total / min_rows))
-    return JoinGrid(min(partitions, worthwhile), slices)
+    multiplies = total_out - total_in > min_rows * spark.sparkContext.defaultParallelism
+    return JoinGrid(partitions if multiplies or any(slices) else None, slices)
 
 
 def _join_sizes(children: Sequence[DataFrame], key: str) -> DataFrame:
-    """Per key: its `_row_counts` in the tables, and the `_output` rows of their left join."""
+    """Per key: its `_row_counts` in the tables, their sum as `_input`, and the `_output` rows of their left join."""
     keys = reduce(DataFrame.union, (rows.select(key, F.lit(no).alias("_no")) for no, rows in enumerate(children)))
     counts = [F.count_if(F.col("_no") == no) for no in range(len(children))]
     output = math.prod(F.greatest(count.cast("double"), F.lit(1.0)) for count in counts)
-    return keys.dropna().groupBy(key).agg(F.array(*counts).alias("_row_counts"), output.alias("_output"))
+    per_key = keys.dropna().groupBy(key)
+    return per_key.agg(F.array(*counts).alias("_row_counts"), sum(counts).alias("_input"), output.alias("_output"))
 
 
 def _axis_lengths(row_counts: Sequence[int], cells: int) -> list[int]:

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from rollbook.operators.skew import HOT_KEY_ROWS_SETTING
 from rollbook.plans import integration, json_intake
 from rollbook.plans.stores import Tables
 from rollbook.queries import documents, extracts, summaries
 from rollbook.queries.integration import mean_grade_by_stress
 from rollbook.queries.reports import hours_by_gender_and_stress
 from rollbook.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def operators(rows) -> list[str]:
@@ -55,9 +56,13 @@ def test_a_top_twenty_sorts_nothing_else(spark, awkward_dir, query):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_the_combined_rows_are_never_shuffled_after_they_multiply(spark, as_if_large, awkward_dir):
+@pytest.mark.parametrize("partitions, hot_rows", [("8", "1"), ("200", "500"), ("200", "50000")])
+def test_the_combined_rows_are_never_shuffled_after_they_multiply(
+    spark, as_if_large, awkward_dir, partitions, hot_rows
+):
     tables, stored = Tables.from_folder(spark, awkward_dir), read_table(spark, awkward_dir, "student_docs")
-    shuffled = re.findall(r"\) Exchange\nInput[^\n]*", plan_of(integration.combine(tables, stored, stored)))
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions, HOT_KEY_ROWS_SETTING: hot_rows}):
+        shuffled = re.findall(r"\) Exchange\nInput[^\n]*", plan_of(integration.combine(tables, stored, stored)))
     assert sum("activity_id" in columns for columns in shuffled) == 1
     assert sum("grade_id" in columns for columns in shuffled) == 1
 
