@@ -16,7 +16,8 @@ from rollbook.plans.cohorts import write_cohorts
 from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import FIELDS, RECORD, TEXT, WHOLE, struct, types_of
-from rollbook.session import cached, run_together
+from rollbook.scratch import pin, scratch_scope
+from rollbook.session import run_together
 from rollbook.sources.outputs import write_rejects
 from rollbook.sources.stored_table import StoredTable
 
@@ -95,19 +96,20 @@ def append_and_prune(
     return counts | {"removed": grown - remaining, "remaining": remaining}
 
 
+@scratch_scope()
 def upsert_messages(collection: StoredTable, messages: DataFrame, out_dir: str) -> DataFrame:
     """Let each student's latest valid message replace all of their documents in a `TRACED_DOCS` collection.
 
     Invalid messages go to `quarantine`. Returns the merged collection as stored.
     """
-    with cached(check_messages(messages.dropDuplicates(["message_id"]))) as checked:
-        valid, invalid = split_checked(checked)
-        latest = traced(last_per_key(valid, ["student_id"], ["sent_at", "message_id"]), "feed", "message_id")
-        senders = valid.select("student_id").distinct()
-        untouched = lookup_join(collection.read(), senders, "student_id", "left_anti", row_id=["source_id"])
-        merged, _ = run_together(
-            collection.spark,
-            lambda: collection.replace(untouched.unionByName(latest)),
-            lambda: write_rejects(invalid, f"{out_dir}/quarantine"),
-        )
+    checked = pin(check_messages(messages.dropDuplicates(["message_id"])))
+    valid, invalid = split_checked(checked)
+    latest = traced(last_per_key(valid, ["student_id"], ["sent_at", "message_id"]), "feed", "message_id")
+    senders = valid.select("student_id").distinct()
+    untouched = lookup_join(collection.read(), senders, "student_id", "left_anti", row_id=["source_id"])
+    merged, _ = run_together(
+        collection.spark,
+        lambda: collection.replace(untouched.unionByName(latest)),
+        lambda: write_rejects(invalid, f"{out_dir}/quarantine"),
+    )
     return merged

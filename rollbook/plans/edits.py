@@ -11,7 +11,8 @@ from rollbook.plans.stores import Tables
 from rollbook.plans.summaries import with_child_totals
 from rollbook.rules import STANDARD_EDITS, Edits, Student
 from rollbook.schemas import STUDENTS
-from rollbook.session import cached, run_together
+from rollbook.scratch import pin, scratch_scope
+from rollbook.session import run_together
 from rollbook.sources.outputs import write_parquet
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 
@@ -59,19 +60,20 @@ def with_edits(students: DataFrame, edits: Edits = STANDARD_EDITS) -> DataFrame:
     return delete_where(updated, F.col("student_id") == edits.trial_student.student_id)
 
 
+@scratch_scope()
 def insert_students(students: StoredTable, changes: DataFrame, out_dir: str) -> DataFrame:
     """Append the earliest insert of each new id, and write all other inserts to `refused`. Returns the added rows."""
     inserts = changes.where(STUDENT_LOG.is_kind(INSERT))
     earliest = first_per_key(_of_kind(changes, INSERT), ["student_id"], STUDENT_LOG.order)
     stored_ids = students.read().select("student_id")
-    with cached(earliest.join(stored_ids, "student_id", "left_anti")) as accepted:
-        require_keys({"students.student_id": stored_ids.union(accepted.select("student_id"))})
-        refused = inserts.dropDuplicates(["change_id"]).join(accepted, "change_id", "left_anti")
-        added, _ = run_together(
-            students.spark,
-            lambda: students.append(accepted.select(*STUDENTS.names)),
-            lambda: write_parquet(refused, f"{out_dir}/refused"),
-        )
+    accepted = pin(earliest.join(stored_ids, "student_id", "left_anti"))
+    require_keys({"students.student_id": stored_ids.union(accepted.select("student_id"))})
+    refused = inserts.dropDuplicates(["change_id"]).join(accepted, "change_id", "left_anti")
+    added, _ = run_together(
+        students.spark,
+        lambda: students.append(accepted.select(*STUDENTS.names)),
+        lambda: write_parquet(refused, f"{out_dir}/refused"),
+    )
     return added
 
 

@@ -12,7 +12,8 @@ from rollbook.operators.keys import last_per_key
 from rollbook.operators.numbering import number_rows
 from rollbook.plans.csv_intake import Intake
 from rollbook.schemas import FIELDS, RECORD
-from rollbook.session import cached, run_together
+from rollbook.scratch import pin, scratch_scope
+from rollbook.session import run_together
 from rollbook.sources.outputs import write_json_lines, write_lines, write_rejects
 
 LOADED = "loaded"
@@ -41,13 +42,15 @@ def split_checked(checked: DataFrame) -> Intake:
     return Intake(checked.where(is_loaded).drop("doc_json", "status"), checked.where(~is_loaded).drop(*FIELDS))
 
 
+@scratch_scope()
 def load_messages(messages: DataFrame, out_dir: str) -> Intake:
     """Replace the JSON Lines collection `documents` and the table `quarantine`, taking each message once."""
     once = messages.select("message_id", "doc_json").dropDuplicates(["message_id"])
-    with cached(check_messages(once)) as checked:
-        return _store(split_checked(checked), out_dir)
+    checked = pin(check_messages(once))
+    return _store(split_checked(checked), out_dir)
 
 
+@scratch_scope()
 def import_store_files(files: DataFrame, out_dir: str, collection: str = DEFAULT_COLLECTION) -> Intake:
     """Import one collection from store files, given as `file_id` and `file_text`, as JSON Lines.
 
@@ -62,16 +65,16 @@ def import_store_files(files: DataFrame, out_dir: str, collection: str = DEFAULT
     opened = parsed.select("file_id", store.alias("_store"), F.when(store.isNull(), F.col("file_text")).alias("_text"))
     entries = F.posexplode_outer(json_text.store_entries(F.col("_store"), collection)).alias("_place", "_entry")
 
-    # Entries are cached rather than files, thousands of which would share one buffer of the cache.
-    with cached(opened.select("file_id", "_text", entries)) as cut:
-        keyed = cut.dropna(subset=["_place"]).select("file_id", "_place", "_entry")
-        keyed = keyed.withColumn("doc_key", json_text.entry_key(F.col("_entry")))
-        latest = last_per_key(keyed, ["file_id", "doc_key"], ["_place"]).where(json_text.is_document(F.col("_entry")))
-        documents = latest.withColumn("_document", json_text.entry_document(F.col("_entry"), RECORD)).select(
-            "file_id", "doc_key", *json_text.typed_fields(F.col("_document"), RECORD)
-        )
-        unreadable = cut.select("file_id", F.col("_text").alias("file_text")).dropna()
-        return _store(Intake(documents, unreadable), out_dir)
+    # Entries are pinned rather than files, thousands of which would share one buffer when read back.
+    cut = pin(opened.select("file_id", "_text", entries))
+    keyed = cut.dropna(subset=["_place"]).select("file_id", "_place", "_entry")
+    keyed = keyed.withColumn("doc_key", json_text.entry_key(F.col("_entry")))
+    latest = last_per_key(keyed, ["file_id", "doc_key"], ["_place"]).where(json_text.is_document(F.col("_entry")))
+    documents = latest.withColumn("_document", json_text.entry_document(F.col("_entry"), RECORD)).select(
+        "file_id", "doc_key", *json_text.typed_fields(F.col("_document"), RECORD)
+    )
+    unreadable = cut.select("file_id", F.col("_text").alias("file_text")).dropna()
+    return _store(Intake(documents, unreadable), out_dir)
 
 
 def export_json(records: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.plans.summaries import study_and_stress, write_summary
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, RECORD, STUDENT_RECORDS, STUDENTS
-from rollbook.session import cached, run_together
+from rollbook.scratch import pin, scratch_scope
+from rollbook.session import run_together
 from rollbook.sources.csv_files import read_csv, read_lines
 from rollbook.sources.outputs import write_parquet, write_rejects
 from rollbook.sources.stored_table import StoredTable, batch_name
@@ -51,6 +52,7 @@ def read_records(spark: SparkSession, path: str, *, multiline: bool = False) ->
     return without_blanks(number_in_file_order(read_csv(spark, path, RECORD, multiline=multiline), "record_no"))
 
 
+@scratch_scope()
 def accept_csv(spark: SparkSession, path: str, out_dir: str, options: IntakeOptions = STANDARD_INTAKE) -> DataFrame:
     """Read a student CSV and pass it through `accept_records`. Lines that are checked one by one go to `lines`."""
     if options.by_line:
@@ -63,6 +65,7 @@ def accept_csv(spark: SparkSession, path: str, out_dir: str, options: IntakeOpti
     return accept_records(records, out_dir)
 
 
+@scratch_scope()
 def accept_records(records: DataFrame, out_dir: str) -> DataFrame:
     """Write each student's first record to `accepted`, and all other records to `quarantine` with a reason.
 
@@ -71,13 +74,13 @@ def accept_records(records: DataFrame, out_dir: str) -> DataFrame:
     """
     first = records.dropna(subset=["student_id"]).groupBy("student_id").agg(F.min("record_no").alias("record_no"))
     reason = F.when(F.col("student_id").isNull(), "no_student_id").otherwise("repeated_student_id")
-    with cached(records.join(_in_load_order(first.select("record_no")), "record_no", "left")) as judged:
-        kept, refused = judged.dropna(subset=["load_no"]), judged.where(F.col("load_no").isNull()).drop("load_no")
-        accepted, _ = run_together(
-            records.sparkSession,
-            lambda: write_parquet(GENDER.attach(kept, GENDER.build(kept)), f"{out_dir}/accepted"),
-            lambda: write_rejects(refused.withColumn("reason", reason), f"{out_dir}/quarantine"),
-        )
+    judged = pin(records.join(_in_load_order(first.select("record_no")), "record_no", "left"))
+    kept, refused = judged.dropna(subset=["load_no"]), judged.where(F.col("load_no").isNull()).drop("load_no")
+    accepted, _ = run_together(
+        records.sparkSession,
+        lambda: write_parquet(GENDER.attach(kept, GENDER.build(kept)), f"{out_dir}/accepted"),
+        lambda: write_rejects(refused.withColumn("reason", reason), f"{out_dir}/quarantine"),
+    )
     return accepted
 
 
@@ -139,6 +142,7 @@ def extend_genders(records: DataFrame, genders: StoredTable, batch: str | None =
     return GENDER.attach(records, genders.read())
 
 
+@scratch_scope()
 def append_activities(records: DataFrame, activities: StoredTable, batch: str | None = None) -> None:
     """Append one row per record with a student id, continuing the table's ids in `record_no` order."""
     known = records.dropna(subset=["student_id"]).select("record_no", "student_id", *DAILY_HOURS)
@@ -150,6 +154,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     return last_per_key(records.dropna(subset=["student_id"]), ["student_id"], ["record_no"])
 
 
+@scratch_scope()
 def load_batch(records: DataFrame, store: RelationalStore, out_dir: str, batch: str | None = None) -> DataFrame:
     """Merge a batch into the store, and return all students with their `outcome`: inserted, replaced or kept.
 
@@ -169,13 +174,13 @@ def load_batch(records: DataFrame, store: RelationalStore, out_dir: str, batch:
         for table, child_rows in ((store.student_grades, _grade_rows), (store.daily_activities, _activity_rows)):
             table.append(child_rows(numbered, next_id(table.read(), table.schema.names[0])), batch=batch)
 
-    with cached(latest_records(records)) as latest:
-        students, *_ = run_together(
-            store.spark,
-            lambda: merge_students(latest),
-            lambda: append_children(latest),
-            lambda: write_rejects(without_id, f"{out_dir}/batch_quarantine/batch={batch}"),
-        )
+    latest = pin(latest_records(records))
+    students, *_ = run_together(
+        store.spark,
+        lambda: merge_students(latest),
+        lambda: append_children(latest),
+        lambda: write_rejects(without_id, f"{out_dir}/batch_quarantine/batch={batch}"),
+    )
     return students
 
 

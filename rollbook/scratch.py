@@ -32,7 +32,10 @@ def job_dir(spark: SparkSession, out_dir: str | None) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block on leaving it. DataFrames that read them must not outlive it."""
+    """Free the scratch folders made inside the block on leaving it. DataFrames that read them must not outlive it.
+
+    It also serves as a decorator, for a job that returns only what it has stored.
+    """
     made: list[NewFolder] = []
     token = _scope.set(made)
     try:

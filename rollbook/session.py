@@ -48,7 +48,10 @@ def run_each(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for all actions inside the block. Lost blocks are rebuilt from lineage."""
+    """Compute rows once for all actions inside the block. Lost blocks are rebuilt from lineage.
+
+    This is for parsed scans. After a shuffle, use `pin`: a cache would keep every shuffle partition, however small.
+    """
     rows.persist()
     try:
         yield rows

@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.operators.columns import without_nan
 from rollbook.operators.keys import KeyViolation, require_keys
-from rollbook.plans import csv_intake, documents, edits, extracts, integration, loading, summaries
+from rollbook.plans import csv_intake, documents, edits, extracts, integration, json_intake, loading, summaries
 from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.queries.documents import counseling_cohort
@@ -19,7 +19,7 @@ from rollbook.rules import Edits, Rules, Student
 from rollbook.schemas import RECORD, STUDENT_RECORDS, STUDENTS
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.sources.tables import read_table
-from tests.support import NAN, assert_matches_sql, bag, column, frame
+from tests.support import NAN, assert_matches_sql, bag, column, frame, settings
 
 
 @pytest.fixture
@@ -161,6 +161,18 @@ def test_merging_messages_twice_changes_nothing(spark, table, out, assert_stored
     assert_stored("quarantine", f"SELECT {columns} FROM {sql.MESSAGES} WHERE student_id IS NULL")
 
 
+def test_small_batches_write_few_files_however_many_shuffle_partitions_there_are(spark, students, table, tables, out):
+    store, records = RelationalStore(spark, f"{out}/store", tables), table("student_records")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        written = [
+            json_intake.load_messages(table("doc_feed"), f"{out}/feed").loaded,
+            edits.insert_students(students, table("student_changes"), out),
+            loading.accept_records(records, out),
+            loading.load_batch(records, store, out),
+        ]
+    assert [len(rows.inputFiles()) for rows in written] == [1] * len(written)
+
+
 def test_cohort_rules_are_parameters(spark, awkward_dir):
     listed = counseling_cohort(spark, awkward_dir, Rules(counseling_levels=("Low",)))
     assert set(column(listed, "stress_level")) == {"Low"}
