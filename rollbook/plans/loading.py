@@ -56,8 +56,7 @@ def read_records(spark: SparkSession, path: str, *, multiline: bool = False) ->
 def accept_csv(spark: SparkSession, path: str, out_dir: str, options: IntakeOptions = STANDARD_INTAKE) -> DataFrame:
     """Read a student CSV and pass it through `accept_records`. Lines that are checked one by one go to `lines`."""
     if options.by_line:
-        readable = load_lines(read_lines(spark, path), f"{out_dir}/lines").loaded
-        records = number_rows(readable, "record_no", ["file_id", "line_no"]).select(*STUDENT_RECORDS.names)
+        records = _readable_records(spark, path, f"{out_dir}/lines")
     else:
         records = read_records(spark, path, multiline=options.multiline)
     if options.strict:
@@ -184,6 +183,14 @@ def load_batch(records: DataFrame, store: RelationalStore, out_dir: str, batch:
     return students
 
 
+def _readable_records(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """The valid lines as records. If there are none, the load fails rather than replace a store by nothing."""
+    readable = load_lines(read_lines(spark, path), out_dir).loaded
+    if readable.isEmpty():
+        raise ValueError(f"no line of {path} can be loaded; the reasons are in {out_dir}/quarantine")
+    return number_rows(readable, "record_no", ["file_id", "line_no"]).select(*STUDENT_RECORDS.names)
+
+
 def _in_load_order(records: DataFrame) -> DataFrame:
     return number_rows(records, "load_no", ["record_no"])
 

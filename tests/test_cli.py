@@ -68,6 +68,13 @@ def test_dirty_deliveries_are_run_line_by_line_and_then_queried(spark, rollbook,
     assert statuses == {9: "agree", 5: "relational_only", 3: "agree"}
 
 
+@pytest.mark.parametrize("options, complaint", [([], "can be loaded"), (["--multiline"], "line by line")])
+def test_an_unreadable_delivery_leaves_the_store_as_it_was(spark, rollbook, capsys, file, out, options, complaint):
+    rollbook("load", file("good.csv", HEADER + "4,6,1,8,2,1,Low,F,7\n"), out)
+    assert main(["load", str(file("other.csv", "id,mark\n4,7\n")), out, "--by-line", *options]) == 1
+    assert complaint in capsys.readouterr().err and RelationalStore(spark, out).students.count() == 1
+
+
 @pytest.mark.parametrize("options, stored", [([], 1), (["--no-edits"], 2)])
 def test_the_standard_edits_can_be_left_out(rollbook, file, out, options, stored):
     students = file("students.csv", HEADER + "1,6,1,8,2,1,Low,F,7\n2001,4,1,8,2,1,Low,M,3\n")
@@ -142,6 +149,11 @@ def test_a_query_keeps_its_model_in_a_new_folder_only(rollbook, capsys, file, aw
     assert "exists already" in capsys.readouterr().err
 
 
+def test_a_missing_model_is_reported_without_a_traceback(spark, capsys, file, out):
+    assert main(["score", out, str(file("new.csv", HEADER))]) == 1
+    assert "no saved model" in capsys.readouterr().err
+
+
 def test_the_help_and_the_readme_explain_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
