@@ -1 +1,8 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library imports them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code with them, so it needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

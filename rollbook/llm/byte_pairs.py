@@ -51,7 +51,7 @@ class WordwiseEncoder:
         return [spellings.take(rows[row]).values for row in range(len(rows))]
 
     def _spell(self, words: Ragged, dtype: np.dtype) -> Ragged:
-        """The ids of each word. Words that open with a space are encoded in a row, and parted by their tokens' widths."""
+        """The ids of each word. Those that open with a space are encoded in a row, and parted by token widths."""
         apart = ~_spaces_before_words(words)[words.offsets]
         apart[::_WORDS_PER_CALL] = True
         bounds, data = words.offsets[apart].tolist(), words.values.tobytes()

@@ -19,7 +19,9 @@ from rollbook.llm.texts import Ragged, text_slices
 # The more text is encoded at once, the more often its words repeat.
 _ENCODED_BYTES = 16 << 20
 _CHUNKS = "doc_id long, text_key long, salt long, start long, doc_tokens long, ids binary"
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+)
 
 
 @dataclass(frozen=True)

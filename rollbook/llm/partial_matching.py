@@ -59,7 +59,7 @@ def score_by_partial_matching(
         levels = _levels(shard["key"].to_numpy(), shard["learned"].to_numpy(), pairs, order)
         return pa.table({"key": shard["key"], "uses": shard["uses"], "score": _log_probabilities(levels)})
 
-    # Contexts that end in the same two bytes form a subtree, of at most 256 ** (order - 1) keys, that a shard has whole.
+    # A shard has whole subtrees: the at most 256 ** (order - 1) keys whose contexts end in the same two bytes.
     shards = max(4 * shuffle_partitions(documents), int(sizes.sum()) // _KEYS_PER_SHARD)
     sharded = counts.withColumn("shard", bucket_of(shards, F.col("key").bitwiseAND(0xFFFF00)))
     table = pin(sharded.groupBy("shard").applyInArrow(code, "key long, uses long, score double"))

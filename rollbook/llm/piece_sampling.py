@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
+from rollbook.llm.tables import broadcast_model
 from rollbook.llm.texts import ODD_MULTIPLIER, Ragged, changes, scramble, text_slices
 
 _SPACE_MARK = "▁"
@@ -83,7 +84,7 @@ class Vocabulary:
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """A unigram model's scores as they are. A BPE model has only whole merge ranks; Zipf's law turns those into odds."""
+    """A unigram model's scores as they are. A BPE model has only merge ranks, which Zipf's law turns into odds."""
     if not np.array_equal(scores, np.round(scores)):
         return scores
     odds = 1 / (np.searchsorted(np.sort(-scores), -scores) + 1)
@@ -147,7 +148,7 @@ def sample_pieces(
     characters without a piece become byte pieces. A null text gives null and an empty one no ids. Texts and words of
     any length are segmented whole. Other columns are ignored, no rows give no rows, and nothing is shuffled.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(rows.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, _SAMPLED_BYTES):
@@ -165,8 +166,7 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
 
     Control pieces, null ids and ids outside the vocabulary spell nothing. Bytes that aren't UTF-8 become U+FFFD.
     """
-    spellings = vocabulary.spellings
-    shared = rows.sparkSession.sparkContext.broadcast(spellings)
+    shared = broadcast_model(rows.sparkSession, vocabulary.spellings)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

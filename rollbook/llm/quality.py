@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.tables import broadcast_if_few, document_id, document_text
+from rollbook.llm.tables import broadcast_if_few, broadcast_model, document_id, document_text
 from rollbook.llm.texts import Ragged, changes, hash_spans, lower_ascii, ngram_hashes, scramble, text_slices, word_spans
 
 # A word's shape keeps the punctuation at its ends, but of letters only their case and of digits only that they are.
@@ -49,10 +49,8 @@ class QualityModel:
 
     def margins(self, texts: Ragged) -> np.ndarray:
         features = _features(texts, len(self.ratios))
-        scaled = self.ratios[features.values].astype(np.float64)
-        sums = Ragged(scaled * self.weights[features.values], features.offsets).reduce(np.add)
-        norms = np.sqrt(Ragged(scaled * scaled, features.offsets).reduce(np.add))
-        return np.divide(sums, norms, out=np.zeros(len(texts)), where=norms > 0) + self.bias
+        terms = _scaled(self.ratios, features.values, features.owners) * self.weights[features.values]
+        return Ragged(terms, features.offsets).reduce(np.add) + self.bias
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
@@ -87,39 +85,36 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
     return QualityModel(ratios, weights[:-1].astype(np.float32), float(weights[-1] * _BIAS_INPUT))
 
 
-def score_quality(documents: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
-    """Add a column, or replace it, with a score from 0 to 1 for each row's whole `text`; 0.5 or more means good.
+def quality_score(spark: SparkSession, model: QualityModel) -> Column:
+    """A score from 0 to 1 for a row's whole `text`; 0.5 or more means good.
 
-    A null or empty text has no n-grams and is scored by the bias. Equal texts score alike, and every row and every
-    other column stays. Nothing is shuffled.
+    A null or empty text has no n-grams and is scored by the bias. Equal texts score alike, and no other column counts.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(spark, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         margins = [shared.value.margins(data) for _, data in text_slices([pa.record_batch({"text": texts})])]
         return pa.array(0.5 + 0.5 * np.tanh(_SLOPE / 2 * np.concatenate([[], *margins])))
 
-    return documents.withColumn(name, score(document_text()))
+    return score(document_text())
 
 
 def fit_hinge(examples: list[np.ndarray], signs: list[float], ratios: np.ndarray, training: Training) -> np.ndarray:
     """Dual coordinate descent for the hinge loss (Hsieh et al., 2008). Returns the weights, with the bias's last.
 
-    An example lists its features; its vector is their ratios, scaled to unit length. Between passes over all examples,
-    only those are visited whose multipliers can still move.
+    An example lists its features. Between passes over all examples, only those are visited whose multipliers moved.
     """
     weights, duals = np.zeros(len(ratios) + 1), np.zeros(len(examples))
-    norms = [float(np.linalg.norm(ratios[features])) for features in examples]
     order, everyone = np.random.default_rng(0), range(len(examples))
     visited = everyone
     while True:
         steepest, movable = 0.0, []
         for row in order.permutation(visited).tolist():
             features = examples[row].astype(np.intp)
-            vector = ratios[features] * (signs[row] / (norms[row] or 1))
+            vector = signs[row] * _scaled(ratios, features)
             gradient = weights[features] @ vector + weights[-1] * signs[row] * _BIAS_INPUT - 1
-            dual = min(max(duals[row] - gradient / ((norms[row] > 0) + _BIAS_INPUT**2), 0), training.penalty)
+            dual = min(max(duals[row] - gradient / (vector @ vector + _BIAS_INPUT**2), 0), training.penalty)
             if step := dual - duals[row]:
                 weights[features] += step * vector
                 weights[-1] += step * signs[row] * _BIAS_INPUT
@@ -130,25 +125,38 @@ def fit_hinge(examples: list[np.ndarray], signs: list[float], ratios: np.ndarray
         visited = movable if steepest > training.tolerance else everyone
 
 
+def _scaled(ratios: np.ndarray, features: np.ndarray, owners: np.ndarray | int = 0) -> np.ndarray:
+    """The ratios of each text's features, with the even ones and the odd ones each scaled to unit length.
+
+    A long text has many more words than shapes, and would otherwise be judged by its words alone.
+    """
+    values, family = ratios[features].astype(np.float64), 2 * owners + (features & 1)
+    norms = np.sqrt(np.bincount(family, values * values))
+    return values / np.where(norms > 0, norms, 1)[family]
+
+
 def _features(texts: Ragged, size: int) -> Ragged:
-    """Each text's distinct n-grams of words and of word shapes. A shape also tells whether its word repeats the last."""
+    """Each text's distinct n-grams: of words as even numbers, and of word shapes as odd ones.
+
+    A shape also tells whether its word repeats the one before.
+    """
     starts, ends = word_spans(texts)
     words = hash_spans(lower_ascii(texts).values, starts.values, ends)
     fresh = changes(words) | changes(starts.owners)
     outline = _KIND_OF_BYTE[texts.values[starts.values]] * 256 + _KIND_OF_BYTE[texts.values[ends - 1]]
     shapes = scramble(2 * outline + fresh + 1)
     marked = []
-    for tokens, widths in ((words, _WORD_WIDTHS), (shapes, _SHAPE_WIDTHS)):
+    for family, (tokens, widths) in enumerate([(words, _WORD_WIDTHS), (shapes, _SHAPE_WIDTHS)]):
         for width in widths:
             grams = ngram_hashes(Ragged(tokens, starts.offsets), width)
-            marked.append(grams.owners * size + (grams.values.view(np.int64) & (size - 1)))
+            marked.append(grams.owners * size + (grams.values.view(np.int64) & (size - 2)) + family)
     marked = np.sort(np.concatenate(marked))
     marked = marked[changes(marked)]
     return Ragged((marked & (size - 1)).astype(np.int32), np.searchsorted(marked, np.arange(len(texts) + 1) * size))
 
 
 def _log_count_ratios(labelled: DataFrame, size: int, smoothing: float) -> np.ndarray:
-    """How much likelier each feature is in good texts than in bad ones; zero if it was in none, or a class is absent."""
+    """How much likelier each feature is in good texts than in bad; zero if it was in none, or a class is absent."""
     stripes = min(size, 256)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

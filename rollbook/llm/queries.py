@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.ball_tree import quantize, top_inner_products
+from rollbook.llm.jaccard_join import near_duplicate_groups
 from rollbook.llm.packing import pack_documents
 from rollbook.llm.partial_matching import score_by_partial_matching, score_by_word_counts
 from rollbook.llm.piece_sampling import Vocabulary, decode_pieces, sample_pieces
-from rollbook.llm.quality import fit_quality_model, score_quality
+from rollbook.llm.pii import find_personal_data
+from rollbook.llm.pii_rules import BASE_KINDS
+from rollbook.llm.pivot_index import near_duplicate_vectors
+from rollbook.llm.quality import fit_quality_model, quality_score
+from rollbook.llm.sharding import Balance, shard_documents
 from rollbook.llm.tables import read_corpus_table, tokenizer_file
+from rollbook.scratch import pin
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -18,6 +25,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def held_out_from_quality() -> Column:
+    """The third of the ids whose labels the quality classifier never sees."""
+    return in_fold(3, 1)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, its group, and whether it is the one that the group keeps."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def partial_matching_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a byte model and a word baseline, both learned from nine tenths."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(10, 0)
@@ -29,6 +46,18 @@ def partial_matching_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parity_sketch_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8 or more."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def label_propagation_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place among 40 shards of nearly equal bytes, with equal texts together where they fit."""
+    placed = shard_documents(read_corpus_table(spark, data_dir, "documents"), Balance(shards=40))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampled piece ids, and whether decoding them gives its text back."""
     vocabulary = Vocabulary.load(tokenizer_file(PIECE_FILE))
@@ -51,7 +80,28 @@ def cost_balanced_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from the labels of two thirds of the ids."""
-    documents, held_out = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(3, 1)
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), held_out_from_quality()
     model = fit_quality_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(spark, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as `kind:start:end`, with counts and a digest of the base spans."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2(listed(F.filter("spans", lambda span: span["base"])), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def ball_tree_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 50, the five others with the highest integer inner product."""
+    vectors = pin(quantize(read_corpus_table(spark, data_dir, "embeddings")))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)

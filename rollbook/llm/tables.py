@@ -1,7 +1,10 @@
 """The corpus tables of a data folder, and the few things that all operators do with DataFrames."""
 
 import os
+import pickle
+from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +43,29 @@ def bucket_of(count: int | Column, *columns: str | Column) -> Column:
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Count a narrow table, and broadcast it if it is small, so that texts joined to it needn't be shuffled."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def each_below(count: int | Column) -> Column:
+    """Repeat a row once for each number from 0 to `count` - 1; not at all if `count` is 0."""
+    count = F.lit(count).cast("long")
+    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+
+
+def deal_to_tiles(rows: DataFrame, partner_blocks: Column) -> DataFrame:
+    """Copy each row of a `block` to the tiles (low_block, high_block) in which it meets the first `partner_blocks`."""
+    paired = rows.withColumn("partner", each_below(partner_blocks))
+    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    return paired.withColumns(tile).drop("partner")
+
+
+@dataclass(frozen=True)
+class _WithItsCode:
+    value: object
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
