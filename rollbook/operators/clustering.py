@@ -1,28 +1,23 @@
 """k-means on a few number columns, in few passes over the table.
 
 MLlib's `KMeans` cannot be given starting centers from Python, so each of several starts would take dozens of passes.
-Here the starts are tried on a sample of fixed size, and the best is refined over all rows by grouped aggregates.
+Here all starts share each pass: they are seeded and tried together over all rows, and the tightest is then refined.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-_SAMPLE_ROWS, _STARTS, _SAMPLE_STEPS = 2000, 10, 20
-_MOST_PASSES = 100
+_STARTS, _TRIAL_PASSES, _MOST_PASSES = 6, 5, 300
 # A squared distance this small means that a row is its center.
 _ROUNDING_ERROR = 1e-18
 
 
 def nearest_center(columns: Sequence[str], centers: np.ndarray) -> Column:
     """The number, from 1, of the center nearest to the row. The lowest wins a tie."""
-    distances = _squared_distances(columns, centers)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    return _nearest(_squared_distances(columns, _literal(centers), len(centers)))
 
 
 def find_centers(
@@ -30,12 +25,12 @@ def find_centers(
 ) -> np.ndarray:
     """Centers for `nearest_center`, such that at most the share `unsettled` of rows lies nearer another group's mean.
 
-    No group is left empty while the rows have at least `count` distinct points.
+    No group is left empty while the rows have at least `count` distinct points. Raises `ArithmeticError` if the groups
+    don't settle.
     """
-    sample = rows.orderBy(F.xxhash64(row_id)).select(*columns).take(_SAMPLE_ROWS)
-    if not sample:
+    if rows.isEmpty():
         return np.zeros((count, len(columns)))
-    previous, centers = None, _best_start(np.array(sample, dtype=float), count)
+    previous, centers = None, _tightest(rows, columns, _seeds(rows, columns, row_id, count))
 
     for _ in range(_MOST_PASSES):
         groups = _regroup(rows, columns, centers, previous)
@@ -44,55 +39,73 @@ def find_centers(
             return previous
         empty = [index for index in range(count) if index not in groups]
         if empty and any(group.reach > _ROUNDING_ERROR for group in groups.values()):
-            previous = None
-            centers[empty[0]] = rows.orderBy(_distance(columns, centers).desc(), row_id).select(*columns).first()
+            previous, measured = None, _measured(rows, columns, centers[None])
+            centers[empty[0]] = measured.orderBy(F.desc("_distance"), row_id).select(*columns).first()
         else:
             previous = centers
             centers = np.array([groups[index].mean if index in groups else centers[index] for index in range(count)])
-    log.warning("k-means has not settled after %d passes", _MOST_PASSES)
-    return centers
+    raise ArithmeticError(f"k-means has not settled after {_MOST_PASSES} passes")
+
+
+def _seeds(rows: DataFrame, columns: Sequence[str], row_id: str, count: int) -> np.ndarray:
+    """The centers of each start, drawn as in k-means++ (Arthur and Vassilvitskii, 2007) with one pass per center.
+
+    Each row waits an exponential time whose rate is its squared distance from the centers so far, and the first wins.
+    """
+    starts = np.empty((_STARTS, 0, len(columns)))
+    for number in range(count):
+        measured = _measured(rows, columns, starts if number else np.zeros((_STARTS, 1, len(columns))))
+        lot = (F.shiftrightunsigned(F.xxhash64(row_id, "_start", F.lit(number)), 12) + 0.5) / 2.0**52
+        haste = (F.col("_distance") if number else F.lit(1.0)) / -F.log(lot)
+        drawn = measured.groupBy("_start").agg(*(F.max_by(name, haste) for name in columns))
+        starts = np.concatenate([starts, np.array(sorted(drawn.collect()))[:, None, 1:]], axis=1)
+    return starts
+
+
+def _tightest(rows: DataFrame, columns: Sequence[str], starts: np.ndarray) -> np.ndarray:
+    """The start whose rows lie closest to their centers after a few passes."""
+    for _ in range(_TRIAL_PASSES):
+        groups = _measured(rows, columns, starts).groupBy("_start", "_number")
+        spreads = np.zeros(len(starts))
+        for start, number, spread, *mean in groups.agg(F.sum("_distance"), *map(F.avg, columns)).collect():
+            starts[start, number - 1] = mean
+            spreads[start] += spread
+    return starts[spreads.argmin()]
 
 
 def _regroup(
     rows: DataFrame, columns: Sequence[str], centers: np.ndarray, previous: np.ndarray | None
 ) -> dict[int, Row]:
     """Per center that has rows: their `size`, their `mean`, their farthest `reach` and how many `moved` there."""
-    number = nearest_center(columns, centers)
-    moved = F.lit(True) if previous is None else number != nearest_center(columns, previous)
-    groups = rows.groupBy(number.alias("number")).agg(
+    moved = F.lit(True) if previous is None else F.col("_number") != nearest_center(columns, previous)
+    measured = _measured(rows, columns, centers[None])
+    groups = measured.groupBy("_number").agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, columns)).alias("mean"),
-        F.max(_distance(columns, centers)).alias("reach"),
+        F.max("_distance").alias("reach"),
         F.count_if(moved).alias("moved"),
     )
-    return {group.number - 1: group for group in groups.collect()}
-
+    return {group["_number"] - 1: group for group in groups.collect()}
 
-def _distance(columns: Sequence[str], centers: np.ndarray) -> Column:
-    return F.array_min(_squared_distances(columns, centers))
 
+def _measured(rows: DataFrame, columns: Sequence[str], starts: np.ndarray) -> DataFrame:
+    """Each row once per `_start`, with the `_number` of its nearest center there and the squared `_distance` to it."""
+    each = rows.selectExpr("*", f"posexplode(array({', '.join(map(_literal, starts))})) AS (_start, _centers)")
+    distances = _squared_distances(columns, "_centers", starts.shape[1])
+    nearest = {"_number": _nearest(F.col("_distances")), "_distance": F.array_min("_distances")}
+    return each.withColumn("_distances", distances).withColumns(nearest)
 
-def _squared_distances(columns: Sequence[str], centers: np.ndarray) -> Column:
-    gaps = ([f"(`{name}` - {value!r}D)" for name, value in zip(columns, center)] for center in centers.tolist())
-    return F.array(*(F.expr(" + ".join(f"{gap} * {gap}" for gap in to_center)) for to_center in gaps))
 
+def _nearest(distances: Column) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
-def _best_start(points: np.ndarray, count: int) -> np.ndarray:
-    """The tightest of several runs on the sample, each seeded as in k-means++ (Arthur and Vassilvitskii, 2007)."""
-    random = np.random.default_rng(0)
 
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centers) ** 2).sum(axis=2)
+def _literal(centers: np.ndarray) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in centers.ravel().tolist())})"
 
-    def run() -> np.ndarray:
-        centers = random.choice(points, 1)
-        while len(centers) < count:
-            gaps = distances(centers).min(axis=1)
-            centers = np.vstack([centers, random.choice(points, p=gaps / gaps.sum() if gaps.any() else None)])
-        for _ in range(_SAMPLE_STEPS):
-            nearest = distances(centers).argmin(axis=1)
-            for index in np.unique(nearest):
-                centers[index] = points[nearest == index].mean(axis=0)
-        return centers
 
-    return min((run() for _ in range(_STARTS)), key=lambda centers: distances(centers).min(axis=1).sum())
+def _squared_distances(columns: Sequence[str], centers: str, count: int) -> Column:
+    """To each of `count` centers, which the SQL array `centers` lists one after the other."""
+    firsts = range(0, count * len(columns), len(columns))
+    gaps = ([f"(`{name}` - {centers}[{at}])" for at, name in enumerate(columns, first)] for first in firsts)
+    return F.array(*(F.expr(" + ".join(f"{gap} * {gap}" for gap in to_center)) for to_center in gaps))

@@ -43,24 +43,38 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Fit:
 def logistic(rows: DataFrame, features: Sequence[str], outcome: str) -> Fit:
     """The maximum-likelihood fit of a boolean column, by Newton's method in typically fewer than ten passes.
 
-    If the features separate the outcomes, the coefficients grow without end, and none are returned.
+    If the features separate the outcomes, the coefficients grow without end, and none are returned. A fit that doesn't
+    settle for any other reason raises `ArithmeticError`.
     """
     terms, solution = _terms(features), np.zeros(len(features) + 1)
     for _ in range(_MOST_STEPS):
-        margin = " + ".join(f"{value!r}D * {term}" for value, term in zip(solution.tolist(), terms))
+        margin = _weighted_sum(solution, terms)
         # The margin is capped so that a weight, which the residual is divided by, never becomes zero.
         chances = rows.selectExpr("*", f"1 / (1 + exp(-greatest(least({margin}, 35D), -35D))) AS _chance")
         weighted = chances.selectExpr("*", "_chance * (1 - _chance) AS _weight")
         count, sums = _product_sums(weighted, [*terms, f"(double(`{outcome}`) - _chance) / _weight"], "_weight")
         if not count:
-            break
+            return Fit(dict.fromkeys((INTERCEPT, *features)), 0)
         step = _solve(sums)
         solution += step
         if np.abs(step).max() < _LAST_STEP:
             return Fit(dict(zip((INTERCEPT, *features), solution.tolist())), count)
+    if not any(_separates(rows, _weighted_sum(direction, terms), outcome) for direction in (solution, step)):
+        raise ArithmeticError(f"the logistic fit has not settled after {_MOST_STEPS} steps")
     return Fit(dict.fromkeys((INTERCEPT, *features)), count)
 
 
+def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> str:
+    return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms))
+
+
+def _separates(rows: DataFrame, margin: str, outcome: str) -> bool:
+    """Whether some row lies on its outcome's side of the margin's zero, and none on the other beyond rounding."""
+    signed = f"if(`{outcome}`, 1, -1) * ({margin})"
+    least, most = rows.selectExpr(f"min({signed})", f"max({signed})").first()
+    return most > 0 and least >= -_LAST_STEP * most
+
+
 def _terms(features: Sequence[str]) -> list[str]:
     return ["1D", *(f"double(`{name}`)" for name in features)]
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators import clustering, regression
 from rollbook.operators.mutations import update_where
 from rollbook.plans import models, segments
 from rollbook.plans.reports import correlations
@@ -80,6 +81,20 @@ def test_outcomes_that_the_hours_separate_have_no_odds(spark, level):
     assert bag(result.drop("term")) == bag([(None, 50)] * 6)
 
 
+@pytest.mark.parametrize("query", [queries.counseling_odds_fit, queries.daily_habit_segments])
+def test_a_fit_that_does_not_settle_is_an_error(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(regression, "_MOST_STEPS", 1)
+    monkeypatch.setattr(clustering, "_MOST_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        query(spark, awkward_dir)
+
+
+def test_separation_with_both_outcomes_on_its_edge_is_no_error(spark):
+    rows = frame(spark, [(1, False), (2, False), (2, True), (2, True), (3, True), (9, True)], "x double, y boolean")
+    slope = regression.logistic(rows, ["x"], "y").coefficients["x"]
+    assert slope is None or slope > 20
+
+
 def test_correlation_with_a_constant_column_is_null_however_it_is_split(spark):
     rows = frame(spark, [(no / 100, 0.1) for no in range(997)], "study_hours double, grades double").repartition(7)
     assert correlations(rows, rows.columns).collect() == [("grades", "study_hours", 997, None)]
