@@ -16,6 +16,8 @@ from rollbook.functions.values import finite_or_null, holds
 
 _TAG = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "corrupt"}
+# The option that admits NaN also admits Infinity and INF. No other bare word has this letter.
+_BARE_INFINITY = r'(?s)\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 
 
 def parse_document(text: Column, schema: StructType) -> Column:
@@ -35,7 +37,7 @@ def parse_store_file(text: Column, collection: str) -> Column:
 
 
 def complete_object(parsed: Column) -> Column:
-    """The parsed object, or null unless the text was exactly one complete JSON object."""
+    """The parsed object, or null unless the text was exactly one complete JSON object, bare NaN allowed."""
     items = parsed["items"]
     complete = parsed["corrupt"].isNull() & (F.size(items) == 2) & holds(F.get(items, 1)["end"])
     return F.when(complete, F.get(items, 0))
@@ -76,7 +78,8 @@ def to_document(schema: StructType) -> Column:
 
 def _parse_whole(text: Column, object_type: str) -> Column:
     wrapped = F.concat(F.lit('{"items":['), _tag(text), F.lit(',{"end":true}]}'))
-    return F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _STRICT)
+    infinite = (text.contains("Inf") | text.contains("INF")) & text.rlike(_BARE_INFINITY)
+    return F.from_json(F.when(~infinite, wrapped), f"items array<{object_type}>, corrupt string", _STRICT)
 
 
 def _tag(text: Column) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.csv_text import split_fields
 from rollbook.functions.numbers import parse_decimal, parse_integer
 from rollbook.functions.values import above, at_least, round_half_even
-from rollbook.plans.json_intake import check_messages
+from rollbook.plans.json_intake import check_messages, import_store_files
+from rollbook.schemas import DOC_STORE_FILES
 from tests.made_up import csv_line
-from tests.support import NAN, frame
+from tests.support import NAN, column, frame
 
 
 def evaluate(spark, expression, values, value_type="string"):
@@ -68,6 +69,14 @@ def test_only_one_complete_object_is_a_document(spark):
     assert {row.status for row in messages(spark, texts)} == {"malformed"}
 
 
+def test_nan_is_the_only_bare_word_beyond_standard_json(spark, out):
+    refused = [f'{{"student_id":1,"x":"\\\\","grades":{word}}}' for word in ("Infinity", "-Infinity", "+INF", "[-INF]")]
+    taken = ['{"student_id":1,"grades":NaN}', '{"student_id":1,"Infinity":"a \\" -INF"}']
+    assert [row.status for row in messages(spark, refused + taken)] == ["malformed"] * 4 + ["loaded"] * 2
+    files = frame(spark, enumerate(f'{{"_default":{{"1":{text}}}}}' for text in refused + taken), DOC_STORE_FILES)
+    assert [sorted(column(rows, "file_id")) for rows in import_store_files(files, out)] == [[4, 5], [0, 1, 2, 3]]
+
+
 def test_damaged_json_is_judged_as_python_judges_it(spark):
     dice = random.Random(2)
     whole = json.dumps({"student_id": 12, "grades": NAN, "note": {"a": [1.5, None, 'q"\\']}, "gender": 'é "x"'})
