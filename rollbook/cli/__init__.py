@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
         given.action(start_session(dict(given.conf)), given)
-    except (OSError, ValueError, PySparkException) as error:
+    except (ArithmeticError, OSError, ValueError, PySparkException) as error:
         print("rollbook:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0

@@ -24,6 +24,7 @@ def add_commands(commands: Commands) -> None:
     parser = command(commands, import_store, input="store files, each one JSON object", out="the folder for the import")
     parser.add_argument("--into", metavar="COLLECTION", help="also append the documents to this collection, new or not")
 
+    command(commands, sync_documents, store=arguments.STORE, collection=_COLLECTION)
     command(commands, export_store, collection=_COLLECTION, out="the folder for the store files")
 
 
@@ -48,6 +49,13 @@ def import_store(spark: SparkSession, given: Options) -> None:
     print(f"documents imported: {loaded.count()}, files rejected: {rejected.count()}")
 
 
+def sync_documents(spark: SparkSession, given: Options) -> None:
+    """Carry the stress levels and genders of a relational store into a document collection."""
+    tables = arguments.existing_store(spark, given).read()
+    synced = documents.sync_with_students(_existing_collection(spark, given), tables.students, tables.genders)
+    synced.groupBy("outcome").count().show()
+
+
 def export_store(spark: SparkSession, given: Options) -> None:
     """Write a collection as document-store files that another site can import."""
     numbered = documents.with_doc_ids(_existing_collection(spark, given))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+from rollbook import filesystem
 from rollbook.cli import arguments
 from rollbook.cli.arguments import STUDENT_CSV, Commands, Options, command
 from rollbook.plans import csv_intake, extracts
 from rollbook.plans.full_run import STAGES, FullRun
-from rollbook.sources.csv_files import read_lines
+from rollbook.schemas import WHOLE, struct
+from rollbook.sources.csv_files import read_csv, read_lines
 
 
 def add_commands(commands: Commands) -> None:
@@ -18,6 +20,7 @@ def add_commands(commands: Commands) -> None:
     arguments.add_load_options(parser)
     arguments.add_rules(parser)
 
+    command(commands, erase, ids="a headed CSV with a student_id column", out="the folder of a finished run")
     command(commands, check_csv, input="CSV files, each with its own header", out="the folder for both tables")
 
     parser = command(commands, extract, input=STUDENT_CSV, out="the folder for the three extracts")
@@ -38,6 +41,17 @@ def run(spark: SparkSession, given: Options) -> None:
     job.mean_grades().drop("mean_grade").show(truncate=40)
 
 
+def erase(spark: SparkSession, given: Options) -> None:
+    """Erase students from a run's tables, documents and CSV exports, earlier versions included.
+
+    The input, the intake, the reports and the dashboard's copies are left as they are. After a stop, run it again.
+    """
+    finished = FullRun(spark, input_path="", out_dir=given.out)
+    if not filesystem.exists(spark, f"{given.out}/integration"):
+        raise FileNotFoundError(f"no finished run at {given.out}")
+    finished.erase(read_csv(spark, given.ids, struct(student_id=WHOLE))).show()
+
+
 def check_csv(spark: SparkSession, given: Options) -> None:
     """Load delivered CSV files line by line, quarantining the lines that cannot be loaded."""
     loaded, rejected = csv_intake.load_lines(read_lines(spark, given.input), given.out)

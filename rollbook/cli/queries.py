@@ -57,6 +57,10 @@ def _add_own_options(parser: Parser, parameters: Container[str]) -> None:
         parser.add_argument("--keep", dest="out_dir", metavar="FOLDER", help="a new folder for what the job stores")
     if "statement" in parameters:
         parser.add_argument("--statement", help="the SQL query to run")
+    if "store" in parameters:
+        parser.add_argument("--store", help=arguments.STORE)
+    if "database" in parameters:
+        parser.add_argument("--database", help="the catalog database")
     if "strict" in parameters:
         parser.add_argument("--strict", action="store_true", help="fail if anything is found")
     if "single_file" in parameters:

@@ -12,7 +12,7 @@ from rollbook.plans.stores import Tables
 from rollbook.schemas import DAILY_ACTIVITIES, DOC_FEED, STUDENT_CHANGES, STUDENT_DOCS, STUDENT_RECORDS
 from rollbook.streaming import runner
 from rollbook.streaming.changes import StudentChanges
-from rollbook.streaming.extracts import GradeFeed, SortedSnapshot, TopPerformers
+from rollbook.streaming.extracts import CsvExtracts, GradeFeed, SortedSnapshot, TopPerformers
 from rollbook.streaming.intake import CsvIntake
 from rollbook.streaming.reports import CohortLists, DailyStressReport, StressChart, StudentSummary
 
@@ -30,6 +30,7 @@ STREAMS = {
     "top-performers": _Stream(TopPerformers, STUDENT_RECORDS, ("top_grade",)),
     "grade-feed": _Stream(GradeFeed, DOC_FEED),
     "sorted-snapshot": _Stream(SortedSnapshot, STUDENT_RECORDS),
+    "csv-extracts": _Stream(CsvExtracts, None, ("top_grade",)),
     "csv-intake": _Stream(CsvIntake, None),
     "cohorts": _Stream(CohortLists, STUDENT_DOCS, ("scholarship_grade", "counseling_levels", "sports_hours")),
     "stress-chart": _Stream(StressChart, STUDENT_RECORDS),
@@ -55,8 +56,10 @@ def add_commands(commands: Commands) -> None:
 
 def stream(spark: SparkSession, given: Options) -> None:
     """Follow the files that arrive in a folder, resuming from the checkpoint in the output folder."""
-    chosen = STREAMS[given.name]
-    if chosen.schema:
+    chosen, rejects = STREAMS[given.name], None
+    if chosen.schema and given.format == "csv":
+        rows, rejects = runner.arriving_csv(spark, given.inbox, chosen.schema, **_pace(given))
+    elif chosen.schema:
         rows = runner.arriving_rows(spark, given.inbox, chosen.schema, given.format, **_pace(given))
     else:
         rows = runner.arriving_text(spark, given.inbox, **_pace(given))
@@ -67,7 +70,11 @@ def stream(spark: SparkSession, given: Options) -> None:
         job = chosen.job(spark, given.out, arguments.rules(given))
     else:
         job = chosen.job(spark, given.out)
-    job.start(rows, given.every).awaitTermination()
+    started = [job.start(rows, given.every)]
+    if rejects is not None:
+        started.append(runner.set_aside(rejects, given.out, given.every))
+    for query in started:
+        query.awaitTermination()
 
 
 def _pace(given: Options) -> dict[str, int]:

@@ -29,6 +29,8 @@ def add_commands(commands: Commands) -> None:
     command(commands, edit, input="a JSON Lines log of edits", store=STORE, out="the folder for the invalid edits")
     command(commands, purge_orphans, store=STORE, out="a new folder for the rows that are set aside")
     command(commands, cluster, store=STORE, out="the folder for the clustered copy")
+    command(commands, rebuild_layout, store=STORE)
+    command(commands, superseded, store=STORE)
     command(commands, publish, store=STORE, database="the catalog database", location="the folder for its files")
     arguments.add_result_folder(command(commands, sql, store=STORE, statement="a query; names ignore case"))
 
@@ -76,6 +78,18 @@ def cluster(spark: SparkSession, given: Options) -> None:
     describe_ranges(clustered, "study_hours").orderBy("range_no").show()
 
 
+def rebuild_layout(spark: SparkSession, given: Options) -> None:
+    """Lay the store's activities out afresh, which gathers the small files that appends have left."""
+    existing_store(spark, given).daily_activities.rebuild()
+
+
+def superseded(spark: SparkSession, given: Options) -> None:
+    """List the folders of earlier versions that the store no longer needs, for your own retention to remove."""
+    for table in existing_store(spark, given).tables.values():
+        for folder in table.superseded():
+            print(folder)
+
+
 def publish(spark: SparkSession, given: Options) -> None:
     """Copy the four tables into a database of Spark's catalog, where SQL clients find them by name.
 

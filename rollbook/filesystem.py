@@ -1,11 +1,11 @@
 """Small file operations through Hadoop's file system, so that a path means the same here as to Spark."""
 
-import hashlib
 import json
 import logging
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -59,13 +59,9 @@ def is_output_folder(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the files at a path or directly below it."""
-    files = [
-        (status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in [*_statuses(spark, path), *_statuses(spark, f"{path}/*")]
-        if status.isFile()
-    ]
-    return hashlib.sha256(json.dumps(sorted(files)).encode()).hexdigest()
+    """A digest of the names, sizes and modification times of the files that Spark would read at a path."""
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(20, 0)")
+    return "{}-{}".format(*spark.read.format("binaryFile").load(path).agg(F.count("*"), F.sum(digest)).first())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -27,18 +27,24 @@ def bind_by_header(lines: DataFrame, names: Sequence[str], required: Sequence[st
     """Give each non-empty data line one text column per name, matched to the header ignoring case, and a `fault`.
 
     The fault is bad_header unless the header has each required name exactly once, else bad_shape for broken quoting
-    or a field count unlike the header's, else null. A name that the header lacks gives nulls.
+    or a field count unlike the header's, else null. A name that the header lacks gives nulls. `extra_fields` holds
+    the line's other fields as a JSON list of names and values, or is null; it costs nothing unless it is selected.
     """
-    headers = _headers(lines).select("file_id", F.array_size("_names").alias("_width"), *map(_matches, names))
+    headers = _headers(lines).select("*", F.array_size("_names").alias("_width"), *map(_matches, names))
+    places = {name: (F.array_position(name, True) - 1).cast("int") for name in names}
+    others = F.transform("_names", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
     once = [F.size(F.array_remove(name, False)) == 1 for name in required]
     layouts = headers.select(
         "file_id",
         "_width",
         F.array_min(F.array(F.lit(True), *once)).alias("_usable"),
-        *((F.array_position(name, True) - 1).cast("int").alias(f"_at_{name}") for name in names),
+        *(place.alias(f"_at_{name}") for name, place in places.items()),
+        F.filter(others, lambda other: ~other["at"].isin(*places.values())).alias("_extras"),
     )
     fault = F.when(~holds(F.col("_usable") & F.col("_width").isNotNull()), BAD_HEADER).when(~_fits(), BAD_SHAPE)
     fields = [F.get("_fields", F.col(f"_at_{name}")).alias(name) for name in names]
+    extras = F.transform("_extras", lambda extra: F.array(extra["name"], F.get("_fields", extra["at"])))
+    fields.append(F.when(F.size("_extras") > 0, F.to_json(extras)).alias("extra_fields"))
     return _data_lines(lines, layouts).select("file_id", "line_no", "line_text", fault.alias("fault"), *fields)
 
 

@@ -28,14 +28,20 @@ def balance(facts: DataFrame, dimension: DataFrame, key: str, row_id: Sequence[s
     The dimension is broadcast only if it is within Spark's broadcast threshold, by Spark's estimate or else as
     measured. Beyond that, the facts of each hot key are spread over salts by a hash of `row_id`, which a retried task
     repeats exactly, and the key's one dimension row is copied to every salt. A constant salt is optimized away.
+    A side that has to be looked at and comes from a join or an aggregate is pinned, so that it is computed once.
     """
     own_salt = every_salt = F.lit(0)
     limit = skew.broadcast_limit(facts.sparkSession)
     if skew.estimated_bytes(dimension) > limit:
-        if limit > 0 and skew.measured_bytes(dimension) <= limit:
-            dimension = F.broadcast(dimension)
-        elif list(row_id) != [key] and (hot := skew.hot_keys(facts, key)):
-            own_salt, every_salt = _own_slice(key, hot, row_id), _every_slice(key, hot)
+        is_small = False
+        if limit > 0 and not skew.is_plain_scan(dimension):
+            dimension = skew.computed_once(dimension)
+            is_small = skew.measured_bytes(dimension) <= limit
+            dimension = dimension.hint("broadcast" if is_small else "merge")
+        if not is_small and list(row_id) != [key]:
+            facts = skew.computed_once(facts)
+            if hot := skew.hot_keys(facts, key):
+                own_salt, every_salt = _own_slice(key, hot, row_id), _every_slice(key, hot)
     return facts.withColumn(SALT, own_salt), dimension.withColumn(SALT, every_salt)
 
 
@@ -65,9 +71,11 @@ def join_children(parents: DataFrame, children: Sequence[Child], key: str) -> Da
     its own axis and is copied along the others, so each combination is made in exactly one cell (Afrati and Ullman,
     "Optimizing joins in a map-reduce environment", 2010). All joins share their keys, so each table is shuffled once.
     For example, a student's million days and three grades may become 64 cells, each with all three grades and a 64th
-    of the days. Name the largest child last, so that its rows pass through only one join.
+    of the days. Name the largest child last, so that its rows pass through only one join. If the key itself tells
+    every child's rows apart, no grid is planned.
     """
-    partitions, plan = skew.plan_grid([child.rows for child in children], key)
+    one_to_one = all(list(child.row_id) == [key] for child in children)
+    partitions, plan = (None, []) if one_to_one else skew.plan_grid([child.rows for child in children], key)
     axes = {no: f"_axis_{no}" for no, hot in enumerate(plan) if hot}
     cell = [key, *axes.values()]
 

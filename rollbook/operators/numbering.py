@@ -1,28 +1,23 @@
 """Consecutive row numbers without sending all rows through one task.
 
 Rows are pinned in ordered runs, the runs are counted, and a row's number is its run's offset plus its place in the
-run. Only one count per partition or file block is collected. Pinning comes first because range boundaries are sampled
-and could differ between the counting pass and a later one.
+run. Only one count per shuffle partition is collected. Pinning comes first because range boundaries are sampled and
+could differ between the counting pass and a later one.
 """
 
-import re
-from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rollbook.operators.columns import literal_rows
 from rollbook.scratch import pin
 
 SLICE, PLACE = "_slice", "_place"
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
-
-_SHIFTS = StructType().add("_file", "string").add("_block", "long").add("_shift", "long")
+_NAME_DIGITS = 20
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
@@ -43,10 +38,14 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], start
 
 def number_slices(sliced: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Turn the `SLICE` and `PLACE` of stored `sorted_slices` into one consecutive number."""
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    return sliced.withColumn(name, _slice_offset(sliced, F.count("*"), start) + F.col(PLACE)).drop(SLICE, PLACE)
+
+
+def _slice_offset(sliced: DataFrame, size: Column, start: int) -> Column:
+    """`start` plus the sizes of all slices before the row's own."""
+    sizes = dict(sliced.groupBy(SLICE).agg(size).collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")
-    return sliced.withColumn(name, offset + F.col(PLACE)).drop(SLICE, PLACE)
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")
 
 
 def next_id(rows: DataFrame, name: str) -> int:
@@ -77,21 +76,23 @@ def number_lines(text: DataFrame) -> DataFrame:
     return numbered.select(F.col("_file").alias("file_id"), "line_no", F.col("value").alias("line_text"))
 
 
+def name_order(path: str) -> list[Column]:
+    """Sort keys for a column of names in which digits compare as numbers, so that part-100000 follows part-99999."""
+    padded = F.regexp_replace(path, "[0-9]+", "0" * _NAME_DIGITS + "$0")
+    return [F.regexp_replace(padded, f"0*([0-9]{{{_NAME_DIGITS},}})", "$1"), F.col(path)]
+
+
 def _number_blocks(rows: DataFrame, name: str, per_file: bool) -> DataFrame:
+    """A block starts after the earlier blocks of its file, or else of its slice and of all slices before."""
     pinned = pin(rows.withColumn(PLACE, F.monotonically_increasing_id()))
-    blocks = pinned.groupBy("_file", "_block").agg(F.min(PLACE), F.count("*")).collect()
-
-    numbered, shifts = Counter(), []
-    for file, block, first_place, size in sorted(blocks, key=lambda row: (_name_order(row[0]), row[0], row[1])):
-        sequence = file if per_file else None
-        shifts.append((file, block, numbered[sequence] + 1 - first_place))
-        numbered[sequence] += size
+    blocks = pinned.groupBy("_file", "_block").agg(F.min(PLACE).alias("_first"), F.count("*").alias("_size"))
+    if per_file:
+        start, earlier = F.lit(1), Window.partitionBy("_file").orderBy("_block")
+    else:
+        blocks = pin(sorted_slices(blocks, [*name_order("_file"), "_block"]))
+        start, earlier = _slice_offset(blocks, F.sum("_size"), 1), Window.partitionBy(SLICE).orderBy(PLACE)
+    shift = start + F.sum("_size").over(earlier) - F.col("_size") - F.col("_first")
 
     # Spark knows the size of these rows, and broadcasts them only if it may. No key is hot, as a block is one task's.
-    shifted = pinned.join(literal_rows(rows.sparkSession, shifts, _SHIFTS), ["_file", "_block"])
+    shifted = pinned.join(pin(blocks.select("_file", "_block", shift.alias("_shift"))), ["_file", "_block"])
     return shifted.withColumn(name, F.col(PLACE) + F.col("_shift")).drop("_block", "_shift", PLACE)
-
-
-def _name_order(path: str) -> list[str | int]:
-    """Name order in which digits compare as numbers, so that part-100000 follows part-99999."""
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(re.split(r"([0-9]+)", path))]

@@ -4,6 +4,7 @@ These measurements choose a plan and never affect a result.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
@@ -32,6 +33,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are whole files, in which case measuring them could only give more than the estimate."""
+    return _operators(rows) <= {"Project", "Relation", "Union"}
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The rows, pinned if reading them again would repeat a shuffle."""
+    return pin(rows) if _operators(rows) & {"Aggregate", "Join", "Window"} else rows
+
+
+def _operators(rows: DataFrame) -> set[str]:
+    return set(re.findall(r"^[ :+-]*(\w+)", rows._jdf.queryExecution().optimizedPlan().treeString(), re.MULTILINE))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the rows, found by scanning them."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(8).cast("bigint"))
@@ -50,18 +65,15 @@ def _field_bytes(field: StructField) -> Column:
 def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
     """The key values with more rows than one shuffle partition should get, and how many slices each needs.
 
-    Sizes come from a sample of the key column. Each hot key fills a partition, so there are at most about as many of
-    them as there are shuffle partitions.
+    Sizes, and the total, come from one pass that samples the key column. Each hot key fills a partition, so there are
+    at most about as many of them as there are shuffle partitions.
     """
     partitions, min_rows = _limits(rows.sparkSession)
-    total = rows.count()
-    slice_rows = max(total / partitions, min_rows)
-    if total <= slice_rows:
-        return {}
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    sampled = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
-    hot = sampled.where(F.col("count") > slice_rows * fraction).collect()
-    return {value: _slices(count / fraction, slice_rows) for value, count in hot}
+    fraction, observation = min(1.0, _SAMPLED_ROWS_PER_SLICE / min_rows), Observation()
+    sizes = rows.select(key).sample(fraction, seed=1).groupBy(key).agg((F.count("*") / fraction).alias("_rows"))
+    large = pin(sizes.observe(observation, F.sum("_rows").alias("total")).where(F.col("_rows") > min_rows))
+    slice_rows = max((observation.get.get("total") or 0) / partitions, min_rows)
+    return {value: _slices(size, slice_rows) for value, size in large.where(F.col("_rows") > slice_rows).collect()}
 
 
 class JoinGrid(NamedTuple):

@@ -1,4 +1,4 @@
-"""Keeping the document collection: reloading, appending, pruning and merging in messages."""
+"""Keeping the document collection: reloading, appending, pruning, merging in messages and syncing."""
 
 from typing import NamedTuple
 
@@ -96,6 +96,26 @@ def append_and_prune(
     return counts | {"removed": grown - remaining, "remaining": remaining}
 
 
+@scratch_scope()
+def sync_with_students(collection: StoredTable, students: DataFrame, genders: DataFrame) -> DataFrame:
+    """Give every document its student's stress level and gender from the tables, which edits reach first.
+
+    A null or unknown gender id leaves the gender as it is. Returns the collection as stored, with each document's
+    `outcome`: unmatched, updated or kept.
+    """
+    known = genders.withColumn("_has_gender", F.lit(True))
+    named = lookup_join(students, known, "gender_id", "left", row_id=["student_id"])
+    truth = named.select("student_id", F.struct("stress_level", "gender_name", "_has_gender").alias("_student"))
+    stored, student = without_nan(collection.read()), F.col("_student")
+    joined = lookup_join(stored, truth, "student_id", "left", row_id=stored.columns)
+    level = F.when(student.isNotNull(), student["stress_level"]).otherwise(F.col("stress_level"))
+    gender = F.when(student["_has_gender"], student["gender_name"]).otherwise(F.col("gender"))
+    unchanged = F.equal_null("stress_level", level) & F.equal_null("gender", gender)
+    outcome = F.when(student.isNull(), "unmatched").when(unchanged, "kept").otherwise("updated")
+    synced = joined.withColumns({"stress_level": level, "gender": gender, "outcome": outcome})
+    return collection.replace(synced.drop("_student"), notes=["outcome"])
+
+
 @scratch_scope()
 def upsert_messages(collection: StoredTable, messages: DataFrame, out_dir: str) -> DataFrame:
     """Let each student's latest valid message replace all of their documents in a `TRACED_DOCS` collection.

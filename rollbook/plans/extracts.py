@@ -72,15 +72,15 @@ def extract_text(lines: DataFrame, out_dir: str, rules: Rules = STANDARD_RULES)
     """Write the three extracts from delivered lines, with every value as it was sent and with no headers.
 
     A file needs only `student_id` and `grades`. Whole rows are the nine fields in their usual order, whatever the
-    file's. Grades are filtered and sorted as numbers, so "10.0" comes before "9.9".
+    file's, and then `extra_fields` with any others. Grades are compared as numbers, so "10.0" comes before "9.9".
     """
     bound = bind_by_header(lines, FIELDS, required=["student_id", "grades"]).drop("line_text")
     with cached(bound.withColumn("_grade", parse_decimal(F.col("grades")))) as parsed:
-        rows = parsed.where(F.col("fault").isNull())
+        rows, whole = parsed.where(F.col("fault").isNull()), [*FIELDS, "extra_fields"]
         extracts = {
-            TOP_PERFORMERS: rows.where(F.col("_grade") >= rules.top_grade).select(*FIELDS),
+            TOP_PERFORMERS: rows.where(F.col("_grade") >= rules.top_grade).select(*whole),
             GRADE_FEED: rows.select("student_id", "grades"),
-            SORTED: rows.orderBy(F.desc_nulls_last("_grade"), "file_id", "line_no").select(*FIELDS),
+            SORTED: rows.orderBy(F.desc_nulls_last("_grade"), "file_id", "line_no").select(*whole),
         }
         return write_extracts(extracts, out_dir, header=False)
 

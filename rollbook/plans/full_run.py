@@ -10,10 +10,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import filesystem
-from rollbook.plans import cohorts, dashboard, documents, extracts, integration, loading
+from rollbook.plans import cohorts, dashboard, documents, erasure, extracts, integration, loading
 from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
-from rollbook.schemas import CLEANED, COMBINED, NUMBER, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
+from rollbook.schemas import CLEANED, COMBINED, NUMBER, STUDENT_RECORDS, WHOLE, struct
 from rollbook.scratch import scratch_scope
 from rollbook.session import cached, run_each, run_together
 from rollbook.sources.csv_files import read_export, write_single_csv
@@ -29,7 +29,7 @@ STAGES = tuple(stage for wave in WAVES for stage in wave)
 
 # Each stage writes below a folder of its own name. A `*` stands for the latest write to a stored table.
 STAGE_OUTPUTS = {
-    "intake": ("accepted", "quarantine"),
+    "intake": ("records",),
     "relational": (*(f"{name}/*" for name in Tables._fields), "orphans", "study_stress", "summary"),
     "documents": ("collection/*", "cohorts", *(f"lists/{name}" for name in cohorts.LISTINGS)),
     "extracts": ("cleaned", *extracts.EXTRACTS),
@@ -37,8 +37,6 @@ STAGE_OUTPUTS = {
     "dashboard": dashboard.DATASETS,
 }
 
-_ACCEPTED = struct(record_no=WHOLE, load_no=WHOLE, **types_of(CLEANED))
-
 
 class _Progress:
     """The file that lists the finished stages of one run, which `identity` tells from runs on other input."""
@@ -122,11 +120,10 @@ class FullRun:
     def outputs(self) -> dict[str, DataFrame]:
         """The row-level outputs of a finished run, as stored."""
         tables = self.store.read()
-        quarantine = self.spark.read.schema(struct(**types_of(STUDENT_RECORDS), reason=TEXT))
         layouts = dict.fromkeys(STAGE_OUTPUTS["extracts"], CLEANED)
         layouts[extracts.GRADE_FEED] = struct(student_id=WHOLE, grades=NUMBER)
         return {
-            "quarantine": quarantine.parquet(f"{self.out_dir}/intake/quarantine"),
+            "quarantine": loading.read_intake(self.spark, f"{self.out_dir}/intake").rejected,
             "genders": tables.genders,
             "students": tables.students,
             "grades": tables.student_grades,
@@ -153,6 +150,16 @@ class FullRun:
             run_each(self.spark, tables, lambda name, rows: write_table(rows, folder, name))
         return folder
 
+    def erase(self, requests: DataFrame) -> DataFrame:
+        """Erase students from the tables, the collection and the CSV exports of a finished run, as `erase_students`.
+
+        The input, the intake, the reports and the dashboard's copies are left as they are.
+        """
+        exports = {name: f"{self.out_dir}/extracts/{name}" for name in STAGE_OUTPUTS["extracts"]}
+        exports["combined"] = f"{self.out_dir}/integration/combined"
+        datasets = {**self.store.student_tables(), "student_docs": self.collection, **exports}
+        return erasure.erase_students(datasets, requests, f"{self.out_dir}/erasing")
+
     def _intact(self, finished: list[str]) -> list[str]:
         """The finished stages whose outputs are all complete and that follow no wave which has to run again."""
         intact = []
@@ -188,8 +195,8 @@ class FullRun:
 
     def _run_relational(self, folder: str) -> None:
         """Replace the four tables, edit them and report on them."""
-        tables = loading.reload_store(self._accepted(), self.store, self.edits)
-        loading.write_load_reports(tables, folder, self.rules)
+        loading.reload_store(self._accepted(), self.store, self.edits)
+        loading.write_load_reports(self.store, folder, self.rules)
 
     def _run_documents(self, folder: str) -> None:
         """Replace the collection and its cohorts, and print the cohort lists."""
@@ -210,8 +217,12 @@ class FullRun:
         """Merge what the three stages before have stored, and report the mean grades."""
         tables, top_performers = self.store.read(), f"{self.out_dir}/extracts/{extracts.TOP_PERFORMERS}"
         with cached(self.collection.read()) as stored:
-            combined = integration.write_combined(tables, stored, top_performers, folder)
-        write_parquet(integration.mean_grade_of_combined(combined), f"{folder}/mean_grade_by_stress")
+            means = integration.mean_grade_by_stress(tables, stored)
+            run_together(
+                self.spark,
+                lambda: integration.write_combined(tables, stored, top_performers, folder, unique_ids=True),
+                lambda: write_parquet(means, f"{folder}/mean_grade_by_stress"),
+            )
 
     def _run_dashboard(self, folder: str) -> None:
         """Publish the outputs that the dashboard shows."""
@@ -219,4 +230,4 @@ class FullRun:
         dashboard.publish(self.store.students.read(), self.collection.read(), extracts_dir, combined_dir, folder)
 
     def _accepted(self) -> DataFrame:
-        return self.spark.read.schema(_ACCEPTED).parquet(f"{self.out_dir}/intake/accepted")
+        return loading.read_intake(self.spark, f"{self.out_dir}/intake").loaded

@@ -20,11 +20,12 @@ from rollbook.sources.outputs import write_rejects
 DOCUMENT_SUFFIX = "_nosql"
 
 
-def combine(tables: Tables, documents: DataFrame, top_performers: DataFrame) -> DataFrame:
+def combine(tables: Tables, documents: DataFrame, top_performers: DataFrame, *, unique_ids: bool = False) -> DataFrame:
     """The combined dataset: every combination of a student's grades, activities and documents.
 
     Students without documents and documents without a student both stay, padded with nulls. That is a full outer join,
-    which Spark cannot split on a hot key, so it is made as a left join plus the unmatched documents.
+    which Spark cannot split on a hot key, so it is made as a left join plus the unmatched documents. With `unique_ids`
+    the caller knows that no student has many rows, which saves looking for hot keys and changes no result.
     """
     documents = suffix_collisions(without_blanks(documents), tables.students.columns, "student_id", DOCUMENT_SUFFIX)
     doc_id = ["doc_id"] if "doc_id" in documents.columns else documents.columns
@@ -33,6 +34,8 @@ def combine(tables: Tables, documents: DataFrame, top_performers: DataFrame) ->
         Child(without_nan(tables.student_grades), ["grade_id"]),
         Child(without_nan(tables.daily_activities), ["activity_id"]),
     ]
+    if unique_ids:
+        doc_id, children = ["student_id"], [Child(child.rows, ["student_id"]) for child in children]
     students = without_blanks(tables.students)
     flagged = flag_members(students, top_performers, "student_id", "top_performer", row_id=["student_id"])
     strays = orphans(documents, students, "student_id", row_id=doc_id)
@@ -41,14 +44,16 @@ def combine(tables: Tables, documents: DataFrame, top_performers: DataFrame) ->
     return matched.unionByName(flagged_strays, allowMissingColumns=True).select(*COMBINED.names)
 
 
-def write_combined(tables: Tables, documents: DataFrame, top_performers_dir: str, out_dir: str) -> DataFrame:
+def write_combined(
+    tables: Tables, documents: DataFrame, top_performers_dir: str, out_dir: str, *, unique_ids: bool = False
+) -> DataFrame:
     """Replace the CSV folder `combined` and return it as read back. `counts.json` gets its row count.
 
     All files of the top-performer extract are read; without any, nobody is flagged. Documents without a student id go
     to `quarantine`.
     """
     spark, counter = documents.sparkSession, RowCounter()
-    combined = combine(tables, documents, stack_exports(spark, [top_performers_dir], RECORD))
+    combined = combine(tables, documents, stack_exports(spark, [top_performers_dir], RECORD), unique_ids=unique_ids)
     stored, _ = run_together(
         spark,
         lambda: write_csv(counter.watch(combined), f"{out_dir}/combined"),
@@ -58,11 +63,6 @@ def write_combined(tables: Tables, documents: DataFrame, top_performers_dir: str
     return stored
 
 
-def mean_grade_of_combined(combined: DataFrame) -> DataFrame:
-    """The mean grade per relational stress level of a combined dataset that is at hand, plain and to two decimals."""
-    return _per_stress_level(combined.dropna(subset=["stress_level"]), F.avg("grade_value"))
-
-
 def mean_grade_by_stress(tables: Tables, documents: DataFrame) -> DataFrame:
     """The mean grade per relational stress level over the combined dataset, without building that dataset.
 
@@ -73,11 +73,7 @@ def mean_grade_by_stress(tables: Tables, documents: DataFrame) -> DataFrame:
     totals = with_child_totals(students, tables).join(doc_counts, "student_id", "left")
     weight = F.greatest("activity_count", F.lit(1)).cast("double") * F.greatest("doc_count", F.lit(1))
     mean = F.try_divide(F.sum(weight * F.col("grade_sum")), F.sum(weight * F.col("graded_count")))
-    return _per_stress_level(totals, mean)
-
-
-def _per_stress_level(rows: DataFrame, mean: Column) -> DataFrame:
-    means = rows.groupBy("stress_level").agg(mean.alias("mean_grade"))
+    means = totals.groupBy("stress_level").agg(mean.alias("mean_grade"))
     return means.withColumn("rounded_grade", round_half_even(F.col("mean_grade"), 2))
 
 

@@ -4,20 +4,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rollbook import filesystem
 from rollbook.operators.aggregates import content_digest
-from rollbook.operators.columns import without_blanks, without_nan
+from rollbook.operators.columns import conform, literal_rows, without_blanks, without_nan
 from rollbook.operators.dimensions import Dimension
 from rollbook.operators.keys import last_per_key, require_keys
 from rollbook.operators.mutations import upsert
 from rollbook.operators.numbering import next_id, number_in_file_order, number_rows
-from rollbook.plans.csv_intake import load_lines
+from rollbook.plans.csv_intake import Intake, load_lines
 from rollbook.plans.edits import with_edits
 from rollbook.plans.quality import duplicate_students, orphan_rows
 from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.plans.summaries import study_and_stress, write_summary
 from rollbook.rules import STANDARD_EDITS, STANDARD_RULES, Edits, Rules
-from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, RECORD, STUDENT_RECORDS, STUDENTS
+from rollbook.schemas import (
+    ACTIVITY_HOURS,
+    CLEANED,
+    DAILY_HOURS,
+    RECORD,
+    STUDENT_RECORDS,
+    STUDENTS,
+    TEXT,
+    WHOLE,
+    struct,
+    types_of,
+)
 from rollbook.scratch import pin, scratch_scope
 from rollbook.session import run_together
 from rollbook.sources.csv_files import read_csv, read_lines
@@ -26,6 +39,8 @@ from rollbook.sources.stored_table import StoredTable, batch_name
 
 GENDER = Dimension(value="gender", order="record_no", key="gender_id", name="gender_name")
 
+_JUDGED = struct(record_no=WHOLE, load_no=WHOLE, **types_of(CLEANED), reason=TEXT, fate=TEXT)
+
 
 @dataclass(frozen=True)
 class IntakeOptions:
@@ -66,21 +81,35 @@ def accept_csv(spark: SparkSession, path: str, out_dir: str, options: IntakeOpti
 
 @scratch_scope()
 def accept_records(records: DataFrame, out_dir: str) -> DataFrame:
-    """Write each student's first record to `accepted`, and all other records to `quarantine` with a reason.
+    """Accept each student's first record, and quarantine all others with a reason, in one write to `records`.
 
-    Returns the accepted records, with `load_no` counting them from 1 and with their `gender_id`. The first records are
-    found and numbered from the two id columns alone, so whole records are shuffled only once.
+    Returns the accepted records, with `load_no` counting them from 1 and with their `gender_id`. Both are worked out
+    from three narrow columns, so whole records are shuffled only once.
     """
-    first = records.dropna(subset=["student_id"]).groupBy("student_id").agg(F.min("record_no").alias("record_no"))
-    reason = F.when(F.col("student_id").isNull(), "no_student_id").otherwise("repeated_student_id")
-    judged = pin(records.join(_in_load_order(first.select("record_no")), "record_no", "left"))
-    kept, refused = judged.dropna(subset=["load_no"]), judged.where(F.col("load_no").isNull()).drop("load_no")
-    accepted, _ = run_together(
-        records.sparkSession,
-        lambda: write_parquet(GENDER.attach(kept, GENDER.build(kept)), f"{out_dir}/accepted"),
-        lambda: write_rejects(refused.withColumn("reason", reason), f"{out_dir}/quarantine"),
-    )
-    return accepted
+    by_student = records.dropna(subset=["student_id"]).groupBy("student_id")
+    first = by_student.agg(F.min("record_no").alias("record_no"), F.min_by("gender", "record_no").alias("gender"))
+    numbered = _in_load_order(first.drop("student_id"))
+    judged = records.join(GENDER.attach(numbered, GENDER.build(numbered)).drop("gender"), "record_no", "left")
+    refused = F.col("load_no").isNull()
+    reason = F.when(F.col("student_id").isNull(), "no_student_id").when(refused, "repeated_student_id")
+    judged = judged.withColumns({"reason": reason, "fate": F.when(refused, "quarantine").otherwise("accepted")})
+    write_parquet(conform(judged, _JUDGED), f"{out_dir}/records", partition_by=["fate"])
+    return read_intake(records.sparkSession, out_dir).loaded
+
+
+def read_intake(spark: SparkSession, out_dir: str) -> Intake:
+    """The accepted and the quarantined records that `accept_records` has stored."""
+    if not filesystem.is_complete(spark, f"{out_dir}/records"):
+        raise FileNotFoundError(f"no finished intake at {out_dir}")
+
+    def read(fate: str, names: list[str]) -> DataFrame:
+        folder, schema = f"{out_dir}/records/fate={fate}", StructType([_JUDGED[name] for name in names])
+        if not filesystem.exists(spark, folder):
+            return literal_rows(spark, [], schema)
+        return spark.read.schema(schema).parquet(folder)
+
+    accepted, refused = ["record_no", "load_no", *CLEANED.names], [*STUDENT_RECORDS.names, "reason"]
+    return Intake(read("accepted", accepted), read("quarantine", refused))
 
 
 def normalize(accepted: DataFrame) -> Tables:
@@ -107,13 +136,17 @@ def reload_store(accepted: DataFrame, store: RelationalStore, edits: Edits | Non
     return store.read()
 
 
-def write_load_reports(tables: Tables, out_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Write `orphans`, `study_stress` and `summary`, and return the summary. Orphans are reported, not refused."""
+def write_load_reports(store: RelationalStore, out_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Write `orphans`, `study_stress` and `summary` of a reloaded store, and return the summary.
+
+    Orphans are reported, not refused. A reload leaves one row per student in each table, so no hot key is looked for.
+    """
+    tables, heavy = store.read(), store.read_above(rules.heavy_study_hours)
     summary, *_ = run_together(
-        tables.students.sparkSession,
+        store.spark,
         lambda: write_summary(tables, f"{out_dir}/summary"),
-        lambda: write_parquet(study_and_stress(tables, rules), f"{out_dir}/study_stress"),
-        lambda: write_rejects(orphan_rows(tables), f"{out_dir}/orphans"),
+        lambda: write_parquet(study_and_stress(heavy, rules, unique_ids=True), f"{out_dir}/study_stress"),
+        lambda: write_rejects(orphan_rows(tables, unique_ids=True), f"{out_dir}/orphans"),
     )
     return summary
 
@@ -126,12 +159,13 @@ def load_csv(
     intake: IntakeOptions = STANDARD_INTAKE,
 ) -> DataFrame:
     """Replace the store in `out_dir` and its reports from a student CSV. Returns the summary with the new ids."""
-    tables = reload_store(accept_csv(spark, path, out_dir, intake), RelationalStore(spark, out_dir), edits)
+    store = RelationalStore(spark, out_dir)
+    tables = reload_store(accept_csv(spark, path, out_dir, intake), store, edits)
     return (
         tables.students.select("student_id", "gender_id")
         .join(tables.student_grades.select("student_id", "grade_id"), "student_id")
         .join(tables.daily_activities.select("student_id", "activity_id"), "student_id")
-        .join(write_load_reports(tables, out_dir), "student_id")
+        .join(write_load_reports(store, out_dir), "student_id")
     )
 
 

@@ -15,6 +15,9 @@ from rollbook.rules import STRESS_LEVELS, is_plausible, plausible
 from rollbook.schemas import FIELDS, LABELS, MEASURES
 from rollbook.session import run_each
 
+# Every character that Unicode counts as white space; the last is the ideographic space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 class ForeignKey(NamedTuple):
     """A child table's own id, the column with which it points to a parent table, and that table."""
@@ -41,11 +44,11 @@ def duplicate_students(tables: Mapping[str, DataFrame], *, strict: bool = False)
     return report
 
 
-def orphan_rows(tables: Tables) -> DataFrame:
-    """Every row whose foreign key has no parent. Each key is checked alone."""
-    named = tables._asdict()
+def orphan_rows(tables: Tables, *, unique_ids: bool = False) -> DataFrame:
+    """Every row whose foreign key has no parent. Each key is checked alone. `unique_ids` rules out hot students."""
+    named, unique = tables._asdict(), ["student_id"] if unique_ids else None
     reports = {
-        child: orphans(named[child], named[parent], key, row_id=[own_id]).select(
+        child: orphans(named[child], named[parent], key, row_id=unique or [own_id]).select(
             F.col(own_id).alias("child_id"), F.col(key).alias("missing_key")
         )
         for child, (own_id, key, parent) in FOREIGN_KEYS.items()
@@ -75,15 +78,18 @@ def label_variants(records: DataFrame, columns: Sequence[str] = LABELS) -> DataF
     """The labels that differ from their usual spelling only in case, outer spaces, Unicode form or invisible marks.
 
     Rules and dimensions compare text exactly, so each of these misses its cohort or gets a key of its own. The usual
-    spelling is that of a standard stress level if any record has it, and otherwise the most frequent one.
+    spelling of a standard stress level is the standard one, even if no record has it; otherwise it is the commonest.
     """
     labels = records.unpivot([], list(columns), "column_name", "label").dropna()
     counted = labels.groupBy("column_name", "label").agg(F.count("*").alias("record_count"))
-    spellings = counted.withColumn("_folded", F.collate(F.trim("label"), "UNICODE_CI"))
-    preference = F.struct(~F.col("label").isin(*STRESS_LEVELS), -F.col("record_count"), "label")
-    usual = F.min_by("label", preference).alias("usual_label")
-    compared = spellings.join(spellings.groupBy("column_name", "_folded").agg(usual), ["column_name", "_folded"])
-    return compared.where(F.col("label") != F.col("usual_label")).drop("_folded")
+    folded = F.collate(F.btrim("label", F.lit(WHITE_SPACE)), "UNICODE_CI")
+    spellings = counted.withColumn("_folded", folded)
+    commonest = F.min_by("label", F.struct(-F.col("record_count"), "label")).alias("_commonest")
+    compared = spellings.join(spellings.groupBy("column_name", "_folded").agg(commonest), ["column_name", "_folded"])
+    is_level = F.col("column_name") == "stress_level"
+    standard = (F.when(is_level & (F.col("_folded") == level), level) for level in STRESS_LEVELS)
+    usual = compared.select(*counted.columns, F.coalesce(*standard, "_commonest").alias("usual_label"))
+    return usual.where(F.col("label") != F.col("usual_label"))
 
 
 def repeated_rows(tables: Tables) -> DataFrame:

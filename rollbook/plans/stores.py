@@ -9,9 +9,13 @@ from rollbook.operators.joins import lookup_join
 from rollbook.operators.sql import run_sql
 from rollbook.schemas import DAILY_ACTIVITIES, GENDERS, RECORD, STUDENT_GRADES, STUDENTS
 from rollbook.session import run_each
+from rollbook.sources.layout import ClusteredTable
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.sources.tables import read_table
 
+# The ranges in which activities are stored. A scan from a whole number of study hours reads no row in vain.
+STUDY_HOUR_BOUNDS = range(4, 11)
+
 
 class Tables(NamedTuple):
     """The rows of the four tables at one moment. Primary keys are taken to be sound; foreign keys needn't be."""
@@ -39,7 +43,10 @@ def with_gender_name(students: DataFrame, genders: DataFrame, how: str = "left")
 
 
 class RelationalStore:
-    """The four tables, each in a folder of its own name below `path`. `initial` is as for a `StoredTable`."""
+    """The four tables, each in a folder of its own name below `path`. `initial` is as for a `StoredTable`.
+
+    Activities are kept clustered by study hours, in place of an index.
+    """
 
     def __init__(self, spark: SparkSession, path: str, initial: Tables | None = None):
         self.spark = spark
@@ -47,18 +54,27 @@ class RelationalStore:
         self.genders = StoredTable(spark, f"{path}/genders", GENDERS, initial=genders)
         self.students = KeyedTable(spark, f"{path}/students", STUDENTS, ["student_id"], initial=students)
         self.student_grades = StoredTable(spark, f"{path}/student_grades", STUDENT_GRADES, initial=grades)
-        self.daily_activities = StoredTable(spark, f"{path}/daily_activities", DAILY_ACTIVITIES, initial=activities)
+        self.daily_activities = ClusteredTable(
+            spark, f"{path}/daily_activities", DAILY_ACTIVITIES, "study_hours", STUDY_HOUR_BOUNDS, initial=activities
+        )
         self.tables: dict[str, StoredTable] = {name: getattr(self, name) for name in Tables._fields}
 
+    def student_tables(self) -> dict[str, StoredTable]:
+        """The three tables that have a `student_id`, by name."""
+        return {name: table for name, table in self.tables.items() if "student_id" in table.schema.names}
+
     def read(self) -> Tables:
         """The rows stored now."""
         return Tables(*(table.read() for table in self.tables.values()))
 
+    def read_above(self, study_hours: float) -> Tables:
+        """The same, but only the activities with more study hours than this. Lower ranges aren't read."""
+        others = (table.read() for table in (self.genders, self.students, self.student_grades))
+        return Tables(*others, self.daily_activities.read_above(study_hours))
+
     def reload(self, tables: Tables) -> None:
-        """Recreate the four tables empty, whatever they held, and append the given rows by column name."""
-        for table in self.tables.values():
-            table.truncate()
-        run_each(self.spark, tables._asdict(), lambda name, rows: self.tables[name].append(rows))
+        """Recreate the four tables from the given rows, by column name. A table whose write fails keeps its rows."""
+        run_each(self.spark, tables._asdict(), lambda name, rows: self.tables[name].reload(rows))
 
 
 def document_collection(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.values import nan_to_null
 from rollbook.operators.columns import without_nan
-from rollbook.operators.joins import SALT, Child, balance, join_children
+from rollbook.operators.joins import SALT, Child, balance, join_children, lookup_join
 from rollbook.operators.numbering import top_rows
 from rollbook.operators.ranking import rank_descending
-from rollbook.plans.stores import Tables, with_gender_name
+from rollbook.plans.stores import RelationalStore, Tables, with_gender_name
 from rollbook.rules import STANDARD_RULES, Rules, is_plausible
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, NUMBER, TEXT, WHOLE, struct, types_of
 from rollbook.sources.layout import write_clustered
@@ -23,7 +23,6 @@ from rollbook.sources.stored_table import KeyedTable
 _STUDY_AND_STRESS = f"""
 SELECT Student_ID AS student_id, Study_Hours AS study_hours, Stress_Level AS stress_level
 FROM Daily_Activities JOIN Students USING (Student_ID, {SALT})
-WHERE Study_Hours > :hours AND NOT isnan(Study_Hours)
 """
 
 
@@ -32,11 +31,21 @@ def cluster_activities(activities: DataFrame, folder: str) -> DataFrame:
     return write_clustered(activities, folder, "study_hours", "activity_id")
 
 
-def study_and_stress(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Each day of heavy study beside the student's stress level, as a SQL statement over the named tables."""
-    activities, students = balance(tables.daily_activities, tables.students, "student_id", ["activity_id"])
+def study_and_stress(tables: Tables, rules: Rules = STANDARD_RULES, *, unique_ids: bool = False) -> DataFrame:
+    """Each day of heavy study beside the student's stress level, as a SQL statement over the named tables.
+
+    Hot students are looked for among those days alone, and not at all with `unique_ids`.
+    """
+    heavy, row_id = tables.daily_activities.where(rules.is_heavy_study()), "student_id" if unique_ids else "activity_id"
+    activities, students = balance(heavy, tables.students.drop("gender_id"), "student_id", [row_id])
     balanced = tables._replace(daily_activities=activities, students=students)
-    return balanced.sql(_STUDY_AND_STRESS, hours=float(rules.heavy_study_hours))
+    return balanced.sql(_STUDY_AND_STRESS)
+
+
+def heavy_days_with_stress(store: RelationalStore, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The whole rows of the stored days of heavy study, with the stress levels of their students."""
+    days = store.daily_activities.read_above(rules.heavy_study_hours)
+    return lookup_join(days, store.students.read().drop("gender_id"), "student_id", row_id=["activity_id"])
 
 
 def facts(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from rollbook.plans import cohorts, documents
 from rollbook.plans.stores import document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.rules import STANDARD_RULES, Rules
-from rollbook.schemas import STUDENT_DOCS, TEXT, WHOLE, struct
+from rollbook.schemas import FIELDS, STUDENT_DOCS, TEXT, WHOLE, struct
 from rollbook.scratch import job_dir
 from rollbook.sources.tables import read_table
 
@@ -67,6 +67,29 @@ def documents_remove_low_grades(
 PRUNED_DOCUMENTS_SQL = f"SELECT * FROM {sql.PRUNED_DOCUMENTS}"
 
 
+def document_store_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry the tables' stress levels and genders into the documents, so that cohorts see edits made only there.
+
+    Returns every document with its `outcome`: unmatched, updated or kept. Stores `collection`.
+    """
+    stored, students, genders = (read_table(spark, data_dir, name) for name in ("student_docs", "students", "genders"))
+    collection = document_collection(spark, f"{job_dir(spark, out_dir)}/collection", STUDENT_DOCS, stored)
+    return documents.sync_with_students(collection, students, genders).select("doc_id", "outcome", *FIELDS)
+
+
+SYNCED_DOCUMENTS_SQL = f"""
+SELECT doc_id, CASE WHEN NOT is_known THEN 'unmatched'
+    WHEN stress_level IS DISTINCT FROM old_level OR gender IS DISTINCT FROM old_gender THEN 'updated'
+    ELSE 'kept' END AS outcome, {sql.NINE_FIELDS}
+FROM (
+    SELECT d.* RENAME (stress_level AS old_level, gender AS old_gender), s.student_id IS NOT NULL AS is_known,
+        if(is_known, s.stress_level, d.stress_level) AS stress_level,
+        if(g.gender_id IS NULL, d.gender, g.gender_name) AS gender
+    FROM {sql.DOCUMENTS} d LEFT JOIN students s ON s.student_id = d.student_id
+    LEFT JOIN genders g ON g.gender_id = s.gender_id)
+"""
+
+
 def documents_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the collection up to date from the feed: a student's newest valid message replaces their documents.
 

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans import dashboard, extracts, integration
+from rollbook.operators.changelog import DELETE
+from rollbook.operators.columns import without_nan
+from rollbook.plans import dashboard, erasure, extracts, integration
 from rollbook.plans.documents import without_low_grades
-from rollbook.plans.stores import Tables
+from rollbook.plans.edits import STUDENT_LOG
+from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.queries.extracts import STACKED_EXTRACTS_SQL
 from rollbook.rules import STANDARD_RULES, Rules
-from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, FIELDS
+from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, FIELDS, STUDENT_DOCS
 from rollbook.scratch import job_dir
+from rollbook.session import run_together
 from rollbook.sources.csv_files import write_csv
 from rollbook.sources.tables import read_table
 
@@ -90,6 +94,43 @@ UNION ALL SELECT 'combined', NULL, count(*), NULL FROM ({_combined_sql(sql.PRUNE
 """
 
 
+def student_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Erase the students whom a delete names from all nine stored datasets, so that none of their data is left.
+
+    Unlike a delete, this reaches the child tables, the documents, every CSV export and all earlier versions. Returns
+    per dataset the rows and students removed and the rows left. Stores the datasets, made from the data folder.
+    """
+    out_dir, tables = job_dir(spark, out_dir), Tables.from_folder(spark, data_dir)
+    records, documents = (read_table(spark, data_dir, name) for name in ("student_records", "student_docs"))
+    store, collection = RelationalStore(spark, out_dir), document_collection(spark, f"{out_dir}/docs", STUDENT_DOCS)
+    run_together(
+        spark,
+        lambda: store.reload(tables),
+        lambda: collection.reload(without_nan(documents)),
+        lambda: extracts.export_cleaned(records, f"{out_dir}/cleaned"),
+        lambda: extracts.write_extracts(extracts.grade_extracts(records), out_dir),
+    )
+    integration.write_combined(tables, documents, f"{out_dir}/{extracts.TOP_PERFORMERS}", out_dir)
+
+    exports = {name: f"{out_dir}/{name}" for name in ("cleaned", *extracts.EXTRACTS, "combined")}
+    datasets = {**store.student_tables(), "student_docs": collection, **exports}
+    requests = read_table(spark, data_dir, "student_changes").where(STUDENT_LOG.is_kind(DELETE))
+    return erasure.erase_students(datasets, requests, f"{out_dir}/erasing")
+
+
+_ERASABLE = {name: name for name in ("students", "student_grades", "daily_activities", "student_docs")}
+_ERASABLE |= dict.fromkeys(("cleaned", "grade_feed", "sorted"), "student_records")
+_ERASABLE |= {"top_performers": f"(FROM {sql.RECORDS} WHERE grades >= 9.75)", "combined": f"({COMBINED_SQL})"}
+ERASURE_COUNTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dataset, count(erased) AS removed_count, count(DISTINCT erased) AS erased_students,
+        count(*) - count(erased) AS remaining_count
+    FROM {rows} LEFT JOIN (SELECT DISTINCT student_id AS erased FROM student_changes WHERE change_kind = 'delete')
+    ON student_id = erased"""
+    for name, rows in _ERASABLE.items()
+)
+
+
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 500 documents per stress level, few enough to display and the same on every visit.
 

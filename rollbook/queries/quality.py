@@ -102,11 +102,13 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _INVISIBLE = r"[\x00-\x08\x0E-\x1F\x7F\p{Cf}]"
+_FOLDED = f"lower(nfc_normalize(regexp_replace(trim(category, '{quality.WHITE_SPACE}'), '{_INVISIBLE}', '', 'g')))"
 LABEL_VARIANTS_SQL = f"""
-SELECT column_name, category AS label, record_count, first_value(category) OVER (
-    PARTITION BY column_name, lower(nfc_normalize(regexp_replace(trim(category, ' '), '{_INVISIBLE}', '', 'g')))
-    ORDER BY category IN ('Low', 'Moderate', 'High') DESC, record_count DESC, category
-) AS usual_label
+SELECT column_name, category AS label, record_count,
+    CASE WHEN column_name = 'stress_level' AND {_FOLDED} IN ('low', 'moderate', 'high')
+        THEN upper({_FOLDED}[1]) || {_FOLDED}[2:]
+        ELSE first_value(category) OVER (PARTITION BY column_name, {_FOLDED} ORDER BY record_count DESC, category)
+    END AS usual_label
 FROM ({CATEGORIES_SQL}) QUALIFY label <> usual_label
 """
 

@@ -1,19 +1,22 @@
 """Queries over the four tables: scans, joins and per-student summaries."""
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.aggregates import row_counts
+from rollbook.operators.columns import stack_labeled
 from rollbook.plans import summaries
-from rollbook.plans.loading import latest_records
-from rollbook.plans.stores import Tables
+from rollbook.plans.loading import append_activities, latest_records
+from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.queries import sql_parts as sql
+from rollbook.queries.loading import ACTIVITIES_AFTER_APPEND_SQL
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS
-from rollbook.scratch import job_dir, pin, scratch_dir
-from rollbook.sources.catalog import publish_tables, withdraw_tables
+from rollbook.scratch import job_dir
+from rollbook.session import run_each
+from rollbook.sources.catalog import publish_tables
 from rollbook.sources.layout import describe_ranges
 from rollbook.sources.tables import read_table
 
@@ -63,22 +66,58 @@ def study_hours_layout(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def heavy_study_clustered(
+    spark: SparkSession, data_dir: str, store: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Find the same days as `heavy_study_scan` in a store's layout, skipping the ranges that cannot match.
+
+    `store` is the folder of an existing relational store, which is only read. Without one, the data folder's
+    activities are first laid out in scratch.
+    """
+    activities = RelationalStore(spark, store or job_dir(spark, None)).daily_activities
+    if store is None:
+        activities.reload(read_table(spark, data_dir, "daily_activities"))
+    elif not activities.exists():
+        raise FileNotFoundError(f"no relational store at {store}")
+    return activities.read_above(rules.heavy_study_hours)
+
+
+def indexed_store_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Find the same days as `heavy_study_scan` in a clustered copy, to confirm that the layout changes no answer."""
-    activities = read_table(spark, data_dir, "daily_activities")
-    clustered = summaries.cluster_activities(activities, f"{job_dir(spark, out_dir)}/activities")
-    return clustered.where(rules.is_heavy_study()).drop("range_no")
+    """Lay the activities out once while loading, and answer later queries from that layout as it grows.
+
+    Returns the days of heavy study by `step`: "scan" before the records are appended as further days, and "join",
+    with the student's stress level, after. Stores `students` and `daily_activities`.
+    """
+    out_dir = job_dir(spark, out_dir)
+    loaded = {name: RelationalStore(spark, out_dir).tables[name] for name in ("students", "daily_activities")}
+    run_each(spark, loaded, lambda name, table: table.reload(read_table(spark, data_dir, name)))
+
+    store = RelationalStore(spark, out_dir)
+    scan = store.daily_activities.read_above(rules.heavy_study_hours)
+    append_activities(read_table(spark, data_dir, "student_records"), store.daily_activities)
+    steps = stack_labeled({"scan": scan, "join": summaries.heavy_days_with_stress(store, rules)}, "step")
+    return steps.select("step", "activity_id", "student_id", "study_hours", "stress_level")
+
+
+INDEXED_STEPS_SQL = f"""
+SELECT 'scan' AS step, activity_id, student_id, study_hours, NULL AS stress_level FROM ({HEAVY_STUDY_DAYS_SQL})
+UNION ALL SELECT 'join', activity_id, student_id, study_hours, stress_level
+FROM ({ACTIVITIES_AFTER_APPEND_SQL}) JOIN students USING (student_id) WHERE study_hours > 5
+"""
+
 
+def catalog_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the four tables in the session's catalog, where SQL finds them by name, replacing earlier ones.
 
-def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that SQL clients can be served: publish the four tables to a trial database, and count their rows there."""
-    database = f"rollbook_{uuid.uuid4().hex}"
-    published = publish_tables(Tables.from_folder(spark, data_dir)._asdict(), database, scratch_dir(spark, "catalog"))
-    counts = pin(row_counts(published, "table_name"))
-    withdraw_tables(spark, database, published)
-    spark.sql("DROP DATABASE IDENTIFIER(:database)", {"database": database})
-    return counts
+    The `database` is by default named for the data folder, such as `rollbook_spring` for `data/spring`. Returns the
+    tables' row counts as the catalog serves them. Stores the tables' files.
+    """
+    database = database or "rollbook_" + re.sub("[^0-9A-Za-z]", "_", data_dir.rstrip("/").rpartition("/")[2])
+    published = publish_tables(Tables.from_folder(spark, data_dir)._asdict(), database, job_dir(spark, out_dir))
+    return row_counts(published, "table_name")
 
 
 TABLE_SIZES_SQL = sql.each("SELECT '@' AS table_name, count(*) AS row_count FROM @", Tables._fields, " UNION ALL ")

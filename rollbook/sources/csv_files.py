@@ -46,13 +46,16 @@ def read_csv(
     rows = lowercase_columns(rows)
     if absent := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"the header of {path} lacks {absent}")
-    typed = without_nan(rows.select(*(_typed(field.name, field.dataType) for field in schema)))
+    typed = without_nan(rows.select(*(typed_field(field.name, field.dataType) for field in schema)))
     return typed.replace(list(null_labels), None) if null_labels else typed
 
 
 def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> DataFrame:
     """Replace a CSV folder and return the rows as read back. Sorted rows stay in order across the files."""
-    replacing(rows, folder).options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(folder, header=header)
+    # Unquoted, a text that opens a file with U+FEFF would lose it as a byte-order mark.
+    quoted = not header and rows.schema[0].dataType == StringType()
+    writer = replacing(rows, folder).options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS)
+    writer.csv(folder, header=header, quoteAll=quoted)
     return read_export(rows.sparkSession, folder, rows.schema, header=header)
 
 
@@ -63,7 +66,7 @@ def write_single_csv(rows: DataFrame, folder: str, columns: Sequence[str], order
     return read_export(rows.sparkSession, folder, gathered.schema)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType, *, header: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, folder: str | list[str], schema: StructType, *, header: bool = True) -> DataFrame:
     """Read all CSV files that `write_csv` left in a folder. A header that contradicts the schema is an error."""
     # Without a header, guessing the line end could be misled by one inside the first row's text.
     line_end = None if header else "\n"
@@ -94,8 +97,11 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(multiLine=multiline, **READ_OPTIONS)
 
 
-def _typed(name: str, data_type: DataType) -> Column:
-    """Kept short on purpose: with longer expressions the scan's generated method outgrows what the JVM compiles."""
+def typed_field(name: str, data_type: DataType) -> Column:
+    """A text column as its type. Missing marks become null, and other text that doesn't fit fails the read.
+
+    Kept short on purpose: with longer expressions the scan's generated method outgrows what the JVM compiles.
+    """
     text = F.col(name)
     if data_type == StringType():
         return text

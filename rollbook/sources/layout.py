@@ -1,13 +1,62 @@
 """Clustered Parquet tables: what takes the place of an index for range scans."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.functions.values import above, nan_to_null
+from rollbook.operators.columns import stack
+from rollbook.sources.outputs import replacing, write_parquet
+from rollbook.sources.stored_table import StoredTable
+
+UP_TO = "up_to"
+
+
+class ClusteredTable(StoredTable):
+    """A stored table in which every write is laid out by ranges of a number column, and sorted within them.
+
+    A range's folder is named for its upper bound, such as `up_to=5.0`, so a scan needs no other record of the layout
+    and the `bounds` may differ from one write to the next. Rows without a value have a folder of their own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        column: str,
+        bounds: Sequence[float],
+        *,
+        initial: DataFrame | None = None,
+    ):
+        super().__init__(spark, path, schema, initial=initial)
+        self.column, self.bounds = column, [*sorted(map(float, bounds)), math.inf]
+
+    def read_above(self, threshold: float) -> DataFrame:
+        """The rows whose value exceeds the threshold. The files of ranges that end at or below it are never opened."""
+        writes = self._current()
+        ranges = self._with_ranges([write.folder for write in writes], self.schema).where(F.col(UP_TO) > threshold)
+        return self._with_initial(ranges.drop(UP_TO), writes).where(above(F.col(self.column), threshold))
+
+    def rebuild(self) -> None:
+        """Lay all rows out as one write, which gathers the small files of many appends. No row changes."""
+        self.replace(self.read())
+
+    def write_folder(self, rows: DataFrame, folder: str) -> None:
+        """Spark cuts a large range into as many tasks as it needs, and gathers small ones."""
+        cases = " ".join(f"WHEN `{self.column}` <= double('{top}') THEN double('{top}')" for top in self.bounds)
+        ranged = rows.withColumn(UP_TO, F.expr(f"CASE {cases} END")).hint("rebalance", UP_TO)
+        replacing(ranged.sortWithinPartitions(UP_TO, self.column), folder).partitionBy(UP_TO).parquet(folder)
 
-from rollbook.functions.values import nan_to_null
-from rollbook.sources.outputs import write_parquet
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self._with_ranges(folders, schema).drop(UP_TO)
 
-# The bounds come from a sample with about this many rows per range, which evens the ranges to a few percent.
-_SAMPLED_ROWS_PER_RANGE = 5000
+    def _with_ranges(self, folders: list[str], schema: StructType) -> DataFrame:
+        ranged = StructType([*schema]).add(UP_TO, "double")
+        return stack(self.spark, [self.spark.read.schema(ranged).parquet(folder) for folder in folders], ranged)
 
 
 def write_clustered(rows: DataFrame, folder: str, column: str, row_id: str, ranges: int = 16) -> DataFrame:
@@ -18,8 +67,7 @@ def write_clustered(rows: DataFrame, folder: str, column: str, row_id: str, rang
     `row_id`, so a large range or a single frequent value is written by many of them. Returns the stored rows.
     """
     cuts = [step / ranges for step in range(1, ranges)]
-    sample = rows.select(column).sample(min(1.0, _SAMPLED_ROWS_PER_RANGE * ranges / max(rows.count(), 1)), seed=1)
-    bounds = sorted(set(sample.approxQuantile(column, cuts, relativeError=1 / (50 * ranges))))
+    bounds = sorted(set(rows.approxQuantile(column, cuts, relativeError=1 / (50 * ranges))))
     value = nan_to_null(column)
     position = sum(((value > bound).cast("int") for bound in bounds), F.lit(1))
     placed = rows.withColumn("range_no", F.when(value.isNull(), 0).otherwise(position))

@@ -6,7 +6,8 @@ new numbered folder below the table's path, and counts only once Spark has marke
     students/000001-replace/           all rows
     students/000002-append-monday/     rows added by the batch "monday"
 
-A table takes one writer at a time and any number of readers.
+A table takes one writer at a time and any number of readers. A process removes only superseded folders that it wrote
+itself; `superseded` lists those that earlier ones left.
 """
 
 import re
@@ -20,13 +21,14 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from rollbook import filesystem
 from rollbook.operators.columns import conform, literal_rows
 from rollbook.operators.keys import last_per_key
-from rollbook.sources.outputs import WRITE_OPTIONS
+from rollbook.sources.csv_files import read_export, write_csv
+from rollbook.sources.outputs import gathered, replacing
 
 # What makes a write happen only once: a name, or the number of a stream's batch.
 Batch = str | int
 
 _BATCH_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf"(\d+)-(truncate|replace|append|merge)(?:-({_BATCH_NAME}))?")
+_FOLDER_NAME = re.compile(rf"(\d+)-(truncate|reload|replace|append|merge|fold)(?:-({_BATCH_NAME}))?")
 
 
 def batch_name(batch: Batch) -> str:
@@ -44,11 +46,11 @@ class _Write(NamedTuple):
 
     @property
     def starts_version(self) -> bool:
-        return self.kind in ("truncate", "replace")
+        return self.kind in ("truncate", "reload", "replace")
 
 
 class StoredTable:
-    """A typed Parquet or JSON Lines table whose appends and replacements happen wholly or not at all.
+    """A typed Parquet, JSON Lines or CSV table whose appends and replacements happen wholly or not at all.
 
     Rows bind to the schema by column name, ignoring case and order. A write that gives a `batch` is made only once,
     however often it is asked for. `initial` stands for the table's rows until it is first replaced, which lets an
@@ -85,7 +87,14 @@ class StoredTable:
     def replace(self, rows: DataFrame, *, batch: Batch | None = None, notes: Sequence[str] = ()) -> DataFrame:
         """Replace all rows and return them as stored. `notes` columns are kept in the files but not in the table."""
         schema = StructType([*self.schema, *(rows.schema[name] for name in notes)])
-        return self._write(conform(rows, schema), "replace", batch)
+        stored = self._write(conform(rows, schema), "replace", batch)
+        self.release_old_versions()
+        return stored
+
+    def reload(self, rows: DataFrame) -> None:
+        """Truncate and append in one write, so that a failure leaves the earlier rows and not an empty table."""
+        self._write(conform(rows, self.schema), "reload", None)
+        self.release_old_versions()
 
     def append(self, rows: DataFrame, *, batch: Batch | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return the added rows as stored."""
@@ -105,25 +114,42 @@ class StoredTable:
         A named batch leaves its empty folder behind, so that it still isn't taken a second time. A numbered one leaves
         nothing, since a stream replays only its last batch and would otherwise pile up folders for as long as it runs.
         """
-        oldest_needed = min((write.number for write in self._current(versions=2)), default=0)
-        for number in [number for number in self._made_here if number < oldest_needed]:
+        for number in self._made_here.keys() - {write.number for write in self._current(versions=2)}:
             folder, batch = self._made_here.pop(number)
             remembered = isinstance(batch, str) and filesystem.is_complete(self.spark, folder.path)
             folder.remove()
             if remembered:
                 filesystem.mark_complete(self.spark, folder.path)
 
+    def superseded(self) -> list[str]:
+        """The folders whose rows no new reader needs. Removing one also forgets the name of its batch."""
+        needed = {write.folder.rpartition("/")[2] for write in self._current()}
+        return [f"{self.path}/{name}" for name in self.filled_folders() if name not in needed]
+
+    def filled_folders(self) -> list[str]:
+        """The names of the finished writes of any version that still hold files."""
+        folders = [write.folder for write in self._finished()]
+        filled = [folder for folder in folders if filesystem.any_match(self.spark, f"{folder}/{{part-*,*=*}}")]
+        return [folder.rpartition("/")[2] for folder in filled]
+
+    def write_folder(self, rows: DataFrame, folder: str) -> None:
+        """Fill one of the table's folders, in the table's format."""
+        if self.file_format == "csv":
+            write_csv(rows, folder)
+        else:
+            replacing(rows, folder).save(folder, self.file_format)
+
     def _write(self, rows: DataFrame, kind: str, batch: Batch | None) -> DataFrame:
         folder = None if batch is None else self._folder_of(batch_name(batch))
         if folder is None:
             folder = self._new_folder(kind, batch)
-            rows.write.save(folder, self.file_format, "append", **WRITE_OPTIONS)
+            self.write_folder(rows, folder)
         return self._load([folder], rows.schema)
 
     def _folder_of(self, batch: str) -> str | None:
-        """Where a batch has been written since the table was last truncated, if anywhere."""
+        """Where a batch has been written since the table was last truncated or reloaded, if anywhere."""
         for write in reversed(self._finished()):
-            if write.kind == "truncate":
+            if write.kind in ("truncate", "reload"):
                 break
             if write.batch == batch:
                 return write.folder
@@ -152,7 +178,9 @@ class StoredTable:
         return finished[starts[-versions] :] if len(starts) >= versions else finished
 
     def _whole_rows(self, writes: list[_Write]) -> DataFrame:
-        stored = self._load([write.folder for write in writes], self.schema)
+        return self._with_initial(self._load([write.folder for write in writes], self.schema), writes)
+
+    def _with_initial(self, stored: DataFrame, writes: list[_Write]) -> DataFrame:
         if self._initial is None or (writes and writes[0].starts_version):
             return stored
         return conform(self._initial, self.schema).unionByName(stored)
@@ -160,9 +188,33 @@ class StoredTable:
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
+        if self.file_format == "csv":
+            return read_export(self.spark, folders, schema)
         return self.spark.read.load(folders, self.file_format, schema, mode="FAILFAST")
 
 
+class GrowingTable(StoredTable):
+    """A table to which a stream only appends. Every `appends_per_fold` batches are folded into one folder.
+
+    A fold stands for all appends since the fold before, so each row is rewritten once, however long the stream runs.
+    """
+
+    appends_per_fold = 32
+
+    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> DataFrame:
+        """Add a batch. Folding comes first, so the newest batch, which a restart may replay, keeps its own folder."""
+        loose = [write for write in self._current() if write.kind == "append"]
+        if len(loose) >= self.appends_per_fold and loose[-1].batch != str(batch):
+            self.release_old_versions()
+            self._write(gathered(self._load([write.folder for write in loose], self.schema)), "fold", None)
+        return super().append(rows, batch=batch)
+
+    def _current(self, versions: int = 1) -> list[_Write]:
+        writes = super()._current(versions)
+        last_fold = max((write.number for write in writes if write.kind == "fold"), default=0)
+        return [write for write in writes if write.kind != "append" or write.number > last_fold]
+
+
 class KeyedTable(StoredTable):
     """A table with a non-null unique key that is changed a few rows at a time.
 
@@ -213,7 +265,6 @@ class KeyedTable(StoredTable):
         stored = self._write(conform(rows.select(*self.schema.names, *marks), self._merge_schema), "merge", batch)
         if self.writes_since_replace() >= self.merges_per_version:
             self.replace(self.read())
-            self.release_old_versions()
         return stored.select(*self.schema.names)
 
 

@@ -11,7 +11,7 @@ from rollbook.plans.edits import STUDENT_LOG
 from rollbook.schemas import STUDENT_CHANGES, STUDENTS
 from rollbook.scratch import pin
 from rollbook.session import run_together
-from rollbook.sources.stored_table import KeyedTable, StoredTable
+from rollbook.sources.stored_table import GrowingTable, KeyedTable, StoredTable
 from rollbook.streaming import runner
 
 
@@ -29,7 +29,7 @@ class StudentChanges:
         self._given_students, self.batches_per_compaction = students, batches_per_compaction
         self.starting_rows = StoredTable(self.spark, f"{out_dir}/starting_rows", STUDENTS)
         self.log = StoredTable(self.spark, f"{out_dir}/log", STUDENT_CHANGES)
-        self.quarantine = StoredTable(self.spark, f"{out_dir}/quarantine", STUDENT_CHANGES)
+        self.quarantine = GrowingTable(self.spark, f"{out_dir}/quarantine", STUDENT_CHANGES)
 
     @cached_property
     def students(self) -> KeyedTable:
@@ -58,4 +58,3 @@ class StudentChanges:
         students.merge(states, deleted=~F.col("is_present"), batch=batch)
         if self.log.writes_since_replace() >= self.batches_per_compaction:
             self.log.replace(STUDENT_LOG.compact(self.log.read()))
-            self.log.release_old_versions()

@@ -1,20 +1,31 @@
 """The three grade extracts, kept current as records and documents arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
 from rollbook import filesystem
-from rollbook.operators.columns import literal_rows, without_blanks
-from rollbook.operators.numbering import PLACE, SLICE, number_slices, sorted_slices
-from rollbook.plans.extracts import grade_order, top_performers
+from rollbook.operators.columns import literal_rows, stack_labeled, without_blanks
+from rollbook.operators.numbering import (
+    PLACE,
+    SLICE,
+    name_order,
+    number_in_file_order,
+    number_lines,
+    number_slices,
+    sorted_slices,
+)
+from rollbook.plans import csv_intake
+from rollbook.plans.extracts import GRADE_FEED, SORTED, TOP_PERFORMERS, grade_order, top_performers
 from rollbook.plans.json_intake import check_messages, split_checked
 from rollbook.rules import STANDARD_RULES, Rules
-from rollbook.schemas import DOC_FEED, FIELDS, NUMBER, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
+from rollbook.schemas import DOC_FEED, FIELDS, NUMBER, RECORD, STUDENT_RECORDS, TEXT, WHOLE, struct, types_of
 from rollbook.scratch import pin
-from rollbook.session import run_together
+from rollbook.session import cached, run_together
 from rollbook.sources.outputs import gathered
-from rollbook.sources.stored_table import StoredTable
+from rollbook.sources.snapshot import Snapshot
+from rollbook.sources.stored_table import GrowingTable
 from rollbook.streaming import runner
 
 
@@ -39,30 +50,34 @@ class TopPerformers:
 class GradeFeed:
     """Appends the student id and grade of each valid message, and quarantines the others.
 
-    A redelivery is dropped however late it comes, so there is no watermark and the state has a row per message.
+    A redelivery is dropped however late it comes, by looking for its id in the outputs, so the stream keeps no state.
+    Ids rise with time, and Parquet's statistics skip the files that are older than a batch's oldest message.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark, self.out_dir = spark, out_dir
-        self.feed = StoredTable(spark, f"{out_dir}/feed", struct(message_id=WHOLE, student_id=WHOLE, grades=NUMBER))
-        self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", struct(**types_of(DOC_FEED), status=TEXT))
+        self.feed = GrowingTable(spark, f"{out_dir}/feed", struct(message_id=WHOLE, student_id=WHOLE, grades=NUMBER))
+        self.quarantine = GrowingTable(spark, f"{out_dir}/quarantine", struct(**types_of(DOC_FEED), status=TEXT))
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of `DOC_FEED` rows."""
         checked = check_messages(messages.select(*DOC_FEED.names), ["student_id", "grades"])
-        return runner.each_batch(runner.first_deliveries(checked, "message_id"), self._store, self.out_dir, every)
+        return runner.each_batch(checked, self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
         """One row per valid message so far: `message_id`, `student_id` and `grades`."""
         return self.feed.read()
 
     def _store(self, checked: DataFrame, batch: int) -> None:
-        valid, invalid = split_checked(pin(checked))
-        run_together(
-            self.spark,
-            lambda: self.feed.append(valid.select(*self.feed.schema.names), batch=batch),
-            lambda: self.quarantine.append(gathered(invalid), batch=batch),
-        )
+        once = pin(checked.dropDuplicates(["message_id"]))
+        valid, invalid = split_checked(once)
+        recent = F.col("message_id") >= F.lit(once.agg(F.min("message_id")).first()[0])
+
+        def append_new(table: GrowingTable, rows: DataFrame) -> None:
+            new = rows.join(table.read().where(recent), "message_id", "left_anti").select(*table.schema.names)
+            table.append(gathered(new), batch=batch)
+
+        run_together(self.spark, lambda: append_new(self.feed, valid), lambda: append_new(self.quarantine, invalid))
 
 
 class SortedSnapshot:
@@ -73,9 +88,9 @@ class SortedSnapshot:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.out_dir = out_dir
-        self.received = StoredTable(spark, f"{out_dir}/received", STUDENT_RECORDS)
+        self.received = GrowingTable(spark, f"{out_dir}/received", STUDENT_RECORDS)
         sliced = struct(**types_of(STUDENT_RECORDS), **{SLICE: IntegerType(), PLACE: WHOLE})
-        self.snapshot = StoredTable(spark, f"{out_dir}/snapshot", sliced)
+        self.snapshot = Snapshot(spark, f"{out_dir}/snapshot", sliced)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of `STUDENT_RECORDS`."""
@@ -87,5 +102,50 @@ class SortedSnapshot:
 
     def _store(self, records: DataFrame, batch: int) -> None:
         self.received.append(records, batch=batch)
-        self.snapshot.replace(sorted_slices(self.received.read(), grade_order()), batch=batch)
-        self.snapshot.release_old_versions()
+        self.snapshot.publish(sorted_slices(self.received.read(), grade_order()), batch)
+
+
+class CsvExtracts:
+    """Keeps all three extracts current as headed CSV, straight from arriving student CSV files.
+
+    Each file is read under its own header, in any order and case, and needs no record numbers. A line that cannot be
+    read goes to `quarantine` and stops nothing. Equal grades sort by student id, file name and line.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, rules: Rules = STANDARD_RULES):
+        self.spark, self.out_dir, self.rules = spark, out_dir, rules
+        line, feed = {"file_id": TEXT, "line_no": WHOLE}, struct(student_id=WHOLE, grades=NUMBER)
+        self.received = GrowingTable(spark, f"{out_dir}/received", struct(**line, **types_of(RECORD)))
+        self.quarantine = GrowingTable(spark, f"{out_dir}/quarantine", struct(**line, reason=TEXT, line_text=TEXT))
+        self.top_performers = GrowingTable(spark, f"{out_dir}/{TOP_PERFORMERS}", RECORD, file_format="csv")
+        self.grade_feed = GrowingTable(spark, f"{out_dir}/{GRADE_FEED}", feed, file_format="csv")
+        self.sorted = Snapshot(spark, f"{out_dir}/{SORTED}", RECORD, as_csv=True)
+
+    def start(self, text: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow `runner.arriving_text`."""
+        return runner.each_batch(text, self._store, self.out_dir, every)
+
+    def read(self) -> DataFrame:
+        """The rows of all three as written, under their `extract_name`. The sorted ones have a `sort_position`."""
+        ordered = self.sorted.read()
+        if self.sorted.exists():
+            ordered = number_in_file_order(ordered, "sort_position")
+        top = self.top_performers.read().withColumn("sort_position", F.lit(None).cast(WHOLE))
+        written = {TOP_PERFORMERS: top, GRADE_FEED: self.grade_feed.read(), SORTED: ordered}
+        return stack_labeled(written, "extract_name").select("extract_name", "sort_position", *FIELDS)
+
+    def _store(self, text: DataFrame, batch: int) -> None:
+        with cached(csv_intake.check_lines(number_lines(text))) as checked:
+            valid, invalid = csv_intake.split_checked(checked)
+            new, _ = run_together(
+                self.spark,
+                lambda: self.received.append(valid, batch=batch),
+                lambda: self.quarantine.append(gathered(invalid), batch=batch),
+            )
+        order = [F.desc_nulls_last("grades"), "student_id", *name_order("file_id"), "line_no"]
+        run_together(
+            self.spark,
+            lambda: self.top_performers.append(top_performers(new, self.rules).select(*FIELDS), batch=batch),
+            lambda: self.grade_feed.append(new.select("student_id", "grades"), batch=batch),
+            lambda: self.sorted.publish(self.received.read().orderBy(*order).select(*FIELDS), batch),
+        )

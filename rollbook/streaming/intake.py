@@ -9,7 +9,7 @@ from rollbook.plans.csv_intake import check_lines, ledger, split_checked
 from rollbook.schemas import RECORD, TEXT, WHOLE, struct, types_of
 from rollbook.session import cached, run_together
 from rollbook.sources.outputs import gathered
-from rollbook.sources.stored_table import StoredTable
+from rollbook.sources.stored_table import GrowingTable
 from rollbook.streaming import runner
 
 
@@ -23,10 +23,10 @@ class CsvIntake:
     def __init__(self, spark: SparkSession, out_dir: str, file_id: DataType = TEXT):
         self.spark, self.out_dir = spark, out_dir
         line = {"file_id": file_id, "line_no": WHOLE}
-        self.records = StoredTable(spark, f"{out_dir}/records", struct(**line, **types_of(RECORD)))
-        self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", struct(**line, reason=TEXT, line_text=TEXT))
+        self.records = GrowingTable(spark, f"{out_dir}/records", struct(**line, **types_of(RECORD)))
+        self.quarantine = GrowingTable(spark, f"{out_dir}/quarantine", struct(**line, reason=TEXT, line_text=TEXT))
         counts = struct(file_id=file_id, loaded_count=WHOLE, rejected_count=WHOLE)
-        self.ledger = StoredTable(spark, f"{out_dir}/ledger", counts)
+        self.ledger = GrowingTable(spark, f"{out_dir}/ledger", counts)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of lines, in either of the two forms."""

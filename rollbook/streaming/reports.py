@@ -19,6 +19,7 @@ from rollbook.plans.summaries import activity_totals, graded_students, summary_o
 from rollbook.rules import STANDARD_RULES, Rules
 from rollbook.schemas import NUMBER, TEXT, WHOLE, struct
 from rollbook.scratch import pin
+from rollbook.sources.snapshot import Snapshot
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.streaming import runner
 
@@ -54,7 +55,7 @@ class StressChart:
         latest = struct(student_id=WHOLE, record_no=WHOLE, stress_level=TEXT, grades=NUMBER)
         self.latest = KeyedTable(spark, f"{out_dir}/latest", latest, ["student_id"])
         chart = struct(stress_level=TEXT, student_count=WHOLE, mean_grade=NUMBER)
-        self.chart = StoredTable(spark, f"{out_dir}/chart", chart)
+        self.chart = Snapshot(spark, f"{out_dir}/chart", chart)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of `STUDENT_RECORDS`."""
@@ -67,8 +68,7 @@ class StressChart:
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         self.latest.merge(changed)
-        self.chart.replace(stress_chart(self.latest.read(), count="student_count"), batch=batch)
-        self.chart.release_old_versions()
+        self.chart.publish(stress_chart(self.latest.read(), count="student_count"), batch)
 
 
 class StudentSummary:
@@ -106,7 +106,7 @@ class DailyStressReport:
     def __init__(self, spark: SparkSession, out_dir: str, rules: Rules = STANDARD_RULES):
         self.out_dir, self.rules = out_dir, rules
         schema = struct(sent_date=DateType(), doc_count=WHOLE, counseling_count=WHOLE)
-        self.days = StoredTable(spark, f"{out_dir}/days", schema)
+        self.days = Snapshot(spark, f"{out_dir}/days", schema)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of `DOC_FEED` rows."""
@@ -126,5 +126,4 @@ class DailyStressReport:
         by_day = messages.where("is_valid").groupBy("sent_date")
         gains = pin(by_day.agg(F.count("*").alias("doc_count"), F.count_if("is_counseled").alias("counseling_count")))
         sums = [F.sum(name).alias(name) for name in ("doc_count", "counseling_count")]
-        self.days.replace(self.days.read().unionByName(gains).groupBy("sent_date").agg(*sums), batch=batch)
-        self.days.release_old_versions()
+        self.days.publish(self.days.read().unionByName(gains).groupBy("sent_date").agg(*sums), batch)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rollbook.functions.numbers import mark_to_null
 from rollbook.operators.numbering import with_file_block
+from rollbook.schemas import TEXT, struct
 from rollbook.scratch import scratch_scope
-from rollbook.sources.csv_files import READ_OPTIONS
+from rollbook.sources.csv_files import READ_OPTIONS, typed_field
 
 # By default Spark skips a file that is a week older than the newest one, which a late delivery may well be.
 _INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -20,10 +22,37 @@ def arriving_rows(
 ) -> DataFrame:
     """The rows of the JSON Lines, headed CSV or Parquet files that appear anywhere below `inbox`.
 
-    A file must be complete when it appears. `options` go to the reader, for example `maxFilesPerTrigger`.
+    A file must be complete when it appears. `options` go to the reader, for example `maxFilesPerTrigger`. CSV is typed
+    as by `read_csv`, so missing marks become null. A row that cannot be read fails the stream; see `arriving_csv`.
     """
-    dialect = {"header": True, **READ_OPTIONS} if file_format == "csv" else {"mode": "FAILFAST"}
-    return spark.readStream.load(inbox, file_format, schema, **_INBOX_OPTIONS | dialect | options)
+    if file_format == "csv":
+        return _typed(_arriving_fields(spark, inbox, schema.names, options), schema)
+    return spark.readStream.load(inbox, file_format, schema, **_INBOX_OPTIONS | {"mode": "FAILFAST"} | options)
+
+
+def arriving_csv(spark: SparkSession, inbox: str, schema: StructType, **options: object) -> tuple[DataFrame, DataFrame]:
+    """Two streams over headed CSV files: the rows that can be read, for a job, and the others, for `set_aside`."""
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken_line"}
+    fields = _arriving_fields(spark, inbox, [*schema.names, "broken_line"], lenient | options)
+    texts = [(F.col(field.name), field.dataType) for field in schema]
+    unfit = (F.when(text.try_cast(kind).isNull(), mark_to_null(text)) for text, kind in texts)
+    readable = F.coalesce("broken_line", *unfit).isNull()
+    return _typed(fields.where(readable), schema), fields.where(~readable).select("_metadata.file_path", "*")
+
+
+def set_aside(rejects: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that appends unreadable rows to `unreadable/rows` below `out_dir`, each once."""
+    folder = f"{out_dir}/unreadable"
+    return start(rejects.writeStream.format("parquet").option("path", f"{folder}/rows"), folder, every)
+
+
+def _arriving_fields(spark: SparkSession, inbox: str, names: list[str], options: dict[str, object]) -> DataFrame:
+    dialect = _INBOX_OPTIONS | READ_OPTIONS | {"header": True} | options
+    return spark.readStream.load(inbox, "csv", struct(**dict.fromkeys(names, TEXT)), **dialect)
+
+
+def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
+    return fields.select(*(typed_field(field.name, field.dataType) for field in schema))
 
 
 def arriving_text(spark: SparkSession, inbox: str, **options: object) -> DataFrame:

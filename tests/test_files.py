@@ -79,6 +79,15 @@ def test_rows_and_lines_are_numbered_across_files_and_blocks(spark, tmp_path):
     assert bag(lines) == bag((name, no, str(text)) for name in spans for no, text in enumerate(["id", *spans[name]], 1))
 
 
+def test_many_small_files_are_numbered_without_collecting_one_row_each(spark, as_if_large, tmp_path, monkeypatch):
+    rows = read_csv(spark, put(tmp_path, {f"day-{no}.csv": f"id\n{2 * no + 1}\n{2 * no + 2}" for no in range(120)}))
+    collect, collected = type(rows).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+        numbered = number_in_file_order(rows, "no")
+    assert bag(numbered) == bag((no, no) for no in range(1, 241)) and 1 < max(map(len, collected)) <= 8
+
+
 def test_stacking_reads_every_csv_file_and_nothing_else(spark, tmp_path):
     folders = [
         put(tmp_path / "wide", {"0.csv": "gender_id,gender_name\n", "1.csv": "gender_id,gender_name\n1,a\n,\n"}),

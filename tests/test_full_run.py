@@ -111,7 +111,7 @@ def test_single_files_on_request(plain):
 
 
 def test_odd_records_are_quarantined_orphaned_or_pruned(odd):
-    refused = stored(odd, "intake/quarantine").select("record_no", "reason")
+    refused = stored(odd, "intake/records/fate=quarantine").select("record_no", "reason")
     assert dict(refused.collect()) == {18: "repeated_student_id", 19: "no_student_id"}
     assert bag(stored(odd, "relational/orphans")) == bag([("student_grades", 16, 2001), ("daily_activities", 16, 2001)])
     sides = odd.combined().where("student_id > 2000").select("student_id", "grade_value", "grades")
@@ -143,7 +143,7 @@ def test_stops_and_crashes_end_in_the_outputs_of_an_unbroken_run(spark, odd, out
     assert run.run(resume=True) == []
 
     Path(out, "documents/cohorts/_SUCCESS").unlink()
-    Path(out, "relational/students/000002-append/_SUCCESS").unlink()
+    Path(out, "relational/students/000001-reload/_SUCCESS").unlink()
     assert run.run(resume=True) == ["relational", "documents", "integration", "dashboard"]
     assert contents(run) == contents(odd)
 

@@ -16,7 +16,7 @@ from rollbook.queries.intake import REJECTED_LINES_SQL
 from rollbook.queries.quality import duplicate_key_report
 from rollbook.queries.summaries import STUDENT_SUMMARY_SQL
 from rollbook.rules import Edits, Rules, Student
-from rollbook.schemas import RECORD, STUDENT_RECORDS, STUDENTS
+from rollbook.schemas import RECORD, STUDENT_DOCS, STUDENT_RECORDS, STUDENTS
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.sources.tables import read_table
 from tests.support import NAN, assert_matches_sql, bag, column, frame, settings
@@ -161,6 +161,12 @@ def test_merging_messages_twice_changes_nothing(spark, table, out, assert_stored
     assert_stored("quarantine", f"SELECT {columns} FROM {sql.MESSAGES} WHERE student_id IS NULL")
 
 
+def test_a_second_sync_updates_nothing(spark, table, tables, out):
+    collection = document_collection(spark, out, STUDENT_DOCS, table("student_docs"))
+    runs = [documents.sync_with_students(collection, tables.students, tables.genders) for _ in range(2)]
+    assert ["updated" in column(synced, "outcome") for synced in runs] == [True, False]
+
+
 def test_small_batches_write_few_files_however_many_shuffle_partitions_there_are(spark, students, table, tables, out):
     store, records = RelationalStore(spark, f"{out}/store", tables), table("student_records")
     with settings(spark, {"spark.sql.shuffle.partitions": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -50,6 +50,19 @@ def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, name_length,
         assert ("BroadcastHashJoin" in plan_of(lookup_join(rows, dimension, "key", row_id=["id"]))) == is_broadcast
 
 
+def test_a_side_that_is_probed_is_not_computed_again(spark, facts, names):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        plan = plan_of(lookup_join(facts.distinct(), names.distinct(), "key", row_id=["id"]))
+    assert "Aggregate" not in plan and plan.split("\n\n")[0].count("Scan parquet") == 2
+
+
+def test_a_large_plain_table_is_not_measured(spark, facts, names, out, monkeypatch):
+    names.write.parquet(out)
+    monkeypatch.delattr(skew, "measured_bytes")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        assert "Broadcast" not in plan_of(lookup_join(facts, spark.read.parquet(out), "key", row_id=["id"]))
+
+
 def test_a_lookup_cannot_keep_unmatched_dimension_rows(facts, names):
     with pytest.raises(ValueError):
         lookup_join(facts, names, "key", "full", row_id=["id"])

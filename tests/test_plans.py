@@ -1,17 +1,20 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from rollbook.operators.skew import HOT_KEY_ROWS_SETTING
 from rollbook.plans import integration, json_intake
-from rollbook.plans.stores import Tables
+from rollbook.plans.stores import RelationalStore, Tables
+from rollbook.plans.summaries import heavy_days_with_stress
 from rollbook.queries import documents, extracts, summaries
 from rollbook.queries.integration import mean_grade_by_stress
 from rollbook.queries.reports import hours_by_gender_and_stress
+from rollbook.rules import Rules
 from rollbook.sources.tables import read_table
-from tests.support import plan_of, settings
+from tests.support import bag, plan_of, settings
 
 
 def operators(rows) -> list[str]:
@@ -33,6 +36,23 @@ def test_thresholds_reach_the_scan(spark, as_if_large, awkward_dir, query, pushe
     assert pushed in "".join(re.findall(r"PushedFilters: .*", plan_of(query(spark, awkward_dir))))
 
 
+def test_scans_and_joins_skip_the_lower_ranges_of_an_existing_layout(spark, awkward_dir, out):
+    store, tables = RelationalStore(spark, out), Tables.from_folder(spark, awkward_dir)
+    store.reload(tables._replace(daily_activities=tables.daily_activities.where("activity_id % 2 = 0")))
+    store.daily_activities.append(tables.daily_activities.where("activity_id % 2 = 1"))
+    files = set(Path(out).rglob("*"))
+    for hours in (-2.0, 5.0, 7.25, 400.0):
+        rules = Rules(heavy_study_hours=hours)
+        scan = summaries.heavy_study_clustered(spark, "unused", out, rules)
+        assert bag(scan) == bag(tables.daily_activities.where(rules.is_heavy_study()))
+        for rows in (scan, heavy_days_with_stress(store, rules)):
+            assert re.search(rf"PartitionFilters: .*up_to#\d+ > {hours}", plan_of(rows))
+    assert set(Path(out).rglob("*")) == files
+
+    store.daily_activities.rebuild()
+    assert bag(store.daily_activities.read()) == bag(tables.daily_activities)
+
+
 def test_the_summary_reads_two_activity_columns(spark, awkward_dir):
     plan = plan_of(summaries.student_summary_top20(spark, awkward_dir))
     assert "ReadSchema: struct<student_id:bigint,study_hours:double>" in plan

@@ -37,6 +37,7 @@ STATEMENTS = {
     summaries.adhoc_sql_query: summaries.GRADES_BY_GENDER_AND_STRESS_SQL,
     summaries.heavy_study_scan: summaries.HEAVY_STUDY_DAYS_SQL,
     summaries.heavy_study_clustered: summaries.HEAVY_STUDY_DAYS_SQL,
+    summaries.indexed_store_run: summaries.INDEXED_STEPS_SQL,
     summaries.catalog_publish: summaries.TABLE_SIZES_SQL,
     summaries.study_stress_join: summaries.STUDY_AND_STRESS_SQL,
     summaries.student_facts: summaries.STUDENT_FACTS_SQL,
@@ -48,6 +49,7 @@ STATEMENTS = {
     documents.document_store_reload: documents.RELOADED_SETS_SQL,
     documents.document_append_and_prune: documents.STAGE_COUNTS_SQL,
     documents.documents_remove_low_grades: documents.PRUNED_DOCUMENTS_SQL,
+    documents.document_store_sync: documents.SYNCED_DOCUMENTS_SQL,
     documents.documents_upsert: documents.MERGED_DOCUMENTS_SQL,
     documents.scholarship_cohort: documents.SCHOLARSHIP_SQL,
     documents.counseling_cohort: documents.COUNSELING_SQL,
@@ -63,6 +65,7 @@ STATEMENTS = {
     integration.mean_grade_by_stress: integration.MEAN_GRADE_BY_STRESS_SQL,
     integration.document_mean_by_stress: integration.STRESS_CHART_SQL,
     integration.dashboard_datasets: integration.DASHBOARD_OVERVIEW_SQL,
+    integration.student_erasure: integration.ERASURE_COUNTS_SQL,
     integration.store_reconciliation: integration.STORE_COMPARISON_SQL,
     integration.document_reload_diff: integration.RELOAD_DIFFERENCES_SQL,
     quality.duplicate_key_report: quality.DUPLICATE_STUDENTS_SQL,

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import filesystem
+from rollbook.plans.stores import RelationalStore, Tables
 from rollbook.schemas import GENDERS
 from rollbook.scratch import scratch_dir, scratch_scope
 from rollbook.session import run_together
-from rollbook.sources.stored_table import KeyedTable, StoredTable
+from rollbook.sources.snapshot import Snapshot
+from rollbook.sources.stored_table import GrowingTable, KeyedTable, StoredTable
 from tests.support import bag, frame
 
 FIRST, SECOND = [(1, "Male"), (2, ""), (3, None)], [(4, 'two\nlines, "é"')]
@@ -120,6 +122,46 @@ def test_merges_overlay_the_table_and_are_folded_in(spark, out):
     assert table.writes_since_replace() == 2
 
 
+def test_a_failed_reload_leaves_no_table_empty_and_a_reload_forgets_batches(spark, awkward_dir, out):
+    store, tables = RelationalStore(spark, out), Tables.from_folder(spark, awkward_dir)
+    store.reload(tables)
+    store.genders.append(frame(spark, SECOND, GENDERS), batch="monday")
+    before = list(map(bag, store.read()))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.reload(tables._replace(genders=failing_rows(spark)))
+    assert list(map(bag, store.read())) == before
+    store.genders.reload(tables.genders)
+    store.genders.append(frame(spark, SECOND, GENDERS), batch="monday")
+    assert bag(store.genders.read()) == before[0]
+
+
+def test_replacing_frees_own_versions_and_lists_those_of_earlier_runs(spark, table):
+    later = StoredTable(spark, table.path, GENDERS, file_format=table.file_format)
+    for _ in range(4):
+        later.replace(later.read())
+    assert sorted(int(folder.name[:6]) for folder in Path(table.path).iterdir()) == [1, 4, 5]
+    assert [Path(folder).name for folder in later.superseded()] == ["000001-replace", "000004-replace"]
+
+
+def test_appends_are_folded_and_a_replayed_batch_still_counts_once(spark, out):
+    table = GrowingTable(spark, out, GENDERS, file_format="csv")
+    table.appends_per_fold = 2
+    for number in (0, 1, 1, 2, 2, 3, 4):
+        table.append(frame(spark, [(number, "x")], GENDERS), batch=number)
+    assert bag(table.read()) == bag((number, "x") for number in range(5))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert not list(Path(out).glob("*-append-[01]"))
+
+
+def test_restarts_leave_two_snapshots_and_a_failed_one_hides_nothing(spark, out):
+    for number in (0, 1, 2, 2, 3, 4):
+        snapshot = Snapshot(spark, out, GENDERS)
+        snapshot.publish(snapshot.read().union(frame(spark, [(number, "x")], GENDERS)), number)
+    with pytest.raises(Exception, match="made-up failure"):
+        snapshot.publish(failing_rows(spark), 5)
+    assert bag(snapshot.read()) == bag((number, "x") for number in range(5)) and len(list(Path(out).glob("*/"))) == 2
+
+
 def test_a_scope_frees_the_scratch_made_inside_it_on_any_thread(spark):
     outside = scratch_dir(spark, "test")
     with scratch_scope():

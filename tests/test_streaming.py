@@ -18,12 +18,12 @@ from rollbook.queries.edits import STUDENTS_AFTER_CHANGES_SQL
 from rollbook.queries.extracts import RECORDS_BY_GRADE_SQL
 from rollbook.queries.intake import LOADED_LINES_SQL, REJECTED_LINES_SQL
 from rollbook.queries.summaries import STUDENT_SUMMARY_SQL
-from rollbook.schemas import STUDENT_RECORDS, WHOLE
+from rollbook.schemas import FIELDS, STUDENT_RECORDS, WHOLE
 from rollbook.sources.csv_files import write_csv
 from rollbook.sources.tables import TABLE_SCHEMAS, read_table
 from rollbook.streaming import runner
 from rollbook.streaming.changes import StudentChanges
-from rollbook.streaming.extracts import GradeFeed, SortedSnapshot, TopPerformers
+from rollbook.streaming.extracts import CsvExtracts, GradeFeed, SortedSnapshot, TopPerformers
 from rollbook.streaming.intake import CsvIntake
 from rollbook.streaming.reports import CohortLists, DailyStressReport, StressChart, StudentSummary
 from tests.support import assert_matches_sql, bag, column, settings
@@ -95,11 +95,43 @@ def test_a_file_is_taken_however_old_its_modification_time(spark, tmp_path, out)
     assert sorted(column(job.read(), "record_no")) == [0, 1]
 
 
+def test_missing_marks_are_null_and_an_unreadable_row_is_set_aside(spark, tmp_path, out):
+    # Made up for the test: a record with NA, one with a word for a number, and one that is cut short.
+    lines = [",".join(STUDENT_RECORDS.names), "1,4,NA,1,8,2,1,Low,F,10", "2,5,six,1,8,2,1,Low,F,10", "3,6"]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/a.csv").write_text("\n".join(lines))
+    rows, rejects = runner.arriving_csv(spark, str(tmp_path / "inbox"), STUDENT_RECORDS)
+    TopPerformers(spark, out).start(rows).awaitTermination()
+    runner.set_aside(rejects, out).awaitTermination()
+    assert [row[:3] for row in TopPerformers(spark, out).read().collect()] == [(1, 4, None)]
+    assert sorted(column(spark.read.parquet(f"{out}/unreadable/rows"), "record_no")) == ["2", "3"]
+
+
+def test_student_csv_files_reach_all_three_extracts_despite_a_crash(spark, tmp_path, out, monkeypatch):
+    # Made up for the test. The file that arrives second sorts first, and has its columns the other way round.
+    inbox, header = tmp_path / "inbox", [name.title() for name in FIELDS]
+    inbox.mkdir()
+    (inbox / "10.csv").write_text(f"{','.join(header)}\n4,NA,1,8,2,1,Low,late,10\nbad line\n5,6,1,8,2,1,NA,F,NA\n")
+    crashing = CsvExtracts(spark, out)
+    monkeypatch.setattr(crashing.sorted, "publish", None)
+    with pytest.raises(StreamingQueryException):
+        crashing.start(runner.arriving_text(spark, str(inbox))).awaitTermination()
+    (inbox / "9.csv").write_text(f"{','.join(header[::-1])}\n7,M,Low,1,2,8,1,6,6\n10,early,Low,1,2,8,1,6,4\n")
+    job = CsvExtracts(spark, out)
+    job.start(runner.arriving_text(spark, str(inbox))).awaitTermination()
+
+    assert bag(job.top_performers.read().select("study_hours_per_day", "gender")) == bag([(None, "late"), (6, "early")])
+    assert bag(job.grade_feed.read()) == bag([(4, 10), (4, 10), (5, None), (6, 7)])
+    in_order = job.read().where("extract_name = 'sorted'").orderBy("sort_position")
+    assert column(in_order, "gender") == ["early", "late", "M", "F"]
+    assert column(job.quarantine.read(), "line_text") == ["bad line"]
+
+
 def test_grade_feed_drops_redeliveries_and_quarantines_the_invalid(spark, follow, table, out):
     job = follow("doc_feed", lambda: GradeFeed(spark, out))
     valid, invalid = json_intake.split_checked(json_intake.check_messages(table("doc_feed").distinct()))
     assert bag(job.read()) == bag(valid.select("message_id", "student_id", "grades"))
-    assert bag(job.quarantine.read()) == bag(invalid)
+    assert bag(job.quarantine.read()) == bag(invalid) and not Path(out, "checkpoint/state").exists()
 
 
 def test_sorted_snapshot_holds_everything_in_order(spark, as_if_large, follow, awkward_dir, out):
@@ -168,4 +200,4 @@ def test_a_running_stream_publishes_after_each_batch_and_frees_old_versions(spar
     finally:
         query.stop()
     assert len({file.parent for file in Path(out, "chart").glob("*/part-*")}) == 2
-    assert len(list(Path(out, "chart").iterdir())) == 2
+    assert len(list(Path(out, "chart").glob("*/"))) == 2
