@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.tables import broadcast_if_few, broadcast_model, document_id, document_text
 from rollbook.llm.texts import Ragged, changes, hash_spans, lower_ascii, ngram_hashes, scramble, text_slices, word_spans
+from rollbook.scratch import pin
 
 # A word's shape keeps the punctuation at its ends, but of letters only their case and of digits only that they are.
 _KIND_OF_BYTE = np.arange(256, dtype=np.uint64)
@@ -57,14 +58,14 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
     """Learn `quality` (1 or 0) in (doc_id, quality) from the texts in (doc_id, text), and from nothing else.
 
     Labels that are null, not 0 or 1, in conflict or without a document are left out, and a repeated label counts once.
-    Repeated documents each count. With no labels every text gets the margin 0, and with one class every text gets it.
+    Repeated documents each count in the ratios, and once in the sample. With no labels every text gets the margin 0,
+    and with one class every text is put in it.
     """
     spark, size = documents.sparkSession, 1 << training.feature_bits
     marks = labels.select(document_id(), F.col("quality").cast("int")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.avg("quality").alias("good")).where("good IN (0, 1)")
     texts = documents.select(document_id(), document_text())
-    sampled = texts.select("doc_id").distinct().join(marks, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
-    sampled = sampled.orderBy("draw").limit(training.sample_rows)
+    marks = pin(marks.join(texts.select("doc_id").distinct(), "doc_id"))
     ratios = _log_count_ratios(texts.join(broadcast_if_few(marks), "doc_id"), size, training.smoothing)
     shared = spark.sparkContext.broadcast(ratios)
 
@@ -73,14 +74,13 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
         for rows, data in text_slices(batches):
             features = _features(data, size)
             for row, good in enumerate(rows.column("good").to_pylist()):
-                if room > 0 and len(examples) < training.sample_rows:
+                if room > 0:
                     examples.append(features[row])
                     signs.append(2 * good - 1)
                     room -= len(features[row])
         yield pa.record_batch({"weights": [fit_hinge(examples, signs, shared.value, training).tobytes()]})
 
-    sample = texts.join(F.broadcast(sampled), "doc_id").repartition(1).sortWithinPartitions("draw", "text")
-    fitted = sample.mapInArrow(fit, "weights binary").collect()
+    fitted = _sample(texts, marks, training.sample_rows).mapInArrow(fit, "weights binary").collect()
     weights = np.frombuffer(fitted[0].weights) if fitted else np.zeros(size + 1)
     return QualityModel(ratios, weights[:-1].astype(np.float32), float(weights[-1] * _BIAS_INPUT))
 
@@ -125,6 +125,14 @@ def fit_hinge(examples: list[np.ndarray], signs: list[float], ratios: np.ndarray
         visited = movable if steepest > training.tolerance else everyone
 
 
+def _sample(texts: DataFrame, marks: DataFrame, rows: int) -> DataFrame:
+    """One task with one text for each of at most `rows` labelled ids, in the order in which they were drawn."""
+    drawn = marks.withColumn("draw", bucket_of(max(marks.count(), 1), "doc_id")).where(F.col("draw") < rows)
+    chosen = texts.join(F.broadcast(drawn.orderBy("draw", "doc_id").limit(rows)), "doc_id")
+    single = chosen.groupBy("draw", "doc_id", "good").agg(F.min("text").alias("text"))
+    return single.repartition(1).sortWithinPartitions("draw", "doc_id")
+
+
 def _scaled(ratios: np.ndarray, features: np.ndarray, owners: np.ndarray | int = 0) -> np.ndarray:
     """The ratios of each text's features, with the even ones and the odd ones each scaled to unit length.
 
