@@ -53,7 +53,7 @@ def parity_sketch_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_propagation_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among 40 shards of nearly equal bytes, with equal texts together where they fit."""
-    placed = shard_documents(read_corpus_table(spark, data_dir, "documents"), Balance(shards=40))
+    placed = shard_documents(read_corpus_table(spark, data_dir, "documents"), Balance(shards=40, tolerance=0.002))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
