@@ -42,14 +42,14 @@ def run(spark: SparkSession, given: Options) -> None:
 
 
 def erase(spark: SparkSession, given: Options) -> None:
-    """Erase students from a run's tables, documents and CSV exports, earlier versions included.
+    """Erase students from every output of a run that names them, earlier versions included.
 
-    The input, the intake, the reports and the dashboard's copies are left as they are. After a stop, run it again.
+    The input files, quarantined lines of text and the averages are left as they are. After a stop, run it again.
     """
     finished = FullRun(spark, input_path="", out_dir=given.out)
     if not filesystem.exists(spark, f"{given.out}/integration"):
         raise FileNotFoundError(f"no finished run at {given.out}")
-    finished.erase(read_csv(spark, given.ids, struct(student_id=WHOLE))).show()
+    finished.erase(read_csv(spark, given.ids, struct(student_id=WHOLE))).where("removed_count > 0").show(100, False)
 
 
 def check_csv(spark: SparkSession, given: Options) -> None:

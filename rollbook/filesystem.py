@@ -49,6 +49,11 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return len(_statuses(spark, pattern)) > 0
 
 
+def has_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write has left data files in a folder, or subfolders of them."""
+    return any_match(spark, f"{folder}/{{part-*,*=*}}")
+
+
 def is_output_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder that holds nothing but what a Spark write leaves there."""
     system, location = _locate(spark, path)

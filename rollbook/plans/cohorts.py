@@ -17,6 +17,8 @@ LISTINGS = {
     "counseling": ("stress_level", "Student ID: %s, Stress Level: %s"),
     "sports": ("physical_activity_hours_per_day", "Student ID: %s, Physical Activity: %s hours"),
 }
+# The SQL that reads the student back from such a line.
+LISTED_STUDENT = "regexp_extract(value, '^Student ID: (-?[0-9]+)')"
 
 
 def cohort_list(documents: DataFrame, cohort: str, rules: Rules = STANDARD_RULES) -> DataFrame:

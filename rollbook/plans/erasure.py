@@ -6,10 +6,11 @@ may write to the datasets meanwhile, and a reader can find a folder missing unti
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import filesystem
@@ -25,31 +26,46 @@ from rollbook.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-# A stored table, or the folder of a headed CSV export.
-Dataset = StoredTable | str
-
 _REPORT = struct(dataset=TEXT, removed_count=WHOLE, erased_students=WHOLE, remaining_count=WHOLE)
 _PENDING, _DONE = "pending", "done"
 
 
-class _Folders(NamedTuple):
-    """A dataset's folders below `parent`, and how to read and write one without changing any value."""
+class Output(NamedTuple):
+    """A folder of headed CSV, Parquet or text lines. `student_id` is the SQL that finds a row's student."""
+
+    path: str
+    file_format: str = "csv"
+    student_id: str = "student_id"
+    partition_by: tuple[str, ...] = ()
+    ordered: bool = False
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """CSV stays text, so that no value changes on the way."""
+        if self.file_format == "csv":
+            return read_csv(spark, self.path, infer=False, multiline=True)
+        return spark.read.load(self.path, self.file_format)
+
+    def write(self, rows: DataFrame) -> None:
+        writers = {"csv": write_csv, "text": write_lines}
+        writers.get(self.file_format, partial(write_parquet, partition_by=self.partition_by))(rows, self.path)
 
-    parent: str
-    names: list[str]
-    read: Callable[[str], DataFrame]
-    write: Callable[[DataFrame, str], object]
-    student_id: Column
-    ordered: bool
+    def student_ids(self, spark: SparkSession) -> DataFrame:
+        if not filesystem.has_rows(spark, self.path):
+            return literal_rows(spark, [], struct(student_id=WHOLE))
+        return self.read(spark).selectExpr(f"bigint({self.student_id}) AS student_id")
+
+
+Dataset = StoredTable | Output
 
 
 @scratch_scope()
 def erase_students(datasets: Mapping[str, Dataset], requests: DataFrame, work_dir: str) -> DataFrame:
-    """Remove all rows of each `student_id` in `requests` from the datasets, which keep their formats and row order.
+    """Remove all rows of each `student_id` in `requests` from the datasets, which keep their formats.
 
     Returns per `dataset` its `removed_count`, `erased_students` and `remaining_count`, counted from what is stored.
-    Null and repeated requests do nothing, and a folder without any of the students isn't touched. To finish a stopped
-    erasure, run it again with the same `work_dir`. That folder is removed only by a run that made it.
+    Documents and `ordered` outputs keep their order. Null and repeated requests do nothing, and a folder without any
+    of the students isn't touched. To finish a stopped erasure, run it again with the same `work_dir`. That folder is
+    removed only by a run that made it.
     """
     spark = requests.sparkSession
     ids = pin(requests.select("student_id").dropna().distinct())
@@ -63,30 +79,31 @@ def erase_students(datasets: Mapping[str, Dataset], requests: DataFrame, work_di
 
 
 def _erase(dataset: Dataset, ids: DataFrame, work_dir: str) -> tuple[int, int, int]:
-    spark = ids.sparkSession
-    folders = _folders_of(spark, dataset)
+    spark, is_table = ids.sparkSession, isinstance(dataset, StoredTable)
 
     def put_back(name: str) -> None:
-        rows = spark.read.parquet(f"{work_dir}/{name}/rows")
-        folders.write(rows.orderBy("_no").drop("_no") if folders.ordered else rows, f"{folders.parent}/{name}")
+        folder, rows = _folder(dataset, name), spark.read.parquet(f"{work_dir}/{name}/rows")
+        rows = rows.orderBy("_no").drop("_no") if folder.ordered else rows
+        if is_table and folder.file_format == dataset.file_format:
+            dataset.write_folder(rows, folder.path)
+        else:
+            folder.write(rows)
         filesystem.write_text(spark, f"{work_dir}/{name}/state", _DONE)
 
     def stored_ids() -> DataFrame:
-        if isinstance(dataset, StoredTable):
-            return dataset.read().select("student_id")
-        return folders.read(dataset).select(folders.student_id.alias("student_id"))
+        return dataset.read().select("student_id") if is_table else dataset.student_ids(spark)
 
     for state in filesystem.glob(spark, f"{work_dir}/*/state"):
         if filesystem.read_text(spark, state) == _PENDING:
             put_back(state.split("/")[-2])
     removed, students = _matches(stored_ids(), ids)
 
-    names = _folders_of(spark, dataset).names
+    names = dataset.filled_folders() if is_table else ["whole"]
     for name in names:
-        rows = folders.read(f"{folders.parent}/{name}")
-        if (removed and len(names) == 1) or _matches(rows.select(folders.student_id.alias("student_id")), ids)[0]:
-            rows = number_in_file_order(rows, "_no") if folders.ordered else rows
-            keyed = rows.withColumn("_id", folders.student_id)
+        folder = _folder(dataset, name)
+        if (removed and len(names) == 1) or _matches(folder.student_ids(spark), ids)[0]:
+            rows = number_in_file_order(folder.read(spark), "_no") if folder.ordered else folder.read(spark)
+            keyed = rows.selectExpr("*", f"bigint({folder.student_id}) AS _id")
             kept = lookup_join(keyed, ids.toDF("_id"), "_id", "left_anti", row_id=rows.columns).drop("_id")
             write_parquet(kept, f"{work_dir}/{name}/rows")
             filesystem.write_text(spark, f"{work_dir}/{name}/state", _PENDING)
@@ -100,15 +117,10 @@ def _matches(stored_ids: DataFrame, ids: DataFrame) -> tuple[int, int]:
     return tuple(found.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
 
-def _folders_of(spark: SparkSession, dataset: Dataset) -> _Folders:
-    def read_as_text(folder: str) -> DataFrame:
-        return read_csv(spark, folder, infer=False, multiline=True)
-
-    if isinstance(dataset, str):
-        parent, _, name = dataset.rstrip("/").rpartition("/")
-        return _Folders(parent or ".", [name], read_as_text, write_csv, F.col("student_id").cast("bigint"), True)
-    names = dataset.filled_folders()
+def _folder(dataset: Dataset, name: str) -> Output:
+    """One write of a stored table, or an output as a whole. JSON documents stay the lines that they are."""
+    if isinstance(dataset, Output):
+        return dataset
     if dataset.file_format == "json":
-        student_id = F.get_json_object("value", "$.student_id").cast("bigint")
-        return _Folders(dataset.path, names, spark.read.text, write_lines, student_id, True)
-    return _Folders(dataset.path, names, spark.read.parquet, dataset.write_folder, F.col("student_id"), False)
+        return Output(f"{dataset.path}/{name}", "text", "get_json_object(value, '$.student_id')", ordered=True)
+    return Output(f"{dataset.path}/{name}", dataset.file_format)

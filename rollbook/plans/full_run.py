@@ -151,13 +151,30 @@ class FullRun:
         return folder
 
     def erase(self, requests: DataFrame) -> DataFrame:
-        """Erase students from the tables, the collection and the CSV exports of a finished run, as `erase_students`.
+        """Erase students from every output of a finished run that names them, as `erase_students` does.
 
-        The input, the intake, the reports and the dashboard's copies are left as they are.
+        The input files, quarantined lines of text and the averages are left as they are.
         """
-        exports = {name: f"{self.out_dir}/extracts/{name}" for name in STAGE_OUTPUTS["extracts"]}
-        exports["combined"] = f"{self.out_dir}/integration/combined"
-        datasets = {**self.store.student_tables(), "student_docs": self.collection, **exports}
+
+        def output(name: str, *layout: str, **more: object) -> tuple[str, erasure.Output]:
+            is_sorted = name.endswith((extracts.SORTED, "summary")) or name.startswith("single_files")
+            return name, erasure.Output(f"{self.out_dir}/{name}", *layout, ordered=is_sorted, **more)
+
+        tables = self.store.student_tables()
+        exports = [*(f"extracts/{name}" for name in STAGE_OUTPUTS["extracts"]), "integration/combined"]
+        exports += ["single_files/cleaned", "single_files/combined"]
+        copies = ["intake/lines/records", "relational/summary", "relational/study_stress"]
+        copies += [f"dashboard/{name}" for name in dashboard.DATASETS if name != "chart"]
+        copies += [f"data/{name}.parquet" for name in (*tables, "student_records", "student_docs")]
+        outputs = [
+            *map(output, exports),
+            *(output(name, "parquet") for name in copies),
+            *(output(f"documents/lists/{name}", "text", cohorts.LISTED_STUDENT) for name in cohorts.LISTINGS),
+            output("intake/records", "parquet", partition_by=("fate",)),
+            output("documents/cohorts", "parquet", partition_by=("cohort",)),
+            output("relational/orphans", "parquet", "if(child_table = 'students', child_id, missing_key)"),
+        ]
+        datasets = {**tables, "documents/collection": self.collection, **dict(outputs)}
         return erasure.erase_students(datasets, requests, f"{self.out_dir}/erasing")
 
     def _intact(self, finished: list[str]) -> list[str]:

@@ -112,7 +112,8 @@ def student_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     integration.write_combined(tables, documents, f"{out_dir}/{extracts.TOP_PERFORMERS}", out_dir)
 
-    exports = {name: f"{out_dir}/{name}" for name in ("cleaned", *extracts.EXTRACTS, "combined")}
+    names = ("cleaned", *extracts.EXTRACTS, "combined")
+    exports = {name: erasure.Output(f"{out_dir}/{name}", ordered=name == extracts.SORTED) for name in names}
     datasets = {**store.student_tables(), "student_docs": collection, **exports}
     requests = read_table(spark, data_dir, "student_changes").where(STUDENT_LOG.is_kind(DELETE))
     return erasure.erase_students(datasets, requests, f"{out_dir}/erasing")

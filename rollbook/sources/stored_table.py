@@ -129,8 +129,7 @@ class StoredTable:
     def filled_folders(self) -> list[str]:
         """The names of the finished writes of any version that still hold files."""
         folders = [write.folder for write in self._finished()]
-        filled = [folder for folder in folders if filesystem.any_match(self.spark, f"{folder}/{{part-*,*=*}}")]
-        return [folder.rpartition("/")[2] for folder in filled]
+        return [folder.rpartition("/")[2] for folder in folders if filesystem.has_rows(self.spark, folder)]
 
     def write_folder(self, rows: DataFrame, folder: str) -> None:
         """Fill one of the table's folders, in the table's format."""

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.cli import main
@@ -56,6 +57,24 @@ def test_a_whole_run_ends_with_its_report(rollbook, file, out):
     assert "|Low|5.12|" in printed.replace(" ", "")
 
 
+def test_an_edit_is_synced_and_an_erased_student_is_in_no_file_of_the_run(spark, rollbook, file, out):
+    students = file("students.csv", HEADER + "1,6,1,8,2,1,Low,F,7\n987654,9,1,8,2,6,High,M,10\n")
+    rollbook("run", students, out, "--single-files")
+    store, collection = f"{out}/relational", f"{out}/documents/collection"
+    assert "|updated|1|" in rollbook("sync-documents", store, collection).replace(" ", "")
+    rollbook("rebuild-layout", store)
+    assert rollbook("superseded", store) == f"{store}/daily_activities/000001-reload\n"
+
+    def mentions() -> int:
+        files = Path(out).rglob("part-*")
+        texts = (pq.ParquetFile(f).read().to_pylist() if f.suffix == ".parquet" else f.read_text() for f in files)
+        return sum("987654" in str(text) for text in texts)
+
+    assert mentions() > 20
+    rollbook("erase", file("ids.csv", "Student_ID\n987654\n"), out)
+    assert mentions() == 0 and "Medium" in rollbook("search", collection, "student_id = 1")
+
+
 def test_dirty_deliveries_are_run_line_by_line_and_then_queried(spark, rollbook, file, out):
     file("inbox/a.csv", HEADER + "9,6,1,8,2,1,Low,F,7\n8,six,1,8,2,1,Low,X,7\n5,4,1,8,2,1,High,M,1\n")
     inbox = file("inbox/b.csv", ",".join(FIELDS[::-1]) + "\n9,F,High,1,2,8,1,6,9\n8,X,Low,1,2,8,1,6,3\n").parent

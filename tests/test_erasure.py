@@ -48,6 +48,7 @@ def test_no_version_of_a_table_keeps_the_student(spark, erase, out):
 
 def test_a_stopped_erasure_finishes_with_the_rows_in_their_order(spark, erase, out, monkeypatch):
     write_csv(frame(spark, LISTED, "student_id long, note string").coalesce(1), f"{out}/sorted")
+    datasets = {"sorted": erasure.Output(f"{out}/sorted", ordered=True)}
 
     def crash_halfway(rows, folder):
         write_csv(rows.limit(1), folder)
@@ -55,6 +56,6 @@ def test_a_stopped_erasure_finishes_with_the_rows_in_their_order(spark, erase, o
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
         patch.setattr(erasure, "write_csv", crash_halfway)
-        erase({"sorted": f"{out}/sorted"})
-    assert erase({"sorted": f"{out}/sorted"}) == bag([("sorted", 0, 0, 4)])
+        erase(datasets)
+    assert erase(datasets) == bag([("sorted", 0, 0, 4)])
     assert text_of(f"{out}/sorted") == 'student_id,note\n3,c\n,"two\nlines, ""é"""\n1, a \n2,\n'
