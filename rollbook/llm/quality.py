@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.tables import broadcast_if_few, broadcast_model, document_id, document_text
+from rollbook.llm.tables import broadcast_if_few, broadcast_model, bucket_of, document_id, document_text
 from rollbook.llm.texts import Ragged, changes, hash_spans, lower_ascii, ngram_hashes, scramble, text_slices, word_spans
 from rollbook.scratch import pin
 
