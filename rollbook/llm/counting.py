@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.tables import document_id, document_text
+from rollbook.llm.tables import document_id, document_text, most_frequent
 from rollbook.llm.texts import Ragged, changes, text_slices
 
 KeysOf = Callable[[Ragged], Ragged]
@@ -61,7 +61,7 @@ def sum_over_keys(documents: DataFrame, keys_of: KeysOf, table: DataFrame, commo
     """
     names = [name for name in table.columns if name not in ("key", "uses")]
     table = table.withColumns({name: F.rint(F.col(name) / _GRAIN) * _GRAIN for name in names})
-    common = _most_used(table, common_keys).select("key", *names).toArrow()
+    common = most_frequent(table, "uses", common_keys).select("key", *names).toArrow()
     shared = documents.sparkSession.sparkContext.broadcast(
         (pd.Index(common["key"].to_numpy()), [np.append(common[name].to_numpy(), 0.0) for name in names])
     )
@@ -89,13 +89,3 @@ def sum_over_keys(documents: DataFrame, keys_of: KeysOf, table: DataFrame, commo
         (F.sum("n_keys") / copies).cast("long").alias("n_keys"),
         *((F.sum(F.coalesce(name, F.col("found")[name])) / copies).alias(name) for name in names),
     )
-
-
-def _most_used(table: DataFrame, limit: int) -> DataFrame:
-    """The rows above the lowest level of use that leaves at most `limit`. There are a few hundred levels at most."""
-    level = F.floor(F.log2("uses") * 4)
-    kept = 0
-    for at, keys in sorted(table.groupBy(level).count().collect(), reverse=True):
-        if (kept := kept + keys) > limit:
-            return table.where(level > at)
-    return table

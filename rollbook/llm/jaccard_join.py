@@ -25,6 +25,7 @@ from rollbook.llm.tables import (
     deal_to_tiles,
     document_id,
     document_text,
+    most_frequent,
     shuffle_partitions,
 )
 from rollbook.llm.texts import Ragged, changes, scramble, text_slices
@@ -118,9 +119,9 @@ def _unseen(ids: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def _hot_signatures(profiles: DataFrame) -> pd.Series:
-    """The signatures that crowd the batches most, each with a rarity beyond that of any counted signature."""
+    """The signatures that crowd the batches most, each with a `crowd` beyond that of any counted signature."""
     totals = profiles.select(F.inline("hot")).groupBy("signature").agg(F.sum("sets").alias("sets"))
-    hottest = totals.orderBy(F.desc("sets"), "signature").limit(_HOT_SIGNATURES).toArrow()
+    hottest = most_frequent(pin(totals), "sets", _HOT_SIGNATURES).toArrow()
     return pd.Series(64 + np.log2(hottest["sets"].to_numpy()).astype(np.int8), hottest["signature"].to_numpy())
 
 

@@ -58,6 +58,18 @@ def deal_to_tiles(rows: DataFrame, partner_blocks: Column) -> DataFrame:
     return paired.withColumns(tile).drop("partner")
 
 
+def most_frequent(table: DataFrame, count: str, limit: int) -> DataFrame:
+    """At most `limit` rows of a stored table: those whose `count` is above the lowest level that leaves no more.
+
+    Only the sizes of a few hundred levels are collected, where a sort would collect `limit` rows from every task.
+    """
+    level, kept = F.floor(F.log2(count) * 4), 0
+    for at, rows in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if (kept := kept + rows) > limit:
+            return table.where(level > at)
+    return table
+
+
 @dataclass(frozen=True)
 class _WithItsCode:
     value: object
