@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import connected_components
@@ -22,13 +22,13 @@ from rollbook.llm.parity_sketches import Similarity
 from rollbook.llm.tables import (
     broadcast_if_few,
     bucket_of,
-    deal_to_tiles,
     document_id,
     document_text,
     most_frequent,
     shuffle_partitions,
 )
 from rollbook.llm.texts import Ragged, changes, scramble, text_slices
+from rollbook.llm.tiles import deal_to_tiles
 from rollbook.scratch import pin
 
 BLOCK_SHINGLES = 1_000_000
@@ -195,13 +195,9 @@ def _shingles_of(texts: DataFrame, members: DataFrame, similarity: Similarity) -
     return wanted.mapInArrow(shingle, "doc_id long, set_id long, shingles binary").dropDuplicates(["doc_id", "set_id"])
 
 
-def _blocks_for(weight: Column, block_shingles: int) -> Column:
-    return F.ceil(weight / block_shingles)
-
-
 def _own_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Each set in one block of its gathering, and the anchor in all of them."""
-    blocks = pin(members.groupBy("anchor").agg(_blocks_for(F.sum("weight"), block_shingles).alias("blocks")))
+    blocks = pin(members.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks")))
     everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(bucket_of(F.col("blocks"), "set_id", "anchor"))
     block = F.explode(F.when(F.col("set_id") == F.col("anchor"), everywhere).otherwise(own))
     placed = members.join(blocks, "anchor").withColumn("block", block)
@@ -213,16 +209,7 @@ def _crossed_blocks(members: DataFrame, roots: DataFrame, block_shingles: int) -
     large = members.groupBy("anchor").agg(F.sum("weight").alias("all")).where(F.col("all") > block_shingles)
     labelled = members.join(pin(large), "anchor", "left_semi").join(roots.toDF("doc_id", "root"), "doc_id", "left")
     labelled = pin(labelled.withColumn("label", F.coalesce("root", "doc_id")))
-    components = labelled.groupBy("anchor", "label").agg(F.sum("weight").alias("weight"))
-    layouts = components.groupBy("anchor").agg(
-        F.max_by("label", F.struct("weight", "label")).alias("largest"),
-        _blocks_for(F.max("weight"), block_shingles).alias("inner"),
-        _blocks_for(F.sum("weight") - F.max("weight"), block_shingles).alias("outer"),
-    )
-    inside, inner, outer = F.col("label") == F.col("largest"), F.col("inner"), F.col("outer")
-    block = F.when(inside, outer + bucket_of(inner, "set_id")).otherwise(bucket_of(outer, "set_id"))
-    placed = labelled.join(pin(layouts), "anchor").withColumn("block", block)
-    return deal_to_tiles(placed, F.when(inside, outer).otherwise(outer + inner))
+    return deal_to_tiles(labelled, "anchor", "set_id", F.col("weight"), block_shingles)
 
 
 def _verify(placed: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:

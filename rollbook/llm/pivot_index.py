@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import connected_components, smallest_reachable
-from rollbook.llm.tables import bucket_of, deal_to_tiles
+from rollbook.llm.tables import bucket_of
 from rollbook.llm.texts import Ragged
+from rollbook.llm.tiles import deal_to_tiles
 from rollbook.llm.vectors import measure, one_vector_per_id, to_matrix
 from rollbook.scratch import pin
 
 _PIVOTS_PER_ROOT_OF_ROWS = 8
 _COSINES_AT_ONCE = 1 << 21
+_SINGLE_PRECISION = 1e-6
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class PivotIndex:
     listed: int = 5
     shared: int = 4
     pivot_values: int = 1 << 22
-    block_rows: int = 768
+    block_rows: int = 512
 
 
 def near_duplicate_vectors(
@@ -41,7 +43,8 @@ def near_duplicate_vectors(
     """For each id of (vec_id, embedding): n_links, component_id (the smallest id that links lead to) and kept.
 
     A link is a pair that the index finds and whose cosine, in double precision, is `threshold` or more. Equal vectors
-    always link, and are indexed once. Pairs are counted where they are found and never leave their task.
+    always link, and are indexed once. Pairs are counted where they are found and never leave their task. Vectors
+    within half the threshold's angle of one pivot must all link, so a crowd of near copies is counted without pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Rows without an id
     are left out, and rows with one id are one vector. Short vectors are filled up with zeros. Other columns are
@@ -53,7 +56,8 @@ def near_duplicate_vectors(
     distinct = pin(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     pivots = choose_pivots(distinct, threshold, index)
-    found = pin(_search_lists(pin(_describe(distinct, pivots, index)), pivots.shape[1], threshold, index))
+    described = pin(_describe(distinct, pivots, threshold, index))
+    found = pin(_search_lists(described, pivots.shape[1], threshold, index).union(_links_round_pivots(described)))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(degrees, "node", "left").join(roots, "node", "left")
@@ -66,7 +70,7 @@ def near_duplicate_vectors(
 
 
 def choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Unit vectors drawn by a hash of the id, without those that lie within two links' reach of an earlier one.
+    """Unit vectors drawn by a hash of the id. Those within two links' reach of an earlier one are averaged into it.
 
     Pivots that were near copies of each other would be ranked by noise, and so part the very vectors that should meet.
     """
@@ -75,11 +79,12 @@ def choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> n
     drawn = distinct.withColumn("draw", bucket_of(max(rows, 1), "node")).where(F.col("draw") < 2 * wanted + 32)
     sample = drawn.orderBy("draw", "node").limit(wanted).toArrow()
     pivots = _unit_rows(sample["embedding"], dimensions).astype(np.float32)
-    apart, step = np.ones(len(pivots), bool), max(1, _COSINES_AT_ONCE // wanted)
+    merged, step = np.zeros_like(pivots), max(1, _COSINES_AT_ONCE // wanted)
     for start in range(0, len(pivots), step):
-        near = pivots[start : start + step] @ pivots[: start + step].T >= 2 * threshold**2 - 1
-        apart[start : start + step] = ~np.tril(near, start - 1).any(axis=1)
-    return pivots[apart]
+        near = pivots[start : start + step] @ pivots[: start + step].T >= min(2 * threshold**2 - 1, 0.999)
+        np.add.at(merged, near.argmax(axis=1), pivots[start : start + step])
+    merged = merged[merged.any(axis=1)]
+    return merged / np.linalg.norm(merged, axis=1, keepdims=True)
 
 
 def _unit_rows(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -89,22 +94,33 @@ def _unit_rows(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _describe(distinct: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
-    """Add `nearest`, the numbers of each vector's nearest pivots in order."""
+def _describe(distinct: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add `nearest`, each vector's nearest pivots in order, and as `label` the first if it is within half a link."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     depth, step = min(index.described, len(pivots)), max(1, _COSINES_AT_ONCE // max(pivots.shape))
+    half_link = math.sqrt((1 + threshold) / 2) + _SINGLE_PRECISION
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), step):
                 rows = batch.slice(start, step)
-                away = _unit_rows(rows["embedding"], shared.value.shape[1]).astype(np.float32) @ -shared.value.T
-                nearest = np.argpartition(away, depth - 1, axis=1)[:, :depth]
+                unit = _unit_rows(rows["embedding"], shared.value.shape[1])
+                away = -unit.astype(np.float32) @ shared.value.T
+                nearest = np.argpartition(away, depth - 1, axis=1)[:, :depth].astype(np.int32)
                 nearest = np.take_along_axis(nearest, np.argsort(np.take_along_axis(away, nearest, 1), axis=1), 1)
-                lists = Ragged(nearest.astype(np.int32).ravel(), np.arange(len(rows) + 1) * depth).to_lists()
-                yield rows.append_column("nearest", lists)
+                lists = Ragged(nearest.ravel(), np.arange(len(rows) + 1) * depth).to_lists()
+                labels = pa.array(nearest[:, 0], mask=np.vecdot(unit, shared.value[nearest[:, 0]]) < half_link)
+                yield rows.append_column("nearest", lists).append_column("label", labels)
 
-    return distinct.mapInArrow(describe, distinct.withColumn("nearest", F.lit(None).cast("array<int>")).schema)
+    added = {"nearest": F.lit(None).cast("array<int>"), "label": F.lit(None).cast("int")}
+    return distinct.mapInArrow(describe, distinct.withColumns(added).schema)
+
+
+def _links_round_pivots(described: DataFrame) -> DataFrame:
+    """(node, links, root) among the vectors of each label, any two of which link by the triangle inequality."""
+    close = described.where(F.col("label").isNotNull())
+    crowds = pin(close.groupBy("label").agg(F.sum("copies").alias("crowd"), F.min("node").alias("root")))
+    return close.join(crowds, "label").select("node", F.col("crowd") - F.col("copies"), "root")
 
 
 def _search_lists(described: DataFrame, dimensions: int, threshold: float, index: PivotIndex) -> DataFrame:
@@ -114,11 +130,8 @@ def _search_lists(described: DataFrame, dimensions: int, threshold: float, index
         return _search_tile(tile.sort_by("node"), dimensions, threshold, index)
 
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed)))
-    # One row per pivot.
-    lists = F.broadcast(postings.groupBy("pivot").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")))
-    placed = postings.join(lists, "pivot").withColumn("block", bucket_of(F.col("blocks"), "node"))
-    tiles = deal_to_tiles(placed, F.col("blocks")).groupBy("pivot", "low_block", "high_block")
-    return tiles.applyInArrow(search, "node long, links long, root long")
+    tiles = deal_to_tiles(postings, "pivot", "node", F.lit(1), index.block_rows)
+    return tiles.groupBy("pivot", "low_block", "high_block").applyInArrow(search, "node long, links long, root long")
 
 
 def _search_tile(tile: pa.Table, dimensions: int, threshold: float, index: PivotIndex) -> pa.Table:
@@ -128,6 +141,8 @@ def _search_tile(tile: pa.Table, dimensions: int, threshold: float, index: Pivot
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
     candidates = _shared_pivots(nearest, left, right) >= min(index.shared, nearest.shape[1])
+    labels = tile["label"].fill_null(-1).to_numpy()
+    candidates &= (labels[left, None] != labels[right]) | (labels[right] < 0)
     if low == high:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)

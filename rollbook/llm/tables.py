@@ -51,13 +51,6 @@ def each_below(count: int | Column) -> Column:
     return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
 
 
-def deal_to_tiles(rows: DataFrame, partner_blocks: Column) -> DataFrame:
-    """Copy each row of a `block` to the tiles (low_block, high_block) in which it meets the first `partner_blocks`."""
-    paired = rows.withColumn("partner", each_below(partner_blocks))
-    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return paired.withColumns(tile).drop("partner")
-
-
 def most_frequent(table: DataFrame, count: str, limit: int) -> DataFrame:
     """At most `limit` rows of a stored table: those whose `count` is above the lowest level that leaves no more.
 

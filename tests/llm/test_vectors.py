@@ -1,11 +1,15 @@
 """Both vector operators against brute force."""
 
+from collections import Counter, defaultdict
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.ball_tree import BallTree, quantize, top_inner_products
 from rollbook.llm.pivot_index import PivotIndex, near_duplicate_vectors
+from rollbook.llm.tiles import deal_to_tiles
 from rollbook.scratch import pin
 from tests.llm.corpus import ODD_VECTORS, embeddings, roots_of
 
@@ -32,7 +36,7 @@ def true_links(vectors: np.ndarray) -> np.ndarray:
 def test_links_and_groups_with_a_crowd_of_copies_and_odd_rows(spark):
     rng = np.random.default_rng(8)
     apart = unit(rng.normal(size=(300, 32)))
-    crowd = turned(rng, apart[[0] * 200], 0.99)
+    crowd = np.vstack([turned(rng, apart[[0] * 200], 0.995), turned(rng, apart[[0] * 30], 0.986)])
     parts = [apart, turned(rng, apart[1:40], 0.99) * 1e30, turned(rng, apart[40:80], 0.949), crowd, apart[[0, 90] * 30]]
     vectors = np.vstack(parts).astype(np.float32)
     rows = [*enumerate(vectors.tolist()), *ODD_ROWS, (1, vectors[1].tolist()), (2, None), (None, vectors[3].tolist())]
@@ -44,6 +48,18 @@ def test_links_and_groups_with_a_crowd_of_copies_and_odd_rows(spark):
     assert sorted(map(tuple, found)) == sorted(expected + [(at, 0, at, True) for at, _ in ODD_ROWS])
 
 
+def test_blocks_of_one_label_never_meet_but_all_others_meet_once(spark):
+    rows = spark.range(1_030, numPartitions=2).selectExpr("id", "1 AS list", "if(id < 1000, 7, null) AS label")
+    tiles = defaultdict(list)
+    for row in deal_to_tiles(rows, "list", "id", F.lit(1), 20).collect():
+        tiles[row.low_block, row.high_block].append((row.id, row.block))
+    met = Counter()
+    for tile, members in tiles.items():
+        met.update((a, b) for (a, one), (b, other) in combinations(sorted(members), 2) if {one, other} == {*tile})
+    assert met == Counter((a, b) for b in range(1_000, 1_030) for a in range(b))
+    assert max(map(len, tiles.values())) < 70
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     rng = np.random.default_rng(9)
     apart = unit(rng.normal(size=(1_500, 64)))
