@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -25,6 +26,7 @@ class Vocabulary:
     """A model's pieces by id: their bytes, log probabilities, and the longest other piece that each ends with.
 
     `branches` is a trie of the pieces read backwards: entry `i` is `256 * node + byte` and leads to node `i + 1`.
+    `parted[256 * byte + next]` tells that no piece holds these two bytes in a row, so every segmentation cuts there.
     """
 
     spellings: Ragged
@@ -33,10 +35,11 @@ class Vocabulary:
     byte_pieces: np.ndarray
     branches: pd.Index
     node_pieces: np.ndarray
+    parted: np.ndarray
 
     @classmethod
     def load(cls, model_path: str) -> Self:
-        """Read a model that has byte fallback, and whose pieces don't reach across the start of a word."""
+        """Read a unigram or BPE model that has byte fallback."""
         model = SentencePieceProcessor(model_file=model_path)
         byte_pieces = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         if not all(model.is_byte(piece) for piece in byte_pieces.tolist()):
@@ -45,8 +48,8 @@ class Vocabulary:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [piece for piece in ids if not any(holds(piece) for holds in special)]
         known = {model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode(): piece for piece in ordinary}
-        if any(b" " in spelling.lstrip(b" ") for spelling in known):
-            raise ValueError(f"{model_path} has pieces of several words")
+        parted = np.ones(1 << 16, bool)
+        parted[[256 * byte + after for spelling in known for byte, after in pairwise(spelling)]] = False
 
         branches, node_pieces, shorter = {}, [-1], np.full(len(ids), -1)
         for spelling in sorted(known, key=len):
@@ -65,7 +68,8 @@ class Vocabulary:
         likely = _log_probabilities(np.array([model.get_score(piece) for piece in ordinary]))
         log_probabilities = np.full(len(ids), likely.min())
         log_probabilities[ordinary] = likely
-        return cls(spellings, log_probabilities, shorter, byte_pieces, pd.Index(list(branches)), np.array(node_pieces))
+        trie = pd.Index(list(branches)), np.array(node_pieces)
+        return cls(spellings, log_probabilities, shorter, byte_pieces, *trie, parted)
 
     def longest_pieces(self, words: Ragged) -> np.ndarray:
         """For each byte, the longest piece within its word that ends with it, or else the byte's own piece."""
@@ -182,11 +186,14 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
 
 
 def _sample(texts: Ragged, seeds: np.ndarray, vocabulary: Vocabulary, alpha: float) -> Ragged:
-    """Filter forward once per distinct word, then sample backward through every occurrence at once."""
+    """Filter forward once per distinct word, then sample backward through every occurrence at once.
+
+    A word here is what lies between two places at which every segmentation cuts.
+    """
     filled = texts.lengths > 0
     texts = Ragged.from_lengths(np.insert(texts.values, texts.offsets[:-1][filled], 0x20), texts.lengths + filled)
-    spaces = texts.values == 0x20
-    cuts = np.append(spaces & changes(spaces), True)
+    cuts = np.ones(len(texts.values) + 1, bool)
+    cuts[1:-1] = vocabulary.parted[texts.values[:-1] * np.uint16(256) + texts.values[1:]]
     cuts[texts.offsets] = True
     cuts = np.flatnonzero(cuts)
     words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
