@@ -24,6 +24,7 @@ from rollbook.llm.tables import (
     bucket_of,
     document_id,
     document_text,
+    keeping_only_result,
     most_frequent,
     shuffle_partitions,
 )
@@ -40,6 +41,7 @@ _BATCH_BYTES = 16 << 20
 _SET = ["set_id", "set_check"]
 
 
+@keeping_only_result
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:

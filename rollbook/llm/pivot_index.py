@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import connected_components, smallest_reachable
-from rollbook.llm.tables import bucket_of
+from rollbook.llm.tables import bucket_of, keeping_only_result
 from rollbook.llm.texts import Ragged
 from rollbook.llm.tiles import deal_to_tiles
 from rollbook.llm.vectors import measure, one_vector_per_id, to_matrix
@@ -37,6 +37,7 @@ class PivotIndex:
     block_rows: int = 512
 
 
+@keeping_only_result
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from rollbook.llm.pii_rules import BASE_KINDS
 from rollbook.llm.pivot_index import near_duplicate_vectors
 from rollbook.llm.quality import fit_quality_model, quality_score
 from rollbook.llm.sharding import Balance, shard_documents
-from rollbook.llm.tables import read_corpus_table, tokenizer_file
+from rollbook.llm.tables import read_corpus_table, read_documents, tokenizer_file
 from rollbook.scratch import pin
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
@@ -37,7 +37,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_matching_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a byte model and a word baseline, both learned from nine tenths."""
-    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(10, 0)
+    documents, held_out = read_documents(spark, data_dir), in_fold(10, 0)
     row = F.struct("doc_id", "text_key").alias("row")
     by_bytes = score_by_partial_matching(documents, ~held_out).select(row, "score", "n_bytes")
     both = score_by_word_counts(documents, ~held_out).select(row, "*").join(by_bytes, "row")
@@ -48,7 +48,7 @@ def partial_matching_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parity_sketch_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8 or more."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def label_propagation_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def label_propagation_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampled piece ids, and whether decoding them gives its text back."""
     vocabulary = Vocabulary.load(tokenizer_file(PIECE_FILE))
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", F.md5("text").alias("digest"))
+    documents = read_documents(spark, data_dir).select("doc_id", "text", F.md5("text").alias("digest"))
     encoded = sample_pieces(documents, vocabulary, keep=["doc_id", "digest"])
     return decode_pieces(encoded, vocabulary, keep=encoded.columns).select(
         "doc_id",
@@ -73,14 +73,14 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_balanced_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(BYTE_PAIR_FILE))
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_file(BYTE_PAIR_FILE))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from the labels of two thirds of the ids."""
-    documents, held_out = read_corpus_table(spark, data_dir, "documents"), held_out_from_quality()
+    documents, held_out = read_documents(spark, data_dir), held_out_from_quality()
     model = fit_quality_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -96,7 +96,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_personal_data(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"))
     digest = F.sha2(listed(F.filter("spans", lambda span: span["base"])), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.tables import bucket_of, document_id, document_text, shuffle_partitions
+from rollbook.llm.tables import bucket_of, document_id, document_text, keeping_only_result, shuffle_partitions
 from rollbook.scratch import pin
 
 ROW_OVERHEAD_BYTES = 16
@@ -39,6 +39,7 @@ class Balance:
             raise ValueError("there must be a shard")
 
 
+@keeping_only_result
 def shard_documents(documents: DataFrame, balance: Balance) -> DataFrame:
     """For each row of (doc_id, text): doc_id, size, text_crc32, shard and slot (gapless from 0 within its shard).
 

@@ -2,14 +2,20 @@
 
 import os
 import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.skew import estimated_bytes
+from rollbook.scratch import scratch_dir, scratch_scope
+
 # Rows of an id and a flag or two: some tens of megabytes as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
+_BYTES_PER_CORE = 2 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +23,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table so small that it may be one Parquet row group is dealt out, to keep all cores busy."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    tasks = estimated_bytes(documents) // _BYTES_PER_CORE + 1
+    return documents.repartition(tasks) if 1 < tasks <= spark.sparkContext.defaultParallelism else documents
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -63,6 +76,20 @@ def most_frequent(table: DataFrame, count: str, limit: int) -> DataFrame:
     return table
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator store its result in the shared folder, and then free all that it pinned on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, /, *more: object, **options: object) -> DataFrame:
+        path = f"{scratch_dir(rows.sparkSession, 'result')}/rows"
+        with scratch_scope():
+            result = operator(rows, *more, **options)
+            result.write.parquet(path)
+        return rows.sparkSession.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 @dataclass(frozen=True)
 class _WithItsCode:
     value: object
