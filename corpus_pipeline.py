@@ -4,6 +4,8 @@ Every stage takes all rows that the one before kept. All but the last return the
 ones too, and a stage that is given no rows returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from rollbook.llm.packing import pack_documents
 from rollbook.llm.pii import redact_personal_data
 from rollbook.llm.quality import fit_quality_model, quality_score
 from rollbook.llm.queries import BYTE_PAIR_FILE, held_out_from_quality
-from rollbook.llm.tables import read_corpus_table, tokenizer_file
+from rollbook.llm.tables import read_corpus_table, read_documents, tokenizer_file
 from rollbook.scratch import job_dir, scratch_scope
+from rollbook.session import start_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each is written as Parquet, below `out_dir` if that is given."""
-    folder, docs = job_dir(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
+    folder, docs = job_dir(spark, out_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the output of each stage")
+    given = parser.parse_args()
+    run(start_session(), given.data, given.out)
