@@ -13,11 +13,13 @@ from operator import itemgetter
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.spans import running
+from rollbook.llm.tables import broadcast_if_few
+from rollbook.scratch import pin
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
@@ -41,19 +43,19 @@ _SUMMARY = pa.schema(
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """A log of one `message` event for each row of (conv_id, turn, role, text).
 
-    Rows that share a turn, equal ones too, stay separate messages, in the order of role and text.
+    Rows that share a turn, equal ones too, stay separate messages.
     """
     rows = turns.select("conv_id", "turn", "role", "text")
-    message = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    return rows.withColumns({"message_id": message, "seq": F.lit(0), "kind": F.lit(MESSAGE)})
+    return rows.withColumns({"message_id": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit(MESSAGE)})
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final messages (conv_id, part, turn, message_id, role, text) of a log that also has `seq` and `kind`.
+    """The final messages (conv_id, part, turn, first_seq, role, text) of a log of events.
 
-    A message's events apply in the order of `seq`. `message`, `edit` and `regenerate` start its text anew, `delta` adds
-    to it, and `delete` removes it until it is started anew. Its role is the last one given. The log is shuffled once,
-    by conversation and by part, a run of `turns_per_part` turns, so an endless conversation is spread too.
+    An event is (conv_id, turn, message_id, seq, kind, role, text), and a message's events apply in the order of `seq`.
+    `message`, `edit` and `regenerate` start its text anew, `delta` adds to it, and `delete` removes it until it is
+    started anew. Its role is the last one given. The log is shuffled once, by conversation and by part, a run of
+    `turns_per_part` turns, so an endless conversation is spread too.
 
     An event that was delivered twice counts once, and one of an unknown or null kind not at all. Ties in `seq` go by
     kind and text, with deltas last, and a null `seq` comes first. A null text or role is empty. A null conv_id, turn or
@@ -61,7 +63,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """
     is_delta = F.col("kind") == DELTA
     event = F.struct("seq", is_delta.alias("adds"), "kind", F.col("text").cast("string").alias("text"), "role")
-    part = F.expr(f"turn DIV {int(turns_per_part)}").alias("part")
+    part = _part(turns_per_part)
     log = events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", event.alias("event"))
     messages = log.repartition("conv_id", "part").groupBy("conv_id", "part", "turn", "message_id")
     histories = messages.agg(F.array_sort(F.collect_set("event")).alias("history"))
@@ -70,32 +72,42 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     restart = F.array_max(F.transform(history, lambda step, at: F.when(step["adds"], 1).otherwise(at + 1)))
     current = histories.withColumn("current", F.slice(history, restart, F.size(history)))
     role = F.coalesce(F.try_element_at(F.array_compact(history["role"]), F.lit(-1)).cast("string"), F.lit(""))
-    return current.where(F.col("current")[0]["kind"] != DELETE).select(
-        "conv_id", "part", "turn", "message_id", role.alias("role"), F.array_join("current.text", "").alias("text")
-    )
+    final = (history[0]["seq"].alias("first_seq"), role.alias("role"), F.array_join("current.text", "").alias("text"))
+    return current.where(F.col("current")[0]["kind"] != DELETE).select("conv_id", "part", "turn", *final)
 
 
 def format_chats(events: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold a log as `fold_events` does, and render it as (conv_id, part, text, loss_spans).
+    """Fold a log as `fold_events` does, and render it as (conv_id, part, is_whole, text, loss_spans).
 
-    A conversation's text is that of its parts in order; nearly all have one. `loss_spans` are the (start, end) of the
-    texts of `trained_role` within the part, in code points. Texts of any length stay whole.
+    A conversation's text is that of its parts in order; nearly all have one, which `is_whole`. Messages of one turn
+    go by their first event, then by role and text. `loss_spans` are the (start, end) of the texts of `trained_role`
+    within the part, in code points. Texts of any length stay whole.
     """
     opening = F.concat(F.lit("<turn "), F.url_encode("role"), F.lit(">\n")).alias("opening")
     body = F.regexp_replace("text", f"<{_BEFORE_CONTROL}", r"<\\").alias("body")
-    turn = F.struct("turn", "message_id", opening, body, (F.col("role") == trained_role).alias("trained"))
+    turn = F.struct("turn", "first_seq", "role", "text", opening, body)
     messages = fold_events(events, turns_per_part)
     parts = messages.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
     def span(turn: Column, turn_end: Column) -> Column:
         end = turn_end - len(_CLOSING)
-        return F.when(turn["trained"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
+        place = F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
+        return F.when(turn["role"] == trained_role, place)
 
     rendered = F.transform("turns", lambda turn: F.concat(turn["opening"], turn["body"], F.lit(_CLOSING)))
     ends = running(F.transform("rendered", lambda text: F.length(text)), lambda total, more: total + more)
     spans = F.array_compact(F.zip_with("turns", ends, span)).alias("loss_spans")
     text = F.array_join("rendered", "").alias("text")
-    return parts.withColumn("rendered", rendered).select("conv_id", "part", text, spans)
+    formatted = parts.withColumn("rendered", rendered).select("conv_id", "part", text, spans)
+
+    begun = events.select(F.col("conv_id").alias("long_id"), _part(turns_per_part)).distinct()
+    sizes = begun.groupBy("long_id").count()
+    marked = formatted.join(broadcast_if_few(pin(sizes.where("count > 1"))), F.equal_null("conv_id", "long_id"), "left")
+    return marked.select("conv_id", "part", F.col("count").isNull().alias("is_whole"), "text", "loss_spans")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"turn DIV {int(turns_per_part)}").alias("part")
 
 
 def unescape(body: str) -> str:
@@ -111,7 +123,8 @@ def summarize_chats(formatted: DataFrame) -> DataFrame:
     """Read rendered parts back, and give for each conversation what lets it be compared with its source.
 
     That is n_turns, turns_sha256 (of role, line feed, text and line feed for each turn), loss_chars and loss_sha256 (of
-    the unescaped text under the mask) and formatted_chars. Parts stream through the digests one at a time.
+    the unescaped text under the mask) and formatted_chars. Only the parts of long conversations are shuffled, and
+    they stream through the digests one at a time.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +133,9 @@ def summarize_chats(formatted: DataFrame) -> DataFrame:
         for rows in batched(summaries, 4096):
             yield pa.RecordBatch.from_pylist(list(rows), _SUMMARY)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(summarize, from_arrow_schema(_SUMMARY))
+    schema, whole = from_arrow_schema(_SUMMARY), formatted.where("is_whole")
+    in_order = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.mapInArrow(summarize, schema).union(in_order.mapInArrow(summarize, schema))
 
 
 def _summary(conv_id: int | None, parts: Iterable[dict]) -> dict:

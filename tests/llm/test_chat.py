@@ -54,12 +54,12 @@ def test_hostile_and_endless_conversations_read_back(spark):
     texts = ["".join(rng.choices(bits, k=8)) for _ in range(600)] + ODD_TEXTS + ["<\\" * 300_000]
     roles = ["user", "assistant", "assistant", "odd >\n+%é", None]
     rows = [(rng.choice([1, 1, 2, 3, None]), at // 2, rng.choice(roles), text) for at, text in enumerate(texts)]
-    rows += rows[:5]
+    rows += [*rows[:5], (4, 0, "user", "short"), (4, 1, "assistant", "whole")]
     formatted = format_chats(events_from_turns(with_clashes(spark.createDataFrame(rows, TURNS))), turns_per_part=16)
     parts = formatted.orderBy("conv_id", "part").collect()
     summaries = {row.conv_id: row[1:] for row in summarize_chats(formatted).collect()}
 
-    assert len(summaries) == 4 and len(parts) > 60
+    assert len(summaries) == 5 and len(parts) > 60 and [part.conv_id for part in parts if part.is_whole] == [4]
     for conv_id, own in groupby(parts, lambda part: part.conv_id):
         text = "".join(part.text for part in own)
         mine = (row[1:] for row in rows if row[0] == conv_id)
