@@ -2,8 +2,12 @@
 
 import json
 import string
+from functools import cached_property
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rollbook.llm.texts import Ragged
@@ -17,48 +21,65 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
-def read_tokenizer(path: str) -> str:
-    """The text of a `tokenizers` file, after checking that its tokens never reach across the start of a word."""
-    with open(path, encoding="utf-8") as file:
-        text = file.read()
-    settings = json.loads(text)
-    splitter = settings.get("pre_tokenizer") or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    if not plain or settings.get("normalizer") or not all(token["special"] for token in settings["added_tokens"]):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return text
+class WordwiseEncoder:
+    """Gives the ids that the tokenizer gives for whole texts. Special tokens spelled out in a text are plain text.
 
+    It remembers the ids of the first `remembered` words that it meets, which are mostly the common ones.
+    """
 
-class WordwiseEncoder:
-    """Gives the ids that the tokenizer gives for whole texts. Special tokens spelled out in a text are plain text."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        vocabulary = self._tokenizer.get_vocab()
-        self.id_count = max(vocabulary.values()) + 1
-        self._widths = np.zeros(self.id_count, np.int32)
-        self._widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def encode(self, texts: Ragged, dtype: np.dtype) -> list[np.ndarray]:
+    def __init__(self, definition: str, widths: np.ndarray, remembered: int):
+        self._definition, self._widths, self._remembered = definition, widths, remembered
+        self.id_count = len(widths)
+        self._words = pa.array([], pa.binary())
+        self._spellings = Ragged(np.empty(0, np.min_scalar_type(self.id_count)), np.zeros(1, np.int64))
+
+    @classmethod
+    def load(cls, path: str, remembered: int = 600_000) -> Self:
+        """Read a `tokenizers` file, after checking that its tokens never reach across the start of a word."""
+        with open(path, encoding="utf-8") as file:
+            definition = file.read()
+        settings = json.loads(definition)
+        splitter = settings.get("pre_tokenizer") or {}
+        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not settings["normalizer"]
+        if not plain or splitter["add_prefix_space"] or not all(added["special"] for added in settings["added_tokens"]):
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        vocabulary = settings["model"]["vocab"]
+        widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        return cls(definition, widths, remembered)
+
+    def encode(self, texts: Ragged) -> list[np.ndarray]:
         """One array of ids per text."""
         cuts = _sure_cuts(texts)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
+        known = pc.index_in(self._words, words.dictionary)
+        places = np.full(len(words.dictionary), -1)
+        places[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        spellings = self._spellings.followed_by(self._spell(Ragged.from_strings(new)))
+        if len(spellings) <= self._remembered:
+            self._words, self._spellings = pa.concat_arrays([self._words, new]), spellings
         rows = Ragged(words.indices.to_numpy(), np.searchsorted(cuts, texts.offsets))
-        spellings = self._spell(Ragged.from_strings(words.dictionary), dtype)
-        return [spellings.take(rows[row]).values for row in range(len(rows))]
+        return [spellings.take(places[rows[row]]).values for row in range(len(rows))]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
 
-    def _spell(self, words: Ragged, dtype: np.dtype) -> Ragged:
+    def _spell(self, words: Ragged) -> Ragged:
         """The ids of each word. Those that open with a space are encoded in a row, and parted by token widths."""
         apart = ~_spaces_before_words(words)[words.offsets]
         apart[::_WORDS_PER_CALL] = True
         bounds, data = words.offsets[apart].tolist(), words.values.tobytes()
-        parts = [np.empty(0, dtype)]
+        parts = [self._spellings.values[:0]]
         for start, end in zip(bounds, bounds[1:]):
             (encoding,) = self._tokenizer.encode_batch_fast([data[start:end].decode()], add_special_tokens=False)
-            parts.append(np.array(encoding.ids, dtype))
+            parts.append(np.array(encoding.ids, parts[0].dtype))
         ids = np.concatenate(parts)
         return Ragged(ids, np.searchsorted(np.cumsum(self._widths[ids]), words.offsets, side="right"))
 

@@ -12,12 +12,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.byte_pairs import WordwiseEncoder, read_tokenizer
-from rollbook.llm.tables import bucket_of, document_id, document_text
+from rollbook.llm.byte_pairs import WordwiseEncoder
+from rollbook.llm.tables import broadcast_model, bucket_of, document_id, document_text
 from rollbook.llm.texts import Ragged, text_slices
 
-# The more text is encoded at once, the more often its words repeat.
-_ENCODED_BYTES = 16 << 20
+_ENCODED_BYTES = 2 << 20
 _CHUNKS = "doc_id long, text_key long, salt long, start long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
@@ -52,16 +51,16 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, packing: Packing =
     they occur, and a null doc_id stays null. Ties in length go by doc_id. Other columns are ignored, and no
     documents give no pieces.
     """
-    definition = read_tokenizer(tokenizer_path)
-    dtype = np.min_scalar_type(max(WordwiseEncoder(definition).id_count, packing.end_id))
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    encoder = WordwiseEncoder.load(tokenizer_path)
+    dtype = np.min_scalar_type(max(encoder.id_count, packing.end_id))
+    shared = broadcast_model(documents.sparkSession, encoder)
     texts = documents.select(document_id(), F.make_valid_utf8(document_text()).alias("text"))
     volume = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = WordwiseEncoder(shared.value), Counter()
+        seen = Counter()
         for rows, data in text_slices(batches, _ENCODED_BYTES):
-            yield _chunks(rows, _salts(rows, seen), encoder.encode(data, dtype), packing)
+            yield _chunks(rows, _salts(rows, seen), shared.value.encode(data), dtype, packing)
 
     def fill(pool: pa.Table) -> pa.Table:
         return _fill_pool(pool, dtype, packing)
@@ -116,9 +115,11 @@ def _salts(rows: pa.RecordBatch, seen: Counter) -> np.ndarray:
     return np.array(salts, np.int64)
 
 
-def _chunks(rows: pa.RecordBatch, salts: np.ndarray, encoded: list[np.ndarray], packing: Packing) -> pa.RecordBatch:
+def _chunks(
+    rows: pa.RecordBatch, salts: np.ndarray, encoded: list[np.ndarray], dtype: np.dtype, packing: Packing
+) -> pa.RecordBatch:
     """Close each document, and cut it into chunks of at most one sequence."""
-    end = np.array([packing.end_id], encoded[0].dtype)
+    end = np.array([packing.end_id], dtype)
     ids = np.concatenate([part for document in encoded for part in (document, end)])
     totals = np.array([len(document) + 1 for document in encoded])
     cuts = [(row, start) for row, total in enumerate(totals) for start in range(0, total, packing.capacity)]

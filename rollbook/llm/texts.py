@@ -28,7 +28,8 @@ class Ragged:
     @classmethod
     def from_strings(cls, column: pa.Array) -> Self:
         """The bytes of a string or binary column. A null is an empty row."""
-        column = column.cast(pa.large_binary()).fill_null(b"")
+        column = column.cast(pa.large_binary())
+        column = column.fill_null(b"") if column.null_count else column
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
@@ -59,6 +60,10 @@ class Ragged:
         lengths = self.offsets[1:][rows] - starts
         return Ragged.from_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def followed_by(self, more: "Ragged") -> "Ragged":
+        offsets = np.concatenate([self.offsets, more.offsets[1:] + len(self.values)])
+        return Ragged(np.concatenate([self.values, more.values]), offsets)
+
     def where(self, kept: np.ndarray) -> "Ragged":
         """The same rows with only the values that a mask keeps."""
         places = np.flatnonzero(kept)
@@ -109,6 +114,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
         for first, last in zip(bounds, bounds[1:]):
             offsets = texts.offsets[first : last + 1]
             yield batch.slice(first, last - first), Ragged(texts.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+        # A worker outlives its task, and each allocator would keep the most memory that it ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

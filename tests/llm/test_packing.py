@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rollbook.llm.byte_pairs import WordwiseEncoder, read_tokenizer
+from rollbook.llm.byte_pairs import WordwiseEncoder
 from rollbook.llm.packing import Packing, assemble_sequences, balance, pack_documents
 from rollbook.llm.queries import BYTE_PAIR_FILE
 from rollbook.llm.tables import tokenizer_file
@@ -29,20 +29,20 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder() -> WordwiseEncoder:
-    return WordwiseEncoder(read_tokenizer(tokenizer_file(BYTE_PAIR_FILE)))
+    return WordwiseEncoder.load(tokenizer_file(BYTE_PAIR_FILE), remembered=500)
 
 
 @given(st.lists(st.text("sreT  \n\n\r\t\x1c\x85  　'.,_1é日🙂", max_size=30), min_size=1, max_size=20))
 @settings(deadline=None, database=None, max_examples=300)
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, encoder, texts):
-    found = encoder.encode(Ragged.from_strings(pa.array(texts)), np.uint16)
+    found = encoder.encode(Ragged.from_strings(pa.array(texts)))
     assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_a_tokenizer_that_normalizes_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps({"normalizer": {"type": "NFC"}}))
     with pytest.raises(ValueError, match="byte-level"):
-        read_tokenizer(str(tmp_path / "other.json"))
+        WordwiseEncoder.load(str(tmp_path / "other.json"))
 
 
 def test_an_item_goes_to_the_cheapest_sequence_not_the_emptiest():
