@@ -51,22 +51,23 @@ def near_duplicate_vectors(
     are left out, and rows with one id are one vector. Short vectors are filled up with zeros. Other columns are
     ignored, and no vectors give no rows.
     """
-    vectors = pin(one_vector_per_id(embeddings))
+    digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
     usable = F.coalesce(F.exists("embedding", lambda value: value != 0), F.lit(False))
-    equal = vectors.where(usable).groupBy("embedding")
-    distinct = pin(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    vectors = pin(one_vector_per_id(embeddings).withColumns({"digest": digest, "usable": usable}))
+    facts = (F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+    distinct = pin(vectors.where("usable").groupBy("digest").agg(*facts))
 
     pivots = choose_pivots(distinct, threshold, index)
-    described = pin(_describe(distinct, pivots, threshold, index))
+    described = pin(_describe(distinct.drop("digest"), pivots, threshold, index))
     found = pin(_search_lists(described, pivots.shape[1], threshold, index).union(_links_round_pivots(described)))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(degrees, "node", "left").join(roots, "node", "left")
     links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    classes = pin(classes.select("embedding", links, F.coalesce("root", "node").alias("component_id")))
+    classes = pin(classes.select("digest", links, F.coalesce("root", "node").alias("component_id")))
 
-    linked = vectors.where(usable).join(classes, "embedding").select("vec_id", "n_links", "component_id")
-    every = linked.union(vectors.where(~usable).select("vec_id", F.lit(0), "vec_id"))
+    linked = vectors.where("usable").join(classes, "digest").select("vec_id", "n_links", "component_id")
+    every = linked.union(vectors.where("NOT usable").select("vec_id", F.lit(0), "vec_id"))
     return every.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
