@@ -14,11 +14,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.tables import broadcast_model
-from rollbook.llm.texts import ODD_MULTIPLIER, Ragged, changes, scramble, text_slices
+from rollbook.llm.texts import ODD_MULTIPLIER, Ragged, changes, ranges, scramble, text_slices
 
 _SPACE_MARK = "▁"
 _SAMPLED_BYTES = 1 << 20
 _DECODED_IDS = 1 << 18
+LONGEST_RUN_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -149,8 +150,11 @@ def sample_pieces(
 
     The draw depends on the key, the seed and the text alone, so retries and other partitions give the same ids, and so
     do repeated rows. A null key is one more key. Text isn't normalized; it gets the usual leading space, and
-    characters without a piece become byte pieces. A null text gives null and an empty one no ids. Texts and words of
-    any length are segmented whole. Other columns are ignored, no rows give no rows, and nothing is shuffled.
+    characters without a piece become byte pieces. A null text gives null and an empty one no ids. Other columns are
+    ignored, no rows give no rows, and nothing is shuffled.
+
+    Texts of any length are segmented whole. A run such as `aaaa...`, in which some piece spans every place, is also cut
+    every `LONGEST_RUN_BYTES`; it would otherwise take one step per byte.
     """
     shared = broadcast_model(rows.sparkSession, vocabulary)
 
@@ -185,17 +189,25 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
     return rows.select(F.struct(*keep).alias("kept"), "piece_ids").mapInArrow(decode, schema)
 
 
-def _sample(texts: Ragged, seeds: np.ndarray, vocabulary: Vocabulary, alpha: float) -> Ragged:
-    """Filter forward once per distinct word, then sample backward through every occurrence at once.
+def _word_bounds(texts: Ragged, vocabulary: Vocabulary) -> np.ndarray:
+    """The places at which every segmentation cuts, and enough further starts of characters to keep words short."""
+    sure = np.ones(len(texts.values) + 1, bool)
+    sure[1:-1] = vocabulary.parted[texts.values[:-1] * np.uint16(256) + texts.values[1:]]
+    sure[texts.offsets] = True
+    cuts = np.flatnonzero(sure)
+    counts = (np.diff(cuts) - 1) // LONGEST_RUN_BYTES
+    starts, counts = cuts[:-1][counts > 0], counts[counts > 0]
+    forced = np.repeat(starts, counts) + LONGEST_RUN_BYTES * ranges(np.ones_like(counts), counts)
+    for _ in range(3):
+        forced -= texts.values[forced] >> 6 == 0b10
+    return np.insert(cuts, np.searchsorted(cuts, forced), forced)
 
-    A word here is what lies between two places at which every segmentation cuts.
-    """
+
+def _sample(texts: Ragged, seeds: np.ndarray, vocabulary: Vocabulary, alpha: float) -> Ragged:
+    """Filter forward once per distinct word, then sample backward through every occurrence at once."""
     filled = texts.lengths > 0
     texts = Ragged.from_lengths(np.insert(texts.values, texts.offsets[:-1][filled], 0x20), texts.lengths + filled)
-    cuts = np.ones(len(texts.values) + 1, bool)
-    cuts[1:-1] = vocabulary.parted[texts.values[:-1] * np.uint16(256) + texts.values[1:]]
-    cuts[texts.offsets] = True
-    cuts = np.flatnonzero(cuts)
+    cuts = _word_bounds(texts, vocabulary)
     words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
     lattice = _Lattice(Ragged.from_strings(words.dictionary), vocabulary, alpha)
 

@@ -20,7 +20,7 @@ def vocabulary() -> Vocabulary:
 
 
 def test_every_text_comes_back_from_its_pieces(spark, vocabulary):
-    texts = [prose(random.Random(4), 30_000), "a" * 5_000, " " * 300, "日本語🙂" * 100_000, *ODD_TEXTS]
+    texts = [prose(random.Random(4), 30_000), "a" * 500_000, "на" * 5_000, " " * 300, "日本語🙂" * 100_000, *ODD_TEXTS]
     rows = [*enumerate(texts), (1, texts[1]), (None, "no id")]
     encoded = sample_pieces(documents(spark, rows), vocabulary, keep=["doc_id", "text", "seed"])
     found = decode_pieces(encoded, vocabulary, keep=encoded.columns).collect()
