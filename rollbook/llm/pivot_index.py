@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.components import connected_components, smallest_reachable
 from rollbook.llm.tables import bucket_of, keeping_only_result
 from rollbook.llm.texts import Ragged
-from rollbook.llm.tiles import deal_to_tiles
+from rollbook.llm.tiles import deal_to_tiles, each_tile
 from rollbook.llm.vectors import measure, one_vector_per_id, to_matrix
 from rollbook.scratch import pin
 
@@ -133,7 +133,7 @@ def _search_lists(described: DataFrame, dimensions: int, threshold: float, index
 
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed)))
     tiles = deal_to_tiles(postings, "pivot", "node", F.lit(1), index.block_rows)
-    return tiles.groupBy("pivot", "low_block", "high_block").applyInArrow(search, "node long, links long, root long")
+    return each_tile(tiles, "pivot").applyInArrow(search, "node long, links long, root long")
 
 
 def _search_tile(tile: pa.Table, dimensions: int, threshold: float, index: PivotIndex) -> pa.Table:

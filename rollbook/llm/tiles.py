@@ -1,6 +1,6 @@
 """Letting the rows of a group meet each other in tasks of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollbook.llm.tables import bucket_of, each_below
@@ -28,3 +28,9 @@ def deal_to_tiles(rows: DataFrame, group: str, row_id: str, weight: Column, bloc
     paired = placed.withColumn("partner", each_below(F.when(inside, outer).otherwise(outer + inner)))
     tile = (F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block"))
     return paired.select(*rows.columns, "block", *tile)
+
+
+def each_tile(dealt: DataFrame, group: str) -> GroupedData:
+    """Dealt rows by tile. Rows that a join has shuffled by `group` would otherwise keep all its tiles in one task."""
+    tile = [group, "low_block", "high_block"]
+    return dealt.repartition(*tile).groupBy(*tile)

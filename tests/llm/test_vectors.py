@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook.llm.ball_tree import BallTree, quantize, top_inner_products
 from rollbook.llm.pivot_index import PivotIndex, near_duplicate_vectors
-from rollbook.llm.tiles import deal_to_tiles
+from rollbook.llm.tiles import deal_to_tiles, each_tile
 from rollbook.scratch import pin
 from tests.llm.corpus import ODD_VECTORS, embeddings, roots_of
 
@@ -60,6 +62,13 @@ def test_blocks_of_one_label_never_meet_but_all_others_meet_once(spark):
     assert max(map(len, tiles.values())) < 70
 
 
+def test_the_tiles_of_one_list_are_spread_over_tasks_without_a_broadcast(spark, as_if_large):
+    rows = spark.range(200, numPartitions=2).selectExpr("id", "id DIV 1000 AS list", "CAST(null AS int) AS label")
+    tiles = each_tile(deal_to_tiles(rows, "list", "id", F.lit(1), 20), "list")
+    tasks = tiles.applyInArrow(lambda _: pa.table({"task": [TaskContext.get().partitionId()]}), "task long").collect()
+    assert len(tasks) == 55 and max(Counter(tasks).values()) < 20
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     rng = np.random.default_rng(9)
     apart = unit(rng.normal(size=(1_500, 64)))
