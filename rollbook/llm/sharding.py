@@ -10,10 +10,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.tables import bucket_of, document_id, document_text, keeping_only_result, shuffle_partitions
+from rollbook.llm.tables import (
+    bucket_of,
+    document_id,
+    document_text,
+    keeping_only_result,
+    number_copies,
+    shuffle_partitions,
+)
 from rollbook.scratch import pin
 
 ROW_OVERHEAD_BYTES = 16
@@ -41,32 +48,29 @@ class Balance:
 
 @keeping_only_result
 def shard_documents(documents: DataFrame, balance: Balance) -> DataFrame:
-    """For each row of (doc_id, text): doc_id, size, text_crc32, shard and slot (gapless from 0 within its shard).
+    """For each row of (doc_id, text): doc_id, size, text_crc32, shard, slot and row_key, a hash of id and text.
 
-    Equal texts are linked, each to one of them, and so share a shard as far as its quota allows. A size is the text's
-    UTF-8 bytes plus 16, and a null text is empty. A text larger than a shard is never cut, and overfills one. Rows that
-    are equal in id and text, null ids too, move as one and get a slot each. Ties are broken by hashes, so the result
-    doesn't depend on the partitions. Other columns are ignored, and no documents give no rows.
+    Equal texts are linked, each to one of them, and so share a shard as far as its quota allows. Slots are gapless from
+    0 within a shard. A size is the text's UTF-8 bytes plus 16, and a null text is empty. A text larger than a shard is
+    never cut, and overfills one. Rows that are equal in id and text, null ids too, are placed one by one like any other
+    copies. Ties are broken by hashes, so the result doesn't depend on the partitions. Other columns are ignored, and no
+    documents give no rows.
     """
-    rows = documents.select(document_id(), document_text()).select(
-        "doc_id",
-        (F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32("text").alias("text_crc32"),
-        F.xxhash64("text").alias("text_key"),
-    )
-    rows = pin(rows.withColumn("node", F.xxhash64("doc_id", "text_key")))
+    size = (F.octet_length(document_text()).cast("long") + ROW_OVERHEAD_BYTES).alias("size")
+    rows = documents.select(*_identity(), size, F.xxhash64(document_text()).alias("text_key"))
+    rows = number_copies(pin(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))), "row_key")
+    rows = rows.withColumn("node", F.xxhash64("row_key", "copy"))
     text = ["text_key", "text_crc32"]
     hubs = pin(rows.groupBy(*text).agg(F.min("node").alias("b"), F.count("*").alias("copies")).where("copies > 1"))
     links = rows.join(hubs, text).select(F.col("node").alias("a"), "b")
     shards = propagate_labels(rows.groupBy("node").agg(F.sum("size").alias("size")), links, balance)
-    return _with_slots(rows.join(shards, "node")).select("doc_id", "size", "text_crc32", "shard", "slot")
+    return _with_slots(rows.join(shards, "node")).select("doc_id", "size", "text_crc32", "shard", "slot", "row_key")
 
 
 def write_shards(documents: DataFrame, placement: DataFrame, path: str) -> None:
     """Write (slot, doc_id, text) to a new folder, with a subfolder for each shard whose files follow the slots."""
-    texts = documents.select(document_id(), F.col("text").cast("string"), F.crc32(document_text()).alias("text_crc32"))
-    row = F.struct("doc_id", "text_crc32").alias("row")
-    texts = texts.select(row, "text").dropDuplicates(["row"])
+    row = F.struct("doc_id", "text_crc32", "row_key").alias("row")
+    texts = documents.select(*_identity(), F.col("text").cast("string")).select(row, "text").dropDuplicates(["row"])
     placed = placement.select(row, "shard", "slot", "doc_id").join(texts, "row")
     ordered = placed.drop("row").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
@@ -79,7 +83,9 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, balance: Balance) -> Da
     without links then fill the shards up to one level.
     """
     nodes, edges = pin(nodes), _ranked_edges(links)
-    placement, loads = _fill_up(nodes.join(edges, "node", "left_semi"), np.zeros(balance.shards))
+    # Spark cannot split the right side of a semi join, so a hub's edges are combined before it.
+    linked = nodes.join(edges.select("node").distinct(), "node", "left_semi")
+    placement, loads = _fill_up(linked, np.zeros(balance.shards))
     total, edge_count = nodes.agg(F.sum("size")).first()[0] or 0, edges.count()
     placement = pin(placement)
     for number in range(balance.rounds):
@@ -121,6 +127,12 @@ def admit(cells: pd.DataFrame, loads: np.ndarray, total: int, balance: Balance)
         cells = cells[~revoked]
 
 
+def _identity() -> list[Column]:
+    """The columns by which a document finds its place again."""
+    row_key = F.xxhash64(document_id(), F.col("text").cast("string")).alias("row_key")
+    return [document_id(), F.crc32(document_text()).alias("text_crc32"), row_key]
+
+
 def _first_to_cover(cells: pd.DataFrame, side: str, amounts: np.ndarray) -> pd.Series:
     return cells.groupby(side)["bytes"].cumsum() - cells["bytes"] < amounts[cells[side]]
 

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import estimated_bytes
-from rollbook.scratch import scratch_dir, scratch_scope
+from rollbook.scratch import pin, scratch_dir, scratch_scope
 
 # Rows of an id and a flag or two: some tens of megabytes as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
 _BYTES_PER_CORE = 2 << 20
+_COPIES_PER_RUN = 1 << 16
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,6 +65,18 @@ def each_below(count: int | Column) -> Column:
     return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
 
 
+def number_copies(rows: DataFrame, key: str, run_length: int = _COPIES_PER_RUN) -> DataFrame:
+    """Repeat each row of a stored table `copies` times, with `copy` counting from 0 in place of that column.
+
+    Beyond its first `run_length` copies, a row is dealt out in runs by its `key`, so no task makes all of them.
+    """
+    many = rows.where(F.col("copies") > run_length).withColumn("run", each_below(F.ceil(F.col("copies") / run_length)))
+    runs = rows.withColumn("run", F.lit(0)).union(many.where("run > 0").repartition(key, "run"))
+    before = F.col("run") * run_length
+    numbered = runs.withColumn("copy", each_below(F.least(F.col("copies") - before, F.lit(run_length))))
+    return pin(numbered.withColumn("copy", before + F.col("copy")).drop("run", "copies"))
+
+
 def most_frequent(table: DataFrame, count: str, limit: int) -> DataFrame:
     """At most `limit` rows of a stored table: those whose `count` is above the lowest level that leaves no more.
 

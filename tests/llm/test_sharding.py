@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from rollbook.llm.sharding import Balance, propagate_labels, shard_documents, write_shards
+from rollbook.llm.tables import number_copies
 from rollbook.scratch import pin
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -34,6 +35,28 @@ def test_shards_are_even_and_keep_copies_together(spark, out):
     assert Counter(map(tuple, spark.read.parquet(out).select("doc_id", "text").collect())) == Counter(rows)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_shards(spark):
+    rows = [(at, f"text {at:04}") for at in range(1_000)] + [(None, "text same")] * 500
+    placed = shard_documents(documents(spark, rows), Balance(shards=10, rounds=2)).collect()
+    loads = Counter(row.shard for row in placed)
+    assert Counter(row.doc_id for row in placed) == Counter(doc_id for doc_id, _ in rows)
+    assert len(loads) == 10 and all(145 <= count <= 155 for count in loads.values())
+
+
+def test_copies_are_numbered_across_runs(spark):
+    counts = {"none": 0, "one": 1, "a run": 4, "runs and a rest": 11}
+    numbered = number_copies(spark.createDataFrame(counts.items(), "name string, copies long"), "name", run_length=4)
+    expected = [(name, copy) for name, count in counts.items() for copy in range(count)]
+    assert sorted(map(tuple, numbered.collect())) == sorted(expected)
+
+
+def test_texts_with_one_id_and_one_checksum_are_both_written(spark, out):
+    rows = [(None, "plumless"), (None, "buckeroo"), (1, None), (1, "")]
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    write_shards(documents(spark, rows), shard_documents(documents(spark, rows), Balance(shards=2)), out)
+    assert Counter(map(tuple, spark.read.parquet(out).select("doc_id", "text").collect())) == Counter(rows)
+
+
 def test_propagation_cuts_far_fewer_links_than_chance_within_the_quotas(spark):
     rng = random.Random(13)
     links = [(node, node - node % 20 + rng.randrange(20)) for node in range(800) for _ in range(4)]
