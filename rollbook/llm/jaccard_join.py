@@ -76,13 +76,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep of each group the document with the smallest id, once, with all its columns. Rows without an id stay."""
+    """Keep of each group the document with the smallest id, once, with all its columns. Rows without an id stay.
+
+    Of several rows with that id the one with the greatest text stays, and its other columns settle a tie.
+    """
     groups = near_duplicate_groups(documents, similarity).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     fates = groups.agg((F.min("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("rows"))
     fates = pin(fates.where(~F.col("stays") | (F.col("rows") > 1)))
     single = documents.join(broadcast_if_few(fates.select("doc_id")), "doc_id", "left_anti")
-    repeated = documents.join(broadcast_if_few(fates.where("stays").select("doc_id")), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"])).to(documents.schema)
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.join(broadcast_if_few(fates.where("stays").select("doc_id")), "doc_id", "left_semi")
+    greatest = F.max_by("row", F.struct("row.text", F.col("row").cast("string"))).alias("row")
+    return repeated.groupBy("doc_id").agg(greatest).select("row.*").unionByName(single)
 
 
 def _set_ids(sets: Ragged) -> np.ndarray:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from rollbook.llm.parity_sketches import Similarity, fold_sketches
@@ -63,6 +64,14 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, 5, 6, None])
 
 
+def test_the_row_kept_for_a_repeated_id_does_not_depend_on_the_order(spark):
+    rows = [(1, None), (1, "apple"), (1, "pear"), (2, "plum"), (2, "fig"), (2, None)]
+    given = documents(spark, rows).withColumns({"row": F.create_map(F.lit(1), F.lit(2)), "a.b": F.lit(0)})
+    kept = drop_near_duplicates(given)
+    assert kept.dtypes == given.dtypes
+    assert sorted(row[:2] for row in kept.collect()) == [(1, "pear"), (2, "plum")]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
