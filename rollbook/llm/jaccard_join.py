@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import connected_components
+from rollbook.llm.link_counts import links_per_set
 from rollbook.llm.parity_sketches import Similarity
 from rollbook.llm.tables import (
     broadcast_if_few,
@@ -29,7 +30,7 @@ from rollbook.llm.tables import (
     shuffle_partitions,
 )
 from rollbook.llm.texts import Ragged, changes, scramble, text_slices
-from rollbook.llm.tiles import deal_to_tiles
+from rollbook.llm.tiles import deal_to_tiles, each_tile
 from rollbook.scratch import pin
 
 BLOCK_SHINGLES = 1_000_000
@@ -43,7 +44,10 @@ _SET = ["set_id", "set_check"]
 
 @keeping_only_result
 def near_duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row of (doc_id, text): doc_id, n_shingles and component_id, the smallest id that similar texts lead to.
 
@@ -51,12 +55,15 @@ def near_duplicate_groups(
     is null or has no words links with nothing. So does a row without a doc_id, whose component_id is null. Repeated
     rows are all returned, and texts under one id are in one component. Texts of any length are read whole, other
     columns are ignored, and no documents give no rows.
+
+    `count_links` adds n_links, the number of other rows whose texts are similar to the row's. Groups need only enough
+    links to hold them together, but counts need all, so for a loose group they cost the square of its size.
     """
     texts = documents.select(document_id(), document_text())
     profiles = pin(_profile(texts, similarity))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    facts = ("doc_id", "n_shingles", "spare_even", "spare_odd")
-    sets = pin(profiles.where(linkable).groupBy(*_SET).agg(*(F.min(name).alias(name) for name in facts)))
+    facts = (F.min(name).alias(name) for name in ("doc_id", "n_shingles", "spare_even", "spare_odd"))
+    sets = pin(profiles.where(linkable).groupBy(*_SET).agg(*facts, F.count("*").alias("copies")))
 
     volume = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(math.ceil(volume / _BUCKET_SHINGLES), 4 * shuffle_partitions(texts))
@@ -64,7 +71,8 @@ def near_duplicate_groups(
     members = pin(_gather(shared, sets))
     shingles = pin(_shingles_of(texts, members, similarity))
     copies = profiles.where(linkable).join(sets.select(*_SET, F.col("doc_id").alias("first")), _SET)
-    nearby = _verify(_own_blocks(members, block_shingles), shingles, similarity)
+    blocks = _own_blocks(members, block_shingles)
+    nearby = _verify(blocks, shingles, similarity)
     roots = connected_components(nearby.union(copies.select("doc_id", "first")))
     unsettled = pin(_crossed_blocks(members, roots, block_shingles))
     if not unsettled.isEmpty():
@@ -72,7 +80,11 @@ def near_duplicate_groups(
         relabelled = roots.join(merged.toDF("root", "above"), "root", "left")
         roots = merged.union(relabelled.select("node", F.coalesce("above", "root")))
     grouped = profiles.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    return grouped.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")]
+    if not count_links:
+        return grouped.select(*columns)
+    counted = grouped.join(pin(links_per_set(sets, blocks, shingles, similarity, block_shingles)), "set_id", "left")
+    return counted.select(*columns, F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -230,6 +242,6 @@ def _verify(placed: DataFrame, shingles: DataFrame, similarity: Similarity) -> D
         merged = similarity.merge_labels(sets, labels, lefts, np.searchsorted(blocks, tile["high_block"][0].as_py()))
         return pa.table({"a": labels[merged != labels], "b": merged[merged != labels]})
 
-    tile = ["anchor", "low_block", "high_block"]
-    rows = placed.join(shingles, ["doc_id", "set_id"]).select(*tile, "block", "label", "shingles")
-    return rows.groupBy(*tile).applyInArrow(link, "a long, b long")
+    needed = ["anchor", "low_block", "high_block", "block", "label", "shingles"]
+    rows = placed.join(shingles, ["doc_id", "set_id"]).select(*needed)
+    return each_tile(rows, "anchor").applyInArrow(link, "a long, b long")

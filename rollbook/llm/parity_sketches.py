@@ -83,7 +83,7 @@ class Similarity:
         Folded sketches rule out most pairs, and pairs that have one label already aren't looked at.
         """
         labels, sizes = labels.copy(), np.array([len(shingles) for shingles in sets])
-        sketches = fold_sketches(sets, math.ceil(sizes.max() * _FOLDED_BITS_PER_SHINGLE / 64))
+        sketches = fold_sketches(sets)
         for row in range(lefts):
             start = max(row + 1, first_right)
             others = start + np.flatnonzero(labels[start:] != labels[row])
@@ -106,8 +106,9 @@ class Similarity:
         return np.array(tops)
 
 
-def fold_sketches(sets: list[np.ndarray], words: int) -> np.ndarray:
-    """One row of `words` 64-bit words per set."""
+def fold_sketches(sets: list[np.ndarray], words: int | None = None) -> np.ndarray:
+    """One row of `words` 64-bit words per set; by default so many that the largest set leaves most bits clear."""
+    words = words or math.ceil(max(map(len, sets)) * _FOLDED_BITS_PER_SHINGLE / 64)
     sketches = np.zeros(len(sets) * words, np.uint64)
     hashes = np.concatenate(sets)
     cells = np.repeat(np.arange(len(sets)) * words, [len(shingles) for shingles in sets])

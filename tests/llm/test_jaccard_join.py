@@ -14,11 +14,13 @@ from rollbook.llm.texts import Ragged
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, roots_of, words_of
 
 
+def shingles_of(text: str | None, width: int) -> set[tuple]:
+    words = words_of(text)
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def by_brute_force(rows: list[tuple], similarity: Similarity) -> Counter:
-    sets, width = [], similarity.width
-    for doc_id, text in rows:
-        words = words_of(text)
-        sets.append((doc_id, {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}))
+    sets = [(doc_id, shingles_of(text, similarity.width)) for doc_id, text in rows]
     linkable = [(doc_id, shingles) for doc_id, shingles in sets if doc_id is not None and shingles]
     pairs = combinations(linkable, 2)
     links = [(a, b) for (a, one), (b, two) in pairs if 100 * len(one & two) >= similarity.percent * len(one | two)]
@@ -54,6 +56,20 @@ def test_groups_are_those_of_brute_force(spark, similarity, block_shingles):
     assert 40 < len({root for _, _, root in expected}) < len(rows) - 80
 
 
+@pytest.mark.parametrize(("similarity", "block_shingles"), [(Similarity(), 12_000), (Similarity(3, 90), 1_000_000)])
+def test_link_counts_are_those_of_brute_force(spark, similarity, block_shingles):
+    rows = mixed_corpus()
+    sets = [set() if doc_id is None else shingles_of(text, similarity.width) for doc_id, text in rows]
+    links = Counter()
+    for (a, one), (b, two) in combinations(enumerate(sets), 2):
+        if one and 100 * len(one & two) >= similarity.percent * len(one | two):
+            links.update([a, b])
+    found = near_duplicate_groups(documents(spark, rows), similarity, block_shingles, count_links=True).collect()
+    assert Counter(row[:3] for row in found) == by_brute_force(rows, similarity)
+    expected = Counter((doc_id, links[at]) for at, (doc_id, _) in enumerate(rows))
+    assert Counter((row.doc_id, row.n_links) for row in found) == expected
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     ten, eight, seven = (" ".join(f"w{at}" for at in range(shingles + 4)) for shingles in (10, 8, 7))
     other_ten, other_seven = ten.replace("w", "v"), seven.replace("w", "v")
@@ -72,8 +88,9 @@ def test_the_row_kept_for_a_repeated_id_does_not_depend_on_the_order(spark):
     assert sorted(row[:2] for row in kept.collect()) == [(1, "pear"), (2, "plum")]
 
 
-def test_no_documents_give_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents_give_no_groups(spark, count_links):
+    assert near_duplicate_groups(documents(spark, []), count_links=count_links).collect() == []
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
