@@ -67,17 +67,17 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sum(sizes.values())
 
 
-def duck(data_dir: str, statement: str) -> pa.Table:
+def duck(data_dir: str, statement: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             source = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
             connection.execute(f"CREATE VIEW {name} AS FROM {source}")
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, tables: Iterable[str] = TABLE_SCHEMAS) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by the order in which they were added."""
-    got, expected = result.toArrow(), duck(data_dir, statement)
+    got, expected = result.toArrow(), duck(data_dir, statement, tables)
     assert got.column_names == expected.column_names
     assert got.schema.types == expected.schema.types
     assert got.num_rows == expected.num_rows
