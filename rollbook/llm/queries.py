@@ -51,6 +51,32 @@ def parity_sketch_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT row_no, unnest(list_zip(w, w[2:], w[3:], w[4:], w[5:])[:greatest(len(w) - 4, 1)]) AS shingle
+    FROM words),
+sizes AS (
+    SELECT row_no, doc_id, count(shingle) AS n_shingles FROM words LEFT JOIN shingles USING (row_no) GROUP BY ALL),
+shared AS (
+    SELECT a.row_no AS one, b.row_no AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM shared JOIN sizes a ON a.row_no = one JOIN sizes b ON b.row_no = other
+    WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)),
+reached(doc_id, root) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT other, root FROM reached JOIN links ON one = doc_id WHERE root < other)
+SELECT doc_id, n_shingles, component_id
+FROM sizes LEFT JOIN (SELECT doc_id, min(root) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
+"""
+
+
 def label_propagation_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among 40 shards of nearly equal bytes, with equal texts together where they fit."""
     placed = shard_documents(read_corpus_table(spark, data_dir, "documents"), Balance(shards=40, tolerance=0.002))
@@ -105,3 +131,15 @@ def ball_tree_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is a multiple of 50, the five others with the highest integer inner product."""
     vectors = pin(quantize(read_corpus_table(spark, data_dir, "embeddings")))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN max(embedding)] AS whole
+    FROM embeddings WHERE list_bool_and([isfinite(x) IS TRUE FOR x IN embedding]) GROUP BY vec_id),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.whole, c.whole)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""

@@ -1,9 +1,14 @@
-"""The ready-made queries return their columns for every row of the sample, through the command line."""
+"""The ready-made queries return their columns for every row of the sample, and the exact ones match plain SQL."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from rollbook.llm import queries
 from rollbook.llm.__main__ import main
 from rollbook.llm.tables import read_corpus_table
+from tests.llm.corpus import ODD_TEXTS
+from tests.support import assert_matches_sql
 
 RESULTS = {
     "embedding_near_duplicates": "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
@@ -26,6 +31,32 @@ COVERED = {
     "vec_id": ("embeddings", "true"),
     "query_id": ("embeddings", "vec_id % 50 = 0"),
 }
+STATEMENTS = {
+    queries.parity_sketch_join: queries.NEAR_DUPLICATE_GROUPS_SQL,
+    queries.ball_tree_neighbours: queries.HIGHEST_INNER_PRODUCTS_SQL,
+}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    """Made-up tables with null and repeated ids, a chain of near copies, tied scores and unsound vectors."""
+    folder = tmp_path_factory.mktemp("odd")
+    texts = [" ".join(map(str, range(at, at + 40))) for at in (0, 0, 0, 4, 8, 13)] + ODD_TEXTS * 2
+    vectors = [[1.0, 0.5]] * 6 + [[-0.001, 2.0], [0.0, 0.0], None, [1.0, None], [1.0, float("nan")], [-1.0, 0.3]]
+    tables = {
+        "documents": {"doc_id": [None, 0, *range(len(texts) - 2)], "text": texts},
+        "embeddings": {"vec_id": [None, 0, *range(0, 25 * (len(vectors) - 2), 25)], "embedding": vectors},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_an_exact_query_matches_its_sql(request, spark, query, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query], ["documents", "embeddings"])
 
 
 @pytest.mark.parametrize("name", RESULTS)
