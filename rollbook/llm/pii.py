@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.pii_rules import BASE_KINDS, KINDS, LABELERS, TRAITS, evidence, traits, votes
-from rollbook.llm.spans import find_spans, once, replace_spans
+from rollbook.llm.spans import find_spans, give_way_to_base, once, replace_spans
 from rollbook.llm.tables import document_text
 from rollbook.llm.weak_labels import estimate_accuracies, train_classifier
 
@@ -58,23 +58,17 @@ def personal_spans(text: Column, classifier: SpanClassifier, threshold: float =
     def is_base_kind(candidate: Column) -> Column:
         return candidate["kind"].isin([at for at, kind in enumerate(KINDS) if kind.name in BASE_KINDS])
 
-    def choose(candidates: Column, base: Column) -> Column:
-        def is_added(one: Column) -> Column:
-            clashes = F.exists(base, lambda other: (other["start"] < one["end"]) & (one["start"] < other["end"]))
-            return (classifier.probability(one) >= threshold) & ~clashes
+    def is_personal(one: Column) -> Column:
+        return F.when(is_base_kind(one), one["formed"]).otherwise(classifier.probability(one) >= threshold)
 
-        return F.filter(candidates, lambda one: F.when(is_base_kind(one), one["formed"]).otherwise(is_added(one)))
+    def as_span(one: Column) -> Column:
+        return F.struct(*(one[name].alias(name) for name in ("kind", "start", "end")), is_base_kind(one).alias("base"))
 
-    def chosen(candidates: Column) -> Column:
-        base = F.filter(candidates, lambda one: is_base_kind(one) & one["formed"])
-        return F.sort_array(once(base, lambda known: choose(candidates, known)))
+    def named(span: Column) -> Column:
+        return span.withField("kind", F.lit([kind.name for kind in KINDS])[span["kind"]])
 
-    def described(one: Column) -> Column:
-        name = F.lit([kind.name for kind in KINDS])[one["kind"]]
-        place = (one[end].alias(end) for end in ("start", "end"))
-        return F.struct(name.alias("kind"), *place, is_base_kind(one).alias("base"))
-
-    return F.transform(once(_candidates(F.coalesce(text.cast("string"), F.lit(""))), chosen), described)
+    personal = F.filter(_candidates(F.coalesce(text.cast("string"), F.lit(""))), is_personal)
+    return F.transform(F.sort_array(give_way_to_base(F.transform(personal, as_span))), named)
 
 
 def find_personal_data(documents: DataFrame, name: str = "spans") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+_STRIDES = [1 << power for power in range(31)]
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -14,23 +15,19 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each of an array's non-negative integers combined with all before it, by a sum or a maximum.
+    """Each of an array's integers combined with all before it, by a sum or a maximum.
 
-    Growing the result one element at a time would copy it n times. Blocks of √n need n √n steps.
+    Growing the result one element at a time would copy it n times. Instead each pass doubles how far back an element
+    has looked (Hillis and Steele, 1986), which takes n log n steps.
     """
 
-    def scan(values: Column, size: Column) -> Column:
-        def fold(start: Column, skipped: Column, count: Column) -> Column:
-            return F.aggregate(F.slice(values, skipped + 1, count), start, combine)
+    def look_back(known: Column, stride: Column) -> Column:
+        return F.transform(known, lambda own, at: F.when(at < stride, own).otherwise(combine(known[at - stride], own)))
 
-        def total_at(before: Column, at: Column) -> Column:
-            return fold(before[(at / size).cast("int")], at - at % size, at % size + 1)
+    def scan(values: Column) -> Column:
+        return F.aggregate(F.filter(F.lit(_STRIDES), lambda stride: stride < F.size(values)), values, look_back)
 
-        blocks = F.sequence(F.lit(0), F.size(values), size)
-        totals = F.transform(blocks, lambda count: fold(F.lit(0), F.lit(0), count))
-        return once(totals, lambda before: F.transform(values, lambda _, at: total_at(before, at)))
-
-    return once(numbers, lambda values: scan(values, F.sqrt(F.size(values)).cast("int") + 1))
+    return once(numbers, scan)
 
 
 def find_spans(text: Column, pattern: Column) -> Column:
@@ -59,6 +56,26 @@ def find_spans(text: Column, pattern: Column) -> Column:
     return once(F.regexp_extract_all(text, pattern, 0), located)
 
 
+def give_way_to_base(spans: Column) -> Column:
+    """Of spans with `start`, `end` and `base`, the base ones and those that no base one overlaps, in no fixed order.
+
+    It is one sweep: a base span enters at its start, and any other asks at its end how far those entered have reached.
+    """
+
+    def as_stop(span: Column) -> Column:
+        place = F.when(span["base"], span["start"]).otherwise(span["end"])
+        return F.struct(place.alias("place"), span["base"].alias("enters"), span.alias("span"))
+
+    def if_clear(span: Column, reached: Column) -> Column:
+        return F.when(span["base"] | (reached <= span["start"]), span)
+
+    def sweep(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda span: F.when(span["base"], span["end"]).otherwise(0))
+        return F.array_compact(F.zip_with(ordered, _furthest(ends), if_clear))
+
+    return once(F.sort_array(F.transform(spans, as_stop))["span"], sweep)
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with `[KIND]` in place of each span (kind, start, end). Spans that overlap are replaced as the first."""
 
@@ -74,7 +91,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def replaced(ordered: Column) -> Column:
-        ends = F.array_prepend(running(ordered["end"], lambda most, end: F.greatest(most, end)), 0)
+        ends = F.array_prepend(_furthest(ordered["end"]), 0)
         return once(ends, lambda covered: once(F.split(text, ""), lambda letters: rewrite(ordered, covered, letters)))
 
     def widest_first(span: Column) -> Column:
@@ -82,3 +99,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
         return F.struct(start, (-span["end"]).alias("reach"), end, kind)
 
     return F.when(F.size(spans) > 0, once(F.sort_array(F.transform(spans, widest_first)), replaced)).otherwise(text)
+
+
+def _furthest(ends: Column) -> Column:
+    return running(ends, lambda most, end: F.greatest(most, end))

@@ -93,6 +93,11 @@ def test_redaction_merges_overlaps_and_runs_no_python(spark):
     assert not re.search("Python|Arrow|Pandas|Exchange", redacted._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_long_contact_list_is_redacted_whole(spark):
+    (row,) = redact_personal_data(documents(spark, [(1, "Dear Jane Madeup, jane@example.org\n" * 20_000)])).collect()
+    assert row.text.splitlines() == ["Dear [NAME], [EMAIL]"] * 20_000
+
+
 def test_no_documents_give_no_spans(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
