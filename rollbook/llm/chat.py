@@ -19,11 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.spans import running
 from rollbook.llm.tables import broadcast_if_few
+from rollbook.operators.numbering import number_rows
 from rollbook.scratch import pin
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
+EVENTS_PER_PART = 1 << 14
 
+_MESSAGE_ORDER = ["turn", "first_seq", "role", "text"]
 _BEFORE_CONTROL = r"(?=\\*+/?turn)"
 _ESCAPED = re.compile(rf"<\\{_BEFORE_CONTROL}")
 _CLOSING = "</turn>\n"
@@ -54,39 +57,73 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     An event is (conv_id, turn, message_id, seq, kind, role, text), and a message's events apply in the order of `seq`.
     `message`, `edit` and `regenerate` start its text anew, `delta` adds to it, and `delete` removes it until it is
-    started anew. Its role is the last one given. The log is shuffled once, by conversation and by part, a run of
-    `turns_per_part` turns, so an endless conversation is spread too.
+    started anew. Its role is the last one given. A part is a run of `turns_per_part` turns. The log is shuffled once,
+    by message, so an endless conversation is spread too.
 
     An event that was delivered twice counts once, and one of an unknown or null kind not at all. Ties in `seq` go by
     kind and text, with deltas last, and a null `seq` comes first. A null text or role is empty. A null conv_id, turn or
     message_id is one more value, which sorts first. Other columns are ignored, and no events give no rows.
     """
-    is_delta = F.col("kind") == DELTA
-    event = F.struct("seq", is_delta.alias("adds"), "kind", F.col("text").cast("string").alias("text"), "role")
-    part = _part(turns_per_part)
-    log = events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", event.alias("event"))
-    messages = log.repartition("conv_id", "part").groupBy("conv_id", "part", "turn", "message_id")
-    histories = messages.agg(F.array_sort(F.collect_set("event")).alias("history"))
+    return _fold(_as_log(events, turns_per_part)).drop("message_id")
 
-    history = F.col("history")
-    restart = F.array_max(F.transform(history, lambda step, at: F.when(step["adds"], 1).otherwise(at + 1)))
-    current = histories.withColumn("current", F.slice(history, restart, F.size(history)))
-    role = F.coalesce(F.try_element_at(F.array_compact(history["role"]), F.lit(-1)).cast("string"), F.lit(""))
-    final = (history[0]["seq"].alias("first_seq"), role.alias("role"), F.array_join("current.text", "").alias("text"))
-    return current.where(F.col("current")[0]["kind"] != DELETE).select("conv_id", "part", "turn", *final)
 
-
-def format_chats(events: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_chats(
+    events: DataFrame,
+    trained_role: str = "assistant",
+    turns_per_part: int = TURNS_PER_PART,
+    events_per_part: int = EVENTS_PER_PART,
+) -> DataFrame:
     """Fold a log as `fold_events` does, and render it as (conv_id, part, is_whole, text, loss_spans).
 
     A conversation's text is that of its parts in order; nearly all have one, which `is_whole`. Messages of one turn
     go by their first event, then by role and text. `loss_spans` are the (start, end) of the texts of `trained_role`
     within the part, in code points. Texts of any length stay whole.
+
+    The log is shuffled once, by conversation and part. Where over `events_per_part` events crowd one run of turns, as
+    under a null conv_id or in a flood of repeats, the conversation is sorted across tasks and cut every
+    `turns_per_part` messages instead. Its text is the same, and no task has to hold the crowd.
     """
+    log = _as_log(events, turns_per_part)
+    sizes = log.groupBy("conv_id", "part").count().groupBy(F.col("conv_id").alias("long_id"))
+    sizes = sizes.agg(F.count("*").alias("parts"), (F.max("count") > events_per_part).alias("crowded"))
+    in_parts, same_chat = pin(sizes.where("parts > 1 OR crowded")), F.equal_null("conv_id", "long_id")
+
+    def render_by_turns(rows: DataFrame) -> DataFrame:
+        return _render(_fold(rows.repartition("conv_id", "part")), trained_role)
+
+    if in_parts.where("crowded").isEmpty():
+        formatted = render_by_turns(log)
+    else:
+        crowded = broadcast_if_few(in_parts.where("crowded"))
+        # Stored first, so that generated message ids can't change when a lost task is run again.
+        messages = pin(_fold(pin(log.join(crowded, same_chat, "left_semi"))))
+        ranked = number_rows(messages, "place", ["conv_id", *_MESSAGE_ORDER, "message_id"])
+        recut = _render(ranked.withColumn("part", _part("place", turns_per_part)), trained_role)
+        formatted = render_by_turns(log.join(crowded, same_chat, "left_anti")).union(recut)
+    marked = formatted.join(broadcast_if_few(in_parts), same_chat, "left")
+    return marked.select("conv_id", "part", F.col("parts").isNull().alias("is_whole"), "text", "loss_spans")
+
+
+def _as_log(events: DataFrame, turns_per_part: int) -> DataFrame:
+    is_delta, part = F.col("kind") == DELTA, _part("turn", turns_per_part)
+    event = F.struct("seq", is_delta.alias("adds"), "kind", F.col("text").cast("string").alias("text"), "role")
+    return events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", event.alias("event"))
+
+
+def _fold(log: DataFrame) -> DataFrame:
+    message, history = ["conv_id", "part", "turn", "message_id"], F.col("history")
+    histories = log.groupBy(*message).agg(F.array_sort(F.collect_set("event")).alias("history"))
+    restart = F.array_max(F.transform(history, lambda step, at: F.when(step["adds"], 1).otherwise(at + 1)))
+    current = histories.withColumn("current", F.slice(history, restart, F.size(history)))
+    role = F.coalesce(F.try_element_at(F.array_compact(history["role"]), F.lit(-1)).cast("string"), F.lit(""))
+    final = (history[0]["seq"].alias("first_seq"), role.alias("role"), F.array_join("current.text", "").alias("text"))
+    return current.where(F.col("current")[0]["kind"] != DELETE).select(*message, *final)
+
+
+def _render(messages: DataFrame, trained_role: str) -> DataFrame:
     opening = F.concat(F.lit("<turn "), F.url_encode("role"), F.lit(">\n")).alias("opening")
     body = F.regexp_replace("text", f"<{_BEFORE_CONTROL}", r"<\\").alias("body")
-    turn = F.struct("turn", "first_seq", "role", "text", opening, body)
-    messages = fold_events(events, turns_per_part)
+    turn = F.struct(*_MESSAGE_ORDER, opening, body)
     parts = messages.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
     def span(turn: Column, turn_end: Column) -> Column:
@@ -98,16 +135,11 @@ def format_chats(events: DataFrame, trained_role: str = "assistant", turns_per_p
     ends = running(F.transform("rendered", lambda text: F.length(text)), lambda total, more: total + more)
     spans = F.array_compact(F.zip_with("turns", ends, span)).alias("loss_spans")
     text = F.array_join("rendered", "").alias("text")
-    formatted = parts.withColumn("rendered", rendered).select("conv_id", "part", text, spans)
-
-    begun = events.select(F.col("conv_id").alias("long_id"), _part(turns_per_part)).distinct()
-    sizes = begun.groupBy("long_id").count()
-    marked = formatted.join(broadcast_if_few(pin(sizes.where("count > 1"))), F.equal_null("conv_id", "long_id"), "left")
-    return marked.select("conv_id", "part", F.col("count").isNull().alias("is_whole"), "text", "loss_spans")
+    return parts.withColumn("rendered", rendered).select("conv_id", "part", text, spans)
 
 
-def _part(turns_per_part: int) -> Column:
-    return F.expr(f"turn DIV {int(turns_per_part)}").alias("part")
+def _part(counted: str, per_part: int) -> Column:
+    return F.expr(f"{counted} DIV {int(per_part)}").alias("part")
 
 
 def unescape(body: str) -> str:

@@ -71,5 +71,19 @@ def test_hostile_and_endless_conversations_read_back(spark):
         assert summaries[conv_id] == (len(said), turns_digest, len(trained), loss_digest, len(text))
 
 
+def test_a_crowded_turn_is_cut_into_small_parts_with_the_same_text(spark, as_if_large):
+    rng = random.Random(21)
+    strays = [(None, rng.choice([0, 1, None]), rng.choice(["user", "assistant"]), f"<turn {at}") for at in range(300)]
+    rows = [*strays, *[(1, 0, "assistant", "again")] * 300, (1, 99, "user", "end"), (2, 0, "user", "calm")]
+    events = events_from_turns(with_clashes(spark.createDataFrame(rows, TURNS)))
+    cut, uncut = (format_chats(events, turns_per_part=16, events_per_part=most) for most in (50, 1_000))
+    parts = cut.collect()
+    assert max(len(read_turns(part.text)) for part in parts) == 16
+    assert [part.conv_id for part in parts if part.is_whole] == [2]
+    summaries = set(summarize_chats(cut).collect())
+    assert summaries == set(summarize_chats(uncut).collect())
+    assert {row.conv_id: row.n_turns for row in summaries} == {None: 300, 1: 301, 2: 1}
+
+
 def test_no_events_give_no_chats(spark):
     assert summarize_chats(format_chats(spark.createDataFrame([], EVENTS))).collect() == []
