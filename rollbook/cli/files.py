@@ -21,7 +21,7 @@ def add_commands(commands: Commands) -> None:
     arguments.add_rules(parser)
 
     command(commands, erase, ids="a headed CSV with a student_id column", out="the folder of a finished run")
-    command(commands, check_csv, input="CSV files, each with its own header", out="the folder for both tables")
+    command(commands, check_csv, input="CSV files, each with its own header", out="the folder for records and rejects")
 
     parser = command(commands, extract, input=STUDENT_CSV, out="the folder for the three extracts")
     arguments.add_multiline(parser)

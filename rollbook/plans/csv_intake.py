@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import mark_to_null, parse_decimal, parse_integer
 from rollbook.operators.headers import bind_by_header
 from rollbook.schemas import FIELDS, MEASURES
-from rollbook.session import cached, run_together
 from rollbook.sources.outputs import write_parquet, write_rejects
 
 
@@ -48,22 +47,23 @@ def split_checked(checked: DataFrame) -> Intake:
 
 
 def load_lines(lines: DataFrame, out_dir: str) -> Intake:
-    """Replace the tables `records` and `quarantine` below `out_dir`, parsing each line once."""
-    with cached(check_lines(lines)) as checked:
-        loaded, rejected = split_checked(checked)
-        stored = run_together(
-            lines.sparkSession,
-            lambda: write_parquet(loaded, f"{out_dir}/records"),
-            lambda: write_rejects(rejected, f"{out_dir}/quarantine"),
-        )
-    return Intake(*stored)
+    """Replace `records` below `out_dir`: typed records in `fate=accepted`, and rejected lines in `fate=quarantine`.
+
+    It is one write, so each line is parsed once, nothing is held on the executors, and the two parts always agree.
+    """
+    fate = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    stored = write_parquet(check_lines(lines).withColumn("fate", fate), f"{out_dir}/records", partition_by=["fate"])
+    return Intake(
+        loaded=stored.where(F.col("fate") == "accepted").drop("fate", "reason", "line_text"),
+        rejected=stored.where(F.col("fate") == "quarantine").drop("fate", *FIELDS),
+    )
 
 
 def quarantine_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Replace only the `quarantine` table: a check of a delivery that loads nothing."""
-    # The cache keeps the filter from being pushed below the parsing, which it would then repeat for every field.
-    with cached(check_lines(lines).drop(*FIELDS)) as checked:
-        return write_rejects(split_checked(checked).rejected, f"{out_dir}/quarantine")
+    """Replace the `quarantine` table below `out_dir`: a check of a delivery that loads nothing."""
+    # A filter would be pushed below the parsing, which it would then repeat for every field. A generator isn't.
+    if_rejected = F.when(F.col("reason").isNotNull(), F.array(F.struct("file_id", "line_no", "reason", "line_text")))
+    return write_rejects(check_lines(lines).select(F.inline(if_rejected)), f"{out_dir}/quarantine")
 
 
 def ledger(lines: DataFrame, checked: DataFrame) -> DataFrame:

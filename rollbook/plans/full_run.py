@@ -153,7 +153,7 @@ class FullRun:
     def erase(self, requests: DataFrame) -> DataFrame:
         """Erase students from every output of a finished run that names them, as `erase_students` does.
 
-        The input files, quarantined lines of text and the averages are left as they are.
+        The input files, quarantined lines without a readable id and the averages are left as they are.
         """
 
         def output(name: str, *layout: str, **more: object) -> tuple[str, erasure.Output]:
@@ -163,14 +163,14 @@ class FullRun:
         tables = self.store.student_tables()
         exports = [*(f"extracts/{name}" for name in STAGE_OUTPUTS["extracts"]), "integration/combined"]
         exports += ["single_files/cleaned", "single_files/combined"]
-        copies = ["intake/lines/records", "relational/summary", "relational/study_stress"]
+        copies = ["relational/summary", "relational/study_stress"]
         copies += [f"dashboard/{name}" for name in dashboard.DATASETS if name != "chart"]
         copies += [f"data/{name}.parquet" for name in (*tables, "student_records", "student_docs")]
         outputs = [
             *map(output, exports),
             *(output(name, "parquet") for name in copies),
             *(output(f"documents/lists/{name}", "text", cohorts.LISTED_STUDENT) for name in cohorts.LISTINGS),
-            output("intake/records", "parquet", partition_by=("fate",)),
+            *(output(name, "parquet", partition_by=("fate",)) for name in ("intake/lines/records", "intake/records")),
             output("documents/cohorts", "parquet", partition_by=("cohort",)),
             output("relational/orphans", "parquet", "if(child_table = 'students', child_id, missing_key)"),
         ]

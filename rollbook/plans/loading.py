@@ -221,7 +221,7 @@ def _readable_records(spark: SparkSession, path: str, out_dir: str) -> DataFrame
     """The valid lines as records. If there are none, the load fails rather than replace a store by nothing."""
     readable = load_lines(read_lines(spark, path), out_dir).loaded
     if readable.isEmpty():
-        raise ValueError(f"no line of {path} can be loaded; the reasons are in {out_dir}/quarantine")
+        raise ValueError(f"no line of {path} can be loaded; the reasons are in {out_dir}/records/fate=quarantine")
     return number_rows(readable, "record_no", ["file_id", "line_no"]).select(*STUDENT_RECORDS.names)
 
 

@@ -24,7 +24,8 @@ def csv_intake_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load the valid lines of the delivered CSV files as typed records.
 
     Each file is bound to its own header, so senders may order and capitalize columns as they like, and a bad line costs
-    only that line. Returns one row per valid line, with its file and line number. Stores `records` and `quarantine`.
+    only that line. Returns one row per valid line, with its file and line number. Stores `records`, with those rows in
+    `fate=accepted` and the other lines in `fate=quarantine`.
     """
     return csv_intake.load_lines(read_table(spark, data_dir, "intake_lines"), job_dir(spark, out_dir)).loaded
 

@@ -79,13 +79,17 @@ def test_dirty_deliveries_are_run_line_by_line_and_then_queried(spark, rollbook,
     file("inbox/a.csv", HEADER + "9,6,1,8,2,1,Low,F,7\n8,six,1,8,2,1,Low,X,7\n5,4,1,8,2,1,High,M,1\n")
     inbox = file("inbox/b.csv", ",".join(FIELDS[::-1]) + "\n9,F,High,1,2,8,1,6,9\n8,X,Low,1,2,8,1,6,3\n").parent
     rollbook("run", inbox, out, "--by-line", "--data-folder")
-    assert [row.reason for row in spark.read.parquet(f"{out}/intake/lines/quarantine").collect()] == ["bad_number"]
+    lines = f"{out}/intake/lines/records"
+    assert [row.reason for row in spark.read.parquet(f"{lines}/fate=quarantine").collect()] == ["bad_number"]
     assert sorted(read_table(spark, f"{out}/data", "student_grades").collect()) == [(1, 9, 7), (2, 5, 1), (3, 3, 8)]
 
     rollbook("query", "store_reconciliation", f"{out}/data", "--out", f"{out}/answer")
     statuses = dict(spark.read.parquet(f"{out}/answer").select("student_id", "status").collect())
     assert statuses == {9: "agree", 5: "relational_only", 3: "agree"}
 
+    rollbook("erase", file("ids.csv", "Student_ID\n8\n"), out)
+    assert sorted(row.student_id for row in spark.read.parquet(lines).collect()) == [3, 5, 9, 9]
+
 
 @pytest.mark.parametrize("options, complaint", [([], "can be loaded"), (["--multiline"], "line by line")])
 def test_an_unreadable_delivery_leaves_the_store_as_it_was(spark, rollbook, capsys, file, out, options, complaint):

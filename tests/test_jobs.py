@@ -42,9 +42,17 @@ def assert_stored(spark, awkward_dir, out):
     return lambda name, statement: assert_matches_sql(spark.read.parquet(f"{out}/{name}"), awkward_dir, statement)
 
 
-def test_rejected_lines_are_quarantined_with_their_text(table, out, assert_stored):
-    csv_intake.load_lines(table("intake_lines"), out)
-    assert_stored("quarantine", REJECTED_LINES_SQL)
+def test_rejected_lines_are_quarantined_with_their_text(spark, table, awkward_dir, out):
+    rejected = csv_intake.load_lines(table("intake_lines"), out).rejected
+    stored = spark.read.parquet(f"{out}/records/fate=quarantine").select(*rejected.columns)
+    assert_matches_sql(stored, awkward_dir, REJECTED_LINES_SQL)
+    assert bag(rejected) == bag(stored)
+
+
+def test_a_new_load_leaves_no_lines_of_the_one_before(table, out):
+    lines = table("intake_lines")
+    assert all(part.count() for part in csv_intake.load_lines(lines, out))
+    assert not any(part.count() for part in csv_intake.load_lines(lines.where("line_no = 1"), out))
 
 
 @pytest.mark.parametrize("edit", [edits.update_stress_levels, edits.delete_students, edits.upsert_students])
