@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from rollbook.functions.values import holds
 from rollbook.operators import skew
 from rollbook.operators.columns import suffix_collisions
+from rollbook.scratch import pin
 
 SALT = "_salt"
 
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
+# A Bloom filter is a table of numbered 64-bit words. Each key sets a few bits in one of them.
+_BYTES_PER_WORD_ROW, _BITS_PER_KEY = 24, 5
+
 
 class Child(NamedTuple):
     """A table with any number of rows per key, and the columns that tell those rows apart."""
@@ -107,6 +111,43 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str, *, ro
     return lookup_join(rows, marked, key, "left", row_id=row_id).withColumn(flag, holds(F.col(flag)))
 
 
+def flag_candidates(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a flag that holds for every row whose whole-number key occurs in `keys`, and for some others.
+
+    No row is shuffled: the keys become a Bloom filter that is within Spark's broadcast threshold, however many they
+    are. If broadcasting is off, all rows with a key are flagged.
+    """
+    words, has_key = skew.broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD_ROW, F.col(key).isNotNull()
+    if words < 1:
+        return rows.withColumn(flag, has_key)
+    word = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(words))
+    places = (f"int(xxhash64(bigint(`{key}`), {no}) & 63)" for no in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(bloom.hint("broadcast"), word == F.col("_word"), "left")
+    return probed.withColumn(flag, has_key & holds(F.col("_bits").bitwiseAND(bits) == bits)).drop("_word", "_bits")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, *, row_id: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose whole-number key is null or not among the stored, distinct `keys`.
+
+    Where the keys are too many to broadcast, a pass over the key column finds those that `flag_candidates` flags by
+    mistake. They are far fewer, and with them each task can judge its own rows. Only if they are also too many to
+    broadcast are the rows shuffled.
+    """
+    limit = skew.broadcast_limit(rows.sparkSession)
+    if 0 < limit < skew.estimated_bytes(keys):
+        flagged = flag_candidates(rows, keys, key, "_candidate")
+        candidates = flagged.where("_candidate").select(key).distinct()
+        # Spark would move an anti join below the distinct, and so send all rows of a hot key to one task.
+        checked = candidates.join(keys.select(key, F.lit(True).alias("_listed")), key, "left")
+        spared = pin(checked.where(F.col("_listed").isNull()).select(key, F.lit(True).alias("_spared")))
+        if skew.estimated_bytes(spared) <= limit:
+            judged = lookup_join(flagged, spared, key, "left", row_id=row_id)
+            return judged.where(~F.col("_candidate") | holds(F.col("_spared"))).drop("_candidate", "_spared")
+    return lookup_join(rows, keys, key, "left_anti", row_id=row_id)
+
+
 def reconcile(left: DataFrame, right: DataFrame, key: str, suffix: str) -> DataFrame:
     """Lay two tables with one row per key side by side, keeping the keys that only one of them has.
 

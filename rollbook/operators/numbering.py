@@ -84,7 +84,7 @@ def name_order(path: str) -> list[Column]:
 
 def _number_blocks(rows: DataFrame, name: str, per_file: bool) -> DataFrame:
     """A block starts after the earlier blocks of its file, or else of its slice and of all slices before."""
-    pinned = pin(rows.withColumn(PLACE, F.monotonically_increasing_id()))
+    pinned = pin(rows.withColumn(PLACE, F.monotonically_increasing_id()), compression="zstd")
     blocks = pinned.groupBy("_file", "_block").agg(F.min(PLACE).alias("_first"), F.count("*").alias("_size"))
     if per_file:
         start, earlier = F.lit(1), Window.partitionBy("_file").orderBy("_block")

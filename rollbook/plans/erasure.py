@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from rollbook import filesystem
 from rollbook.operators.columns import literal_rows
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import flag_candidates, without_keys
 from rollbook.operators.numbering import number_in_file_order
 from rollbook.schemas import TEXT, WHOLE, struct
 from rollbook.scratch import pin, scratch_scope
 from rollbook.session import run_each
 from rollbook.sources.csv_files import read_csv, write_csv
-from rollbook.sources.outputs import write_lines, write_parquet
+from rollbook.sources.outputs import ZSTD, compression_of, replacing, write_lines, write_parquet
 from rollbook.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,14 @@ log = logging.getLogger(__name__)
 _REPORT = struct(dataset=TEXT, removed_count=WHOLE, erased_students=WHOLE, remaining_count=WHOLE)
 _PENDING, _DONE = "pending", "done"
 
+_WORKING_COPY = {
+    # Spark sizes a task by bytes and by files, so short files keep well compressed rows from overfilling one.
+    "maxRecordsPerFile": 125_000,
+    # Ids and other varied text compress better in long pages than through a dictionary.
+    "parquet.page.row.count.limit": 125_000,
+    "parquet.dictionary.page.size": 16 << 10,
+}
+
 
 class Output(NamedTuple):
     """A folder of headed CSV, Parquet or text lines. `student_id` is the SQL that finds a row's student."""
@@ -45,9 +53,10 @@ class Output(NamedTuple):
             return read_csv(spark, self.path, infer=False, multiline=True)
         return spark.read.load(self.path, self.file_format)
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, **options: str) -> None:
         writers = {"csv": write_csv, "text": write_lines}
-        writers.get(self.file_format, partial(write_parquet, partition_by=self.partition_by))(rows, self.path)
+        writer = writers.get(self.file_format, partial(write_parquet, partition_by=self.partition_by))
+        writer(rows, self.path, **options)
 
     def student_ids(self, spark: SparkSession) -> DataFrame:
         if not filesystem.has_rows(spark, self.path):
@@ -63,9 +72,9 @@ def erase_students(datasets: Mapping[str, Dataset], requests: DataFrame, work_di
     """Remove all rows of each `student_id` in `requests` from the datasets, which keep their formats.
 
     Returns per `dataset` its `removed_count`, `erased_students` and `remaining_count`, counted from what is stored.
-    Documents and `ordered` outputs keep their order. Null and repeated requests do nothing, and a folder without any
-    of the students isn't touched. To finish a stopped erasure, run it again with the same `work_dir`. That folder is
-    removed only by a run that made it.
+    Documents and `ordered` outputs keep their order, and gzipped text and Zstandard Parquet their compression. Null and
+    repeated requests do nothing, and a folder without any of the students isn't touched. To finish a stopped erasure,
+    run it again with the same `work_dir`. That folder is removed only by a run that made it.
     """
     spark = requests.sparkSession
     ids = pin(requests.select("student_id").dropna().distinct())
@@ -84,10 +93,13 @@ def _erase(dataset: Dataset, ids: DataFrame, work_dir: str) -> tuple[int, int, i
     def put_back(name: str) -> None:
         folder, rows = _folder(dataset, name), spark.read.parquet(f"{work_dir}/{name}/rows")
         rows = rows.orderBy("_no").drop("_no") if folder.ordered else rows
+        noted = f"{work_dir}/{name}/compression"
+        compression = filesystem.exists(spark, noted) and filesystem.read_text(spark, noted)
+        options = {"compression": compression} if compression else {}
         if is_table and folder.file_format == dataset.file_format:
-            dataset.write_folder(rows, folder.path)
+            dataset.write_folder(rows, folder.path, **options)
         else:
-            folder.write(rows)
+            folder.write(rows, **options)
         filesystem.write_text(spark, f"{work_dir}/{name}/state", _DONE)
 
     def stored_ids() -> DataFrame:
@@ -104,8 +116,11 @@ def _erase(dataset: Dataset, ids: DataFrame, work_dir: str) -> tuple[int, int, i
         if (removed and len(names) == 1) or _matches(folder.student_ids(spark), ids)[0]:
             rows = number_in_file_order(folder.read(spark), "_no") if folder.ordered else folder.read(spark)
             keyed = rows.selectExpr("*", f"bigint({folder.student_id}) AS _id")
-            kept = lookup_join(keyed, ids.toDF("_id"), "_id", "left_anti", row_id=rows.columns).drop("_id")
-            write_parquet(kept, f"{work_dir}/{name}/rows")
+            kept = without_keys(keyed, ids.toDF("_id"), "_id", row_id=rows.columns).drop("_id")
+            copy = f"{work_dir}/{name}/rows"
+            replacing(kept, copy, ZSTD).options(**_WORKING_COPY).parquet(copy)
+            # After a stop, the folder may have no file left to tell this from.
+            filesystem.write_text(spark, f"{work_dir}/{name}/compression", compression_of(spark, folder.path) or "")
             filesystem.write_text(spark, f"{work_dir}/{name}/state", _PENDING)
             put_back(name)
     return removed, students, stored_ids().count()
@@ -113,7 +128,8 @@ def _erase(dataset: Dataset, ids: DataFrame, work_dir: str) -> tuple[int, int, i
 
 def _matches(stored_ids: DataFrame, ids: DataFrame) -> tuple[int, int]:
     """How many rows belong to the students, and to how many of them."""
-    found = stored_ids.groupBy("student_id").count().join(ids, "student_id")
+    candidates = flag_candidates(stored_ids, ids, "student_id", "_candidate").where("_candidate")
+    found = candidates.groupBy("student_id").count().join(ids, "student_id")
     return tuple(found.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
 

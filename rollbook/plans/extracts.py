@@ -1,6 +1,7 @@
 """CSV exports of the student records: the cleaned table and three independent grade extracts."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,15 @@ def best_records(records: DataFrame, count: int = 20) -> DataFrame:
     return top_rows(without_nan(records), "sort_position", grade_order(), count)
 
 
-def export_cleaned(records: DataFrame, folder: str, *, single_file: bool = False) -> DataFrame:
-    """Export records with lower-case column names and a gender key. A single file comes in `record_no` order."""
+def export_cleaned(
+    records: DataFrame, folder: str, *, single_file: bool = False, compression: str | None = None
+) -> DataFrame:
+    """Export records with lower-case column names and a gender key. A single file is plain, in `record_no` order."""
     records = without_blanks(lowercase_columns(records))
     keyed = GENDER.attach(records, GENDER.build(records))
     if single_file:
         return write_single_csv(keyed, folder, CLEANED.names, order=["record_no"])
-    return write_csv(keyed.select(*CLEANED.names), folder)
+    return write_csv(keyed.select(*CLEANED.names), folder, compression=compression)
 
 
 def grade_extracts(records: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, DataFrame]:
@@ -52,10 +55,13 @@ def top_performers(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     return without_blanks(records.where(rules.is_top_performer()))
 
 
-def write_extracts(extracts: Mapping[str, DataFrame], out_dir: str, *, header: bool = True) -> dict[str, DataFrame]:
+def write_extracts(
+    extracts: Mapping[str, DataFrame], out_dir: str, *, header: bool = True, compression: str | None = None
+) -> dict[str, DataFrame]:
     """Replace one CSV folder per extract, and return the extracts as read back."""
     spark = next(iter(extracts.values())).sparkSession
-    return run_each(spark, extracts, lambda name, rows: write_csv(rows, f"{out_dir}/{name}", header=header))
+    write = partial(write_csv, header=header, compression=compression)
+    return run_each(spark, extracts, lambda name, rows: write(rows, f"{out_dir}/{name}"))
 
 
 def extract_csv(

@@ -15,7 +15,7 @@ from rollbook.plans.summaries import with_child_totals
 from rollbook.schemas import COMBINED, FIELDS, RECORD
 from rollbook.session import run_together
 from rollbook.sources.csv_files import stack_exports, write_csv
-from rollbook.sources.outputs import write_rejects
+from rollbook.sources.outputs import GZIP, write_rejects
 
 DOCUMENT_SUFFIX = "_nosql"
 
@@ -50,13 +50,14 @@ def write_combined(
     """Replace the CSV folder `combined` and return it as read back. `counts.json` gets its row count.
 
     All files of the top-performer extract are read; without any, nobody is flagged. Documents without a student id go
-    to `quarantine`.
+    to `quarantine`. Every combination repeats its student's values, which as plain text would be many times the size
+    of the tables, so the files are gzipped. With `unique_ids` nothing repeats, and they are plain.
     """
-    spark, counter = documents.sparkSession, RowCounter()
+    spark, counter, compression = documents.sparkSession, RowCounter(), None if unique_ids else GZIP
     combined = combine(tables, documents, stack_exports(spark, [top_performers_dir], RECORD), unique_ids=unique_ids)
     stored, _ = run_together(
         spark,
-        lambda: write_csv(counter.watch(combined), f"{out_dir}/combined"),
+        lambda: write_csv(counter.watch(combined), f"{out_dir}/combined", compression=compression),
         lambda: write_rejects(documents.where(F.col("student_id").isNull()), f"{out_dir}/quarantine"),
     )
     write_figures(spark, f"{out_dir}/counts.json", combined=counter.count)

@@ -43,19 +43,21 @@ def with_gender_name(students: DataFrame, genders: DataFrame, how: str = "left")
 
 
 class RelationalStore:
-    """The four tables, each in a folder of its own name below `path`. `initial` is as for a `StoredTable`.
+    """The four tables, each in a folder of its own name below `path`.
 
-    Activities are kept clustered by study hours, in place of an index.
+    Activities are kept clustered by study hours, in place of an index. `initial` and `compression` are as for a
+    `StoredTable`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: Tables | None = None):
+    def __init__(self, spark: SparkSession, path: str, initial: Tables | None = None, compression: str | None = None):
         self.spark = spark
-        genders, students, grades, activities = initial or (None, None, None, None)
-        self.genders = StoredTable(spark, f"{path}/genders", GENDERS, initial=genders)
-        self.students = KeyedTable(spark, f"{path}/students", STUDENTS, ["student_id"], initial=students)
-        self.student_grades = StoredTable(spark, f"{path}/student_grades", STUDENT_GRADES, initial=grades)
+        options = ({"initial": rows, "compression": compression} for rows in initial or (None, None, None, None))
+        genders, students, grades, activities = options
+        self.genders = StoredTable(spark, f"{path}/genders", GENDERS, **genders)
+        self.students = KeyedTable(spark, f"{path}/students", STUDENTS, ["student_id"], **students)
+        self.student_grades = StoredTable(spark, f"{path}/student_grades", STUDENT_GRADES, **grades)
         self.daily_activities = ClusteredTable(
-            spark, f"{path}/daily_activities", DAILY_ACTIVITIES, "study_hours", STUDY_HOUR_BOUNDS, initial=activities
+            spark, f"{path}/daily_activities", DAILY_ACTIVITIES, "study_hours", STUDY_HOUR_BOUNDS, **activities
         )
         self.tables: dict[str, StoredTable] = {name: getattr(self, name) for name in Tables._fields}
 
@@ -78,7 +80,11 @@ class RelationalStore:
 
 
 def document_collection(
-    spark: SparkSession, path: str, schema: StructType = RECORD, initial: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType = RECORD,
+    initial: DataFrame | None = None,
+    compression: str | None = None,
 ) -> StoredTable:
     """A collection of documents as JSON Lines. No key is enforced."""
-    return StoredTable(spark, path, schema, file_format="json", initial=initial)
+    return StoredTable(spark, path, schema, file_format="json", initial=initial, compression=compression)

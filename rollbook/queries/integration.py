@@ -15,6 +15,7 @@ from rollbook.schemas import ACTIVITY_HOURS, DAILY_HOURS, FIELDS, STUDENT_DOCS
 from rollbook.scratch import job_dir
 from rollbook.session import run_together
 from rollbook.sources.csv_files import write_csv
+from rollbook.sources.outputs import GZIP, ZSTD
 from rollbook.sources.tables import read_table
 
 
@@ -98,17 +99,19 @@ def student_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Erase the students whom a delete names from all nine stored datasets, so that none of their data is left.
 
     Unlike a delete, this reaches the child tables, the documents, every CSV export and all earlier versions. Returns
-    per dataset the rows and students removed and the rows left. Stores the datasets, made from the data folder.
+    per dataset the rows and students removed and the rows left. Stores the datasets, made from the data folder, with
+    compression, since each is written twice.
     """
     out_dir, tables = job_dir(spark, out_dir), Tables.from_folder(spark, data_dir)
     records, documents = (read_table(spark, data_dir, name) for name in ("student_records", "student_docs"))
-    store, collection = RelationalStore(spark, out_dir), document_collection(spark, f"{out_dir}/docs", STUDENT_DOCS)
+    store = RelationalStore(spark, out_dir, compression=ZSTD)
+    collection = document_collection(spark, f"{out_dir}/docs", STUDENT_DOCS, compression=GZIP)
     run_together(
         spark,
         lambda: store.reload(tables),
         lambda: collection.reload(without_nan(documents)),
-        lambda: extracts.export_cleaned(records, f"{out_dir}/cleaned"),
-        lambda: extracts.write_extracts(extracts.grade_extracts(records), out_dir),
+        lambda: extracts.export_cleaned(records, f"{out_dir}/cleaned", compression=GZIP),
+        lambda: extracts.write_extracts(extracts.grade_extracts(records), out_dir, compression=GZIP),
     )
     integration.write_combined(tables, documents, f"{out_dir}/{extracts.TOP_PERFORMERS}", out_dir)
 

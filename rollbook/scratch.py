@@ -46,11 +46,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write rows to scratch and read them back: lineage is cut, and every later reader sees the same rows."""
     spark = rows.sparkSession
     path = f"{scratch_dir(spark, 'pinned')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

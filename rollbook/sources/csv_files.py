@@ -10,7 +10,7 @@ from rollbook import filesystem
 from rollbook.functions.numbers import MISSING_MARKS
 from rollbook.operators.columns import lowercase_columns, stack, without_nan
 from rollbook.operators.numbering import number_lines, with_file_block
-from rollbook.sources.outputs import replacing
+from rollbook.sources.outputs import GZIP, replacing
 
 # An export may hold line ends inside quotes, so each of its files is read by one task. This bounds that task.
 ROWS_PER_FILE = 1_000_000
@@ -20,6 +20,7 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 READ_OPTIONS = {"mode": "FAILFAST", "enforceSchema": "false", "charToEscapeQuoteEscaping": '"', **_DIALECT}
 # Exports are found again by their ending, which a cluster's default compression would change.
 _WRITE_OPTIONS = {"compression": "none", **_DIALECT}
+_EXPORT_FILES = "*.{csv,csv.gz}"
 
 
 def read_csv(
@@ -50,12 +51,17 @@ def read_csv(
     return typed.replace(list(null_labels), None) if null_labels else typed
 
 
-def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> DataFrame:
-    """Replace a CSV folder and return the rows as read back. Sorted rows stay in order across the files."""
+def write_csv(rows: DataFrame, folder: str, *, header: bool = True, compression: str | None = None) -> DataFrame:
+    """Replace a CSV folder and return the rows as read back. Sorted rows stay in order across the files.
+
+    The files are plain, or end in `.csv.gz` if `compression` is `GZIP`.
+    """
+    if compression not in (None, GZIP):
+        raise ValueError(f"an export is plain or {GZIP}, not {compression!r}")
     # Unquoted, a text that opens a file with U+FEFF would lose it as a byte-order mark.
     quoted = not header and rows.schema[0].dataType == StringType()
     writer = replacing(rows, folder).options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS)
-    writer.csv(folder, header=header, quoteAll=quoted)
+    writer.csv(folder, header=header, quoteAll=quoted, compression=compression)
     return read_export(rows.sparkSession, folder, rows.schema, header=header)
 
 
@@ -70,7 +76,7 @@ def read_export(spark: SparkSession, folder: str | list[str], schema: StructType
     """Read all CSV files that `write_csv` left in a folder. A header that contradicts the schema is an error."""
     # Without a header, guessing the line end could be misled by one inside the first row's text.
     line_end = None if header else "\n"
-    return _reader(spark, True).csv(folder, schema, header=header, lineSep=line_end, pathGlobFilter="*.csv")
+    return _reader(spark, True).csv(folder, schema, header=header, lineSep=line_end, pathGlobFilter=_EXPORT_FILES)
 
 
 def stack_exports(spark: SparkSession, folders: Iterable[str], types: StructType) -> DataFrame:
@@ -81,11 +87,12 @@ def stack_exports(spark: SparkSession, folders: Iterable[str], types: StructType
     known = {field.name: field for field in types}
 
     def read(folder: str) -> DataFrame:
-        names = lowercase_columns(_reader(spark, True).csv(folder, header=True, pathGlobFilter="*.csv")).columns
+        names = lowercase_columns(_reader(spark, True).csv(folder, header=True, pathGlobFilter=_EXPORT_FILES)).columns
         fields = [known.get(name, StructField(name, StringType())) for name in names]
         return read_export(spark, folder, StructType(fields))
 
-    return stack(spark, [read(folder) for folder in folders if filesystem.any_match(spark, f"{folder}/*.csv")], types)
+    filled = [folder for folder in folders if filesystem.any_match(spark, f"{folder}/{_EXPORT_FILES}")]
+    return stack(spark, [read(folder) for folder in filled], types)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

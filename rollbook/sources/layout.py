@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.values import above, nan_to_null
+from rollbook.operators import skew
 from rollbook.operators.columns import stack
 from rollbook.sources.outputs import replacing, write_parquet
 from rollbook.sources.stored_table import StoredTable
@@ -22,6 +23,8 @@ class ClusteredTable(StoredTable):
     and the `bounds` may differ from one write to the next. Rows without a value have a folder of their own.
     """
 
+    gather_below_bytes = 16 << 20
+
     def __init__(
         self,
         spark: SparkSession,
@@ -31,8 +34,9 @@ class ClusteredTable(StoredTable):
         bounds: Sequence[float],
         *,
         initial: DataFrame | None = None,
+        compression: str | None = None,
     ):
-        super().__init__(spark, path, schema, initial=initial)
+        super().__init__(spark, path, schema, initial=initial, compression=compression)
         self.column, self.bounds = column, [*sorted(map(float, bounds)), math.inf]
 
     def read_above(self, threshold: float) -> DataFrame:
@@ -43,13 +47,20 @@ class ClusteredTable(StoredTable):
 
     def rebuild(self) -> None:
         """Lay all rows out as one write, which gathers the small files of many appends. No row changes."""
-        self.replace(self.read())
+        self._lay_out(self.read(), self._new_folder("replace", None), self.compression, gather=True)
+        self.release_old_versions()
+
+    def write_folder(self, rows: DataFrame, folder: str, compression: str | None = None) -> None:
+        """A large scan of whole files comes in even tasks, so each lays out its own rows and nothing is shuffled."""
+        is_even = skew.is_plain_scan(rows) and skew.estimated_bytes(rows) >= self.gather_below_bytes
+        self._lay_out(rows, folder, compression, gather=not is_even)
 
-    def write_folder(self, rows: DataFrame, folder: str) -> None:
-        """Spark cuts a large range into as many tasks as it needs, and gathers small ones."""
+    def _lay_out(self, rows: DataFrame, folder: str, compression: str | None, *, gather: bool) -> None:
+        """With `gather`, Spark cuts a large range into as many tasks as it needs, and gathers small ones."""
         cases = " ".join(f"WHEN `{self.column}` <= double('{top}') THEN double('{top}')" for top in self.bounds)
-        ranged = rows.withColumn(UP_TO, F.expr(f"CASE {cases} END")).hint("rebalance", UP_TO)
-        replacing(ranged.sortWithinPartitions(UP_TO, self.column), folder).partitionBy(UP_TO).parquet(folder)
+        ranged = rows.withColumn(UP_TO, F.expr(f"CASE {cases} END"))
+        in_order = (ranged.hint("rebalance", UP_TO) if gather else ranged).sortWithinPartitions(UP_TO, self.column)
+        replacing(in_order, folder, compression).partitionBy(UP_TO).parquet(folder)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self._with_ranges(folders, schema).drop(UP_TO)

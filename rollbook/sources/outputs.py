@@ -2,27 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rollbook import filesystem
 
 # Readers take the success marker as proof of a finished write, so it is asked for even where a cluster turns it off.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
+# For bulky outputs: gzip suits text, as it needs no native library, and Zstandard suits Parquet.
+GZIP, ZSTD = "gzip", "zstd"
+_ENDINGS = {GZIP: "gz", ZSTD: "zstd.parquet"}
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+
+def replacing(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`. A path that holds anything else is refused."""
     spark = rows.sparkSession
     if filesystem.exists(spark, folder) and not filesystem.is_output_folder(spark, folder):
         raise FileExistsError(f"{folder} is not an earlier output and will not be replaced")
-    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **WRITE_OPTIONS)
-
-
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, replace: bool = True) -> DataFrame:
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **WRITE_OPTIONS)
+    return writer.option("compression", compression) if compression else writer
+
+
+def compression_of(spark: SparkSession, folder: str) -> str | None:
+    """`GZIP` or `ZSTD` if an output was written with it, going by the names of its files."""
+    for compression, ending in _ENDINGS.items():
+        if any(filesystem.any_match(spark, f"{folder}/{below}part-*.{ending}") for below in ("", "*=*/")):
+            return compression
+    return None
+
+
+def write_parquet(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    *,
+    replace: bool = True,
+    compression: str | None = None,
+) -> DataFrame:
     """A Parquet table. Turn `replace` off for rows that cannot be made again: an earlier output is then refused too."""
     if not replace and filesystem.exists(rows.sparkSession, folder):
         raise FileExistsError(f"{folder} exists and will not be replaced")
-    replacing(rows, folder).partitionBy(*partition_by).parquet(folder)
+    replacing(rows, folder, compression).partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -43,6 +63,6 @@ def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
-def write_lines(lines: DataFrame, folder: str, lines_per_file: int = 0) -> None:
-    """Write a single text column as plain text files, of any length unless `lines_per_file` is given."""
-    replacing(lines, folder).option("maxRecordsPerFile", lines_per_file).text(folder)
+def write_lines(lines: DataFrame, folder: str, lines_per_file: int = 0, *, compression: str | None = None) -> None:
+    """Write a single text column as text files, of any length unless `lines_per_file` is given."""
+    replacing(lines, folder, compression).option("maxRecordsPerFile", lines_per_file).text(folder)

@@ -54,7 +54,7 @@ class StoredTable:
 
     Rows bind to the schema by column name, ignoring case and order. A write that gives a `batch` is made only once,
     however often it is asked for. `initial` stands for the table's rows until it is first replaced, which lets an
-    edit start from existing data without copying it.
+    edit start from existing data without copying it. `compression` applies to new writes; readers needn't know it.
     """
 
     def __init__(
@@ -65,8 +65,10 @@ class StoredTable:
         *,
         file_format: str = "parquet",
         initial: DataFrame | None = None,
+        compression: str | None = None,
     ):
         self.spark, self.path, self.schema, self.file_format = spark, path, schema, file_format
+        self.compression = compression
         self._initial = initial
         self._made_here: dict[int, tuple[filesystem.NewFolder, Batch | None]] = {}
 
@@ -131,18 +133,18 @@ class StoredTable:
         folders = [write.folder for write in self._finished()]
         return [folder.rpartition("/")[2] for folder in folders if filesystem.has_rows(self.spark, folder)]
 
-    def write_folder(self, rows: DataFrame, folder: str) -> None:
+    def write_folder(self, rows: DataFrame, folder: str, compression: str | None = None) -> None:
         """Fill one of the table's folders, in the table's format."""
         if self.file_format == "csv":
-            write_csv(rows, folder)
+            write_csv(rows, folder, compression=compression)
         else:
-            replacing(rows, folder).save(folder, self.file_format)
+            replacing(rows, folder, compression).save(folder, self.file_format)
 
     def _write(self, rows: DataFrame, kind: str, batch: Batch | None) -> DataFrame:
         folder = None if batch is None else self._folder_of(batch_name(batch))
         if folder is None:
             folder = self._new_folder(kind, batch)
-            self.write_folder(rows, folder)
+            self.write_folder(rows, folder, self.compression)
         return self._load([folder], rows.schema)
 
     def _folder_of(self, batch: str) -> str | None:
@@ -230,8 +232,9 @@ class KeyedTable(StoredTable):
         *,
         merges_per_version: int = 16,
         initial: DataFrame | None = None,
+        compression: str | None = None,
     ):
-        super().__init__(spark, path, schema, initial=initial)
+        super().__init__(spark, path, schema, initial=initial, compression=compression)
         self.key, self.merges_per_version = list(key), merges_per_version
         self._merge_schema = StructType(
             [*schema, StructField("_merge_no", LongType()), StructField("_deleted", BooleanType())]

@@ -1,14 +1,21 @@
 """An erasure reaches every version, keeps formats and order, and finishes after a stop."""
 
+import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from rollbook.operators.joins import flag_candidates, without_keys
 from rollbook.plans import erasure
 from rollbook.plans.stores import RelationalStore, document_collection
+from rollbook.queries.integration import student_erasure
 from rollbook.schemas import DAILY_ACTIVITIES, RECORD, STUDENTS
+from rollbook.scratch import pin
 from rollbook.sources.csv_files import write_csv
-from tests.support import bag, column, frame
+from rollbook.sources.layout import ClusteredTable
+from rollbook.sources.outputs import GZIP
+from tests.support import bag, column, frame, plan_of, settings
 
 # Made up for the tests.
 LISTED = [(3, "c"), (7, "private"), (None, 'two\nlines, "é"'), (1, " a "), (7, "private"), (2, None)]
@@ -59,3 +66,53 @@ def test_a_stopped_erasure_finishes_with_the_rows_in_their_order(spark, erase, o
         erase(datasets)
     assert erase(datasets) == bag([("sorted", 0, 0, 4)])
     assert text_of(f"{out}/sorted") == 'student_id,note\n3,c\n,"two\nlines, ""é"""\n1, a \n2,\n'
+
+
+def test_all_datasets_are_still_compressed_after_an_erasure(spark, awkward_dir, out):
+    assert all(column(student_erasure(spark, awkward_dir, out).where("dataset != 'top_performers'"), "removed_count"))
+    files = [file for file in Path(out).rglob("part-*") if file.parent.name != "quarantine"]
+    assert {"".join(file.suffixes[-2:]) for file in files} == {".csv.gz", ".txt.gz", ".zstd.parquet"}
+
+
+def test_a_stopped_erasure_remembers_the_compression(spark, erase, out, monkeypatch):
+    write_csv(frame(spark, LISTED, "student_id long, note string").coalesce(1), f"{out}/sorted", compression=GZIP)
+    datasets = {"sorted": erasure.Output(f"{out}/sorted", ordered=True)}
+
+    def crash_leaving_plain_text(rows, folder, **options):
+        write_csv(rows.limit(1), folder)
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(erasure, "write_csv", crash_leaving_plain_text)
+        erase(datasets)
+    assert erase(datasets) == bag([("sorted", 0, 0, 4)])
+    [file] = Path(out, "sorted").glob("part-*")
+    assert gzip.decompress(file.read_bytes()).decode() == 'student_id,note\n3,c\n,"two\nlines, ""é"""\n1, a \n2,\n'
+
+
+@pytest.mark.parametrize("threshold, is_shuffled", [("24k", False), ("1k", True), ("-1", True)])
+def test_more_ids_than_can_be_broadcast_are_removed_exactly(spark, threshold, is_shuffled):
+    rows = pin(spark.range(0, 30_000, 1, 2).selectExpr("id AS no", "if(id % 100 = 1, NULL, xxhash64(id)) AS key"))
+    keys = pin(rows.where("no % 5 = 0").select("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert flag_candidates(rows, keys, "key", "flagged").where("flagged").count() > keys.count()
+        kept = without_keys(rows, keys, "key", row_id=["no"])
+        assert ("SortMergeJoin" in plan_of(kept)) == is_shuffled
+        assert bag(kept) == bag(rows.where("no % 5 != 0"))
+
+
+def test_a_large_scan_is_clustered_by_its_own_tasks_and_stays_so_after_an_erasure(spark, erase, out, monkeypatch):
+    monkeypatch.setattr(ClusteredTable, "gather_below_bytes", 0)
+    listed = [{"activity_id": at, "student_id": at % 10, "study_hours": 5 - at / 100} for at in range(40)]
+    days = pin(frame(spark, listed, DAILY_ACTIVITIES).repartition(2))
+    table = RelationalStore(spark, out).daily_activities
+    table.reload(days)
+    assert len(list(Path(table.path).rglob("part-*"))) == 2
+
+    assert erase({"days": table}) == bag([("days", 4, 1, 36)])
+    assert bag(table.read_above(4)) == bag(days.where("student_id != 7"))
+    hours = [pq.ParquetFile(file).read()["study_hours"].to_pylist() for file in Path(table.path).rglob("part-*")]
+    assert len(hours) == 2 and all(of_file == sorted(of_file) for of_file in hours)
+
+    table.rebuild()
+    assert len(list(Path(table.path).glob("*-replace/up_to=5.0/part-*"))) == 1
