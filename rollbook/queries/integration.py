@@ -76,7 +76,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the five datasets behind the dashboard as Parquet, so that a front end has nothing left to compute.
 
     Returns the chart and the sizes of the four tables, counted from what was written. Stores the datasets below
-    `dashboard`, beside the extracts and the combined CSV that they are made from.
+    `dashboard`, beside the extracts and the gzipped combined CSV that they are made from.
     """
     out_dir, tables = job_dir(spark, out_dir), Tables.from_folder(spark, data_dir)
     documents = without_low_grades(read_table(spark, data_dir, "student_docs"))

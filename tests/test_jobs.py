@@ -13,10 +13,12 @@ from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.queries.documents import counseling_cohort
 from rollbook.queries.intake import REJECTED_LINES_SQL
+from rollbook.queries.integration import dashboard_datasets
 from rollbook.queries.quality import duplicate_key_report
 from rollbook.queries.summaries import STUDENT_SUMMARY_SQL
 from rollbook.rules import Edits, Rules, Student
-from rollbook.schemas import RECORD, STUDENT_DOCS, STUDENT_RECORDS, STUDENTS
+from rollbook.schemas import COMBINED, RECORD, STUDENT_DOCS, STUDENT_RECORDS, STUDENTS
+from rollbook.sources.csv_files import read_export
 from rollbook.sources.stored_table import KeyedTable, StoredTable
 from rollbook.sources.tables import read_table
 from tests.support import NAN, assert_matches_sql, bag, column, frame, settings
@@ -199,6 +201,13 @@ def test_without_an_extract_nobody_is_a_top_performer(spark, table, tables, out,
     assert_stored("quarantine", "FROM student_docs WHERE student_id IS NULL")
 
 
+def test_the_dashboard_is_published_in_full_from_a_gzipped_combined_csv(spark, awkward_dir, out):
+    [size] = column(dashboard_datasets(spark, awkward_dir, out).where("dataset = 'combined'"), "row_count")
+    assert {file.suffix for file in Path(out, "combined").glob("part-*")} == {".gz"}
+    published = bag(spark.read.parquet(f"{out}/dashboard/combined"))
+    assert published == bag(read_export(spark, f"{out}/combined", COMBINED)) and published.total() == size > 0
+
+
 def test_a_single_file_export_has_lower_case_names_and_load_order(as_if_large, table, out):
     records = table("student_records")
     extracts.export_cleaned(records.toDF(*(name.title() for name in records.columns)), out, single_file=True)
