@@ -1,6 +1,7 @@
 """What the jobs promise beyond their result: side outputs, safe reruns and parameters."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from rollbook.plans.stores import RelationalStore, Tables, document_collection
 from rollbook.queries import sql_parts as sql
 from rollbook.queries.documents import counseling_cohort
 from rollbook.queries.intake import REJECTED_LINES_SQL
-from rollbook.queries.integration import dashboard_datasets
+from rollbook.queries.integration import COMBINED_SQL, combined_dataset, dashboard_datasets
 from rollbook.queries.quality import duplicate_key_report
 from rollbook.queries.summaries import STUDENT_SUMMARY_SQL
 from rollbook.rules import Edits, Rules, Student
@@ -208,6 +209,14 @@ def test_the_dashboard_is_published_in_full_from_a_gzipped_combined_csv(spark, a
     assert published == bag(read_export(spark, f"{out}/combined", COMBINED)) and published.total() == size > 0
 
 
+def test_the_combined_csv_is_headed_whole_and_far_smaller_than_its_text(spark, awkward_dir, out):
+    assert_matches_sql(combined_dataset(spark, awkward_dir, out), awkward_dir, COMBINED_SQL)
+    stored = [file.read_bytes() for file in Path(out, "combined").glob("part-*")]
+    texts = [gzip.decompress(content) for content in stored]
+    assert {text.partition(b"\n")[0].decode() for text in texts} == {",".join(COMBINED.names)}
+    assert 3 * sum(map(len, stored)) < sum(map(len, texts))
+
+
 def test_a_single_file_export_has_lower_case_names_and_load_order(as_if_large, table, out):
     records = table("student_records")
     extracts.export_cleaned(records.toDF(*(name.title() for name in records.columns)), out, single_file=True)
