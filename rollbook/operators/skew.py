@@ -22,6 +22,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # A key at the threshold is expected this often in the sample, which puts its size within about 10%.
 _SAMPLED_ROWS_PER_SLICE = 100
 
+# What a row takes in memory for each of its columns, not counting the characters of a text.
+_BYTES_PER_VALUE = 8
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
@@ -79,8 +82,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
 class JoinGrid(NamedTuple):
     """How to spread a join of several tables: over how many tasks, and per table, into how many slices per hot key.
 
-    `partitions` is None if the join adds too few rows to mislead adaptive execution. Otherwise it is the session's
-    number of shuffle partitions, since Spark would answer any lower one with a second shuffle.
+    `partitions` is None if the session's shuffle partitions suffice and the join adds too few rows to mislead adaptive
+    execution. Otherwise it is at least their number, since Spark would answer any lower one with a second shuffle.
     """
 
     partitions: int | None
@@ -92,15 +95,22 @@ def plan_grid(children: Sequence[DataFrame], key: str) -> JoinGrid:
 
     A key is weighed by the rows it will produce, the product of its row counts, since modest counts can multiply to
     more than a task can write. Counts are exact, so a key is only sliced in a table where it has rows. At most one key
-    per shuffle partition is collected.
+    per partition is collected.
+
+    Each task sorts its share of the tables, so their size decides how many tasks there are: one for every
+    `spark.sql.files.maxPartitionBytes` in memory. With a fixed number, large tables would be spilled whole.
     """
     spark = children[0].sparkSession
-    partitions, min_rows = _limits(spark)
+    usual_partitions, min_rows = _limits(spark)
+    values = sum(F.col("_row_counts")[no] * len(rows.columns) for no, rows in enumerate(children))
+    totals = F.sum("_input").alias("in"), F.sum("_output").alias("out"), F.sum(values).alias("values")
     # The totals and the keys that might be hot come from one pass; only then is it known which of them are.
     observation = Observation()
-    sizes = _join_sizes(children, key).observe(observation, F.sum("_input").alias("in"), F.sum("_output").alias("out"))
+    sizes = _join_sizes(children, key).observe(observation, *totals)
     large = pin(sizes.where(F.col("_output") > min_rows).drop("_input"))
-    total_in, total_out = (observation.get.get(name) or 0 for name in ("in", "out"))
+    total_in, total_out, total_values = (observation.get.get(name) or 0 for name in ("in", "out", "values"))
+    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    partitions = max(usual_partitions, math.ceil(total_values * _BYTES_PER_VALUE / task_bytes))
     slice_rows = max(total_out / partitions, min_rows)
 
     slices = [{} for _ in children]
@@ -109,7 +119,7 @@ def plan_grid(children: Sequence[DataFrame], key: str) -> JoinGrid:
             if count > 1:
                 of_child[value] = count
     multiplies = total_out - total_in > min_rows * spark.sparkContext.defaultParallelism
-    return JoinGrid(partitions if multiplies or any(slices) else None, slices)
+    return JoinGrid(partitions if partitions > usual_partitions or multiplies or any(slices) else None, slices)
 
 
 def _join_sizes(children: Sequence[DataFrame], key: str) -> DataFrame:

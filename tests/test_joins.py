@@ -91,6 +91,17 @@ def test_every_combination_of_children_is_made_once(spark, as_if_large, sizes):
     assert len(expected) < 100 or largest_task_share(joined) < 1 / 4
 
 
+@pytest.mark.parametrize("keys", [2_000, 8_000])
+def test_a_larger_join_gets_more_tasks_rather_than_larger_sorts(spark, keys):
+    days = spark.range(4 * keys).selectExpr("id AS day", f"id % {keys} AS key")
+    task_bytes, row_bytes = 8_000, 16
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes)}):
+        joined = join_children(spark.range(keys + 1).toDF("key"), [Child(days, ["day"])], "key")
+        assert plan_of(joined).count(") Exchange") == 2
+        assert largest_task_share(joined) * days.count() * row_bytes < 1.5 * task_bytes
+        assert bag(joined) == bag([*((day % keys, day) for day in range(4 * keys)), (keys, None)])
+
+
 def test_orphans_have_a_key_but_no_parent(facts, names):
     assert bag(orphans(facts, names, "key", row_id=["id"])) == bag(row for row in FACTS if row[1] not in NAMES)
 
