student_erasure: search each dataset for the ids only once

Symptom: An erasure rebuilt the same Bloom filter for every dataset, and with too many ids to broadcast it read each dataset's id column twice before rewriting it.
Evidence: On tables of ten times sf0.1, each of the nine match counts took 6 stages and read the ids twice; without_keys repeated that search to find the filter's mistakes.
Fix: Build the filter once, and only if the ids cannot be broadcast. One pass now counts a folder's matches and lists the filter's mistakes, and the rewrite reuses that list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3745 -> 3822 s, shuffle 3.21 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 9.33 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 24617 -> 18905 s, shuffle 22.12 -> 20.85 GB, spill 0.00 -> 0.00 GB, read 67.01 -> 56.13 GB, longest task 72 -> 58 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 4418 -> 4480 s, shuffle 3.16 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 10.11 GB, longest task 55 -> 56 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import holds
@@ -26,6 +26,14 @@ class Child(NamedTuple):
     row_id: Sequence[str]
 
 
+class Matches(NamedTuple):
+    """How many rows have a listed key, and how many keys that is. `spared` are the keys that a Bloom filter mistook."""
+
+    row_count: int
+    key_count: int
+    spared: DataFrame | None = None
+
+
 def balance(facts: DataFrame, dimension: DataFrame, key: str, row_id: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Prepare facts, whose keys may be hot, and a dimension with one row per key for a join on the key and `SALT`.
 
@@ -111,38 +119,75 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str, *, ro
     return lookup_join(rows, marked, key, "left", row_id=row_id).withColumn(flag, holds(F.col(flag)))
 
 
-def flag_candidates(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a flag that holds for every row whose whole-number key occurs in `keys`, and for some others.
+def bloom_filter(keys: DataFrame, key: str) -> DataFrame | None:
+    """Whole-number keys as a stored Bloom filter that is within Spark's broadcast threshold, however many they are.
+
+    There is none if the keys themselves can be broadcast, or if nothing can.
+    """
+    words = _bloom_words(keys)
+    if words < 1 or _can_broadcast(keys):
+        return None
+    word, bits = _bloom_place(key, words)
+    return pin(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+
+def flag_candidates(
+    rows: DataFrame, keys: DataFrame, key: str, flag: str, *, bloom: DataFrame | None = None
+) -> DataFrame:
+    """Add a flag that holds for every row whose whole-number key occurs in `keys`, and maybe for some others.
 
-    No row is shuffled: the keys become a Bloom filter that is within Spark's broadcast threshold, however many they
-    are. If broadcasting is off, all rows with a key are flagged.
+    No row is shuffled. Keys that can be broadcast flag no other row. More of them go through their `bloom_filter`,
+    which a caller that has it already passes as `bloom`. If broadcasting is off, all rows with a key are flagged.
     """
-    words, has_key = skew.broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD_ROW, F.col(key).isNotNull()
-    if words < 1:
+    if _can_broadcast(keys):
+        return rows.withColumn(flag, holds(F.col(key).isin(keys.select(key))))
+    bloom, has_key = bloom or bloom_filter(keys, key), F.col(key).isNotNull()
+    if bloom is None:
         return rows.withColumn(flag, has_key)
-    word = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(words))
-    places = (f"int(xxhash64(bigint(`{key}`), {no}) & 63)" for no in range(_BITS_PER_KEY))
-    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _bloom_place(key, _bloom_words(keys))
     probed = rows.join(bloom.hint("broadcast"), word == F.col("_word"), "left")
     return probed.withColumn(flag, has_key & holds(F.col("_bits").bitwiseAND(bits) == bits)).drop("_word", "_bits")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key: str, *, row_id: Sequence[str]) -> DataFrame:
+def match_keys(rows: DataFrame, keys: DataFrame, key: str, *, bloom: DataFrame | None = None) -> Matches:
+    """Count the rows whose whole-number key is among the stored, distinct `keys`, in one pass over the key column.
+
+    Where that takes a Bloom filter, the same pass stores the keys that it flags by mistake.
+    """
+    bloom = bloom or bloom_filter(keys, key)
+    candidates = flag_candidates(rows, keys, key, "_candidate", bloom=bloom).where("_candidate").groupBy(key).count()
+    if bloom is None:
+        found = candidates if _can_broadcast(keys) else candidates.join(keys, key)
+        return Matches(*found.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
+
+    # An anti join would leave nothing to count, and Spark could send all rows of a hot key to one task for it.
+    checked = candidates.join(keys.select(key, F.lit(True).alias("_listed")), key, "left")
+    listed, observation = F.col("_listed"), Observation()
+    totals = F.sum(F.when(listed, F.col("count"))).alias("rows"), F.count(listed).alias("keys")
+    spared = pin(checked.observe(observation, *totals).where(listed.isNull()).select(key, F.lit(True).alias("_spared")))
+    return Matches(*(observation.get.get(name) or 0 for name in ("rows", "keys")), spared)
+
+
+def without_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    key: str,
+    *,
+    row_id: Sequence[str],
+    bloom: DataFrame | None = None,
+    matches: Matches | None = None,
+) -> DataFrame:
     """Exactly the rows whose whole-number key is null or not among the stored, distinct `keys`.
 
-    Where the keys are too many to broadcast, a pass over the key column finds those that `flag_candidates` flags by
-    mistake. They are far fewer, and with them each task can judge its own rows. Only if they are also too many to
-    broadcast are the rows shuffled.
+    Where the keys are too many to broadcast, `match_keys` finds those that `flag_candidates` flags by mistake, unless
+    the caller has the `matches` of these very rows. They are far fewer, and with them each task can judge its own rows.
+    Only if they are also too many to broadcast are the rows shuffled.
     """
-    limit = skew.broadcast_limit(rows.sparkSession)
-    if 0 < limit < skew.estimated_bytes(keys):
-        flagged = flag_candidates(rows, keys, key, "_candidate")
-        candidates = flagged.where("_candidate").select(key).distinct()
-        # Spark would move an anti join below the distinct, and so send all rows of a hot key to one task.
-        checked = candidates.join(keys.select(key, F.lit(True).alias("_listed")), key, "left")
-        spared = pin(checked.where(F.col("_listed").isNull()).select(key, F.lit(True).alias("_spared")))
-        if skew.estimated_bytes(spared) <= limit:
+    bloom = bloom or bloom_filter(keys, key)
+    if bloom is not None:
+        spared = (matches or match_keys(rows, keys, key, bloom=bloom)).spared
+        if _can_broadcast(spared):
+            flagged = flag_candidates(rows, keys, key, "_candidate", bloom=bloom)
             judged = lookup_join(flagged, spared, key, "left", row_id=row_id)
             return judged.where(~F.col("_candidate") | holds(F.col("_spared"))).drop("_candidate", "_spared")
     return lookup_join(rows, keys, key, "left_anti", row_id=row_id)
@@ -158,6 +203,21 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, suffix: str) -> DataF
     return both.fillna(False, ["in_left", "in_right"])
 
 
+def _can_broadcast(rows: DataFrame) -> bool:
+    return skew.estimated_bytes(rows) <= skew.broadcast_limit(rows.sparkSession)
+
+
+def _bloom_words(keys: DataFrame) -> int:
+    return skew.broadcast_limit(keys.sparkSession) // _BYTES_PER_WORD_ROW
+
+
+def _bloom_place(key: str, words: int) -> tuple[Column, Column]:
+    """The number of a key's word, and its bits in that word."""
+    places = (f"int(xxhash64(bigint(`{key}`), {no}) & 63)" for no in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(words)), bits
+
+
 def _own_slice(key: str, hot: Mapping[Hashable, int], row_id: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*row_id), skew.slice_count(key, hot)).cast("int")
 

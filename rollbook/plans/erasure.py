@@ -11,11 +11,10 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook import filesystem
 from rollbook.operators.columns import literal_rows
-from rollbook.operators.joins import flag_candidates, without_keys
+from rollbook.operators.joins import Matches, bloom_filter, match_keys, without_keys
 from rollbook.operators.numbering import number_in_file_order
 from rollbook.schemas import TEXT, WHOLE, struct
 from rollbook.scratch import pin, scratch_scope
@@ -77,9 +76,10 @@ def erase_students(datasets: Mapping[str, Dataset], requests: DataFrame, work_di
     run it again with the same `work_dir`. That folder is removed only by a run that made it.
     """
     spark = requests.sparkSession
-    ids = pin(requests.select("student_id").dropna().distinct())
+    ids = pin(requests.select("student_id").dropna().distinct()).toDF("_id")
+    bloom = bloom_filter(ids, "_id")
     own_folder = None if filesystem.exists(spark, work_dir) else filesystem.NewFolder(spark, work_dir)
-    counts = run_each(spark, datasets, lambda name, dataset: _erase(dataset, ids, f"{work_dir}/{name}"))
+    counts = run_each(spark, datasets, lambda name, dataset: _erase(dataset, ids, bloom, f"{work_dir}/{name}"))
     if own_folder:
         own_folder.remove()
     else:
@@ -87,7 +87,7 @@ def erase_students(datasets: Mapping[str, Dataset], requests: DataFrame, work_di
     return literal_rows(spark, [(name, *figures) for name, figures in counts.items()], _REPORT)
 
 
-def _erase(dataset: Dataset, ids: DataFrame, work_dir: str) -> tuple[int, int, int]:
+def _erase(dataset: Dataset, ids: DataFrame, bloom: DataFrame | None, work_dir: str) -> tuple[int, int, int]:
     spark, is_table = ids.sparkSession, isinstance(dataset, StoredTable)
 
     def put_back(name: str) -> None:
@@ -108,29 +108,28 @@ def _erase(dataset: Dataset, ids: DataFrame, work_dir: str) -> tuple[int, int, i
     for state in filesystem.glob(spark, f"{work_dir}/*/state"):
         if filesystem.read_text(spark, state) == _PENDING:
             put_back(state.split("/")[-2])
-    removed, students = _matches(stored_ids(), ids)
+    removed = _matches(stored_ids(), ids, bloom)
 
-    names = dataset.filled_folders() if is_table else ["whole"]
+    names, sole = (dataset.filled_folders(), dataset.sole_folder()) if is_table else (["whole"], "whole")
     for name in names:
         folder = _folder(dataset, name)
-        if (removed and len(names) == 1) or _matches(folder.student_ids(spark), ids)[0]:
+        found = removed if name == sole else _matches(folder.student_ids(spark), ids, bloom)
+        if found.row_count:
             rows = number_in_file_order(folder.read(spark), "_no") if folder.ordered else folder.read(spark)
             keyed = rows.selectExpr("*", f"bigint({folder.student_id}) AS _id")
-            kept = without_keys(keyed, ids.toDF("_id"), "_id", row_id=rows.columns).drop("_id")
+            kept = without_keys(keyed, ids, "_id", row_id=rows.columns, bloom=bloom, matches=found).drop("_id")
             copy = f"{work_dir}/{name}/rows"
             replacing(kept, copy, ZSTD).options(**_WORKING_COPY).parquet(copy)
             # After a stop, the folder may have no file left to tell this from.
             filesystem.write_text(spark, f"{work_dir}/{name}/compression", compression_of(spark, folder.path) or "")
             filesystem.write_text(spark, f"{work_dir}/{name}/state", _PENDING)
             put_back(name)
-    return removed, students, stored_ids().count()
+    return removed.row_count, removed.key_count, stored_ids().count()
 
 
-def _matches(stored_ids: DataFrame, ids: DataFrame) -> tuple[int, int]:
+def _matches(stored_ids: DataFrame, ids: DataFrame, bloom: DataFrame | None) -> Matches:
     """How many rows belong to the students, and to how many of them."""
-    candidates = flag_candidates(stored_ids, ids, "student_id", "_candidate").where("_candidate")
-    found = candidates.groupBy("student_id").count().join(ids, "student_id")
-    return tuple(found.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
+    return match_keys(stored_ids.toDF("_id"), ids, "_id", bloom=bloom)
 
 
 def _folder(dataset: Dataset, name: str) -> Output:

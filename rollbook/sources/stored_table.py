@@ -133,6 +133,14 @@ class StoredTable:
         folders = [write.folder for write in self._finished()]
         return [folder.rpartition("/")[2] for folder in folders if filesystem.has_rows(self.spark, folder)]
 
+    def sole_folder(self) -> str | None:
+        """The name of the folder that holds exactly the rows stored now, if there is one."""
+        writes = self._current()
+        filling = [write for write in writes if write.kind != "truncate"]
+        if len(filling) != 1 or filling[0].kind == "merge":
+            return None
+        return filling[0].folder.rpartition("/")[2] if self._initial is None or writes[0].starts_version else None
+
     def write_folder(self, rows: DataFrame, folder: str, compression: str | None = None) -> None:
         """Fill one of the table's folders, in the table's format."""
         if self.file_format == "csv":

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,6 +68,16 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sum(sizes.values())
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to `tally` whenever a job reads it."""
+
+    def passes() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(passes, "boolean").asNondeterministic()())
+
+
 def duck(data_dir: str, statement: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
         for name in tables:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rollbook.operators.joins import flag_candidates, without_keys
+from rollbook.operators.joins import flag_candidates, match_keys, without_keys
 from rollbook.plans import erasure
 from rollbook.plans.stores import RelationalStore, document_collection
 from rollbook.queries.integration import student_erasure
@@ -15,7 +15,8 @@ from rollbook.scratch import pin
 from rollbook.sources.csv_files import write_csv
 from rollbook.sources.layout import ClusteredTable
 from rollbook.sources.outputs import GZIP
-from tests.support import bag, column, frame, plan_of, settings
+from rollbook.sources.stored_table import KeyedTable
+from tests.support import bag, column, frame, plan_of, settings, tallied
 
 # Made up for the tests.
 LISTED = [(3, "c"), (7, "private"), (None, 'two\nlines, "é"'), (1, " a "), (7, "private"), (2, None)]
@@ -101,6 +102,54 @@ def test_more_ids_than_can_be_broadcast_are_removed_exactly(spark, threshold, is
         assert bag(kept) == bag(rows.where("no % 5 != 0"))
 
 
+def test_ids_that_can_be_broadcast_flag_their_rows_without_a_filter_being_built(spark):
+    keys = pin(frame(spark, zip([7, 7, None, 404]), "key long"))
+    flagged = flag_candidates(pin(frame(spark, LISTED, "key long, note string")), keys, "key", "flagged")
+    assert "BroadcastHashJoin" in plan_of(flagged) and ") Exchange" not in plan_of(flagged)
+    assert bag(flagged) == bag((key, note, key == 7) for key, note in LISTED)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "24k", "1k", "-1"])
+@pytest.mark.parametrize("listed, counts", [([5, 5, None, 10, 11], (3, 2)), ([None], (0, 0)), ([], (0, 0))])
+def test_matches_count_repeated_rows_but_no_null_ones(spark, threshold, listed, counts):
+    keys = pin(spark.range(0, 100_000, 5, 1).toDF("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert match_keys(pin(frame(spark, zip(listed), "key long")), keys, "key")[:2] == counts
+
+
+@pytest.mark.parametrize("threshold", ["10m", "24k"])
+def test_an_output_is_searched_for_the_students_only_once(spark, out, monkeypatch, threshold):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("if(id % 100 = 1, NULL, xxhash64(id % 10000)) AS student_id", "id")
+    stored, datasets = write_csv(rows, f"{out}/rows"), {"rows": erasure.Output(f"{out}/rows")}
+    requests = spark.range(0, 30_000, 5).selectExpr("xxhash64(id) AS student_id")
+    tally, read = spark.sparkContext.accumulator(0), erasure.Output.read
+    monkeypatch.setattr(erasure.Output, "read", lambda output, session: tallied(read(output, session), tally))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert erasure.erase_students(datasets, requests, f"{out}/work").collect() == [("rows", 4_000, 2_000, 16_000)]
+        searched, copied, counted = 20_000, 20_000, 16_000
+        assert tally.value == searched + copied + counted
+        tally.value = 0
+        assert erasure.erase_students(datasets, requests, f"{out}/work").collect() == [("rows", 0, 0, 16_000)]
+        assert tally.value == 2 * counted
+    assert bag(spark.read.csv(f"{out}/rows", stored.schema, header=True)) == bag(rows.where("id % 5 != 0"))
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_other_students_stay_in_folders_whose_rows_the_table_no_longer_shows(spark, out, is_stored):
+    everyone = pin(spark.range(30_000).selectExpr("xxhash64(id)", "id", "'Low'").toDF(*STUDENTS.names))
+    table = KeyedTable(spark, f"{out}/students", STUDENTS, ["student_id"], initial=everyone)
+    if is_stored:
+        table.replace(everyone)
+    table.merge(everyone, deleted=everyone["gender_id"] >= 10)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "24k"}):
+        erasure.erase_students({"students": table}, everyone.where("gender_id % 5 = 0"), f"{out}/work")
+    for name in table.filled_folders():
+        left = spark.read.schema(STUDENTS).parquet(f"{table.path}/{name}")
+        assert bag(left) == bag(everyone.where("gender_id % 5 != 0"))
+
+
 def test_a_large_scan_is_clustered_by_its_own_tasks_and_stays_so_after_an_erasure(spark, erase, out, monkeypatch):
     monkeypatch.setattr(ClusteredTable, "gather_below_bytes", 0)
     listed = [{"activity_id": at, "student_id": at % 10, "study_hours": 5 - at / 100} for at in range(40)]
