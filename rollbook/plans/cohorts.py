@@ -38,18 +38,27 @@ def write_cohorts(documents: DataFrame, folder: str, rules: Rules = STANDARD_RUL
     return write_parquet(memberships(documents, rules), folder, partition_by=["cohort"])
 
 
-def report_lines(documents: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, DataFrame]:
-    """Per cohort, the members that have a student id, each with its readable `report_line`."""
-    known, tests = documents.dropna(subset=["student_id"]), rules.cohorts()
+def report_lines(
+    documents: DataFrame, rules: Rules = STANDARD_RULES, *, label: str | None = None
+) -> dict[str, DataFrame]:
+    """Per cohort, the members that have a student id, each with its readable `report_line`.
+
+    If the members are selected already, `label` is the column that names their cohort. Of stored cohorts, each list
+    then reads only its own subfolder.
+    """
+    known = documents.dropna(subset=["student_id"])
+    tests = {cohort: F.col(label) == cohort for cohort in LISTINGS} if label else rules.cohorts()
     return {
         cohort: known.where(tests[cohort]).withColumn("report_line", F.format_string(wording, "student_id", field))
         for cohort, (field, wording) in LISTINGS.items()
     }
 
 
-def write_report_lines(documents: DataFrame, out_dir: str, rules: Rules = STANDARD_RULES) -> dict[str, DataFrame]:
+def write_report_lines(
+    documents: DataFrame, out_dir: str, rules: Rules = STANDARD_RULES, *, label: str | None = None
+) -> dict[str, DataFrame]:
     """Write one text output per cohort, and return `report_lines`."""
-    lists = report_lines(documents, rules)
+    lists = report_lines(documents, rules, label=label)
     run_each(documents.sparkSession, lists, lambda name, rows: write_lines(rows[["report_line"]], f"{out_dir}/{name}"))
     return lists
 

@@ -216,13 +216,9 @@ class FullRun:
         loading.write_load_reports(self.store, folder, self.rules)
 
     def _run_documents(self, folder: str) -> None:
-        """Replace the collection and its cohorts, and print the cohort lists."""
-        accepted = self._accepted()
-        run_together(
-            self.spark,
-            lambda: documents.reload_collection(accepted, self.collection, folder, self.rules),
-            lambda: cohorts.write_report_lines(accepted, f"{folder}/lists", self.rules),
-        )
+        """Replace the collection and its cohorts, and print the lists from the stored cohorts."""
+        stored = documents.reload_collection(self._accepted(), self.collection, folder, self.rules)
+        cohorts.write_report_lines(stored, f"{folder}/lists", label="result_set")
 
     def _run_extracts(self, folder: str) -> None:
         """Write the cleaned CSV and the three extracts, all unaffected by edits and pruning."""

@@ -128,9 +128,12 @@ def check_keys(tables: Tables) -> None:
     require_keys(keys | {"genders.gender_name": tables.genders.select("gender_name").dropna()})
 
 
+@scratch_scope()
 def reload_store(accepted: DataFrame, store: RelationalStore, edits: Edits | None = STANDARD_EDITS) -> Tables:
     """Replace the four tables and store the edits. A broken key fails the load before the store is touched."""
     tables = normalize(accepted)
+    # Two checks and a write need these few rows, and each would otherwise gather them from all records.
+    tables = tables._replace(genders=pin(tables.genders))
     check_keys(tables)
     store.reload(tables._replace(students=with_edits(tables.students, edits)) if edits else tables)
     return store.read()

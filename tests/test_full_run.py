@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.plans import extracts
+from rollbook.plans import cohorts, extracts
 from rollbook.plans.full_run import STAGES, FullRun
 from rollbook.rules import Rules
-from tests.support import bag, column
+from tests.support import bag, column, tallied
 
 HEADER = (
     "Student_ID,Study_Hours_Per_Day,Extracurricular_Hours_Per_Day,Sleep_Hours_Per_Day,Social_Hours_Per_Day,"
@@ -122,6 +122,36 @@ def test_odd_records_are_quarantined_orphaned_or_pruned(odd):
     assert json.loads(Path(odd.out_dir, "integration/counts.json").read_text()) == {"combined": 17}
 
 
+def test_genders_and_cohort_members_are_gathered_from_the_records_only_once(spark, odd, out, monkeypatch):
+    run, tally, accepted = FullRun(spark, odd.input_path, out), spark.sparkContext.accumulator(0), FullRun._accepted
+    monkeypatch.setattr(FullRun, "_accepted", lambda self: tallied(accepted(self), tally))
+    records = accepted(odd).count()
+
+    run.run(stop_after="relational")
+    tables, id_checks = 4, 3
+    assert tally.value <= (tables + id_checks) * records
+    assert bag(run.store.genders.read()) == bag([(1, "Male"), (2, "Female"), (3, None)])
+
+    tally.value = 0
+    run.run(resume=True, stop_after="documents")
+    assert tally.value <= len(["collection", "cohorts", "quarantine"]) * records
+
+
+@pytest.mark.parametrize(
+    "rows",
+    # Made up for the test: the last two have no member of any cohort, and no student at all.
+    [STUDENTS + ODD_STUDENTS + "4000,,,,,NaN,High,,NaN\n", "1,,,,,,,,\n", ",1,1,1,1,9,High,Male,9\n"],
+    ids=["odd", "no members", "no students"],
+)
+def test_lists_from_the_stored_cohorts_equal_those_from_the_records(spark, tmp_path, out, rows):
+    rules = Rules(scholarship_grade=9.0, counseling_levels=("High",), removal_grade=9.5)
+    run = FullRun(spark, student_csv(tmp_path, rows), out, rules)
+    run.run(stop_after="documents")
+    for cohort, members in cohorts.report_lines(run._accepted(), rules).items():
+        assert sorted(lines(run, f"documents/lists/{cohort}")) == sorted(column(members, "report_line"))
+    assert run.run(resume=True, stop_after="documents") == []
+
+
 def test_a_missing_input_fails_before_any_write(spark, tmp_path, out):
     with pytest.raises(FileNotFoundError):
         FullRun(spark, str(tmp_path / "absent.csv"), out).run()
